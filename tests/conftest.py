@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import Tables
-from touchline.operators.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
+from tests import odd_rows
+from tests.support import AS_IF_LARGE, Tables, write_tables
 from touchline.session import build_session, session_settings
 
 
@@ -38,7 +38,11 @@ def tables() -> Tables:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Nothing counts as small and any group above ten rows is hot, so the plans for large data run."""
-    settings = {SMALL_INPUT_BYTES: -1, ROWS_PER_TASK: 10, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Tables:
+    """A small data folder in which nearly every row is awkward in some way."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.TABLES)

@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchline.operators.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from touchline.plans.sql import standalone
 from touchline.schemas import ARCHIVE, INPUT_TABLES
 
 KICK_OFF = datetime(2026, 1, 10, 18, tzinfo=UTC)
 
+# With these settings nothing is small and any group above ten rows is hot, so the plans for large data run.
+AS_IF_LARGE = {SMALL_INPUT_BYTES: -1, ROWS_PER_TASK: 10, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 Record = dict[str, Any]
 
 

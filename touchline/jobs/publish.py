@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.errors import InputError
 from touchline.operators import match_files
 from touchline.session import in_parallel
 from touchline.sources.folders import Folder
@@ -15,10 +16,6 @@ from touchline.sources.text_files import read_match_files
 from touchline.sources.topics import Topic
 
 
-class NothingToPublish(ValueError):
-    """There is no match file, or no readable one holds an event."""
-
-
 @dataclass(frozen=True)
 class Publication:
     """The messages that were sent, and how many events, matches and broken files there were."""
@@ -45,9 +42,9 @@ def publish(files: DataFrame, topic: Topic, quarantine: StoredTable, match_id: s
         files.sparkSession, figures.first, lambda: quarantine.add(match_files.unreadable(unpacked))
     )
     if not found:
-        raise NothingToPublish("No '.json' match file with any content was found.")
+        raise InputError("No '.json' match file with any content was found.")
     if not events:
-        raise NothingToPublish(f"No events were found; {unreadable} unreadable files are in {quarantine.path}.")
+        raise InputError(f"No events were found; {unreadable} unreadable files are in {quarantine.path}.")
     messages = match_files.messages(unpacked)
     topic.send(messages)
     return Publication(messages, events, matches, unreadable)
@@ -59,5 +56,5 @@ def publish_path(
     """Publish one match file or a whole folder tree. ``match_id`` replaces the stem of a single file."""
     files = read_match_files(spark, path)
     if match_id and not Folder(spark, path).is_file():
-        raise ValueError("A match id can be given for a single file only.")
+        raise InputError("A match id can be given for a single file only.")
     return publish(files, topic, quarantine, match_id)

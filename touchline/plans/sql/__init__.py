@@ -56,8 +56,3 @@ def standalone(statement: str) -> str:
     include(statement)
     steps = ",\n".join(f"{name} AS (\n{body})" for name, body in {**inputs, "result": statement}.items())
     return f"WITH {steps}\nSELECT * FROM result"
-
-
-def sql_for(name: str) -> str:
-    """The complete statement of the query or step ``name``."""
-    return standalone(statements()[name])

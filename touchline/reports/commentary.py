@@ -75,8 +75,8 @@ def prompts(tables: MetricTables, contexts: DataFrame) -> DataFrame:
     return parts.selectExpr("match_id", f"{prompt} AS prompt")
 
 
-def ask_model(prompted: DataFrame, model: Model, open_calls: int | None = None) -> DataFrame:
-    """Add the model's answer to each prompt as ``body``, with one call open per core or ``open_calls``.
+def draft_comments(tables: MetricTables, contexts: DataFrame, model: Model, open_calls: int | None = None) -> DataFrame:
+    """The model's unchecked comment on each match, with one call open per core or ``open_calls`` in all.
 
     The answers are written down straight away, so no later step or retry pays for them again.
     """
@@ -85,8 +85,10 @@ def ask_model(prompted: DataFrame, model: Model, open_calls: int | None = None)
         for batch in batches:
             yield batch.assign(body=[model(INSTRUCTIONS, prompt) for prompt in batch["prompt"]])
 
-    dealt = prompted.repartition(open_calls or prompted.sparkSession.sparkContext.defaultParallelism, "match_id")
-    return materialize(dealt.mapInPandas(ask, "match_id string, prompt string, body string"))
+    tasks = open_calls or contexts.sparkSession.sparkContext.defaultParallelism
+    prompted = prompts(tables, contexts).repartition(tasks, "match_id")
+    answers = prompted.mapInPandas(ask, "match_id string, prompt string, body string")
+    return materialize(answers.selectExpr("*", "xxhash64(*) AS comment_id", "current_timestamp() AS created_at"))
 
 
 def _stand_ins(tables: MetricTables) -> DataFrame:
@@ -115,13 +117,12 @@ def commentary(
     The origin is 'model' if the model's answer passed the quality checks. Without a model, an answer or
     a pass it is 'template', and ``model_verdict`` says which it was.
     """
-    prompted = prompts(tables, contexts)
     if model:
-        answers = judge(ask_model(prompted, model, open_calls), tables).selectExpr(
+        answers = judge(draft_comments(tables, contexts, model, open_calls), tables).selectExpr(
             "match_id", "prompt", "body", "IF(body IS NULL, 'no_answer', verdict) AS model_verdict"
         )
     else:
-        answers = prompted.selectExpr("*", "string(NULL) AS body", "'no_model' AS model_verdict")
+        answers = prompts(tables, contexts).selectExpr("*", "string(NULL) AS body", "'no_model' AS model_verdict")
     return answers.join(_stand_ins(tables), "match_id").selectExpr(
         "match_id",
         "IF(model_verdict = 'accepted', body, stand_in) AS body",

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.errors import InputError
 from touchline.functions.sql import named
 from touchline.functions.text import tokens
 from touchline.operators.sizing import broadcast_if_small, spread
@@ -58,7 +59,7 @@ def write_index(chunks: DataFrame, folder: str) -> TextIndex:
     counts = term_counts(chunks, ["doc_id"])
     vocabulary = write_and_read(vocabulary_of(counts, chunks.count()), f"{folder}/vocabulary")
     if vocabulary.isEmpty():
-        raise ValueError("Nothing to index: no '.md' note has a content paragraph with words.")
+        raise InputError("Nothing to index: no '.md' note has a content paragraph with words.")
     weights = unit_vectors(counts, vocabulary, "doc_id").selectExpr("doc_id", "term", "term_count", "weight")
     return TextIndex(chunks, vocabulary, write_and_read(weights, f"{folder}/weights"))
 
@@ -71,7 +72,7 @@ def load_index(spark: SparkSession, location: str) -> TextIndex:
     """The latest complete index stored at ``location``."""
     builds = _complete_builds(spark, location)
     if not builds:
-        raise FileNotFoundError(f"No text index at {location}")
+        raise InputError(f"No text index at {location}")
     parts = ("chunks", "vocabulary", "weights")
     return TextIndex(*(spark.read.parquet(f"{location}/{builds[-1]}/{part}") for part in parts))
 

@@ -11,6 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.errors import InputError
 from touchline.sources.folders import Folder
 
 _NOT_IN_FILE_NAMES = re.compile(r"[/\\%\x00-\x1f]")
@@ -25,7 +26,7 @@ def _decoded(uri_part: str) -> str:
 def read_match_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path`` and ``body`` of one ``.json`` file, or of all those in a folder tree."""
     if not Folder(spark, path).exists():
-        raise FileNotFoundError(f"No match file or folder at {path}")
+        raise InputError(f"No match file or folder at {path}")
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
     return files.selectExpr(f"{_decoded('_metadata.file_path')} AS file_path", "value AS body")
 
@@ -33,7 +34,7 @@ def read_match_files(spark: SparkSession, path: str) -> DataFrame:
 def read_notes(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``body`` of the Markdown notes in a folder."""
     if not Folder(spark, folder).exists():
-        raise FileNotFoundError(f"No notes folder at {folder}")
+        raise InputError(f"No notes folder at {folder}")
     notes = spark.read.text(folder, wholetext=True, pathGlobFilter="*.md")
     return notes.selectExpr(f"{_decoded('_metadata.file_name')} AS file_name", "value AS body")
 

@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.errors import InputError
 from touchline.schemas import MESSAGES
 from touchline.sources.folders import Folder
 
@@ -85,7 +86,7 @@ class FolderTopic:
     ) -> DataFrame:
         """The folder as a stream, in batches of whole files that hold about ``batch_limit`` messages."""
         if start != "earliest":
-            raise ValueError("A folder topic can only be read from its earliest message.")
+            raise InputError("A folder topic can only be read from its earliest message.")
         Folder(spark, self.path).create()
         reader = spark.readStream.schema(MESSAGES)
         if batch_limit:
