@@ -21,8 +21,9 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.memory": "4g",
-        # Tests are short and their plans all differ, so the quick compiler alone is the faster choice.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # On a handful of rows, compiling a plan takes longer than running it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

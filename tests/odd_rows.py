@@ -156,9 +156,10 @@ QUESTIONS = [
 ]
 
 _ENDINGS = ["", "ana 3", "PEÑA NORTE ٣", "éva", "nadie 3", "Algunas posibles preguntas: 3", "<b>&amp; \"'\r\n3 ñ"]
+_BODIES = [None, *(f"\xa0{'x' * size}{end}" for size in (0, 345, 349, 400) for end in _ENDINGS)]
 COMMENTS = [
     (number, KICK_OFF + timedelta(seconds=_pick([0, 0.9, 5])), _pick([*MATCH_IDS, None]), body)
-    for number, body in enumerate([None, *(f"\xa0{'x' * size}{end}" for size in (0, 345, 349, 400) for end in _ENDINGS)] * 2)
+    for number, body in enumerate(_BODIES * 2)
 ]
 
 TABLES = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchline.functions.sql import named
+from touchline.operators.sizing import lookup_side, materialize_if_large
 from touchline.sources.scratch import materialize
 
 
@@ -20,20 +21,21 @@ def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
         return links.selectExpr("node", "other AS component").limit(0)
     priority = f"xxhash64(neighbour, {level})" if level else "neighbour"
     neighbours = links.selectExpr("stack(4, node, other, other, node, node, node, other, other) AS (node, neighbour)")
-    parents = neighbours.groupBy("node").agg(*named(parent=f"min_by(neighbour, {priority})"))
+    parents = materialize_if_large(neighbours.groupBy("node").agg(*named(parent=f"min_by(neighbour, {priority})")))
     contracted = (
         links.join(parents, "node")
         .join(parents.selectExpr("node AS other", "parent AS other_parent"), "other")
         .selectExpr("least(parent, other_parent) AS node", "greatest(parent, other_parent) AS other")
     )
     above = connected_components(contracted, level + 1).withColumnRenamed("node", "parent")
-    return parents.join(above, "parent", "left").selectExpr("node", "coalesce(component, parent) AS component")
+    merged = parents.join(lookup_side(above), "parent", "left")
+    return merged.selectExpr("node", "coalesce(component, parent) AS component")
 
 
 def _links_to_first(appearances: DataFrame, shared: list[str]) -> DataFrame:
     """Rows that share a value are each linked to the first of them, not to one another."""
     firsts = appearances.groupBy(*shared).agg(*named(other="min(node)"))
-    return appearances.join(firsts, shared).select("node", "other")
+    return appearances.join(lookup_side(firsts), shared).select("node", "other")
 
 
 def identity_groups(clean: DataFrame) -> DataFrame:
@@ -54,6 +56,6 @@ def identity_groups(clean: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         *named(group_id="min(node)", group_size="count(*)", main_name="min_by(player, struct(-events, player))")
     )
-    return members.join(groups, "component").selectExpr(
+    return members.join(lookup_side(groups), "component").selectExpr(
         "team", "player", "player_id", "events", "group_id", "group_size", "main_name"
     )

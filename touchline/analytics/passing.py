@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.numbers import rounded_sum
 from touchline.functions.sql import named
-from touchline.operators.sizing import broadcast_if_small, hot_groups, is_small, materialize_if_large
+from touchline.operators.sizing import hot_groups, lookup_side, materialize_if_large
 from touchline.sources.scratch import materialize
 
 DAMPING = 0.85
@@ -21,13 +21,13 @@ _CENTRALITY = "team string, player string, sent bigint, received bigint, central
 
 def expected_assists(current: DataFrame) -> DataFrame:
     """Credit each passer with the shots they set up; ``current`` needs the column ``key_pass_id``."""
-    shots = current.where("is_shot = 1").selectExpr(
-        "match_id", "key_pass_id AS event_id", "player AS shooter", "is_goal", "shot_xg"
+    shots = (
+        current.where("is_shot = 1")
+        .groupBy("match_id", *named(event_id="key_pass_id", shooter="player"))
+        .agg(*named(shots="count(*)", goals="sum(is_goal)", xg="sum(shot_xg)"))
     )
     passes = current.where("is_pass = 1 AND player IS NOT NULL").select("match_id", "event_id", "team", "player")
-    credit = named(
-        chances="count(*)", goals="sum(is_goal)", shooters="count(DISTINCT shooter)", xa=rounded_sum("shot_xg")
-    )
+    credit = named(chances="sum(shots)", goals="sum(goals)", shooters="count(DISTINCT shooter)", xa=rounded_sum("xg"))
     return passes.join(shots, ["match_id", "event_id"]).groupBy("team", "player").agg(*credit)
 
 
@@ -66,7 +66,7 @@ def centrality(scored: DataFrame) -> DataFrame:
         .agg(*named(passes="count(*)"))
     )
     large = hot_groups(links, ["team"])
-    if is_small(links) or large.isEmpty():
+    if large is None:
         return _rank_in_tasks(links)
     ordinary = _rank_in_tasks(links.join(large, "team", "left_anti"))
     return ordinary.unionByName(_rank_with_joins(links.join(large, "team", "left_semi")))
@@ -115,6 +115,6 @@ def _rank_with_joins(links: DataFrame) -> DataFrame:
         if masses.where(f"abs(mass - before) > {_TOLERANCE} * mass").isEmpty():
             break
 
-    totals = broadcast_if_small(masses.groupBy("team").agg(*named(total="sum(mass)")))
+    totals = lookup_side(masses.groupBy("team").agg(*named(total="sum(mass)")))
     ranked = players.join(masses, node).join(totals, "team")
     return ranked.selectExpr(*players.columns, "mass / total AS centrality")

@@ -14,7 +14,7 @@ from touchline.jobs.backfill import ALL_OUTPUTS, backfill, import_table
 from touchline.jobs.full_run import run_from_files
 from touchline.jobs.maintenance import refresh_metrics
 from touchline.jobs.publish import publish_path
-from touchline.jobs.reporting import find_contexts, write_reports
+from touchline.jobs.reporting import write_reports
 from touchline.operators.decoding import decode_messages, log_lines
 from touchline.operators.joins import union_all
 from touchline.operators.questions import answer
@@ -22,6 +22,7 @@ from touchline.operators.summary import summarize
 from touchline.plans.catalog import QUERIES
 from touchline.reports.commentary import ChatModel, draft_comments
 from touchline.retrieval.index import TextIndex, ensure_index, load_index
+from touchline.retrieval.match_context import MatchSearches, retrieve_contexts
 from touchline.retrieval.search import DEFAULT_HITS, search, search_approximately, with_chunks
 from touchline.schemas import ARCHIVE, INPUT_TABLES
 from touchline.session import build_session
@@ -203,7 +204,7 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the Markdown and HTML report of one match or all."""
     tables = Warehouse(spark, args.warehouse).metric_tables(args.match_id)
-    contexts = find_contexts(tables, _text_index(spark, args), read_aliases(spark, args.sheets))
+    contexts = retrieve_contexts(MatchSearches.of(tables, read_aliases(spark, args.sheets)), _text_index(spark, args))
     drafts = []
     if args.comments and not args.no_comments:
         drafts.append(spark.read.schema(INPUT_TABLES["draft_comments"]).parquet(args.comments))

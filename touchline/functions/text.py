@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from string import Formatter
+from string import Formatter, ascii_lowercase, digits
 
 from touchline.functions.sql import literal
 
@@ -18,9 +18,10 @@ SPACE = r"\p{IsWhite_Space}"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 NON_WORD_CHARACTER = r"[^\p{L}\p{N}_]"
 
-# The characters that survive normalising, and those that may not touch a phrase on either side.
-NORMAL_CHARACTERS = "a-z0-9áéíóúüñç"
-BINDING_CHARACTERS = "a-z0-9"
+# The characters that may not touch a phrase on either side, and those that survive normalising.
+# They are spelled out because Java matches such a class several times faster than one with ranges.
+BINDING_CHARACTERS = ascii_lowercase + digits
+NORMAL_CHARACTERS = BINDING_CHARACTERS + "áéíóúüñç"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -59,8 +60,12 @@ def single_spaced(text: str) -> str:
 
 
 def normalized(text: str) -> str:
-    """The form in which names are compared: lower case, with one space for each run of punctuation."""
-    return f"trim({substituted(f'lower({text})', f'[^{NORMAL_CHARACTERS}]+', ' ')})"
+    """The form in which names are compared: lower case, with one space for each run of punctuation.
+
+    Null is empty.
+    """
+    lowered = f"lower(coalesce({text}, ''))"
+    return f"trim({substituted(lowered, f'[^{NORMAL_CHARACTERS}]+', ' ')})"
 
 
 def has_phrase(text: str, phrase: str) -> str:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from touchline.operators.enrichment import Sheets, enrich
 from touchline.operators.events import lineup_entries, rejected_events, scored_events
-from touchline.operators.metrics import GRAINS, described, measure
+from touchline.operators.metrics import GRAINS, described, measure_each
 from touchline.session import in_parallel
 from touchline.sources.tables import read_parquet_folder
 from touchline.sources.warehouse import Warehouse
@@ -18,28 +18,29 @@ METRIC_TABLES = ("teams", "players", "intervals", "lineups")
 ALL_OUTPUTS = ("events", *METRIC_TABLES, "rejected_events")
 
 
-def _content(output: str, events: DataFrame, sheets: Sheets) -> DataFrame:
-    match output:
-        case "events":
-            return enrich(scored_events(events), sheets)
-        case "lineups":
-            return lineup_entries(events)
-        case "rejected_events":
-            return rejected_events(events)
-    grain = {grain.name: grain for grain in GRAINS}[output]
-    return described(measure(scored_events(events), grain), grain, sheets)
-
-
 def backfill(
     warehouse: Warehouse, events: DataFrame, sheets: Sheets | None = None, outputs: Sequence[str] = ALL_OUTPUTS
 ) -> None:
-    """Replace the named ``outputs``, side by side; each reads only the columns that it needs."""
-    sheets = sheets or Sheets.of(warehouse.spark)
-
-    def replace(output: str) -> None:
-        warehouse[output].replace(_content(output, events, sheets))
-
-    in_parallel(warehouse.spark, *(partial(replace, output) for output in outputs))
+    """Replace the named ``outputs``, side by side."""
+    spark = warehouse.spark
+    sheets = sheets or Sheets.of(spark)
+    grains = [grain for grain in GRAINS if grain.name in outputs]
+    stores = {
+        "events": lambda: enrich(scored_events(events), sheets),
+        "lineups": lambda: lineup_entries(events),
+        "rejected_events": lambda: rejected_events(events),
+    }
+
+    def replace(output: str, rows: Callable[[], DataFrame]) -> None:
+        warehouse[output].replace(rows())
+
+    def replace_metrics() -> None:
+        measured = measure_each(scored_events(events), grains)
+        tables = {grain.name: partial(described, measured[grain.name], grain, sheets) for grain in grains}
+        in_parallel(spark, *(partial(replace, name, rows) for name, rows in tables.items()))
+
+    writes = [partial(replace, name, rows) for name, rows in stores.items() if name in outputs]
+    in_parallel(spark, *writes, *([replace_metrics] if grains else []))
 
 
 def import_table(warehouse: Warehouse, output: str, path: str) -> None:

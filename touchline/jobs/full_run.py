@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from touchline.functions.sql import named
 from touchline.jobs.backfill import METRIC_TABLES, backfill
 from touchline.jobs.publish import publish
-from touchline.jobs.reporting import find_contexts, write_reports
+from touchline.jobs.reporting import write_reports
 from touchline.operators.decoding import decode_messages
 from touchline.operators.enrichment import Sheets
 from touchline.operators.joins import left_join_all
 from touchline.operators.metrics import MetricTables
 from touchline.operators.sizing import spread
 from touchline.retrieval.index import ensure_index
+from touchline.retrieval.match_context import MatchSearches, retrieve_contexts
 from touchline.session import in_parallel
 from touchline.sources.scratch import materialize, scratch_folder
 from touchline.sources.topics import FolderTopic
@@ -47,7 +48,7 @@ def run_from_files(
     def report() -> DataFrame:
         backfill(warehouse, events, sheets, METRIC_TABLES)
         tables = warehouse.metric_tables()
-        contexts = find_contexts(tables, index, dictionary)
+        contexts = retrieve_contexts(MatchSearches.of(tables, dictionary), index)
         return _overview(tables, write_reports(tables, contexts, glossary, f"{output}/reports"))
 
     # Reports need only the metric tables, so the event store is written beside them.
@@ -65,4 +66,6 @@ def _overview(tables: MetricTables, reports: DataFrame) -> DataFrame:
     played = tables.teams.where("match_id != ''").groupBy("match_id").agg(*figures)
     listed = tables.lineups.groupBy("match_id").agg(*named(lineup_rows="count(*)"))
     matches = left_join_all(played, "match_id", listed, reports).fillna({"lineup_rows": 0})
-    return matches.select("match_id", "events", "teams", "goals", "lineup_rows", "top_team", "markdown_file", "markdown")
+    return matches.select(
+        "match_id", "events", "teams", "goals", "lineup_rows", "top_team", "markdown_file", "markdown"
+    )

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.sql import named
 from touchline.operators.enrichment import Sheets
-from touchline.operators.events import EVENT_KEY, NEWEST_FIRST, clean_events, scored_events
-from touchline.operators.joins import count_rows
+from touchline.operators.events import EVENT_KEY, clean_events, scored_events
+from touchline.operators.joins import count_rows, union_all
 from touchline.operators.metrics import GRAINS, Grain, described, measure
-from touchline.operators.ordering import first_rows
-from touchline.operators.shaping import conform
+from touchline.operators.shaping import column_names, conform
 from touchline.operators.sizing import broadcast_if_small
 from touchline.session import in_parallel
 from touchline.sources.scratch import materialize
@@ -76,33 +75,34 @@ def folder_inventory(events: StoredTable) -> DataFrame:
 class CorrectedEvents:
     """One current version of each event, kept up to date from loads of decoded messages.
 
-    Loads may be cut anywhere, come in any order and be applied again after a stop. A ledger of the
-    messages seen keeps the count of ``versions`` right even when loads overlap.
+    Every valid message is also kept in a ``history``, against which a load's events are settled. So
+    loads may be cut anywhere, overlap, come in any order and be applied again after a stop.
     """
 
-    LEDGER = "match_id string, event_id string, message_id bigint"
-    CURRENT = f"""
-        {LEDGER}, versions bigint, minute int, event_type string, team string, player string,
-        pass_outcome string, shot_outcome string, shot_xg double, sent_at timestamp
+    VERSION = """
+        message_id bigint, minute int, event_type string, team string, player string,
+        pass_outcome string, shot_outcome string, shot_xg double
     """
+    HISTORY = f"match_id string, event_id string, sent_at timestamp, {VERSION}"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.ledger = StoredTable(spark, f"{folder}/ledger", self.LEDGER)
-        self.current = StoredTable(spark, f"{folder}/current", self.CURRENT, key=EVENT_KEY)
+        self.history = StoredTable(spark, f"{folder}/history", self.HISTORY)
+        self.current = StoredTable(spark, f"{folder}/current", f"{self.HISTORY}, versions bigint", key=EVENT_KEY)
 
     def merge(self, load: DataFrame) -> None:
         """Insert the load's new events and replace older versions; only those events are rewritten."""
-        offered = clean_events(load, sent_at="sent_at")
-        touched = offered.select(*EVENT_KEY).distinct()
-
-        def with_stored(table: StoredTable) -> DataFrame:
-            return table.read().join(touched, EVENT_KEY, "left_semi").unionByName(conform(offered, table.schema))
-
-        newest = first_rows(with_stored(self.current), EVENT_KEY, NEWEST_FIRST).drop("versions")
-        versions = with_stored(self.ledger).groupBy(*EVENT_KEY).agg(*named(versions="count(DISTINCT message_id)"))
-        merged = newest.join(versions, EVENT_KEY)
-        in_parallel(load.sparkSession, partial(self.ledger.add, offered), partial(self.current.add, merged))
+        offered = conform(clean_events(load, sent_at="sent_at"), self.HISTORY)
+        known = union_all([self.history.read_matches_of(offered), offered.selectExpr("*", "true AS is_offered")])
+        settled = known.groupBy(*EVENT_KEY).agg(
+            *named(
+                newest=f"max(struct(sent_at, {', '.join(column_names(self.VERSION))}))",
+                versions="count(DISTINCT message_id)",
+                is_offered="max(is_offered)",
+            )
+        )
+        merged = settled.where("is_offered").selectExpr(*EVENT_KEY, "newest.*", "versions")
+        in_parallel(load.sparkSession, partial(self.history.add, offered), partial(self.current.add, merged))
 
     def read(self) -> DataFrame:
-        """One row per event."""
+        """One row per event, with the number of its valid ``versions``."""
         return self.current.read()

@@ -2,47 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from touchline.operators.metrics import MetricTables
 from touchline.operators.shaping import empty_table
 from touchline.operators.sizing import spread
-from touchline.operators.summary import match_teams
 from touchline.reports.comments import latest_accepted
 from touchline.reports.html import with_pages
 from touchline.reports.markdown import assemble
-from touchline.retrieval.aliases import MatchAliases
 from touchline.retrieval.display import for_display, merge_by_title
-from touchline.retrieval.index import TextIndex
-from touchline.retrieval.match_context import context_searches, retrieve_contexts
+from touchline.retrieval.match_context import MatchContexts
 from touchline.retrieval.passages import IS_ADMISSIBLE, assess
-from touchline.session import in_parallel
 from touchline.sources.scratch import materialize
 from touchline.sources.text_files import write_text_files
 
 
-@dataclass(frozen=True)
-class MatchContexts:
-    """The passages retrieved for each match, offered in ``place`` order, and the names of its teams."""
-
-    offers: DataFrame
-    aliases: MatchAliases
-
-
-def find_contexts(tables: MetricTables, index: TextIndex, dictionary: DataFrame) -> MatchContexts:
-    """Search the index for every match in ``tables`` and keep what concerns its teams or the methods."""
-    teams = materialize(match_teams(tables))
-    searches, aliases = in_parallel(
-        teams.sparkSession,
-        lambda: materialize(context_searches(tables, teams)),
-        lambda: MatchAliases.of(teams, dictionary).stored(),
-    )
-    contexts = retrieve_contexts(searches, index, aliases)
-    return MatchContexts(contexts.selectExpr("* EXCEPT (candidate_id)", "bigint(place) AS candidate_id"), aliases)
-
-
 def write_reports(
     tables: MetricTables,
     contexts: MatchContexts,

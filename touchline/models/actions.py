@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from touchline.functions.pitch import PITCH_LENGTH, PITCH_WIDTH, clamped, goal_angle, goal_distance
 from touchline.models.fitting import with_estimate, with_probability
 from touchline.operators.events import MOVE_END, current_events
+from touchline.operators.sizing import lookup_side
 from touchline.sources.scratch import materialize
 
 TRAIN_BEFORE = datetime(2026, 3, 1, tzinfo=UTC)
@@ -68,7 +69,7 @@ def _actions(current: DataFrame, wanted: str, columns: list[str], train_before:
     actions = current.where(f"x + y IS NOT NULL AND {wanted}").selectExpr(
         "match_id", "message_id", *columns, *(f"{clamped(c, 0, limit)} AS {c}" for c, limit in limits.items())
     )
-    return materialize(actions.join(matches, "match_id").drop("match_id"))
+    return materialize(actions.join(lookup_side(matches), "match_id").drop("match_id"))
 
 
 def score_shots(events: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from touchline.functions.pitch import PITCH_LENGTH, clamped
 from touchline.functions.sql import named
 from touchline.operators.enrichment import look_up
-from touchline.operators.sizing import broadcast_if_small
+from touchline.operators.sizing import lookup_side
 from touchline.sources.scratch import materialize
 
 LEAST_LOCATED_EVENTS = 20
@@ -42,9 +42,9 @@ def infer_position_groups(scored: DataFrame, player_sheet: DataFrame) -> DataFra
 
     distances = (
         traits.drop("position_group")
-        .join(_models_without_own_team(traits), ["team", "trait"])
+        .join(lookup_side(_models_without_own_team(traits)), ["team", "trait"])
         .groupBy("team", "player", "position_group")
-        .agg(*named(distance="sum(pow(value - mean, 2) / variance)"))
+        .agg(*named(distance="sum(pow(value - mean, 2) / variance) - 2 * ln(max(n))"))
     )
     nearest = distances.groupBy("team", "player").agg(
         *named(predicted_group="min_by(position_group, struct(distance, position_group))")
@@ -55,7 +55,7 @@ def infer_position_groups(scored: DataFrame, player_sheet: DataFrame) -> DataFra
 
 
 def _models_without_own_team(traits: DataFrame) -> DataFrame:
-    """Per team, group and trait: the group's ``mean`` and the pooled ``variance`` in all other teams."""
+    """Per team, group and trait: the size ``n``, the ``mean`` and the pooled ``variance`` in all other teams."""
     sums = {"n": "count(*)", "total": "sum(value)", "squares": "sum(value * value)"}
     key = ["team", "position_group", "trait"]
     labelled = traits.where("position_group IS NOT NULL")
@@ -64,11 +64,11 @@ def _models_without_own_team(traits: DataFrame) -> DataFrame:
     others = (
         traits.select("team", "trait")
         .distinct()
-        .join(broadcast_if_small(overall), "trait")
+        .join(lookup_side(overall), "trait")
         .join(own, key, "left")
         .selectExpr(*key, *(f"{name} - coalesce(own_{name}, 0) AS {name}" for name in sums))
         .where("n > 0")
     )
     pooled = "OVER (PARTITION BY team, trait)"
     variance = f"sum(squares - total * total / n) {pooled} / sum(n) {pooled} + {_LEAST_VARIANCE}D"
-    return others.selectExpr(*key, "total / n AS mean", f"{variance} AS variance")
+    return others.selectExpr(*key, "n", "total / n AS mean", f"{variance} AS variance")

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.functions.numbers import percentage, rounded, rounded_sum
 from touchline.functions.pitch import INTERVAL_MINUTES, interval_start
-from touchline.functions.sql import finite, first_true, named
+from touchline.functions.sql import first_true, named
 from touchline.operators.enrichment import Sheets, with_player_context, with_team_context
 from touchline.operators.events import lineup_entries, scored_events
 from touchline.operators.shaping import column_names, column_types, conform
+from touchline.operators.sizing import is_small
+from touchline.sources.scratch import materialize
 
 # Every measure, as an aggregate over scored events.
 MEASURES = {
@@ -106,7 +108,7 @@ def measure(scored: DataFrame, grain: Grain) -> DataFrame:
 
 
 def measure_together(scored: DataFrame, grains: Sequence[Grain]) -> DataFrame:
-    """Several metric tables in one aggregation, and so in one pass over a stream; see ``rows_of``."""
+    """Several metric tables in one aggregation, and so in one pass over the events; see ``rows_of``."""
     columns = list(dict.fromkeys(column for grain in grains for column in grain.key))
     aggregates = {name: MEASURES[name] for grain in grains for name in grain.measures.values()}
     grouped_like = {
@@ -124,6 +126,14 @@ def rows_of(measured_together: DataFrame, grain: Grain) -> DataFrame:
     )
 
 
+def measure_each(scored: DataFrame, grains: Sequence[Grain]) -> dict[str, DataFrame]:
+    """``measure`` of a batch for each of ``grains``, by name. A large batch is read once for all of them."""
+    if len(grains) <= 1 or is_small(scored):
+        return {grain.name: measure(scored, grain) for grain in grains}
+    together = materialize(measure_together(scored, grains).sortWithinPartitions("grain"))
+    return {grain.name: rows_of(together, grain) for grain in grains}
+
+
 def described(measured: DataFrame, grain: Grain, sheets: Sheets) -> DataFrame:
     """A metric table with all its columns.
 
@@ -135,17 +145,13 @@ def described(measured: DataFrame, grain: Grain, sheets: Sheets) -> DataFrame:
 
 def with_numeric_measures(table: DataFrame, grain: Grain) -> DataFrame:
     """The key and measures of a stored table; a missing or non-numeric measure counts as zero."""
-    declared, present = column_types(grain.schema), dict(table.dtypes)
+    declared = column_types(grain.schema)
 
     def as_number(column: str) -> str:
-        if column not in present:
-            return "NULL"
-        return column if present[column] == "bigint" else finite(f"try_cast({column} AS double)")
+        return f"nanvl({column}, 0D)" if declared[column] == "double" else column
 
-    return table.selectExpr(
-        *grain.key,
-        *(f"coalesce(try_cast({as_number(c)} AS {declared[c]}), 0) AS {c}" for c in grain.measures),
-    )
+    zero_filled = (f"coalesce({as_number(column)}, 0) AS {column}" for column in grain.measures)
+    return conform(table, grain.schema).selectExpr(*grain.key, *zero_filled)
 
 
 def long_form(table: DataFrame, grain: Grain) -> DataFrame:
@@ -164,7 +170,12 @@ class MetricTables:
     lineups: DataFrame
 
     @classmethod
-    def from_events(cls, events: DataFrame) -> MetricTables:
+    def computed(cls, events: DataFrame) -> MetricTables:
+        """The tables of decoded events, for work that reads several of them; see ``measure_each``."""
+        return cls(lineups=lineup_entries(events), **measure_each(scored_events(events), GRAINS))
+
+    @classmethod
+    def views(cls, events: DataFrame) -> MetricTables:
         """The tables as views of decoded events; only the measures that a query uses are computed."""
         scored = scored_events(events)
         return cls(lineups=lineup_entries(events), **{grain.name: measure(scored, grain) for grain in GRAINS})

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions.sql import named
 from touchline.operators.joins import join_null_safe
-from touchline.operators.sizing import broadcast_if_small, hot_groups, is_small, materialize_if_large
+from touchline.operators.sizing import hot_groups, lookup_side, materialize_if_large
 from touchline.sources.scratch import materialize
 
+_LARGEST_PUSHED_LIMIT = 1000
+
 
 class Running(NamedTuple):
     """The sum or maximum of ``value`` over a group's rows up to and including the current one."""
@@ -44,8 +46,11 @@ def top_rows(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every task before the shuffle, so a hot group arrives already cut down.
+    Spark applies a limit of up to a thousand in every task before the shuffle, so a hot group arrives
+    already cut down.
     """
+    if limit > _LARGEST_PUSHED_LIMIT:
+        return number_rows(rows, group, order, rank).where(f"{rank} <= {limit}")
     return rows.selectExpr("*", f"row_number() {_window(group, order)} AS {rank}").where(f"{rank} <= {limit}")
 
 
@@ -81,15 +86,12 @@ def running(
     """
     if not stored:
         rows = materialize_if_large(rows)
-    if is_small(rows):
-        return _running_in_windows(rows, group, order, aggregates)
     hot = hot_groups(rows, group)
-    slices = hot.agg(F.sum("pieces")).first()[0]
-    if not slices:
+    if hot is None:
         return _running_in_windows(rows, group, order, aggregates)
+    slices = hot.agg(F.sum("pieces")).first()[0]
     if not group:
         return _running_in_slices(rows, group, order, aggregates, slices)
-    hot = broadcast_if_small(materialize(hot.drop("pieces")))
     ordinary = _running_in_windows(join_null_safe(rows, hot, group, "left_anti"), group, order, aggregates)
     crowded = join_null_safe(rows, hot, group, "left_semi")
     return ordinary.unionByName(_running_in_slices(crowded, group, order, aggregates, slices))
@@ -122,7 +124,7 @@ def _running_in_slices(
     )
 
     within = _running_in_windows(sliced, slice_key, order, aggregates)
-    return join_null_safe(within, broadcast_if_small(materialize(carried)), slice_key, "inner").selectExpr(
+    return join_null_safe(within, lookup_side(carried), slice_key, "inner").selectExpr(
         *rows.columns,
         *(f"{each.continued(f'_earlier_{name}', name)} AS {name}" for name, each in aggregates.items()),
     )

@@ -9,6 +9,7 @@ from touchline.functions.text import contains_any
 from touchline.operators.joins import count_rows, left_join_all
 from touchline.operators.metrics import MetricTables
 from touchline.operators.ordering import in_order
+from touchline.operators.sizing import lookup_side
 from touchline.operators.summary import LINEUP_ORDER, NO_METRICS, TOTALS, leaders_by_type, lineup_sheet, totals
 
 # The Spanish and English keywords of each answer type. The first type with a keyword anywhere in the
@@ -76,7 +77,7 @@ def answer(questions: DataFrame, tables: MetricTables) -> DataFrame:
     counts = " ".join(f"WHEN '{kind}' THEN {count}" for kind, count in _COUNTS.items())
     asked = (
         route(questions)
-        .join(facts, "scope", "left")
+        .join(lookup_side(facts), "scope", "left")
         .selectExpr(
             "*",
             "leaders[answer_type] AS leader",

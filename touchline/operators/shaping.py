@@ -21,15 +21,19 @@ def column_names(schema: str) -> list[str]:
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of ``schema``: missing ones and values that do not convert are null."""
-    present = dict(rows.dtypes)
-    return rows.selectExpr(
-        *(
-            name
-            if present.get(name) == kind
-            else f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}"
-            for name, kind in column_types(schema).items()
-        )
-    )
+    present, declared = dict(rows.dtypes), column_types(schema)
+    if list(present.items()) == list(declared.items()):
+        return rows
+
+    def converted(name: str, kind: str) -> str:
+        if present.get(name) == kind:
+            return name
+        value = name if name in present else "NULL"
+        if present.get(name) == "string" and kind in ("int", "bigint"):
+            value = f"try_cast({name} AS decimal(38, 10))"
+        return f"try_cast({value} AS {kind}) AS {name}"
+
+    return rows.selectExpr(*(converted(name, kind) for name, kind in declared.items()))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -61,6 +61,15 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined to rows in which one key may be hot.
+
+    Once written down, its true size decides on a broadcast. If it is too large for that, both sides
+    of the join come straight from a shuffle, which is what AQE needs in order to split the hot key.
+    """
+    return broadcast_if_small(materialize_if_large(rows))
+
+
 def tasks_to_spread(rows: DataFrame) -> int | None:
     """The tasks worth giving to heavy per-row work on ``rows``; None if the scan needs no help."""
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
@@ -75,17 +84,20 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key) if tasks else rows
 
 
-def hot_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The groups with too many rows for one task, each with the ``pieces`` it should be cut into."""
+def hot_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
+    """The groups with too many rows for one task, each with the ``pieces`` to cut it into; None without any."""
+    if is_small(rows):
+        return None
     limit = rows_per_task(rows.sparkSession)
-    return rows.groupBy(*group).agg(*named(pieces=f"ceil(count(*) / {limit})")).where("pieces > 1")
+    hot = rows.groupBy(*group).agg(*named(pieces=f"ceil(count(*) / {limit})")).where("pieces > 1")
+    return None if hot.isEmpty() else lookup_side(hot)
 
 
 def cluster_by(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Bring each group into one task, but salt the hot ones over as many tasks as they need."""
     tasks = shuffle_tasks(rows.sparkSession)
-    if is_small(rows):
+    hot = hot_groups(rows, group)
+    if hot is None:
         return rows.repartition(tasks, *group)
     salt = F.expr(f"IF(pieces > 1, pmod(xxhash64({', '.join(rows.columns)}), pieces), 0)")
-    sized = join_null_safe(rows, hot_groups(rows, group), group, "left")
-    return sized.repartition(tasks, *group, salt).drop("pieces")
+    return join_null_safe(rows, hot, group, "left").repartition(tasks, *group, salt).drop("pieces")

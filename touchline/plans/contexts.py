@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.jobs.reporting import find_contexts
 from touchline.operators.events import clean_events
 from touchline.operators.sizing import spread
 from touchline.operators.summary import match_teams
-from touchline.plans.inputs import archive, metric_views, stored_index
+from touchline.plans.inputs import archive, computed_metrics, metric_views, metrics_and_contexts
 from touchline.retrieval import display, passages
 from touchline.retrieval.aliases import MatchAliases, expand_aliases, known_aliases, mentions
 from touchline.retrieval.match_context import context_searches
+from touchline.session import in_parallel
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 
@@ -34,7 +34,8 @@ def _assessed_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return display.merge_by_title(_candidates(spark, data_dir), read_table(spark, data_dir, "catalog_entries"))
+    offers = display.with_snippets(_candidates(spark, data_dir))
+    return display.merge_by_title(offers, read_table(spark, data_dir, "catalog_entries"))
 
 
 def team_alias_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def prioritize_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offered passage without its short headings and metadata lines."""
-    return _candidates(spark, data_dir).selectExpr("candidate_id", f"{display.snippet('text')} AS snippet")
+    return display.with_snippets(_candidates(spark, data_dir)).select("candidate_id", "snippet")
 
 
 def contexts_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def contexts_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five offered passages that each match's report would show, shortened."""
-    return display.for_display(_merged_candidates(spark, data_dir), _match_aliases(spark, data_dir))
+    inputs = in_parallel(spark, lambda: _merged_candidates(spark, data_dir), lambda: _match_aliases(spark, data_dir))
+    return display.for_display(*inputs)
 
 
 def pack_context_budget(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +91,11 @@ def pack_context_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered searches that fetch each match's context, from its teams and leaders."""
-    tables = metric_views(spark, data_dir)
+    tables = computed_metrics(spark, data_dir)
     return context_searches(tables, match_teams(tables))
 
 
 def match_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes retrieved for every match, on its own teams and on method, in order."""
-    tables, index = metric_views(spark, data_dir), stored_index(spark, data_dir)
-    contexts = find_contexts(tables, index, _dictionary(spark, data_dir))
+    _, contexts = metrics_and_contexts(spark, data_dir)
     return contexts.offers.select("match_id", "doc_id", "place", "query_no", "title", "score")

@@ -8,6 +8,8 @@ from touchline.jobs.backfill import METRIC_TABLES, backfill
 from touchline.operators.enrichment import Sheets
 from touchline.operators.metrics import MetricTables
 from touchline.retrieval.index import TextIndex, ensure_index
+from touchline.retrieval.match_context import MatchContexts, MatchSearches, retrieve_contexts
+from touchline.session import in_parallel
 from touchline.sources.scratch import scratch_folder
 from touchline.sources.tables import read_table
 from touchline.sources.warehouse import Warehouse
@@ -30,7 +32,12 @@ def new_warehouse(spark: SparkSession, *, match_folders: bool = True) -> Warehou
 
 def metric_views(spark: SparkSession, data_dir: str) -> MetricTables:
     """The metric tables, computed from the archive as a query needs them."""
-    return MetricTables.from_events(archive(spark, data_dir))
+    return MetricTables.views(archive(spark, data_dir))
+
+
+def computed_metrics(spark: SparkSession, data_dir: str) -> MetricTables:
+    """The metric tables, computed from the archive together."""
+    return MetricTables.computed(archive(spark, data_dir))
 
 
 def stored_metrics(spark: SparkSession, data_dir: str, *, match_folders: bool = False) -> MetricTables:
@@ -43,3 +50,14 @@ def stored_metrics(spark: SparkSession, data_dir: str, *, match_folders: bool =
 def stored_index(spark: SparkSession, data_dir: str) -> TextIndex:
     """The text index, built from the notes and stored."""
     return ensure_index(read_table(spark, data_dir, "context_docs"), scratch_folder(spark, "index"))
+
+
+def metrics_and_contexts(spark: SparkSession, data_dir: str) -> tuple[MetricTables, MatchContexts]:
+    """The stored metric tables and each match's retrieved context; the index is built meanwhile."""
+
+    def know_matches() -> tuple[MetricTables, MatchSearches]:
+        tables = stored_metrics(spark, data_dir)
+        return tables, MatchSearches.of(tables, read_table(spark, data_dir, "team_aliases"))
+
+    (tables, searches), index = in_parallel(spark, know_matches, lambda: stored_index(spark, data_dir))
+    return tables, retrieve_contexts(searches, index)

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs.full_run import run_from_files
-from touchline.jobs.reporting import MatchContexts, find_contexts, write_reports
-from touchline.operators.metrics import MetricTables
+from touchline.jobs.reporting import write_reports
 from touchline.operators.sizing import spread
-from touchline.plans.inputs import metric_views, sheets, stored_index, stored_metrics
+from touchline.plans.inputs import computed_metrics, metrics_and_contexts, sheets
 from touchline.reports.commentary import ChatModel, commentary
-from touchline.reports.comments import judge
+from touchline.reports.comments import with_verdicts
 from touchline.reports.html import with_pages
 from touchline.reports.lines import metric_lines
-from touchline.session import in_parallel
 from touchline.sources.scratch import scratch_folder
 from touchline.sources.tables import read_table
 from touchline.sources.text_files import write_text_files
@@ -23,20 +21,15 @@ MODEL_URL = "spark.touchline.model.url"
 MODEL_NAME = "spark.touchline.model.name"
 
 
-def _metrics_and_contexts(spark: SparkSession, data_dir: str) -> tuple[MetricTables, MatchContexts]:
-    tables, index = in_parallel(spark, lambda: stored_metrics(spark, data_dir), lambda: stored_index(spark, data_dir))
-    return tables, find_contexts(tables, index, read_table(spark, data_dir, "team_aliases"))
-
-
 def report_metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team, player, interval and lineup lines of every match report."""
-    return metric_lines(metric_views(spark, data_dir))
+    return metric_lines(computed_metrics(spark, data_dir))
 
 
 def comment_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each draft comment is fit for a report, or the first check that it fails."""
-    judged = judge(read_table(spark, data_dir, "draft_comments"), metric_views(spark, data_dir))
-    return judged.select("comment_id", "verdict")
+    checked = with_verdicts(read_table(spark, data_dir, "draft_comments"), computed_metrics(spark, data_dir))
+    return checked.select("comment_id", "verdict")
 
 
 def render_html_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +44,14 @@ def generate_match_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short reading of every match by the model that the session names, or else from a template."""
     url = spark.conf.get(MODEL_URL, None)
     model = ChatModel(url, spark.conf.get(MODEL_NAME)) if url else None
-    tables, contexts = _metrics_and_contexts(spark, data_dir)
+    tables, contexts = metrics_and_contexts(spark, data_dir)
     return commentary(tables, contexts.offers, model)
 
 
 def match_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the Markdown and HTML report of every match played or asked about; one row per report."""
     return write_reports(
-        *_metrics_and_contexts(spark, data_dir),
+        *metrics_and_contexts(spark, data_dir),
         read_table(spark, data_dir, "catalog_entries"),
         scratch_folder(spark, "reports"),
         comments=read_table(spark, data_dir, "draft_comments"),

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT candidate_id, match_id,
            coalesce(nullif(doc_id, ''), nullif(source, ''), nullif(title, ''), left(text, 80), '') AS identity,
            CASE WHEN EXISTS (SELECT 1 FROM match_aliases AS a
@@ -10,6 +10,6 @@ WITH judged AS (
     FROM normalized_offers AS o JOIN team_passage_flags USING (candidate_id)
 )
 SELECT candidate_id, match_id, verdict,
-       candidate_id IN (SELECT min(candidate_id) FROM judged
+       candidate_id IN (SELECT min(candidate_id) FROM checked
                         WHERE verdict IN ('own_team', 'generic') GROUP BY match_id, identity) AS kept
-FROM judged
+FROM checked

@@ -4,7 +4,8 @@ WITH names AS (
     WHERE name != ''
     GROUP BY match_id
 ), comments AS (
-    SELECT *, regexp_replace(coalesce(body, ''), '^[\s\pZ\x0b\x85]+|[\s\pZ\x0b\x85]+$', '', 'g') AS text FROM draft_comments
+    SELECT *, regexp_replace(coalesce(body, ''), '^[\s\pZ\x0b\x85]+|[\s\pZ\x0b\x85]+$', '', 'g') AS text
+    FROM draft_comments
 )
 SELECT comment_id,
        CASE WHEN length(text) < 350 THEN 'too_short'

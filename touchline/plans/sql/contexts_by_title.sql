@@ -11,9 +11,11 @@ WITH labelled AS (
     GROUP BY match_id, coalesce(nullif(normal, ''), lower(label))
 ), fitted AS (
     SELECT *,
-           (SELECT min(line_no) FROM catalog_entries WHERE kind = 'fallback' AND term != '' AND term = n_title) AS exact_line,
            (SELECT min(line_no) FROM catalog_entries
-            WHERE kind = 'fallback' AND term != '' AND (contains(term, n_title) OR contains(n_title, term))) AS partial_line
+               WHERE kind = 'fallback' AND term != '' AND term = n_title) AS exact_line,
+           (SELECT min(line_no) FROM catalog_entries
+            WHERE kind = 'fallback' AND term != ''
+              AND (contains(term, n_title) OR contains(n_title, term))) AS partial_line
     FROM merged
 ), sourced AS (
     SELECT *, CASE WHEN snippet != '' THEN 'snippet' WHEN exact_line IS NOT NULL THEN 'exact'

@@ -10,11 +10,13 @@ WITH merged AS (
                  AND (regexp_matches(n_title, phrase) OR titled_as_club AND regexp_matches(n_text, phrase))) AS team_no
     FROM merged
 ), tiered AS (
-    SELECT *, (SELECT min(tier) FROM guide_tiers WHERE team_no IS NULL AND contains(n_title || ' ' || n_text, term)) AS tier
+    SELECT *, (SELECT min(tier) FROM guide_tiers
+        WHERE team_no IS NULL AND contains(n_title || ' ' || n_text, term)) AS tier
     FROM claimed
 )
 SELECT match_id, row_number() OVER (PARTITION BY match_id ORDER BY team_no, tier, title)::INT AS place, title,
-       CASE WHEN length(text) > 500 THEN regexp_replace(left(text, 500), '[\s\pZ]+$', '') || '...' ELSE text END AS text,
+       CASE WHEN length(text) > 500 THEN regexp_replace(left(text, 500), '[\s\pZ]+$', '') || '...'
+            ELSE text END AS text,
        (length(tiered.text) > 500) IS TRUE AS truncated
 FROM tiered
 QUALIFY place <= 5

@@ -1,7 +1,8 @@
 WITH headed AS (
     SELECT file_name, replace(file_name[:-4], '_', ' ') AS name,
            list_filter(regexp_split_to_array(body, '\r\n|\r|\n'), lambda line: line LIKE '#%')[1] AS heading_line,
-           nullif(regexp_replace(trim(heading_line, '# '), '^[\s\pZ\x0b\x85]+|[\s\pZ\x0b\x85]+$', '', 'g'), '') AS heading
+           nullif(regexp_replace(trim(heading_line, '# '), '^[\s\pZ\x0b\x85]+|[\s\pZ\x0b\x85]+$', '', 'g'), '')
+               AS heading
     FROM context_docs
     WHERE file_name LIKE '%.md'
 )

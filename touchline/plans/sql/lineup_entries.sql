@@ -4,4 +4,5 @@ SELECT trim(match_id, ' ') AS match_id, e.team.id AS team_id, trim(e.team.name,
        entry.player.id AS player_id, trim(entry.player.name, ' ') AS player,
        entry.position.id AS position_id, trim(entry.position.name, ' ') AS position,
        entry.jersey_number AS jersey_number
-FROM (SELECT *, unnest(tactics.lineup) AS entry FROM decoded_events WHERE lower(trim(type.name, ' ')) = 'starting xi') AS e
+FROM (SELECT *,
+       unnest(tactics.lineup) AS entry FROM decoded_events WHERE lower(trim(type.name, ' ')) = 'starting xi') AS e

@@ -1,5 +1,6 @@
 WITH checked AS (
-    SELECT file_path, any_value(is_array) AS is_array, count(*) AS items, min(position) FILTER (NOT is_event) AS first_bad
+    SELECT file_path, any_value(is_array) AS is_array, count(*) AS items, min(position) FILTER (NOT is_event)
+        AS first_bad
     FROM file_items
     GROUP BY file_path
 )

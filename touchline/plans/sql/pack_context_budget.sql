@@ -1,7 +1,8 @@
 WITH RECURSIVE numbered AS (
     SELECT match_id, row_number() OVER (PARTITION BY match_id ORDER BY candidate_id) AS n,
            format('[{}] {} ({}){}{}', n, coalesce(title, 'documento'), coalesce(source, 'desconocido'), chr(10),
-                  replace(regexp_replace(coalesce(text, ''), '^[\s\pZ\x0b\x85]+|[\s\pZ\x0b\x85]+$', '', 'g'), chr(10), ' ')
+                  replace(regexp_replace(coalesce(text, ''), '^[\s\pZ\x0b\x85]+|[\s\pZ\x0b\x85]+$', '', 'g'),
+                          chr(10), ' ')
            ) AS piece
     FROM context_candidates
 ), packed (match_id, offered, taken, room, cut) AS (

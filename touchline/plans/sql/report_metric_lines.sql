@@ -1,5 +1,6 @@
 SELECT match_id, 2 AS section, rank AS line_no,
-       format('- **{}**: {} eventos, {} pases, {}% acierto, {} tiros, {} goles, xG={}, {} recuperaciones, {} presiones, OBV={}.',
+       format('- **{}**: {} eventos, {} pases, {}% acierto, {} tiros, {} goles, '
+              || 'xG={}, {} recuperaciones, {} presiones, OBV={}.',
               team, total_events, passes, regexp_replace(pass_success_rate::VARCHAR, '\.0$', ''), shots, goals,
               xg_total::VARCHAR, ball_recoveries, pressures, obv_total_net::VARCHAR) AS line
 FROM team_ranking

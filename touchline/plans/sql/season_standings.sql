@@ -6,6 +6,7 @@ WITH records AS (
     FROM match_results
     GROUP BY team
 )
-SELECT team, row_number() OVER (ORDER BY points DESC, goals_for - goals_against DESC, goals_for DESC, team)::INT AS place,
+SELECT team,
+       row_number() OVER (ORDER BY points DESC, goals_for - goals_against DESC, goals_for DESC, team)::INT AS place,
        * EXCLUDE (team)
 FROM records

@@ -1,5 +1,6 @@
 WITH played AS (
-    SELECT team, match_id, started_at, row_number() OVER (PARTITION BY team ORDER BY started_at, match_id)::INT AS match_no
+    SELECT team, match_id, started_at,
+           row_number() OVER (PARTITION BY team ORDER BY started_at, match_id)::INT AS match_no
     FROM (SELECT DISTINCT team, match_id, min(sent_at) OVER (PARTITION BY match_id) AS started_at FROM timed_events)
 )
 SELECT latest.team, latest.match_id, latest.match_no, latest.started_at,

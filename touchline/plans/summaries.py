@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import questions, summary
 from touchline.operators.metrics import TEAMS
-from touchline.plans.inputs import metric_views, stored_metrics
+from touchline.plans.inputs import computed_metrics, metric_views, stored_metrics
 from touchline.sources.tables import read_table
 
 
@@ -17,7 +17,7 @@ def match_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading team, player and interval of each match on eight measures."""
-    return summary.leaders(metric_views(spark, data_dir)).drop("record")
+    return summary.leaders(computed_metrics(spark, data_dir)).drop("record")
 
 
 def match_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's summary cut down to what a language model's prompt can hold."""
-    return summary.summarize_briefly(metric_views(spark, data_dir))
+    return summary.summarize_briefly(stored_metrics(spark, data_dir))
 
 
 def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:

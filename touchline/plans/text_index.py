@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.inputs import stored_index
 from touchline.retrieval.chunks import chunk_notes, with_titles
-from touchline.retrieval.index import term_counts, vocabulary_of, write_index
+from touchline.retrieval.index import index_for_queries, term_counts, vocabulary_of
 from touchline.retrieval.search import search, search_approximately, with_chunks
-from touchline.sources.scratch import materialize, scratch_folder
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 
 
@@ -46,8 +46,8 @@ def approx_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_whole_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents closest to each benchmark text, with whole documents as the units of search."""
-    index = write_index(read_table(spark, data_dir, "documents"), scratch_folder(spark, "index"))
     queries = read_table(spark, data_dir, "benchmark").selectExpr(
         "item_id AS query_id", "text AS query_text", "int(NULL) AS k"
     )
+    index = index_for_queries(read_table(spark, data_dir, "documents"), queries)
     return search(queries, index).withColumnRenamed("query_id", "item_id")

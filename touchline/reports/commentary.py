@@ -17,7 +17,7 @@ from touchline.functions.sql import literal
 from touchline.functions.text import filled
 from touchline.operators.metrics import MetricTables
 from touchline.operators.summary import leaders_by_type, summarize_briefly, totals
-from touchline.reports.comments import judge
+from touchline.reports.comments import with_verdicts
 from touchline.reports.lines import shown_sum
 from touchline.retrieval.display import pack
 from touchline.sources.scratch import materialize
@@ -118,7 +118,7 @@ def commentary(
     a pass it is 'template', and ``model_verdict`` says which it was.
     """
     if model:
-        answers = judge(draft_comments(tables, contexts, model, open_calls), tables).selectExpr(
+        answers = with_verdicts(draft_comments(tables, contexts, model, open_calls), tables).selectExpr(
             "match_id", "prompt", "body", "IF(body IS NULL, 'no_answer', verdict) AS model_verdict"
         )
     else:

@@ -8,6 +8,7 @@ from touchline.functions.sql import first_true, named
 from touchline.functions.text import contains_any, matches, stripped
 from touchline.operators.metrics import INTERVALS, MetricTables
 from touchline.operators.ordering import first_rows
+from touchline.operators.sizing import lookup_side, materialize_if_large
 from touchline.operators.summary import LEADERS, leaders
 
 LEAST_CHARACTERS = 350
@@ -22,7 +23,7 @@ BOILERPLATE = (
 )
 
 
-def judge(comments: DataFrame, tables: MetricTables) -> DataFrame:
+def with_verdicts(comments: DataFrame, tables: MetricTables) -> DataFrame:
     """Add a ``verdict`` on each ``body``: 'accepted', or the first check that it fails.
 
     A comment must be long enough, free of boilerplate, cite a figure, and name a leading team or player
@@ -43,7 +44,7 @@ def judge(comments: DataFrame, tables: MetricTables) -> DataFrame:
         "no_name": "NOT exists(names, name -> contains(lowered, name))",
     }
     return (
-        comments.join(names, "match_id", "left")
+        comments.join(lookup_side(names), "match_id", "left")
         .selectExpr("*", "lower(body) AS lowered")
         .selectExpr(*comments.columns, f"{first_true(failures, 'accepted')} AS verdict")
     )
@@ -51,6 +52,6 @@ def judge(comments: DataFrame, tables: MetricTables) -> DataFrame:
 
 def latest_accepted(comments: DataFrame, tables: MetricTables) -> DataFrame:
     """The newest accepted comment of each match."""
-    accepted = judge(comments, tables).where("verdict = 'accepted'")
+    accepted = materialize_if_large(with_verdicts(comments, tables).where("verdict = 'accepted'"))
     newest = first_rows(accepted, ["match_id"], ["created_at DESC", "comment_id DESC"])
     return newest.selectExpr("match_id", "comment_id", "body AS comment")

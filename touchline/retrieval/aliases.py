@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.sql import named
 from touchline.functions.text import BINDING_CHARACTERS, has_phrase, normalized, split_at
-from touchline.operators.sizing import broadcast_if_small, is_small, spread
+from touchline.operators.sizing import broadcast_if_small, is_small, lookup_side, materialize_if_large, spread
 from touchline.sources.scratch import materialize
 
 
@@ -59,10 +59,9 @@ def expand_aliases(teams: DataFrame, dictionary: DataFrame) -> DataFrame:
     """All the names of each ``team``: its own, normalised, and those of every club that fits it.
 
     A club fits if one of its aliases is a phrase of the name, or the name a phrase of that alias.
-    ``teams`` is read several times and should be stored.
     """
     names = teams.select("team").distinct().selectExpr("team", f"{normalized('team')} AS name")
-    names = names.where("name != ''")
+    names = materialize_if_large(names.where("name != ''"))
     own = names.selectExpr("team", "name AS alias")
     entries = dictionary.selectExpr("canonical", "alias AS entry")
     alias_in_name = find_aliases(names, ["team"], "name", dictionary).select("team", "canonical")
@@ -90,9 +89,9 @@ class MatchAliases:
     @classmethod
     def of(cls, match_teams: DataFrame, dictionary: DataFrame) -> MatchAliases:
         """From the stored, numbered teams of each match."""
-        named_teams = match_teams.join(expand_aliases(match_teams, dictionary), "team")
+        named_teams = match_teams.join(lookup_side(expand_aliases(match_teams, dictionary)), "team")
         by_match = named_teams.groupBy("match_id", "alias").agg(*named(team_no="min(team_no)"))
-        return cls(known_aliases(dictionary, match_teams), by_match)
+        return cls(materialize_if_large(known_aliases(dictionary, match_teams)), materialize_if_large(by_match))
 
     def stored(self) -> MatchAliases:
         """The same names written down, for jobs that use them in several steps."""

@@ -17,7 +17,7 @@ from touchline.functions.text import (
     stripped,
 )
 from touchline.operators.ordering import first_rows, in_order, number_rows, top_rows
-from touchline.operators.sizing import broadcast_if_small
+from touchline.operators.sizing import broadcast_if_small, lookup_side
 from touchline.retrieval.aliases import MatchAliases, find_aliases
 from touchline.retrieval.passages import tier
 from touchline.sources.scratch import materialize
@@ -39,16 +39,16 @@ LEAST_CUT_CHARACTERS = 121
 _GRAM = 3
 
 
-def snippet(text: str) -> str:
-    """``text`` on one line, without its short headings and metadata lines; '' if nothing is left."""
+def with_snippets(passages: DataFrame) -> DataFrame:
+    """Add ``snippet``: the text on one line, without its short headings and metadata lines; never null."""
     words = normalized("line")
     is_heading = matches("line", rf"\A{SPACE}*#")
     is_short_heading = f"{is_heading} AND array_size(split({words}, ' ')) <= {SHORT_HEADING_WORDS}"
     is_type = f"{matches('line', '(?i)documento')} AND contains({words}, 'tipo documento')"
     is_team = matches("line", rf"(?i)\A{SPACE}*equipo{SPACE}*[:=]")
-    lines = split_at(f"coalesce({text}, '')", r"[\r\n]")
+    lines = split_at("coalesce(text, '')", r"[\r\n]")
     kept = f"filter({lines}, line -> NOT ({is_short_heading} OR {is_type} OR {is_team}))"
-    return single_spaced(f"array_join({kept}, ' ')")
+    return passages.selectExpr("*", single_spaced(f"array_join({kept}, ' ')") + " AS snippet")
 
 
 def _overlap_keys(text: str, as_part: str, as_whole: str) -> str:
@@ -78,16 +78,12 @@ def _stand_by_texts(titles: DataFrame, glossary: DataFrame) -> DataFrame:
 
 
 def merge_by_title(offers: DataFrame, glossary: DataFrame) -> DataFrame:
-    """One row per match and title, with the longest snippet offered under it or else a stand-by text.
+    """One row per match and title, with the longest ``snippet`` offered under it or else a stand-by text.
 
     ``origin`` says which, and ``candidate_id`` is that of the first offer with the title.
     """
-    labelled = offers.selectExpr(
-        "match_id",
-        "candidate_id",
-        f"{snippet('text')} AS snippet",
-        f"{stripped(first_non_empty('title', 'source', 'doc_id'))} AS given",
-    )
+    given = stripped(first_non_empty("title", "source", "doc_id"))
+    labelled = offers.selectExpr("match_id", "candidate_id", "snippet", f"{given} AS given")
     labelled = labelled.selectExpr("*", f"IF(given = '', '{UNTITLED}', given) AS label")
     keyed = labelled.selectExpr("*", f"{normalized('label')} AS normal_title").selectExpr(
         "*", "IF(normal_title = '', lower(label), '') AS symbols"
@@ -101,7 +97,7 @@ def merge_by_title(offers: DataFrame, glossary: DataFrame) -> DataFrame:
     )
     groups = materialize(groups)
     stand_by = _stand_by_texts(groups.where("text = ''").select("normal_title"), glossary)
-    return groups.join(stand_by, ["normal_title", "text"], "left").selectExpr(
+    return groups.join(lookup_side(stand_by), ["normal_title", "text"], "left").selectExpr(
         "match_id",
         "candidate_id",
         "title",
@@ -121,7 +117,7 @@ def for_display(merged: DataFrame, aliases: MatchAliases) -> DataFrame:
     """The few merged passages that a report shows, shortened: its teams' first, then guides by tier."""
     club_titles = aliases.known.where("in_dictionary").selectExpr("alias AS normal_title", "true AS is_club")
     rows = merged.join(broadcast_if_small(club_titles), "normal_title", "left").selectExpr(
-        "*", f"""{normalized("coalesce(text, '')")} AS normal_text"""
+        "*", f"{normalized('text')} AS normal_text"
     )
     # The text speaks for a team only under a title that is a club's name. No phrase spans the bar.
     rows = rows.selectExpr("*", "IF(is_club, normal_title || '|' || normal_text, normal_title) AS searched")

@@ -13,7 +13,7 @@ from touchline.functions.text import tokens
 from touchline.operators.sizing import broadcast_if_small, spread
 from touchline.retrieval.chunks import chunk_notes
 from touchline.sources.folders import Folder
-from touchline.sources.scratch import write_and_read
+from touchline.sources.scratch import materialize, write_and_read
 
 
 @dataclass(frozen=True)
@@ -39,11 +39,14 @@ def term_counts(texts: DataFrame, key: list[str], text: str = "text") -> DataFra
     return terms.where("term IS NOT NULL").groupBy(*key, "term").agg(*named(term_count="count(*)"))
 
 
+def _idf(texts: int, holding_term: str) -> str:
+    return f"ln({1 + texts}D / (1 + {holding_term})) + 1"
+
+
 def vocabulary_of(counts: DataFrame, texts: int) -> DataFrame:
     """Each term's frequencies and smoothed inverse document frequency among that many ``texts``."""
-    return counts.groupBy("term").agg(
-        *named(chunks="count(*)", occurrences="sum(term_count)", idf=f"ln({1 + texts}D / (1 + count(*))) + 1")
-    )
+    frequencies = named(chunks="count(*)", occurrences="sum(term_count)", idf=_idf(texts, "count(*)"))
+    return counts.groupBy("term").agg(*frequencies)
 
 
 def unit_vectors(counts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
@@ -53,7 +56,29 @@ def unit_vectors(counts: DataFrame, vocabulary: DataFrame, key: str) -> DataFram
     return known.selectExpr("*", f"term_count * idf / {length} AS weight")
 
 
-def write_index(chunks: DataFrame, folder: str) -> TextIndex:
+def index_for_queries(texts: DataFrame, queries: DataFrame) -> TextIndex:
+    """An index of ``texts`` that is searched only once, and so keeps only the terms of those ``queries``.
+
+    All other terms still count towards a text's length, but are summed up where they are found.
+    """
+    counts, total = term_counts(texts, ["doc_id"]), texts.count()
+    asked = term_counts(queries, ["query_id"], "query_text").selectExpr("term", "true AS is_asked").distinct()
+    marked = vocabulary_of(counts, total).join(broadcast_if_small(asked), "term", "left")
+    # Most terms occur in a single text. They all have the same idf, so they need not be listed.
+    listed = materialize(marked.where("is_asked OR chunks > 1"))
+
+    square = f"pow(term_count * coalesce(idf, {_idf(total, '1')}), 2)"
+    parts = (
+        counts.join(broadcast_if_small(listed), "term", "left")
+        .groupBy("doc_id", *named(term="IF(is_asked, term, NULL)"))
+        .agg(*named(term_count="sum(term_count)", square=f"sum({square})"))
+    )
+    weight = "sqrt(square / sum(square) OVER (PARTITION BY doc_id)) AS weight"
+    weights = parts.selectExpr("doc_id", "term", "term_count", weight).where("term IS NOT NULL")
+    return TextIndex(texts, listed.where("is_asked").drop("is_asked"), materialize(weights))
+
+
+def _write_index(chunks: DataFrame, folder: str) -> TextIndex:
     """Index ``chunks`` into a new folder. The weights are written last and mark the index complete."""
     chunks = write_and_read(chunks, f"{folder}/chunks")
     counts = term_counts(chunks, ["doc_id"])
@@ -86,4 +111,4 @@ def ensure_index(notes: DataFrame, location: str, *, force: bool = False) -> Tex
     if builds and not force:
         return load_index(notes.sparkSession, location)
     number = int(builds[-1].split("-")[1]) + 1 if builds else 1
-    return write_index(chunk_notes(notes), f"{location}/build-{number:06d}-{uuid.uuid4().hex[:12]}")
+    return _write_index(chunk_notes(notes), f"{location}/build-{number:06d}-{uuid.uuid4().hex[:12]}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,14 @@ from touchline.functions.sql import literal
 from touchline.functions.text import filled
 from touchline.operators.metrics import MetricTables
 from touchline.operators.ordering import first_rows, number_rows
-from touchline.operators.summary import leaders_by_type
+from touchline.operators.sizing import lookup_side, spread
+from touchline.operators.summary import leaders_by_type, match_teams
 from touchline.retrieval.aliases import MatchAliases
+from touchline.retrieval.display import with_snippets
 from touchline.retrieval.index import TextIndex
 from touchline.retrieval.passages import IS_ADMISSIBLE, METHOD_TERMS, assess, prioritize, profile
 from touchline.retrieval.search import COMPARABLE_SCORE, search
+from touchline.session import in_parallel
 from touchline.sources.scratch import materialize
 
 HITS_PER_SEARCH = 5
@@ -30,9 +35,9 @@ METHOD_SEARCHES = (
 )
 
 
-def context_searches(tables: MetricTables, match_teams: DataFrame) -> DataFrame:
-    """The ``query_text`` of each search for each match, numbered by ``query_no``."""
-    on_teams = match_teams.selectExpr(
+def context_searches(tables: MetricTables, teams: DataFrame) -> DataFrame:
+    """The ``query_text`` of each search for each match, by ``query_no``, given its numbered ``teams``."""
+    on_teams = teams.selectExpr(
         "match_id", "team_no", f"posexplode(array({', '.join(map(filled, TEAM_SEARCHES))})) AS (step, query_text)"
     )
     wanted = ["top_team_by_total_events", "top_team_by_recoveries", "top_player_by_participation"]
@@ -56,19 +61,51 @@ def context_searches(tables: MetricTables, match_teams: DataFrame) -> DataFrame:
     return numbered.selectExpr("match_id", "query_no", "query_text")
 
 
-def retrieve_contexts(searches: DataFrame, index: TextIndex, aliases: MatchAliases) -> DataFrame:
-    """The chunks that each match's stored ``searches`` find, less other clubs' notes, with their ``place``.
+@dataclass(frozen=True)
+class MatchSearches:
+    """All that retrieval needs to know of the matches, stored. It does not depend on the index.
 
-    Matches share most of their searches and hits, so each distinct text is searched once and each chunk
-    read once. Of several hits on a chunk the first counts. The rows are profiled, assessed offers.
+    Matches share most of their searches, so ``queries`` holds each text of ``by_match`` once.
     """
-    distinct = searches.select("query_text").distinct()
-    queries = materialize(distinct.withColumn("query_id", F.monotonically_increasing_id()))
-    hits = materialize(search(queries.withColumn("k", F.lit(HITS_PER_SEARCH)), index).join(queries, "query_id"))
 
-    offered = searches.join(hits, "query_text").selectExpr(
+    by_match: DataFrame
+    queries: DataFrame
+    aliases: MatchAliases
+
+    @classmethod
+    def of(cls, tables: MetricTables, dictionary: DataFrame) -> MatchSearches:
+        """The searches of every match in ``tables``, and the names by which its teams may be mentioned."""
+        teams = materialize(match_teams(tables))
+
+        def searches() -> tuple[DataFrame, DataFrame]:
+            by_match = materialize(context_searches(tables, teams))
+            texts = by_match.select("query_text").distinct()
+            numbered = texts.selectExpr("*", "monotonically_increasing_id() AS query_id", f"{HITS_PER_SEARCH} AS k")
+            return by_match, materialize(numbered)
+
+        stored, aliases = in_parallel(teams.sparkSession, searches, lambda: MatchAliases.of(teams, dictionary).stored())
+        return cls(*stored, aliases)
+
+
+@dataclass(frozen=True)
+class MatchContexts:
+    """Profiled ``offers`` with snippets, in the order in which to use them, and the names of each match's teams."""
+
+    offers: DataFrame
+    aliases: MatchAliases
+
+
+def retrieve_contexts(searches: MatchSearches, index: TextIndex) -> MatchContexts:
+    """The chunks that each match's searches find, less other clubs' notes, numbered by ``place``.
+
+    Each chunk is read once, however many matches find it. Of a match's hits on a chunk the first counts.
+    """
+    hits = materialize(search(searches.queries, index).join(searches.queries, "query_id"))
+    offered = searches.by_match.join(hits, "query_text").selectExpr(
         "match_id", "doc_id", "query_no", "score", f"bigint(query_no) * {HITS_PER_SEARCH} + rank AS candidate_id"
     )
-    passages = profile(index.chunks.join(hits, "doc_id", "left_semi"), "doc_id", aliases.known)
+    found = spread(index.chunks.join(lookup_side(hits.select("doc_id").distinct()), "doc_id"), "doc_id")
+    passages = lookup_side(profile(with_snippets(found), "doc_id", searches.aliases.known))
     offers = first_rows(offered, ["match_id", "doc_id"], ["candidate_id"]).join(passages, "doc_id")
-    return prioritize(assess(offers, aliases, METHOD_TERMS).where(IS_ADMISSIBLE), COMPARABLE_SCORE)
+    placed = prioritize(assess(offers, searches.aliases, METHOD_TERMS).where(IS_ADMISSIBLE), COMPARABLE_SCORE)
+    return MatchContexts(placed.withColumn("candidate_id", F.expr("bigint(place)")), searches.aliases)

@@ -82,7 +82,7 @@ def profile(passages: DataFrame, key: str, known_aliases: DataFrame) -> DataFram
     whole = " || ' ' || ".join(f"coalesce({field}, '')" for field in _FIELDS)
     fields = passages.selectExpr(
         "*",
-        *(f"""{normalized(f"coalesce({field}, '')")} AS _{field}""" for field in _FIELDS),
+        *(f"{normalized(field)} AS _{field}" for field in _FIELDS),
         f"{matches(f'lower({whole})', TEAM_FIELD)} AS _has_team_field",
     )
     non_empty = ", ".join(f"IF(_{field} = '', NULL, _{field})" for field in _FIELDS)

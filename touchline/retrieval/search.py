@@ -30,7 +30,7 @@ _CHAMPIONS_TO_GUESS = 32
 _RESCORED_PER_HIT = 10
 
 # A product of two weights costs a fraction of what a row costs to sort or write.
-_PRODUCTS_PER_ROW = 10
+_PRODUCTS_PER_ROW = 4
 
 
 class _Terms(NamedTuple):
@@ -52,7 +52,11 @@ def search(queries: DataFrame, index: TextIndex) -> DataFrame:
     affordable = rows_per_task(spark) * spark.sparkContext.defaultParallelism * _PRODUCTS_PER_ROW
     if terms.products <= affordable:
         return _best(_accumulate(terms.rows, index.weights), terms.most_hits)
-    return _best(_score_contenders(terms, index.weights), terms.most_hits)
+    # Copies of a text tie on every query, so only the first few of them can ever be hits.
+    digests = index.chunks.selectExpr("doc_id", "sha2(text, 256) AS digest")
+    first_copies = top_rows(digests, ["digest"], ["doc_id"], terms.most_hits)
+    postings = materialize(_postings(index.weights, terms.rows).join(first_copies, "doc_id", "left_semi"))
+    return _best(_score_contenders(terms, postings), terms.most_hits)
 
 
 def search_approximately(queries: DataFrame, index: TextIndex, champions: int = CHAMPIONS) -> DataFrame:

@@ -6,6 +6,14 @@ import re
 
 from pyspark.sql import SparkSession
 
+# A folder counts as complete by its _SUCCESS file. Parquet pages carry checksums of their own, so on
+# mounted disks Hadoop's checksum file beside every data file is left out.
+WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Folder:
     """A path resolved through the session's Hadoop configuration."""

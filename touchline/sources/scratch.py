@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources.folders import OwnFolder
+from touchline.sources.folders import WRITE_OPTIONS, OwnFolder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -32,7 +32,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.options(**WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,7 +15,7 @@ from touchline.operators.joins import join_null_safe
 from touchline.operators.shaping import column_names, conform, empty_table
 from touchline.operators.sizing import cluster_by
 from touchline.session import session_settings
-from touchline.sources.folders import Folder, OwnFolder
+from touchline.sources.folders import WRITE_OPTIONS, Folder, OwnFolder
 
 # This many commits of equal span are merged into one, so a long stream leaves only a few to read.
 MERGE_WIDTH = 16
@@ -24,6 +24,9 @@ MERGE_WIDTH = 16
 _UNFIT_FOR_FOLDER = r"\A\z|\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z|\x00"
 _FOLDER_NAME_BYTES = 80
 
+# Up to this many match ids are looked up with a filter instead of a join.
+MOST_FILTER_VALUES = 100
+
 
 class Commit(NamedTuple):
     """One complete Parquet folder, standing for the table's writes number ``first`` to ``last``."""
@@ -74,7 +77,18 @@ class StoredTable:
 
         ``file_column`` names an extra column for the path of the file that holds each row.
         """
-        return self._read(self.commits(), match_id, file_column)
+        return self._read(self.commits(), None if match_id is None else [match_id], file_column)
+
+    def read_matches_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the matches that occur in ``rows``.
+
+        A few matches become a filter with which the scan skips folders and row groups; more are joined.
+        """
+        commits, wanted = self.commits(), rows.select("match_id").distinct()
+        few = [match_id for (match_id,) in wanted.take(MOST_FILTER_VALUES + 1)] if commits else []
+        if len(few) <= MOST_FILTER_VALUES:
+            return self._read(commits, few)
+        return self._read(commits).join(wanted, "match_id", "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -131,8 +145,7 @@ class StoredTable:
         rows = conform(rows, self.schema)
         if self.folders:
             rows = _with_folder_names(cluster_by(rows, self.folders), self.folders)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.folders).parquet(path)
+        rows.write.options(**WRITE_OPTIONS).partitionBy(*self.folders).parquet(path)
 
     def _remove_own_superseded(self) -> None:
         """Run before a rewrite, so that readers have the time between two rewrites to finish."""
@@ -140,34 +153,31 @@ class StoredTable:
             self._own_commits.pop(commit).remove()
 
     def _read(
-        self, commits: list[Commit], match_id: str | None = None, file_column: str | None = None
+        self, commits: list[Commit], match_ids: list[str] | None = None, file_column: str | None = None
     ) -> DataFrame:
         schema = f"{self.schema}, {file_column} string" if file_column else self.schema
         if not commits:
             return empty_table(self.spark, schema)
-        rows = self._scan(commits, match_id, file_column)
+        rows = self._scan(commits, match_ids, file_column)
         if self.key and len(commits) > 1:
-            changes = self._scan(commits[1:], match_id)
-            newest = changes.groupBy(*self.key).agg(*named(newest_commit="max(commit)"))
+            newest = self._scan(commits[1:], match_ids).groupBy(*self.key).agg(*named(newest_commit="max(commit)"))
             rows = join_null_safe(rows, newest, self.key, "left_anti", also="commit < newest_commit")
         return rows.selectExpr(*column_names(schema))
 
-    def _scan(self, commits: list[Commit], match_id: str | None, file_column: str | None = None) -> DataFrame:
+    def _scan(self, commits: list[Commit], match_ids: list[str] | None, file_column: str | None = None) -> DataFrame:
         spelled_out = "".join(f"{column}_text string, " for column in self.folders)
-        reader = self.spark.read.schema(f"{self.schema}, {spelled_out}commit string")
-        listing_tasks = self.spark.sparkContext.defaultParallelism
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-        with session_settings(self.spark, listing):
-            paths = [f"{self.path}/{commit.folder}" for commit in commits]
-            rows = reader.option("basePath", self.path).parquet(*paths)
+        reader = self.spark.read.schema(f"{self.schema}, {spelled_out}commit string").option("basePath", self.path)
+        # Left alone, Spark would start one task for every folder that it lists.
+        tasks = self.spark.sparkContext.defaultParallelism
+        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            rows = reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
         if file_column:
             rows = rows.withColumn(file_column, F.col("_metadata.file_path"))
-        if match_id is not None:
-            wanted = F.lit(match_id)
-            rows = rows.where(F.col("match_id").isin(wanted, F.concat(F.lit("~"), F.md5(wanted))))
         if self.folders:
+            if match_ids is not None:
+                rows = rows.where(F.col("match_id").isin(match_ids) | F.col("match_id").startswith("~"))
             rows = rows.withColumns({name: F.expr(f"coalesce({name}_text, {name})") for name in self.folders})
-        return rows if match_id is None else rows.where(F.col("match_id") == match_id)
+        return rows if match_ids is None else rows.where(F.col("match_id").isin(match_ids))
 
 
 def _with_folder_names(rows: DataFrame, columns: list[str]) -> DataFrame:

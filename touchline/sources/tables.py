@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.shaping import conform, empty_table
+from touchline.errors import InputError
+from touchline.operators.shaping import conform
 from touchline.operators.sizing import tasks_to_spread
 from touchline.schemas import INPUT_TABLES
 from touchline.session import session_settings
@@ -27,11 +28,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet folder written by another tool, fitted to ``schema``; a missing folder is empty.
+    """A Parquet folder written by another tool, fitted to ``schema``.
 
     Values in ``column=value`` folder names come back as unchanged text, leading zeros included.
     """
     if not Folder(spark, path).exists() or not spark.read.schema(schema).parquet(path).inputFiles():
-        return empty_table(spark, schema)
+        raise InputError(f"No Parquet files at {path}")
     with session_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
         return conform(spark.read.option("mergeSchema", "true").parquet(path), schema)

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.numbers import rounded_sum
 from touchline.functions.sql import named
-from touchline.operators.events import EVENT_KEY, clean_events, scored_events
-from touchline.operators.shaping import column_names
+from touchline.operators.events import EVENT_KEY, NEWEST_FIRST, clean_events, scored_events
+from touchline.operators.ordering import first_rows
+from touchline.operators.shaping import conform
 from touchline.sources.stored import StoredTable
 from touchline.streaming.runner import DEFAULT_PACE_SECONDS, start_stream
 
@@ -27,7 +28,7 @@ class UniqueEvents:
 
     def start(self, events: DataFrame, pace_seconds: float | None = DEFAULT_PACE_SECONDS) -> StreamingQuery:
         """Start appending the events not seen before."""
-        unseen = clean_events(events).selectExpr(*column_names(self.SCHEMA)).dropDuplicates(EVENT_KEY)
+        unseen = conform(clean_events(events), self.SCHEMA).dropDuplicates(EVENT_KEY)
         return start_stream(unseen, self.events.add, self.checkpoint, "append", pace_seconds)
 
     def read(self) -> DataFrame:
@@ -77,7 +78,7 @@ class ShotAssists:
             passes = passes.withWatermark("pass_at", max_lateness)
         linked = f"""match_id = pass_match_id AND key_pass_id = pass_id
                      AND pass_at >= shot_at - {KEY_PASS_WITHIN} AND pass_at <= shot_at + {KEY_PASS_WITHIN}"""
-        pairs = shots.join(passes, F.expr(linked)).selectExpr(*column_names(self.SCHEMA))
+        pairs = conform(shots.join(passes, F.expr(linked)), self.SCHEMA)
         return start_stream(pairs, self.pairs.add, self.checkpoint, "append", pace_seconds)
 
     def read(self) -> DataFrame:
@@ -88,38 +89,34 @@ class ShotAssists:
 class Scoreboard:
     """The score of every match, in which corrections add or take back goals and repeats change nothing.
 
-    The stream keeps the latest version of each event. After a batch, the matches that it touched are
-    counted again from those versions and replaced whole, so a replaced version leaves no trace.
+    Every version of every event is logged. After a batch, the matches that it touched are counted
+    again from their latest versions and replaced whole, so a replaced version leaves no trace.
     """
 
     VERSIONS = """
-        match_id string, event_id string, team string, minute int, is_goal int, is_shot int, shot_xg double
-    """
-    SCHEMA = """
-        match_id string, team string, goals bigint, rival_goals bigint, shots bigint,
-        xg double, last_minute int
+        match_id string, event_id string, sent_at timestamp, message_id bigint,
+        team string, minute int, is_goal int, is_shot int, shot_xg double
     """
+    SCHEMA = "match_id string, team string, goals bigint, rival_goals bigint, shots bigint, xg double, last_minute int"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.checkpoint = f"{folder}/checkpoint"
-        self.versions = StoredTable(spark, f"{folder}/versions", self.VERSIONS, key=EVENT_KEY)
+        self.versions = StoredTable(spark, f"{folder}/versions", self.VERSIONS)
         self.scores = StoredTable(spark, f"{folder}/scores", self.SCHEMA, key=["match_id"])
 
     def start(self, events: DataFrame, pace_seconds: float | None = DEFAULT_PACE_SECONDS) -> StreamingQuery:
         """Start following the score."""
-        version = "struct(sent_at, message_id, team, minute, is_goal, is_shot, shot_xg)"
-        latest = scored_events(events, sent_at="sent_at").groupBy(*EVENT_KEY).agg(*named(v=f"max({version})"))
-        changes = latest.selectExpr(*EVENT_KEY, "v.*")
-        return start_stream(changes, self._update, self.checkpoint, "update", pace_seconds)
+        versions = conform(scored_events(events, sent_at="sent_at"), self.VERSIONS)
+        return start_stream(versions, self._update, self.checkpoint, "append", pace_seconds)
 
     def read(self) -> DataFrame:
         """One row per match and team."""
         return self.scores.read()
 
-    def _update(self, changes: DataFrame, label: str) -> None:
-        self.versions.add(changes, label)
-        touched = self.versions.read().join(changes.select("match_id").distinct(), "match_id", "left_semi")
-        sides = touched.groupBy("match_id", "team").agg(
+    def _update(self, batch: DataFrame, label: str) -> None:
+        self.versions.add(batch, label)
+        current = first_rows(self.versions.read_matches_of(batch), EVENT_KEY, NEWEST_FIRST)
+        sides = current.groupBy("match_id", "team").agg(
             *named(goals="sum(is_goal)", shots="sum(is_shot)", xg=rounded_sum("shot_xg"), minute="max(minute)")
         )
         scores = sides.selectExpr(
