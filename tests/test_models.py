@@ -6,10 +6,10 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.support import archive, event, frame, shot, tuples
-from touchline.models.actions import TRAIN_BEFORE, score_shots, value_moves
+from tests.support import archive, event, frame, name, shot, tuples
+from touchline.models.actions import TRAIN_BEFORE, score_passes, score_shots, value_moves
 from touchline.models.positions import infer_position_groups
-from touchline.models.styles import SHARES
+from touchline.models.styles import SHARES, cluster_styles
 from touchline.operators.events import scored_events
 from touchline.plans import models
 
@@ -60,6 +60,45 @@ def test_styles_are_tight_clusters(spark, season):
     assert distances[np.arange(len(styles)), styles].sum() <= 0.55 * (points**2).sum()
 
 
+def test_long_passes_are_learnt_to_be_hard_despite_odd_rows(spark):
+    def played(length, outcome=None, **fields):
+        return event(location=[10.0, 40.0], pass_={"end_location": [10.0 + length, 40.0], "outcome": outcome}, **fields)
+
+    later = {"match_id": "later", "sent_at": TRAIN_BEFORE}
+    training = [played(length, name("Out") if length > 30 else None) for length in range(2, 60)]
+    odd = [played(1e300, name("Out")), event(location=[1.0]), event(location=[1.0, 1.0])]
+    scored = score_passes(archive(spark, [played(5, **later), played(55, **later), *training, *odd]))
+    (_, short), (_, long), *others = tuples(scored, "message_id", "p_complete")
+    assert 1 > short > 0.9 and 0 < long < 0.1 and len(others) == len(training) + 1
+
+
+def test_a_value_that_follows_progress_is_recovered(spark):
+    def carried(start, end, **fields):
+        return event("Carry", location=[start, 30.0], carry={"end_location": [end, 30.0]}, **fields)
+
+    points = [float(x) for x in range(0, 121, 12)]
+    training = [carried(start, end, obv_total_net=(end - start) / 1000) for start in points for end in points]
+    unvalued = value_moves(archive(spark, [*training, carried(20.0, 70.0)])).where("obv IS NULL")
+    assert unvalued.first().predicted == pytest.approx(0.05, abs=0.002)
+
+
+def test_four_planted_styles_are_told_apart_though_nobody_presses(spark):
+    def performance(match_id, team, high, lost):
+        for n in range(20):
+            kind = {"height": name("High" if n < high else None), "outcome": name("Out" if n < lost else None)}
+            yield event("Pass", team, match_id=match_id, pass_=kind)
+
+    planted = {"A": (0, 0), "B": (0, 15), "C": (15, 0), "D": (15, 15)}
+    events = [
+        each
+        for team, (high, lost) in planted.items()
+        for match in range(3)
+        for each in performance(str(match), team, high + match, lost)
+    ]
+    found = set(tuples(cluster_styles(scored_events(archive(spark, events))), "team", "style"))
+    assert len(found) == len({style for _, style in found}) == 4
+
+
 def test_later_outcomes_and_the_providers_xg_play_no_role(spark):
     def scores(outcome, xg):
         training = [shot("Goal" if x > 112 else "Saved", xg, location=[x, 40.0]) for x in (90.0, 100.0, 113.0, 118.0)]

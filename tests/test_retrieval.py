@@ -59,21 +59,26 @@ def test_a_stored_index_is_reused_until_a_rebuild_succeeds(spark, tmp_path):
     assert sources(load_index(spark, location)) == [("new.md",)]
 
 
+@pytest.fixture(scope="module", params=["tables", "odd_tables"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def index(spark, tables):
-    return stored_index(spark, tables.folder)
+def index(spark, data):
+    return stored_index(spark, data.folder)
 
 
-def test_scoring_only_the_contenders_loses_no_hit(spark, tables, index, as_if_large):
-    hits = search(read_table(spark, tables.folder, "search_queries"), index)
-    assert_same_rows(hits, tables.select("SELECT * FROM search_hits"))
+def test_scoring_only_the_contenders_loses_no_hit(spark, data, index, as_if_large):
+    hits = search(read_table(spark, data.folder, "search_queries"), index, prune=True)
+    assert_same_rows(hits, data.select("SELECT * FROM search_hits"))
 
 
 @pytest.mark.parametrize("champions", [CHAMPIONS, 15])
-def test_the_approximate_search_finds_nine_hits_in_ten_with_true_scores(spark, tables, index, champions):
-    found = records(search_approximately(read_table(spark, tables.folder, "search_queries"), index, champions))
-    exact = tables.records("SELECT * FROM search_hits ORDER BY rank")
-    scores = {(row["query_id"], row["doc_id"]): row["score"] for row in tables.records("SELECT * FROM search_scores")}
+def test_the_approximate_search_finds_nine_hits_in_ten_with_true_scores(spark, data, index, champions):
+    found = records(search_approximately(read_table(spark, data.folder, "search_queries"), index, champions))
+    exact = data.records("SELECT * FROM search_hits ORDER BY rank")
+    scores = {(row["query_id"], row["doc_id"]): row["score"] for row in data.records("SELECT * FROM search_scores")}
     last_exact = {row["query_id"]: round(row["score"], 6) for row in exact}
 
     place = itemgetter("query_id", "rank")

@@ -82,6 +82,35 @@ def test_many_commits_are_merged_without_changing_a_row(table_with, rows, monkey
     assert [(commit.first, commit.last) for commit in table.commits()] == [(0, 0), (1, 4), (5, 5)]
 
 
+def test_compaction_beside_a_merging_writer_needs_no_superseded_folder(table_with, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_WIDTH", 2)
+    writer, compactor = table_with(), table_with()
+    for number in range(2):
+        writer.add(rows(("a", "x", number)))
+    seen_by_compactor = compactor.commits()
+    writer.add(rows(("a", "x", 2)))
+    monkeypatch.setattr(compactor, "commits", lambda: seen_by_compactor)
+    compactor.compact()
+    assert [(commit.first, commit.last) for commit in writer.commits()] == [(0, 1), (2, 2)]
+    assert tuples(writer.read(), "goals") == [(0,), (1,), (2,)]
+
+
+def test_a_table_that_lost_a_commit_is_not_read_in_part(table_with):
+    table = table_with()
+    second_write = Path(table.path, stored.Commit(1, 1, "attempt", "add").folder)
+    second_write.mkdir(parents=True)
+    (second_write / "_SUCCESS").touch()
+    with pytest.raises(FileNotFoundError, match="before it was superseded"):
+        table.read()
+
+
+def test_one_match_is_read_without_listing_the_others(table_with, rows):
+    table = table_with(folders=["match_id", "team"])
+    table.add(rows(("007", "x", 1), ("7", "x", 2)))
+    table.add(rows(("7", "x", 3)))
+    assert len(table.read("007").inputFiles()) == 1 and tuples(table.read("7"), "goals") == [(2,), (3,)]
+
+
 def test_a_writer_removes_only_its_own_commits_and_spares_recent_readers(table_with, rows):
     table_with().replace(rows(("earlier run", "x", 0)))
     table = table_with()

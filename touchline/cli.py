@@ -59,6 +59,7 @@ _ARGUMENTS: dict[str, dict] = {
     "--batch-limit": {"type": int, "default": DEFAULT_BATCH_LIMIT, "help": "messages per batch; 0 for no limit"},
     "--pace": {"type": float, "default": DEFAULT_PACE_SECONDS, "help": "seconds between batches"},
     "--once": {"action": "store_true", "help": "catch up with the topic and end"},
+    "--payloads": {"action": "store_true", "help": "print whole messages instead of short lines"},
     "--xg-field": {"default": "xg", "help": "the feed's name for a shot's expected goals"},
     "--match-id": {"help": "one match instead of all; for a single file, its match id"},
     "--only": {"nargs": "+", "choices": ALL_OUTPUTS, "default": ALL_OUTPUTS, "help": "the tables to work on"},
@@ -128,11 +129,12 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
     Consumer(warehouse, read_sheets(spark, args.sheets), pace, args.xg_field).run(_messages(spark, args))
 
 
-@_command("watch", *_STREAM, "--rows")
+@_command("watch", *_STREAM, "--payloads", "--rows")
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Print the first messages of each batch on the topic, one line each."""
-    console = log_lines(decode_messages(_messages(spark, args))).writeStream.format("console")
-    console = console.options(truncate=False, numRows=args.rows)
+    messages = _messages(spark, args)
+    lines = messages if args.payloads else log_lines(decode_messages(messages))
+    console = lines.writeStream.format("console").options(truncate=False, numRows=args.rows)
     await_all((console.trigger(availableNow=True) if args.once else console).start())
 
 

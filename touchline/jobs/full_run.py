@@ -12,6 +12,7 @@ from touchline.operators.decoding import decode_messages
 from touchline.operators.enrichment import Sheets
 from touchline.operators.joins import left_join_all
 from touchline.operators.metrics import MetricTables
+from touchline.operators.shaping import empty_table
 from touchline.operators.sizing import spread
 from touchline.retrieval.index import ensure_index
 from touchline.retrieval.match_context import MatchSearches, retrieve_contexts
@@ -33,14 +34,17 @@ def run_from_files(
     """Rebuild the warehouse at ``output``, with its ``index`` and its ``reports``; one row per match.
 
     The messages pass through a topic of the run's own and every output is replaced, so a second run
-    doubles nothing.
+    doubles nothing. Report files of matches that are no longer among the ``files`` are left where they are.
     """
     spark = files.sparkSession
     warehouse = Warehouse(spark, output)
 
     def decode() -> DataFrame:
         topic = FolderTopic(scratch_folder(spark, "topic"))
-        publish(files, topic, warehouse["unreadable_files"])
+        quarantine = warehouse["unreadable_files"]
+        if quarantine.commits():
+            quarantine.replace(empty_table(spark, quarantine.schema))
+        publish(files, topic, quarantine)
         return materialize(decode_messages(spread(topic.read(spark), "message_id"), xg_field))
 
     events, index = in_parallel(spark, decode, lambda: ensure_index(notes, f"{output}/index", force=True))

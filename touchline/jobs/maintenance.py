@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from touchline.functions.sql import named
 from touchline.operators.enrichment import Sheets
 from touchline.operators.events import EVENT_KEY, clean_events, scored_events
-from touchline.operators.joins import count_rows, union_all
-from touchline.operators.metrics import GRAINS, Grain, described, measure
+from touchline.operators.joins import count_rows, having_key, union_all
+from touchline.operators.metrics import GRAINS, Grain, described, measure_each
 from touchline.operators.shaping import column_names, conform
 from touchline.operators.sizing import broadcast_if_small
 from touchline.session import in_parallel
@@ -33,10 +33,10 @@ def refresh_metrics(
     state = F.when(F.col("first_at") < since, "replaced").otherwise("new").alias("state")
     spans = scored.groupBy("match_id").agg(*named(first_at="min(sent_at)", last_at="max(sent_at)"))
     changed = materialize(spans.where(F.col("last_at") >= since).select("match_id", state))
-    affected = scored.join(broadcast_if_small(changed), "match_id", "left_semi")
+    measured = measure_each(having_key(scored, "match_id", broadcast_if_small(changed)), grains)
 
     def refresh(grain: Grain) -> None:
-        warehouse[grain.name].add(described(measure(affected, grain), grain, sheets))
+        warehouse[grain.name].add(described(measured[grain.name], grain, sheets))
 
     in_parallel(warehouse.spark, *(partial(refresh, grain) for grain in grains))
     return changed

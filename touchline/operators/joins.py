@@ -20,6 +20,15 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def having_key(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``wanted``, for when one key may be hot.
+
+    After a plain semi-join, later steps on that key reuse its partitioning, and so the hot key stays in
+    one task. A null-safe join offers them none, which also leaves AQE free to split the key.
+    """
+    return join_null_safe(rows, wanted, [key], "left_semi")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``tables``, matched by column name, with null for the columns a table lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -96,6 +96,9 @@ def hot_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
 def cluster_by(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Bring each group into one task, but salt the hot ones over as many tasks as they need."""
     tasks = shuffle_tasks(rows.sparkSession)
+    if is_small(rows):
+        # No task can be overloaded, so groups that share their first column stay together.
+        return rows.repartition(tasks, group[0])
     hot = hot_groups(rows, group)
     if hot is None:
         return rows.repartition(tasks, *group)

@@ -7,7 +7,8 @@ WITH on_teams AS (
 ), listed AS (
     SELECT match_id, list_filter(coalesce(texts, []) || [
         'estilo tactico ' || nullif(top_team_by_total_events, ''),
-        'recuperaciones presion contexto tactico ' || nullif(nullif(top_team_by_recoveries, top_team_by_total_events), ''),
+        'recuperaciones presion contexto tactico '
+            || nullif(nullif(top_team_by_recoveries, top_team_by_total_events), ''),
         'perfil jugador ' || nullif(top_player_by_participation, ''),
         'metricas xG OBV presiones recuperaciones tiros pases',
         'intensidad temporal zonas progresion lectura tactica',

@@ -1,6 +1,7 @@
 WITH chances AS (
     SELECT *,
-           row_number() OVER (PARTITION BY match_id ORDER BY period, minute, second, event_index, message_id)::INT AS step
+           row_number() OVER (PARTITION BY match_id
+                              ORDER BY period, minute, second, event_index, message_id)::INT AS step
     FROM current_events
     WHERE event_type IN ('shot', 'own goal against')
 )

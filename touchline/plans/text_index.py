@@ -40,7 +40,7 @@ def search_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the best paragraphs for every saved search, at a cost per search that no corpus raises."""
+    """Nearly the best paragraphs for every saved search, scoring only a bounded number for each."""
     return search_approximately(read_table(spark, data_dir, "search_queries"), stored_index(spark, data_dir))
 
 

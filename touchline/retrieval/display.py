@@ -55,10 +55,10 @@ def _overlap_keys(text: str, as_part: str, as_whole: str) -> str:
     """Join keys on which two texts meet if one contains the other.
 
     A text starts with up to three characters that must be found somewhere in any text containing it.
+    So it gets one key for its start, marked ``as_part``, and one for every short run in it, ``as_whole``.
     """
-    starts = f"sequence(1, length({text}) + 1)"
-    grams = f"transform(sequence(0, {_GRAM}), n -> transform({starts}, i -> substr({text}, i, n)))"
-    held = f"transform(array_distinct(flatten({grams})), gram -> '{as_whole}' || gram)"
+    grams = ", ".join(f"regexp_extract_all({text}, '(?s)(?=(.{{{size}}}))')" for size in range(_GRAM + 1))
+    held = f"transform(array_distinct(concat({grams})), gram -> '{as_whole}' || gram)"
     return f"explode(array_append({held}, '{as_part}' || left({text}, {_GRAM}))) AS overlap"
 
 

@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from touchline.functions.sql import named
+from touchline.operators.joins import having_key
 from touchline.operators.ordering import top_rows
-from touchline.operators.sizing import broadcast_if_small, rows_per_task, shuffle_tasks
+from touchline.operators.sizing import broadcast_if_small, lookup_side, rows_per_task, shuffle_tasks
 from touchline.retrieval.index import TextIndex, term_counts, unit_vectors
 from touchline.sources.scratch import materialize
 
@@ -26,122 +27,144 @@ _TIE_MARGIN = 2e-6
 # A term's champions are the chunks in which it weighs most. The approximate search looks at this
 # many; the exact search takes fewer, as it only needs a first guess from them.
 CHAMPIONS = 1000
-_CHAMPIONS_TO_GUESS = 32
 _RESCORED_PER_HIT = 10
+_CHAMPIONS_TO_GUESS = 32
+_GUESSED_PER_HIT = 2
 
-# A product of two weights costs a fraction of what a row costs to sort or write.
+# Finding the contenders costs about this many products of two weights for each weight that it reads,
+# and for each row that the cluster could have handled in the meantime.
+_PRODUCTS_PER_WEIGHT = 20
 _PRODUCTS_PER_ROW = 4
 
+# The part of the score to reach that minor terms may make up. More skips more weights, but lets
+# more chunks through as contenders.
+_MINOR_SHARE = 0.7
+
 
 class _Terms(NamedTuple):
-    """Stored query vectors, the largest ``k``, and the products that scoring everything would take."""
+    """Stored query vectors and their largest ``k``.
+
+    Their terms have ``weights`` in the index, and scoring everything takes ``products`` of those.
+    """
 
     rows: DataFrame
     most_hits: int
+    weights: int
     products: int
 
 
-def search(queries: DataFrame, index: TextIndex) -> DataFrame:
+def search(queries: DataFrame, index: TextIndex, *, prune: bool | None = None) -> DataFrame:
     """The ``k`` best chunks for each query, exactly.
 
-    Common words put most of the corpus within reach of most queries. When that is too much to score,
-    only the chunks that can still reach a query's top ``k`` are scored; the result is the same.
+    Words that many queries share put most of the corpus within reach of each of them. With ``prune``,
+    only the chunks that can still reach a query's top ``k`` are scored. The result is the same, and
+    by default the cheaper way is taken.
     """
-    spark = queries.sparkSession
     terms = _query_terms(queries, index)
-    affordable = rows_per_task(spark) * spark.sparkContext.defaultParallelism * _PRODUCTS_PER_ROW
-    if terms.products <= affordable:
-        return _best(_accumulate(terms.rows, index.weights), terms.most_hits)
+    postings = _postings(index.weights, terms.rows)
+    if not (_pruning_pays(terms) if prune is None else prune):
+        return _best(_accumulate(terms.rows, postings), terms.most_hits)
     # Copies of a text tie on every query, so only the first few of them can ever be hits.
     digests = index.chunks.selectExpr("doc_id", "sha2(text, 256) AS digest")
     first_copies = top_rows(digests, ["digest"], ["doc_id"], terms.most_hits)
-    postings = materialize(_postings(index.weights, terms.rows).join(first_copies, "doc_id", "left_semi"))
-    return _best(_score_contenders(terms, postings), terms.most_hits)
+    postings = materialize(postings.join(first_copies, "doc_id", "left_semi"))
+    return _best(_rescore(_contenders(terms, postings), terms.rows, postings), terms.most_hits)
 
 
 def search_approximately(queries: DataFrame, index: TextIndex, champions: int = CHAMPIONS) -> DataFrame:
     """As many hits as ``search`` gives, found among the ``champions`` of each query term.
 
-    The work per query does not grow with the corpus. A chunk is missed if it stands out in none of
-    the query's terms.
+    The index is still read, but the scoring per query does not grow with it. A chunk is missed if it
+    stands out in none of the query's terms.
     """
     terms = _query_terms(queries, index)
-    best_of_term = _champions(terms, index.weights, champions)
-    return _best(_score_promising(terms, best_of_term, index.weights, _RESCORED_PER_HIT), terms.most_hits)
+    postings = _postings(index.weights, terms.rows)
+    shortlist = _promising(terms, _champions(terms, postings, champions), _RESCORED_PER_HIT)
+    return _best(_rescore(shortlist, terms.rows, postings), terms.most_hits)
 
 
 def with_chunks(hits: DataFrame, index: TextIndex) -> DataFrame:
     """``hits`` with the source, title and text of their chunks."""
-    return hits.join(index.chunks, "doc_id").selectExpr(
-        "query_id", "rank", "doc_id", "source", "title", "score", "text"
-    )
+    return hits.join(index.chunks, "doc_id").select("query_id", "rank", "doc_id", "source", "title", "score", "text")
 
 
 def _query_terms(queries: DataFrame, index: TextIndex) -> _Terms:
     wanted = queries.selectExpr("query_id", "query_text", f"coalesce(k, {DEFAULT_HITS}) AS k").where("k > 0")
     vectors = unit_vectors(term_counts(wanted, ["query_id", "k"], "query_text"), index.vocabulary, "query_id")
     rows = materialize(vectors.selectExpr("query_id", "k", "term", "chunks", "weight AS query_weight"))
-    most_hits, products = rows.agg(*named(k="max(k)", products="sum(chunks)")).first()
-    return _Terms(rows, most_hits or 1, products or 0)
+    by_term = rows.groupBy("term", "chunks").agg(*named(k="max(k)", queries="count(*)"))
+    most_hits, weights, products = by_term.selectExpr("max(k)", "sum(chunks)", "sum(chunks * queries)").first()
+    return _Terms(rows, most_hits or 1, weights or 0, products or 0)
 
 
-def _best(scores: DataFrame, most_hits: int) -> DataFrame:
-    hits = top_rows(scores, ["query_id"], _BEST_FIRST, most_hits).where("rank <= k")
-    return hits.selectExpr("query_id", "rank", "doc_id", "score")
+def _pruning_pays(terms: _Terms) -> bool:
+    spark = terms.rows.sparkSession
+    rows_at_once = rows_per_task(spark) * spark.sparkContext.defaultParallelism
+    return terms.products > terms.weights * _PRODUCTS_PER_WEIGHT + rows_at_once * _PRODUCTS_PER_ROW
 
 
 def _postings(weights: DataFrame, terms: DataFrame) -> DataFrame:
-    return weights.join(broadcast_if_small(terms.select("term").distinct()), "term", "left_semi")
+    """The weights of just these ``terms``."""
+    return having_key(weights, "term", lookup_side(terms.select("term").distinct()))
+
 
+def _scores(products: DataFrame) -> DataFrame:
+    return products.groupBy("query_id", "k", "doc_id").agg(*named(score="sum(weight * query_weight)"))
+
+
+def _best(scores: DataFrame, most_hits: int) -> DataFrame:
+    hits = top_rows(scores, ["query_id"], _BEST_FIRST, most_hits).where("rank <= k")
+    return hits.select("query_id", "rank", "doc_id", "score")
 
-def _accumulate(terms: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each chunk's score over ``terms``.
+
+def _accumulate(terms: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each chunk's score over ``terms``, as far as ``postings`` show it.
 
     A chunk's weights are brought together before they meet the queries, so the far more numerous
     products are summed where they arise instead of being shuffled.
     """
-    by_chunk = _postings(weights, terms).repartition(shuffle_tasks(weights.sparkSession), "doc_id")
-    products = by_chunk.join(broadcast_if_small(terms), "term")
-    return products.groupBy("query_id", "k", "doc_id").agg(*named(score="sum(weight * query_weight)"))
+    by_chunk = postings.repartition(shuffle_tasks(postings.sparkSession), "doc_id")
+    return _scores(by_chunk.join(broadcast_if_small(terms), "term"))
 
 
-def _rescore(shortlist: DataFrame, terms: DataFrame, weights: DataFrame) -> DataFrame:
+def _rescore(shortlist: DataFrame, terms: DataFrame, postings: DataFrame) -> DataFrame:
     """The true score of each pair of query and chunk on a ``shortlist``."""
     wanted = shortlist.select("query_id", "doc_id").join(broadcast_if_small(terms), "query_id")
-    products = wanted.join(_postings(weights, terms), ["doc_id", "term"])
-    return products.groupBy("query_id", "k", "doc_id").agg(*named(score="sum(weight * query_weight)"))
+    return _scores(wanted.join(postings, ["doc_id", "term"]))
 
 
-def _champions(terms: _Terms, weights: DataFrame, count: int) -> DataFrame:
-    postings = _postings(weights, terms.rows)
+def _champions(terms: _Terms, postings: DataFrame, count: int) -> DataFrame:
     return top_rows(postings, ["term"], ["weight DESC", "doc_id"], max(count, terms.most_hits)).drop("rank")
 
 
-def _score_promising(terms: _Terms, champions: DataFrame, weights: DataFrame, per_hit: int) -> DataFrame:
-    """The true scores of the chunks that do best when only champions count."""
-    partial = _accumulate(terms.rows, champions)
-    return _rescore(top_rows(partial, ["query_id"], _BEST_FIRST, terms.most_hits * per_hit), terms.rows, weights)
+def _promising(terms: _Terms, champions: DataFrame, per_hit: int) -> DataFrame:
+    """The chunks that do best on each query when only champions count."""
+    return top_rows(_accumulate(terms.rows, champions), ["query_id"], _BEST_FIRST, terms.most_hits * per_hit)
 
 
-def _score_contenders(terms: _Terms, weights: DataFrame) -> DataFrame:
-    """The true scores of all chunks that can be among a query's best (MaxScore; Turtle and Flood, 1995).
+def _contenders(terms: _Terms, postings: DataFrame) -> DataFrame:
+    """All chunks that can be among a query's best (after MaxScore; Turtle and Flood, 1995).
 
     A first guess gives a score that ``k`` chunks are known to reach. A query's commonest terms are
-    minor as long as, together and at their highest weights, they stay below it. Only the other terms
-    can bring a chunk into contention, and their lists are short.
+    minor as long as, together and at their highest weights, they stay well below it. A contender
+    must earn the rest with the major terms, whose lists are short.
     """
-    champions = materialize(_champions(terms, weights, _CHAMPIONS_TO_GUESS))
-    guessed = top_rows(_score_promising(terms, champions, weights, 2), ["query_id"], _BEST_FIRST, terms.most_hits)
-    to_reach = guessed.where("rank = k").selectExpr("query_id", f"score - {_TIE_MARGIN} AS to_reach")
-    ceilings = champions.groupBy("term").agg(*named(ceiling="max(weight)"))
+    champions = materialize(_champions(terms, postings, _CHAMPIONS_TO_GUESS))
+    guessed = _rescore(_promising(terms, champions, _GUESSED_PER_HIT), terms.rows, postings)
+    last_hits = top_rows(guessed, ["query_id"], _BEST_FIRST, terms.most_hits).where("rank = k")
+    to_reach = last_hits.selectExpr("query_id", f"score - {_TIE_MARGIN} AS to_reach")
+    ceilings = lookup_side(champions.groupBy("term").agg(*named(ceiling="max(weight)")))
 
     so_far = "OVER (PARTITION BY query_id ORDER BY query_weight * ceiling / chunks, term ROWS UNBOUNDED PRECEDING)"
     at_most = f"least(sum(query_weight * ceiling) {so_far}, sqrt(sum(pow(query_weight, 2)) {so_far}))"
-    bounded = terms.rows.join(ceilings, "term").join(to_reach, "query_id", "left").fillna({"to_reach": 0.0})
-    bounded = bounded.selectExpr("*", f"{at_most} AS at_most")
-    from_minor = "max(IF(at_most < to_reach, at_most, 0D)) OVER (PARTITION BY query_id)"
-    major = materialize(bounded.selectExpr("*", f"to_reach - {from_minor} AS needed").where("at_most >= to_reach"))
-
-    needed = broadcast_if_small(major.groupBy("query_id").agg(*named(needed="min(needed)")))
-    contenders = _accumulate(major, weights).join(needed, "query_id").where("score >= needed")
-    return _rescore(contenders, terms.rows, weights)
+    is_minor = f"at_most < {_MINOR_SHARE}D * to_reach"
+    major = materialize(
+        terms.rows.join(ceilings, "term")
+        .join(to_reach, "query_id", "left")
+        .fillna({"to_reach": 0.0})
+        .selectExpr("*", f"{at_most} AS at_most")
+        .selectExpr("*", f"to_reach - max(IF({is_minor}, at_most, 0D)) OVER (PARTITION BY query_id) AS needed")
+        .where(f"NOT ({is_minor})")
+    )
+    needed = lookup_side(major.groupBy("query_id").agg(*named(needed="min(needed)")))
+    return _accumulate(major, _postings(postings, major)).join(needed, "query_id").where("score >= needed")

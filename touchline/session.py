@@ -11,16 +11,22 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Split a hot join key even where the next step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 _settings_lock = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session in UTC without the web UI; everything else comes from the cluster or ``settings``."""
+    """A session with the library's few defaults; everything else comes from the cluster or ``settings``."""
     builder = SparkSession.builder.appName("touchline")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.sql import named
 from touchline.functions.text import matches
-from touchline.operators.joins import join_null_safe
+from touchline.operators.joins import having_key, join_null_safe
 from touchline.operators.shaping import column_names, conform, empty_table
-from touchline.operators.sizing import cluster_by
+from touchline.operators.sizing import cluster_by, rows_per_task
 from touchline.session import session_settings
 from touchline.sources.folders import WRITE_OPTIONS, Folder, OwnFolder
 
@@ -23,6 +24,7 @@ MERGE_WIDTH = 16
 # Values that Spark would read back from a folder name as null, or skip as an unfinished copy.
 _UNFIT_FOR_FOLDER = r"\A\z|\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z|\x00"
 _FOLDER_NAME_BYTES = 80
+_PLAIN_FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]{0,63}")
 
 # Up to this many match ids are looked up with a filter instead of a join.
 MOST_FILTER_VALUES = 100
@@ -53,7 +55,7 @@ class StoredTable:
     Nothing is overwritten. One job writes at a time; ``compact`` may run beside it.
 
     With a ``key``, added rows take the place of all stored rows with the same key. With ``folders``,
-    each commit is laid out in subfolders by those text columns.
+    each commit is laid out in subfolders by those text columns, ``match_id`` first.
     """
 
     def __init__(
@@ -88,17 +90,20 @@ class StoredTable:
         few = [match_id for (match_id,) in wanted.take(MOST_FILTER_VALUES + 1)] if commits else []
         if len(few) <= MOST_FILTER_VALUES:
             return self._read(commits, few)
-        return self._read(commits).join(wanted, "match_id", "left_semi")
+        if wanted.count() <= rows_per_task(self.spark):
+            wanted = F.broadcast(wanted)
+        return having_key(self._read(commits), "match_id", wanted)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, first=0, last=self._next_write(), label="replace")
+        self._write(rows, first=0, last=_next_write(self._complete_commits()), label="replace")
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Append ``rows``, or upsert them if the table has a key. A ``label`` is applied only once."""
-        if label and any(commit.label == label for commit in self._complete_commits()):
+        complete = self._complete_commits()
+        if label in (commit.label for commit in complete):
             return
-        number = self._next_write()
+        number = _next_write(complete)
         self._write(rows, first=number, last=number, label=label or "add")
         while number >= MERGE_WIDTH and (recent := self._mergeable()):
             self._merge(recent)
@@ -110,12 +115,15 @@ class StoredTable:
             self._merge(commits)
 
     def commits(self) -> list[Commit]:
-        """The commits that make up the table now, oldest first."""
-        current: list[Commit] = []
-        for commit in sorted(self._complete_commits(), key=lambda commit: (-commit.last, commit.first)):
-            if not current or commit.last < current[-1].first:
-                current.append(commit)
-        return current[::-1]
+        """The commits that make up the table now, oldest first: the widest that cover every write once."""
+        complete = self._complete_commits()
+        chain_from: dict[int, list[Commit]] = {_next_write(complete): []}
+        for commit in sorted(complete, key=lambda commit: (commit.first, commit.last), reverse=True):
+            if commit.last + 1 in chain_from:
+                chain_from.setdefault(commit.first, [commit, *chain_from[commit.last + 1]])
+        if 0 not in chain_from:
+            raise FileNotFoundError(f"A commit folder of {self.path} was removed before it was superseded.")
+        return chain_from[0]
 
     def superseded(self) -> list[Commit]:
         """The commits that no new reader opens; a retention policy may expire their folders."""
@@ -124,9 +132,6 @@ class StoredTable:
     def _complete_commits(self) -> list[Commit]:
         return [Commit.parse(name) for name in Folder(self.spark, self.path).children_with("_SUCCESS")]
 
-    def _next_write(self) -> int:
-        return max((commit.last + 1 for commit in self._complete_commits()), default=0)
-
     def _mergeable(self) -> list[Commit]:
         """The oldest commit may be a backfill of any size, so only ``compact`` rewrites it."""
         recent = self.commits()[1:][-MERGE_WIDTH:]
@@ -165,12 +170,17 @@ class StoredTable:
         return rows.selectExpr(*column_names(schema))
 
     def _scan(self, commits: list[Commit], match_ids: list[str] | None, file_column: str | None = None) -> DataFrame:
+        paths = [f"{self.path}/{commit.folder}" for commit in commits]
+        if self.folders and match_ids and all(map(_PLAIN_FOLDER_NAME.fullmatch, match_ids)):
+            # Going straight to the folders of these matches spares listing those of all others.
+            wanted = (f"{path}/match_id={match_id}" for path in paths for match_id in match_ids)
+            paths = [path for path in wanted if Folder(self.spark, path).exists()]
         spelled_out = "".join(f"{column}_text string, " for column in self.folders)
         reader = self.spark.read.schema(f"{self.schema}, {spelled_out}commit string").option("basePath", self.path)
         # Left alone, Spark would start one task for every folder that it lists.
         tasks = self.spark.sparkContext.defaultParallelism
         with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            rows = reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
+            rows = reader.parquet(*paths)
         if file_column:
             rows = rows.withColumn(file_column, F.col("_metadata.file_path"))
         if self.folders:
@@ -180,6 +190,10 @@ class StoredTable:
         return rows if match_ids is None else rows.where(F.col("match_id").isin(match_ids))
 
 
+def _next_write(commits: list[Commit]) -> int:
+    return max((commit.last + 1 for commit in commits), default=0)
+
+
 def _with_folder_names(rows: DataFrame, columns: list[str]) -> DataFrame:
     """A value that cannot name a folder is filed under its digest and spelled out in ``<column>_text``."""
     replacements = {}

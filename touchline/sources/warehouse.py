@@ -16,7 +16,8 @@ class Warehouse:
     ``intervals``, and the quarantines ``rejected_events`` and ``unreadable_files``.
 
     Events and lineups are filed in folders by match and team. A warehouse that is always read whole
-    can turn ``match_folders`` off and keep them in a few large files instead.
+    can turn ``match_folders`` off and keep them in a few large files instead; open it the same way
+    every time.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, match_folders: bool = True):
