@@ -43,6 +43,14 @@ def test_a_mistyped_field_is_null_and_the_others_survive(spark):
     assert (row["is_object"], row["match_id"], row["obv_total_net"]) == (True, "7", 1.0)
 
 
+def test_only_texts_and_integers_fill_a_text_field(spark):
+    cases = {"true": None, "false": None, "1.50": None, "-1e3": None, "1E+30": None, "1e999": None, "[]": None}
+    cases |= {"{}": None, "12": "12", '"true"': "true", '"1.5"': "1.5", '"{}"': "{}", '"a\\n[b"': "a\n[b"}
+    payloads = ['{"tactics": {"lineup": [null, {"player": {"name" :\n' + value + "}}]}}" for value in cases]
+    names = decoded(spark, payloads).selectExpr("tactics.lineup[1].player.name").collect()
+    assert dict(zip(cases, (row[0] for row in names))) == cases
+
+
 def damaged(value):
     """The JSON of ``value``, cut off at every point and corrupted on purpose in a few thousand ways."""
     whole, chance = json.dumps(value), random.Random(3)

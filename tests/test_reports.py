@@ -8,9 +8,10 @@ import urllib.request
 
 import pytest
 
-from tests.support import KICK_OFF, archive, event, frame, records, shot, starting_xi
+from tests.support import KICK_OFF, archive, event, frame, records, shot, starting_xi, tuples
 from touchline.operators.metrics import MetricTables
-from touchline.plans.reports import generate_match_commentary
+from touchline.plans.reports import generate_match_commentary, match_prompts
+from touchline.plans.sql import statements
 from touchline.reports.commentary import ChatModel, commentary
 from touchline.reports.html import with_pages
 from touchline.reports.markdown import NO_COMMENT_NOTE, NO_DATA, NO_METRICS_NOTICE, assemble
@@ -19,7 +20,7 @@ from touchline.reports.markdown import NO_COMMENT_NOTE, NO_DATA, NO_METRICS_NOTI
 @pytest.fixture(scope="module")
 def metrics(spark):
     full = [starting_xi("Norte", ["Ana"]), event(), shot("Goal", 0.26, team="Sur", player="Cris", minute=7)]
-    return MetricTables.views(archive(spark, [*full, event(player=None, match_id="bare"), event(match_id="mute")]))
+    return MetricTables.of(archive(spark, [*full, event(player=None, match_id="bare"), event(match_id="mute")]))
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +82,19 @@ def test_only_answers_that_pass_the_checks_are_used(spark, metrics):
     assert rows["m1"]["prompt"].endswith("[1] documento (desconocido)\nPresiona.") and "Norte" in rows["mute"]["body"]
 
 
+def test_a_prompt_holds_its_own_totals_and_contexts_in_order(spark, odd_tables):
+    prompts = dict(tuples(match_prompts(spark, odd_tables.folder)))
+    played = odd_tables.records("SELECT * FROM match_totals WHERE scope = 'match'")
+    contexts = tuples(odd_tables.select(statements()["match_contexts"]), "match_id", "place", "title")
+    assert len(prompts) == len(played)
+    for match in played:
+        prompt = prompts[match["match_id"]]
+        assert json.loads(prompt.splitlines()[1])["totals"].items() < match.items()
+        packed = re.findall(r"^\[\d+\] (.*) \(.*\.md\)$", prompt, re.MULTILINE)
+        titles = [title for match_id, _, title in contexts if match_id == match["match_id"]]
+        assert packed == titles[: max(len(packed), 1)]
+
+
 def test_without_a_model_every_match_gets_a_template_reading(spark, odd_tables):
     rows = records(generate_match_commentary(spark, odd_tables.folder))
     played = odd_tables.records("SELECT * FROM match_totals WHERE scope = 'match'")

@@ -14,7 +14,7 @@ from touchline.operators.summary import LEADERS, summarize, summarize_briefly
 def metrics(spark):
     passes = [event(player=f"P{number:02}", minute=5 * number) for number in range(12)]
     others = [shot("Goal", 0.5, team="Sur"), starting_xi("Sur", ["Ana"]), shot(xg=0.9, team="Este", match_id="m2")]
-    return MetricTables.views(archive(spark, passes + others))
+    return MetricTables.of(archive(spark, passes + others))
 
 
 def test_the_summary_holds_totals_leaders_and_all_lists(metrics):

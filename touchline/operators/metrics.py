@@ -170,12 +170,6 @@ class MetricTables:
     lineups: DataFrame
 
     @classmethod
-    def computed(cls, events: DataFrame) -> MetricTables:
-        """The tables of decoded events, for work that reads several of them; see ``measure_each``."""
+    def of(cls, events: DataFrame) -> MetricTables:
+        """The tables of a batch of decoded events, without storing them in a warehouse."""
         return cls(lineups=lineup_entries(events), **measure_each(scored_events(events), GRAINS))
-
-    @classmethod
-    def views(cls, events: DataFrame) -> MetricTables:
-        """The tables as views of decoded events; only the measures that a query uses are computed."""
-        scored = scored_events(events)
-        return cls(lineups=lineup_entries(events), **{grain.name: measure(scored, grain) for grain in GRAINS})

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 
 @cache
@@ -19,6 +20,18 @@ def column_names(schema: str) -> list[str]:
     return list(column_types(schema))
 
 
+def text_paths(kind: DataType, path: str) -> Iterator[str]:
+    """The dotted paths of all text fields, at any depth, in the column ``path`` of type ``kind``."""
+    match kind:
+        case StringType():
+            yield path
+        case ArrayType():
+            yield from text_paths(kind.elementType, path)
+        case StructType():
+            for field in kind:
+                yield from text_paths(field.dataType, f"{path}.{field.name}")
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of ``schema``: missing ones and values that do not convert are null."""
     present, declared = dict(rows.dtypes), column_types(schema)

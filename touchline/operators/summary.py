@@ -151,13 +151,13 @@ def lineup_sheet(lineups: DataFrame, limit: int = 30, by: str = "match_id") -> D
     return entries.selectExpr(by, "place", "team", "formation", "jersey_number", "player", "position")
 
 
-def match_teams(tables: MetricTables) -> DataFrame:
+def match_teams(teams: DataFrame, lineups: DataFrame) -> DataFrame:
     """The named teams of each match in report order: busiest first, then those known only from lineups."""
-    with_events = tables.teams.selectExpr("match_id", "team", "total_events")
-    listed = lineup_sheet(tables.lineups).selectExpr("match_id", "team", "0L AS total_events")
-    teams = with_events.unionByName(listed).groupBy("match_id", "team")
+    with_events = teams.selectExpr("match_id", "team", "total_events")
+    listed = lineup_sheet(lineups).selectExpr("match_id", "team", "0L AS total_events")
+    # A blank team takes no number, but its events still show that the match was played.
     numbered = running(
-        teams.agg(*named(total_events="max(total_events)")),
+        with_events.unionByName(listed).groupBy("match_id", "team").agg(*named(total_events="max(total_events)")),
         ["match_id"],
         TEAM_ORDER,
         team_no=Running("sum", "IF(team != '', 1, 0)"),

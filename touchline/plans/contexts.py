@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators.events import clean_events
 from touchline.operators.sizing import spread
 from touchline.operators.summary import match_teams
-from touchline.plans.inputs import archive, computed_metrics, metric_views, metrics_and_contexts
+from touchline.plans import summaries
+from touchline.plans.inputs import archive, computed_metrics, metrics_and_contexts
 from touchline.retrieval import display, passages
 from touchline.retrieval.aliases import MatchAliases, expand_aliases, known_aliases, mentions
 from touchline.retrieval.match_context import context_searches
@@ -25,7 +26,7 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _match_aliases(spark: SparkSession, data_dir: str) -> MatchAliases:
-    return MatchAliases.of(materialize(match_teams(metric_views(spark, data_dir))), _dictionary(spark, data_dir))
+    return MatchAliases.of(materialize(summaries.match_teams(spark, data_dir)), _dictionary(spark, data_dir))
 
 
 def _assessed_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def pack_context_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def context_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered searches that fetch each match's context, from its teams and leaders."""
     tables = computed_metrics(spark, data_dir)
-    return context_searches(tables, match_teams(tables))
+    return context_searches(tables, match_teams(tables.teams, tables.lineups))
 
 
 def match_contexts(spark: SparkSession, data_dir: str) -> DataFrame:

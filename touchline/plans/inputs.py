@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs.backfill import METRIC_TABLES, backfill
 from touchline.operators.enrichment import Sheets
-from touchline.operators.metrics import MetricTables
+from touchline.operators.events import scored_events
+from touchline.operators.metrics import Grain, MetricTables, measure
 from touchline.retrieval.index import TextIndex, ensure_index
 from touchline.retrieval.match_context import MatchContexts, MatchSearches, retrieve_contexts
 from touchline.session import in_parallel
@@ -30,14 +31,14 @@ def new_warehouse(spark: SparkSession, *, match_folders: bool = True) -> Warehou
     return Warehouse(spark, scratch_folder(spark, "warehouse"), match_folders=match_folders)
 
 
-def metric_views(spark: SparkSession, data_dir: str) -> MetricTables:
-    """The metric tables, computed from the archive as a query needs them."""
-    return MetricTables.views(archive(spark, data_dir))
+def measured(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
+    """One metric table as a view of the archive; only the measures that a query uses are computed."""
+    return measure(scored_events(archive(spark, data_dir)), grain)
 
 
 def computed_metrics(spark: SparkSession, data_dir: str) -> MetricTables:
     """The metric tables, computed from the archive together."""
-    return MetricTables.computed(archive(spark, data_dir))
+    return MetricTables.of(archive(spark, data_dir))
 
 
 def stored_metrics(spark: SparkSession, data_dir: str, *, match_folders: bool = False) -> MetricTables:

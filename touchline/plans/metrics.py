@@ -10,7 +10,7 @@ from touchline.operators.enrichment import with_description
 from touchline.operators.events import clean_events
 from touchline.operators.metrics import GRAINS, TEAMS, long_form
 from touchline.operators.questions import rows_on_request
-from touchline.plans.inputs import archive, metric_views, new_warehouse, sheets, stored_metrics
+from touchline.plans.inputs import archive, measured, new_warehouse, sheets, stored_metrics
 from touchline.sources.tables import read_table
 
 
@@ -37,7 +37,7 @@ def backfill_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def described_team_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team metrics in long form, each value beside the glossary's description of it."""
-    values = long_form(metric_views(spark, data_dir).teams, TEAMS)
+    values = long_form(measured(spark, data_dir, TEAMS), TEAMS)
     return with_description(values, read_table(spark, data_dir, "catalog_entries"), "metric").drop("catalogued")
 
 

@@ -8,7 +8,7 @@ from touchline.jobs.full_run import run_from_files
 from touchline.jobs.reporting import write_reports
 from touchline.operators.sizing import spread
 from touchline.plans.inputs import computed_metrics, metrics_and_contexts, sheets
-from touchline.reports.commentary import ChatModel, commentary
+from touchline.reports.commentary import ChatModel, commentary, prompts
 from touchline.reports.comments import with_verdicts
 from touchline.reports.html import with_pages
 from touchline.reports.lines import metric_lines
@@ -40,6 +40,12 @@ def render_html_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("comment_id", "html_body", "generated", "page")
 
 
+def match_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a language model is told about each match, for review or for batch inference elsewhere."""
+    tables, contexts = metrics_and_contexts(spark, data_dir)
+    return prompts(tables, contexts.offers)
+
+
 def generate_match_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short reading of every match by the model that the session names, or else from a template."""
     url = spark.conf.get(MODEL_URL, None)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import questions, summary
-from touchline.operators.metrics import TEAMS
-from touchline.plans.inputs import computed_metrics, metric_views, stored_metrics
+from touchline.operators.events import lineup_entries
+from touchline.operators.metrics import INTERVALS, PLAYERS, TEAMS
+from touchline.plans.inputs import archive, computed_metrics, measured, stored_metrics
 from touchline.sources.tables import read_table
 
 
 def match_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten headline totals for each match and for all matches together."""
-    return summary.totals_with_overall(metric_views(spark, data_dir).teams)
+    return summary.totals_with_overall(measured(spark, data_dir, TEAMS))
 
 
 def match_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,28 +23,28 @@ def match_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams of each match in report order."""
-    return summary.match_teams(metric_views(spark, data_dir))
+    return summary.match_teams(measured(spark, data_dir, TEAMS), lineup_entries(archive(spark, data_dir)))
 
 
 def team_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All teams of each match with all their measures, from the busiest down."""
-    ranked = summary.ranked_teams(metric_views(spark, data_dir).teams)
+    ranked = summary.ranked_teams(measured(spark, data_dir, TEAMS))
     return ranked.selectExpr("match_id", "rank", "team", *TEAMS.measures)
 
 
 def top_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most involved players of each match."""
-    return summary.top_players(metric_views(spark, data_dir).players)
+    return summary.top_players(measured(spark, data_dir, PLAYERS))
 
 
 def top_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest five-minute team intervals of each match."""
-    return summary.top_intervals(metric_views(spark, data_dir).intervals)
+    return summary.top_intervals(measured(spark, data_dir, INTERVALS))
 
 
 def lineup_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first thirty listed starters of each match, by team and shirt number."""
-    return summary.lineup_sheet(metric_views(spark, data_dir).lineups)
+    return summary.lineup_sheet(lineup_entries(archive(spark, data_dir)))
 
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:

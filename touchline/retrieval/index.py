@@ -90,7 +90,7 @@ def _write_index(chunks: DataFrame, folder: str) -> TextIndex:
 
 
 def _complete_builds(spark: SparkSession, location: str) -> list[str]:
-    return Folder(spark, location).children_with("weights/_SUCCESS")
+    return Folder(spark, location).subfolders("build-", holding="weights/_SUCCESS")
 
 
 def load_index(spark: SparkSession, location: str) -> TextIndex:

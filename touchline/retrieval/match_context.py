@@ -75,7 +75,7 @@ class MatchSearches:
     @classmethod
     def of(cls, tables: MetricTables, dictionary: DataFrame) -> MatchSearches:
         """The searches of every match in ``tables``, and the names by which its teams may be mentioned."""
-        teams = materialize(match_teams(tables))
+        teams = materialize(match_teams(tables.teams, tables.lineups))
 
         def searches() -> tuple[DataFrame, DataFrame]:
             by_match = materialize(context_searches(tables, teams))

@@ -69,8 +69,33 @@ def tier(title: str, text: str) -> str:
     return first_true({n: contains_any(both, terms) for n, terms in enumerate(TIER_TERMS)}, len(TIER_TERMS))
 
 
-def _array(terms: Iterable[str]) -> str:
-    return f"array({', '.join(map(literal, terms))})"
+def _with_normal_forms(passages: DataFrame) -> DataFrame:
+    """Add each field normalised, as ``normal_<field>``, and all of them in a row as ``normal_whole``."""
+    fields = passages.selectExpr("*", *(f"{normalized(field)} AS normal_{field}" for field in _FIELDS))
+    non_empty = ", ".join(f"IF(normal_{field} = '', NULL, normal_{field})" for field in _FIELDS)
+    return fields.selectExpr("*", f"concat_ws(' ', {non_empty}) AS normal_whole")
+
+
+def _findings() -> dict[str, str]:
+    """What a passage shows without any alias."""
+    as_written = " || ' ' || ".join(f"coalesce({field}, '')" for field in _FIELDS)
+    declarations = {
+        "type_marker": contains_any("normal_whole", [TEAM_TYPE_MARKER]),
+        "team_field": f"contains(normal_whole, 'equipo ') AND {matches(f'lower({as_written})', TEAM_FIELD)}",
+    }
+    topics = ", ".join(f"IF({contains_any('normal_whole', [term])}, {literal(term)}, '')" for term in GENERIC_TERMS)
+    return {
+        "declared": first_true(declarations),
+        "topics": f"array_remove(array({topics}), '')",
+        "tier": tier("normal_title", "normal_text"),
+    }
+
+
+def _mention() -> str:
+    """An alias, and where in the passage it stands."""
+    in_path = f"{has_phrase('normal_source', 'alias')} OR {has_phrase('normal_doc_id', 'alias')}"
+    in_text = has_phrase("normal_text", "alias")
+    return f"struct(alias, in_dictionary, alias = normal_title AS is_title, {in_path} AS in_path, {in_text} AS in_text)"
 
 
 def profile(passages: DataFrame, key: str, known_aliases: DataFrame) -> DataFrame:
@@ -79,36 +104,19 @@ def profile(passages: DataFrame, key: str, known_aliases: DataFrame) -> DataFram
     ``mentions`` lists the aliases that a passage holds and where, ``topics`` its generic terms, and
     ``tier`` its usefulness as a guide. ``reason`` says why it is about one club, or is null.
     """
-    whole = " || ' ' || ".join(f"coalesce({field}, '')" for field in _FIELDS)
-    fields = passages.selectExpr(
-        "*",
-        *(f"{normalized(field)} AS _{field}" for field in _FIELDS),
-        f"{matches(f'lower({whole})', TEAM_FIELD)} AS _has_team_field",
+    own = {**{column: column for column in passages.columns if column != key}, **_findings()}
+    # Every passage gets exactly one row without an alias, and only that row carries its own columns.
+    found = find_aliases(_with_normal_forms(passages), [key], "normal_whole", known_aliases, keep_all=True).selectExpr(
+        key,
+        *(f"IF(alias IS NULL, {value}, NULL) AS {name}" for name, value in own.items()),
+        f"IF(alias IS NULL, NULL, {_mention()}) AS mention",
     )
-    non_empty = ", ".join(f"IF(_{field} = '', NULL, _{field})" for field in _FIELDS)
-    texts = fields.selectExpr("*", f"concat_ws(' ', {non_empty}) AS _whole")
-
-    found = find_aliases(texts, [key], "_whole", known_aliases, keep_all=True)
-    mention = f"""struct(
-        alias, in_dictionary, alias = _title AS is_title,
-        {has_phrase("_source", "alias")} OR {has_phrase("_doc_id", "alias")} AS in_path,
-        {has_phrase("_text", "alias")} AS in_text)"""
-    topics = ", ".join(f"IF(contains(_whole, {literal(t)}), {literal(t)}, '')" for t in GENERIC_TERMS)
-    declared = {"type_marker": contains_any("_whole", [TEAM_TYPE_MARKER]), "team_field": "_has_team_field"}
-    findings = {
-        **{column: column for column in passages.columns if column != key},
-        "topics": f"array_remove(array({topics}), '')",
-        "tier": tier("_title", "_text"),
-        "declared": first_true(declared),
-    }
-    # Every passage has exactly one row without an alias; its own columns are taken from that one.
     profiled = found.groupBy(key).agg(
-        *named(**{name: f"first(IF(alias IS NULL, {value}, NULL), true)" for name, value in findings.items()}),
-        *named(mentions=f"collect_list(IF(alias IS NULL, NULL, {mention}))"),
+        *named(**{name: f"first({name}, true)" for name in own}, mentions="collect_list(mention)")
     )
     by_name = {
-        "title": "exists(mentions, m -> m.in_dictionary AND m.is_title)",
-        "path": "exists(mentions, m -> m.in_dictionary AND m.in_path)",
+        "title": "exists(mentions, each -> each.in_dictionary AND each.is_title)",
+        "path": "exists(mentions, each -> each.in_dictionary AND each.in_path)",
     }
     return profiled.selectExpr("* EXCEPT (declared)", f"coalesce(declared, {first_true(by_name)}) AS reason")
 
@@ -134,7 +142,7 @@ def assess(offers: DataFrame, aliases: MatchAliases, generic_terms: Iterable[str
         "own_team": "names_own_team",
         "other_team": "names_any_team",
         "team_passage": "reason IS NOT NULL",
-        "generic": f"arrays_overlap(topics, {_array(generic_terms)})",
+        "generic": f"arrays_overlap(topics, array({', '.join(map(literal, generic_terms))}))",
     }
     return compared.selectExpr(*offers.columns, "team_no", f"{first_true(verdicts, 'off_topic')} AS verdict")
 

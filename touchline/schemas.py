@@ -34,9 +34,6 @@ EVENT = f"""
     goalkeeper struct<type: {_NAMED}, outcome: {_NAMED}, position: {_NAMED}, technique: {_NAMED}>
 """
 
-# Names of the text fields of an event, at any depth.
-EVENT_TEXT_FIELDS = ("id", "match_id", "timestamp", "name", "assisted_shot_id", "key_pass_id")
-
 MESSAGES = "message_id bigint, sent_at timestamp, message_key string, payload string"
 ARCHIVE = f"message_id bigint, sent_at timestamp, {EVENT}"
 REJECTED_EVENTS = f"{ARCHIVE}, reasons string"

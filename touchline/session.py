@@ -16,6 +16,9 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs build many wide plans: keep their compiled code, and record no call site for each column.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _settings_lock = threading.RLock()

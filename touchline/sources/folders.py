@@ -4,22 +4,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
-
-# A folder counts as complete by its _SUCCESS file. Parquet pages carry checksums of their own, so on
-# mounted disks Hadoop's checksum file beside every data file is left out.
-WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Folder:
     """A path resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,19 +21,22 @@ class Folder:
         return self._file_system.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or a folder at the path."""
         return self._file_system.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a file at the path."""
         return self._file_system.isFile(self._path)
 
     def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._path)
 
-    def children_with(self, marker: str) -> list[str]:
-        """The sorted names of the subfolders that hold the relative path ``marker``."""
+    def subfolders(self, prefix: str, holding: str) -> list[str]:
+        """The sorted names of the subfolders that start with ``prefix`` and have the file ``holding``."""
         own_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._path.toString())
-        found = self._file_system.globStatus(self._new_path(f"{own_path}/*/{marker}")) or []
-        folders = (status.getPath().toString().removesuffix(f"/{marker}") for status in found)
+        found = self._file_system.globStatus(self._new_path(f"{own_path}/{prefix}*/{holding}")) or []
+        folders = (status.getPath().toString().removesuffix(f"/{holding}") for status in found)
         return sorted(folder.rpartition("/")[2] for folder in folders)
 
 
@@ -54,7 +49,21 @@ class OwnFolder(Folder):
             raise FileExistsError(f"{path} was not made by this run")
 
     def remove(self) -> None:
+        """Remove the folder with everything in it."""
         self._file_system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
         self._file_system.deleteOnExit(self._path)
+
+
+def new_folder_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that never overwrites and marks a complete folder with ``_SUCCESS``.
+
+    Parquet pages carry checksums of their own. So on mounted disks Hadoop's checksum file beside every
+    data file is left out, unless the session has chosen its own way to reach them.
+    """
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    if rows.sparkSession._jsc.hadoopConfiguration().get("fs.file.impl") is None:
+        options |= {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    return rows.write.options(**options)

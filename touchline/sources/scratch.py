@@ -7,7 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources.folders import WRITE_OPTIONS, OwnFolder
+from touchline.errors import InputError
+from touchline.sources.folders import OwnFolder, new_folder_writer
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -16,13 +17,16 @@ def _shared_folder(spark: SparkSession) -> str:
     if named:
         return named
     if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        raise InputError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that is removed when the application ends."""
+    """A new, empty folder under ``spark.checkpoint.dir`` that is removed when the application ends.
+
+    Only a local session may leave that setting unset; it then gets a temporary folder.
+    """
     path = f"{_shared_folder(spark).rstrip('/')}/touchline-{purpose}-{uuid.uuid4().hex}"
     folder = OwnFolder(spark, path)
     folder.create()
@@ -32,7 +36,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read from there."""
-    rows.write.options(**WRITE_OPTIONS).parquet(path)
+    new_folder_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -16,7 +16,7 @@ from touchline.operators.joins import having_key, join_null_safe
 from touchline.operators.shaping import column_names, conform, empty_table
 from touchline.operators.sizing import cluster_by, rows_per_task
 from touchline.session import session_settings
-from touchline.sources.folders import WRITE_OPTIONS, Folder, OwnFolder
+from touchline.sources.folders import Folder, OwnFolder, new_folder_writer
 
 # This many commits of equal span are merged into one, so a long stream leaves only a few to read.
 MERGE_WIDTH = 16
@@ -130,7 +130,7 @@ class StoredTable:
         return sorted(set(self._complete_commits()) - set(self.commits()))
 
     def _complete_commits(self) -> list[Commit]:
-        return [Commit.parse(name) for name in Folder(self.spark, self.path).children_with("_SUCCESS")]
+        return [Commit.parse(name) for name in Folder(self.spark, self.path).subfolders("commit=", holding="_SUCCESS")]
 
     def _mergeable(self) -> list[Commit]:
         """The oldest commit may be a backfill of any size, so only ``compact`` rewrites it."""
@@ -150,7 +150,7 @@ class StoredTable:
         rows = conform(rows, self.schema)
         if self.folders:
             rows = _with_folder_names(cluster_by(rows, self.folders), self.folders)
-        rows.write.options(**WRITE_OPTIONS).partitionBy(*self.folders).parquet(path)
+        new_folder_writer(rows).partitionBy(*self.folders).parquet(path)
 
     def _remove_own_superseded(self) -> None:
         """Run before a rewrite, so that readers have the time between two rewrites to finish."""

@@ -9,7 +9,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.errors import InputError
 from touchline.sources.folders import Folder
@@ -65,7 +64,6 @@ def write_text_files(files: DataFrame, folder: str) -> int:
                 path = f"{root}/{safe_file_name(name.as_py())}"
                 with file_system.open_output_stream(path, compression=None) as file:
                     file.write(text.as_buffer())
-            yield pa.record_batch({"written": [batch.num_rows]})
+            yield batch.select(["file_name"])
 
-    counts = files.select("file_name", "text").mapInArrow(write, "written bigint")
-    return counts.agg(F.sum("written")).first()[0] or 0
+    return files.select("file_name", "text").mapInArrow(write, "file_name string").count()
