@@ -9,6 +9,7 @@ from tests.support import archive, event, frame, name, records, shot, tuples
 from touchline.analytics.identity import connected_components
 from touchline.analytics.passing import centrality
 from touchline.analytics.ratings import colley_ratings
+from touchline.analytics.sketches import distinct_estimates, monthly_sketches
 from touchline.operators.events import current_events, scored_events
 from touchline.plans import analytics
 
@@ -81,6 +82,17 @@ def test_distinct_estimates_are_close(spark, data):
             assert abs(estimate[count] - row[count]) <= (max(0.05 * row[count], 2) if row[count] else 0)
 
 
+def test_a_large_estimate_depends_neither_on_order_nor_on_repeats(spark):
+    def estimates(numbers):
+        fixed = ["'Norte' AS team", "'m1' AS match_id", "'' AS player", "timestamp_seconds(0) AS sent_at"]
+        sketches = monthly_sketches(numbers.selectExpr("string(id) AS event_id", *fixed))
+        return set(tuples(distinct_estimates(sketches), "distinct_events", "distinct_players"))
+
+    once, backwards = spark.range(0, 30_000, 1, 1), spark.range(29_999, -1, -1, 3)
+    ((events, players),) = estimates(once) | estimates(backwards.union(once))
+    assert events == pytest.approx(30_000, rel=0.05) and players == 1
+
+
 def test_pass_length_quantiles_are_lengths_near_their_place(spark, data):
     exact = data.records(
         """SELECT team, list(pass_length ORDER BY pass_length) AS lengths FROM clean_events

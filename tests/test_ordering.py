@@ -50,6 +50,11 @@ def test_top_rows_are_cut_before_the_shuffle(spark, rows):
     assert "row_number(), 2, Partial" in plan_of(best)
 
 
+def test_a_limit_too_large_to_push_down_still_holds(spark):
+    best = top_rows(spark.range(3000).selectExpr("id", "id % 2 AS key"), ["key"], ["id DESC"], 1200)
+    assert tuples(best, "id", "rank") == [(number, (2999 - number) // 2 + 1) for number in range(600, 3000)]
+
+
 def test_hot_groups_are_spread_over_tasks_and_the_others_kept_whole(spark, rows, as_if_large):
     table = frame(spark, rows, SCHEMA)
     hot = {key for key, _ in tuples(hot_groups(table, ["key"]))}

@@ -9,7 +9,7 @@ from touchline import schemas
 from touchline.errors import InputError
 from touchline.jobs.publish import publish_path
 from touchline.plans.ingest import publish_match_files
-from touchline.sources.sheets import read_sheet, read_sheets, write_sheet
+from touchline.sources.sheets import read_aliases, read_sheet, read_sheets, write_sheet
 from touchline.sources.text_files import read_notes, write_text_files
 from touchline.sources.topics import FolderTopic, KafkaTopic, from_records, to_records
 from touchline.sources.warehouse import Warehouse
@@ -22,6 +22,12 @@ def test_sheet_columns_are_found_by_name_and_lines_keep_their_order(spark, tmp_p
     assert sheets.players.isEmpty() and "player_profile" in sheets.players.columns
 
 
+def test_aliases_may_be_written_as_people_write_them(spark, tmp_path):
+    lines = ["canonical,alias", "Peña Norte,Los Rojos", "Peña Norte,los-rojos!", "Peña Norte,"]
+    (tmp_path / "team_aliases.csv").write_text("\n".join(lines), encoding="utf-8")
+    assert tuples(read_aliases(spark, str(tmp_path))) == [("peña norte", "los rojos")]
+
+
 def test_exported_sheets_come_back_unchanged(spark, tmp_path):
     values = [" a ", 'say "no"', "a,b", "two\nlines\r\nand\rmore", "\\", "#1", "null", "ñ", None]
     sheet = frame(spark, zip(values, values), schemas.TEAM_ALIASES)

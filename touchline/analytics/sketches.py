@@ -29,6 +29,11 @@ def monthly_sketches(clean: DataFrame) -> DataFrame:
     )
 
 
+def _estimate(sketch: str) -> str:
+    """A sketch that was never merged also remembers the order of its updates; a union forgets it."""
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+
+
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """The estimates for each month, and for all of a team's months by merging their sketches."""
     merged = sketches.groupBy("team").agg(
@@ -43,8 +48,8 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
         "team",
         "month",
         "messages",
-        "hll_sketch_estimate(events) AS distinct_events",
-        "hll_sketch_estimate(players) AS distinct_players",
+        f"{_estimate('events')} AS distinct_events",
+        f"{_estimate('players')} AS distinct_players",
     )
 
 

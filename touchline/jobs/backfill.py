@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from touchline.errors import InputError
 from touchline.operators.enrichment import Sheets, enrich
 from touchline.operators.events import lineup_entries, rejected_events, scored_events
 from touchline.operators.metrics import GRAINS, described, measure_each
@@ -22,6 +23,8 @@ def backfill(
     warehouse: Warehouse, events: DataFrame, sheets: Sheets | None = None, outputs: Sequence[str] = ALL_OUTPUTS
 ) -> None:
     """Replace the named ``outputs``, side by side."""
+    if unknown := set(outputs) - set(ALL_OUTPUTS):
+        raise InputError(f"No such output: {', '.join(sorted(unknown))}")
     spark = warehouse.spark
     sheets = sheets or Sheets.of(spark)
     grains = [grain for grain in GRAINS if grain.name in outputs]

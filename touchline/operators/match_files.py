@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.json import is_object, object_count, parsed, with_default_field
 from touchline.functions.sql import first_true
-from touchline.functions.text import SPACE, file_stem, is_blank, matches, split_at, stripped
+from touchline.functions.text import SPACE, file_stem, is_blank, matches, stripped
 from touchline.operators.ordering import number_rows
 from touchline.operators.sizing import spread
 
@@ -31,7 +31,7 @@ def _inspect(files: DataFrame) -> DataFrame:
     texts = spread(files, "file_path").selectExpr(
         "*", f"{file_stem('file_path')} AS stem", f"{_FORMAT} AS format", f"{stripped('body')} AS text"
     )
-    split = texts.selectExpr("*", f"IF(format = 'lines', {split_at('text', r'\n')}, NULL) AS lines")
+    split = texts.selectExpr("*", f"IF(format = 'lines', split(text, char(10)), NULL) AS lines")
     offending = f"transform(lines, line -> NOT {is_blank('line')} AND NOT {is_object('line')})"
     checked = split.selectExpr(
         "*",

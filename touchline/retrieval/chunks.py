@@ -1,10 +1,10 @@
-"""Titles and content paragraphs of Markdown notes. Every step works within a row, without a shuffle."""
+"""Titles and content paragraphs of Markdown notes. Every step works within a row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.sql import literal
+from touchline.functions.sql import literal, named
 from touchline.functions.text import (
     NON_WORD_CHARACTER,
     SPACE,
@@ -38,40 +38,50 @@ KEY_AND_VALUE = rf"(?s)\A[a-záéíóúüñ_ -]{{2,30}}{SPACE}*[:=]."
 STUB_WORDS = 3
 TERMS_WORTH_A_STUB = ("xg", "obv", "spark", "kafka")
 
+_FIRST_HEADING = r"(?:\A|[\r\n])(#[^\r\n]*)"
+_OTHER_LINE_ENDS = r"\r\n?"
+_BLANK_LINE = rf"\n[{SPACE}&&[^\n]]*+\n"
+_LONGER_THAN_A_STUB = (
+    rf"\A{NON_WORD_CHARACTER}*+(?:{WORD_CHARACTER}++{NON_WORD_CHARACTER}++){{{STUB_WORDS}}}{WORD_CHARACTER}"
+)
+_LETTERS_OR_OTHERS = r"\p{L}+|\P{L}+"
+_LETTER = r"\p{L}"
+
 
 def _title_case(text: str) -> str:
     """Each run of letters with a capital; ``initcap`` would break words at spaces only."""
-    runs = rf"regexp_extract_all({text}, {literal(r'\p{L}+|\P{L}+')}, 0)"
-    capitalised = f"IF({matches('run', r'\A\p{L}')}, upper(left(run, 1)) || lower(substr(run, 2)), run)"
+    runs = f"regexp_extract_all({text}, {literal(_LETTERS_OR_OTHERS)}, 0)"
+    capitalised = f"IF({matches('run', _LETTER)}, upper(left(run, 1)) || lower(substr(run, 2)), run)"
     return f"array_join(transform({runs}, run -> {capitalised}), '')"
 
 
 def with_titles(notes: DataFrame) -> DataFrame:
     """The ``.md`` notes with their ``stem`` and ``title``: the first heading, or else the file name."""
-    first_heading = rf"regexp_extract(body, {literal(r'(?:\A|[\r\n])(#[^\r\n]*)')}, 1)"
+    heading = stripped(f"btrim(regexp_extract(body, {literal(_FIRST_HEADING)}, 1), '# ')")
+    from_name = _title_case("replace(stem, '_', ' ')")
     headed = notes.where("endswith(file_name, '.md')").selectExpr(
-        "*",
-        "left(file_name, length(file_name) - 3) AS stem",
-        f"""{stripped(f"btrim({first_heading}, '# ')")} AS heading""",
+        "*", "left(file_name, length(file_name) - 3) AS stem", f"{heading} AS heading"
     )
     return headed.selectExpr(
-        *notes.columns,
-        "stem",
-        f"""IF(heading != '', heading, {_title_case("replace(stem, '_', ' ')")}) AS title""",
-        "heading != '' AS from_heading",
+        *notes.columns, "stem", f"IF(heading != '', heading, {from_name}) AS title", "heading != '' AS from_heading"
     )
 
 
+def _paragraphs(body: str) -> str:
+    """The paragraphs of ``body``, each as an array of its stripped lines."""
+    blocks = split_at(substituted(body, _OTHER_LINE_ENDS, "\n"), _BLANK_LINE)
+    lines = split_at("block", "\n")
+    return f"transform({blocks}, block -> array_remove(transform({lines}, line -> {stripped('line')}), ''))"
+
+
 def _content(lines: str) -> str:
-    """The text of a paragraph given as its stripped ``lines``; empty if the paragraph is not content."""
+    """The text of a paragraph given as its ``lines``; empty if the paragraph is not content."""
     lowered = f"transform({lines}, line -> lower(line))"
-    described = starts_with_any("line", METADATA_PREFIXES + LOOSE_METADATA_PREFIXES)
-    is_metadata = f"forall({lowered}, line -> {described} OR {matches('line', KEY_AND_VALUE)})"
+    has_prefix = starts_with_any("line", METADATA_PREFIXES + LOOSE_METADATA_PREFIXES)
+    is_metadata = f"forall({lowered}, line -> {has_prefix} OR {matches('line', KEY_AND_VALUE)})"
 
     whole = f"array_join({lines}, ' ')"
-    word, gap = WORD_CHARACTER, NON_WORD_CHARACTER
-    is_long = matches(whole, rf"\A{gap}*+(?:{word}++{gap}++){{{STUB_WORDS}}}{word}")
-    is_stub = f"NOT ({is_long} OR {contains_any(f'lower({whole})', TERMS_WORTH_A_STUB)})"
+    is_stub = f"NOT ({matches(whole, _LONGER_THAN_A_STUB)} OR {contains_any(f'lower({whole})', TERMS_WORTH_A_STUB)})"
 
     omitted = starts_with_any("lowered", ("#", *METADATA_PREFIXES))
     kept = f"array_join(zip_with({lines}, {lowered}, (line, lowered) -> IF({omitted}, NULL, line)), ' ')"
@@ -80,10 +90,9 @@ def _content(lines: str) -> str:
 
 def chunk_notes(notes: DataFrame) -> DataFrame:
     """One row per content paragraph: ``doc_id`` (stem and number), ``source``, ``title`` and ``text``."""
-    paragraphs = split_at(substituted("body", r"\r\n?", "\n"), rf"\n[{SPACE}&&[^\n]]*+\n")
-    lines = f"filter(transform({split_at('paragraph', r'\n')}, line -> {stripped('line')}), line -> line != '')"
-    texts = f"transform(transform({paragraphs}, paragraph -> {lines}), lines -> {_content('lines')})"
-    numbered = with_titles(spread(notes, "file_name")).selectExpr(
-        "file_name", "stem", "title", f"posexplode(filter({texts}, text -> text != '')) AS (offset, text)"
+    texts = f"array_remove(transform({_paragraphs('body')}, lines -> {_content('lines')}), '')"
+    return (
+        with_titles(spread(notes, "file_name"))
+        .selectExpr("file_name", "stem", "title", f"posexplode({texts}) AS (offset, text)")
+        .select(*named(doc_id="concat(stem, '_', offset + 1)", source="file_name"), "title", "text")
     )
-    return numbered.selectExpr("concat(stem, '_', offset + 1) AS doc_id", "file_name AS source", "title", "text")

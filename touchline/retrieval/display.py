@@ -31,8 +31,9 @@ SHORT_HEADING_WORDS = 5
 SHOWN_CONTEXTS = 5
 SHOWN_CHARACTERS = 500
 
-# One passage in a prompt, the characters that all of them may take, and the least worth cutting one to.
+# The layout of passages in a prompt, the characters that all of them may take, and the least worth cutting one to.
 PIECE = "[{n}] {title} ({source})\n{text}"
+PIECE_SEPARATOR = "\n\n"
 PROMPT_CHARACTERS = 1600
 LEAST_CUT_CHARACTERS = 121
 
@@ -151,7 +152,7 @@ def pack(offers: DataFrame, budget: int = PROMPT_CHARACTERS) -> DataFrame:
         PIECE,
         title=f"coalesce(title, '{UNTITLED}')",
         source=f"coalesce(source, '{UNKNOWN_SOURCE}')",
-        text=f"""replace({stripped("coalesce(text, '')")}, {literal("\n")}, ' ')""",
+        text=f"coalesce(replace({stripped('text')}, char(10), ' '), '')",
     )
     pieces = top_rows(offers, ["match_id"], ["candidate_id"], most_pieces, rank="n").selectExpr(
         "match_id", "n", f"{piece} AS piece"
@@ -162,7 +163,7 @@ def pack(offers: DataFrame, budget: int = PROMPT_CHARACTERS) -> DataFrame:
     taken = f"CASE WHEN {fits} THEN piece WHEN {is_cut} THEN {cut_with_dots('piece', 'room')} END"
     blocks = roomed.groupBy("match_id").agg(
         *named(
-            block=f"array_join({in_order('n', taken)}, {literal('\n\n')})",
+            block=f"array_join({in_order('n', taken)}, {literal(PIECE_SEPARATOR)})",
             pieces=f"count_if({fits} OR {is_cut})",
             cut=f"max({is_cut})",
         )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
+from touchline.functions.sql import named
+from touchline.functions.text import normalized
 from touchline.operators.enrichment import Sheets
 from touchline.operators.shaping import conform, empty_table
 from touchline.sources.folders import Folder
@@ -48,9 +50,10 @@ def read_sheets(spark: SparkSession, folder: str) -> Sheets:
 
 
 def read_aliases(spark: SparkSession, folder: str) -> DataFrame:
-    """The names that clubs go by, from ``team_aliases.csv``."""
+    """The names that clubs go by, from ``team_aliases.csv``, in the form in which names are compared."""
     sheet = read_sheet(spark, f"{folder}/team_aliases.csv", schemas.TEAM_ALIASES)
-    return sheet.select("canonical", "alias").dropna().distinct()
+    names = sheet.select(*named(canonical=normalized("canonical"), alias=normalized("alias")))
+    return names.where("canonical != '' AND alias != ''").distinct()
 
 
 def read_glossary(spark: SparkSession, folder: str) -> DataFrame:
