@@ -142,6 +142,13 @@ def test_player_and_interval_metrics_of_a_small_match(small_match):
     assert intervals == [(0, 3), (5, 2), (40, 1), (45, 2)]
 
 
+def test_filters_and_the_choice_of_nested_fields_reach_the_scan(spark, tables, capsys):
+    measure(scored_events(read_archive(spark, tables.folder)), TEAMS).select("xg_total").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "IsNotNull(team.name)" in plan and "LessThanOrEqual(minute,130)" in plan
+    assert "shot:struct<xg:double>" in plan and "pass:struct" not in plan
+
+
 def test_one_pass_gives_the_same_tables_as_three(small_match, as_if_large):
     together = measure_each(small_match, GRAINS)
     assert all(tuples(together[grain.name]) == tuples(measure(small_match, grain)) for grain in GRAINS)

@@ -126,7 +126,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Keep events, lineups and metrics current from the topic."""
     warehouse, pace = Warehouse(spark, args.warehouse), None if args.once else args.pace
-    Consumer(warehouse, read_sheets(spark, args.sheets), pace, args.xg_field).run(_messages(spark, args))
+    Consumer(warehouse, read_sheets(spark, args.sheets).stored(), pace, args.xg_field).run(_messages(spark, args))
 
 
 @_command("watch", *_STREAM, "--payloads", "--rows")

@@ -12,6 +12,7 @@ from touchline.operators.ordering import first_rows
 from touchline.operators.shaping import empty_table
 from touchline.operators.sizing import broadcast_if_small
 from touchline.schemas import INPUT_TABLES
+from touchline.sources.scratch import materialize
 
 UNKNOWN = "unknown"
 TEAM_CONTEXT = ("coach", "tactical_style", "historical_context")
@@ -31,6 +32,10 @@ class Sheets:
         missing = {"teams", "players"} - given.keys()
         return cls(**given, **{name: empty_table(spark, INPUT_TABLES[name]) for name in missing})
 
+    def stored(self) -> Sheets:
+        """The sheets as they are now, for a long job during which someone may edit their files."""
+        return Sheets(materialize(self.teams), materialize(self.players))
+
 
 def look_up(rows: DataFrame, sheet: DataFrame, key: list[str], values: Sequence[str]) -> DataFrame:
     """Add ``values`` from the sheet's first line with each row's ``key``; null where there is none."""
