@@ -11,7 +11,7 @@ from touchline.plans.inputs import stored_index
 from touchline.retrieval.chunks import chunk_notes
 from touchline.retrieval.display import pack
 from touchline.retrieval.index import ensure_index, load_index
-from touchline.retrieval.search import CHAMPIONS, search, search_approximately
+from touchline.retrieval.search import CHAMPIONS, padded, search, search_approximately
 from touchline.sources.tables import read_table
 
 
@@ -43,6 +43,16 @@ def test_weights_of_a_tiny_index(spark, tmp_path):
     ]
 
 
+def test_padding_fills_short_lists_with_zero_scores(spark, tmp_path):
+    index = ensure_index(notes(spark, a="solo xG", b="puro OBV", c="otro xG"), str(tmp_path))
+    queries = frame(spark, [(1, "obv", 2), (2, "inaudito", None), (3, "obv", 0)], "search_queries")
+    assert tuples(padded(search(queries, index), queries, index), "query_id", "rank", "doc_id", "score > 0") == [
+        (1, 1, "b_1", True),
+        (1, 2, "a_1", False),
+        *((2, rank, doc_id, False) for rank, doc_id in enumerate(["a_1", "b_1", "c_1"], 1)),
+    ]
+
+
 def test_a_stored_index_is_reused_until_a_rebuild_succeeds(spark, tmp_path):
     def sources(index):
         return tuples(index.chunks, "source")

@@ -40,11 +40,11 @@ def publish(spark, tmp_path):
     """Write match files into an inbox and publish a path in it; also gives the topic and the quarantine."""
     topic, quarantine = FolderTopic(str(tmp_path / "topic")), Warehouse(spark, str(tmp_path))["unreadable_files"]
 
-    def run(files, path="", match_id=None):
+    def run(files, path="", **options):
         for file_name, body in files.items():
             (tmp_path / "inbox" / file_name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / "inbox" / file_name).write_text(body)
-        return publish_path(spark, str(tmp_path / "inbox" / path), topic, quarantine, match_id), topic, quarantine
+        return publish_path(str(tmp_path / "inbox" / path), topic, quarantine, **options), topic, quarantine
 
     return run
 
@@ -70,23 +70,25 @@ def test_a_folder_tree_is_published_in_order_of_play(spark, publish):
 
 def test_a_single_file_can_be_given_a_match_id_and_sent_again(spark, publish):
     for _ in range(2):
-        _, topic, _ = publish({"file.json": "[{}, {}]"}, "file.json", "it's 9")
+        _, topic, _ = publish({"file.json": "[{}, {}]"}, "file.json", match_id="it's 9")
     messages = tuples(topic.read(spark), "message_id", "message_key")
     assert len(set(messages)) == 4 and {key for _, key in messages} == {"it's 9"}
 
 
 @pytest.mark.parametrize(
-    ("files", "match_id", "complaint"),
+    ("files", "options", "complaint"),
     [
-        ({}, None, "No match file or folder"),
-        ({"a.txt": "{}"}, None, "No '.json' match file"),
-        ({"a.json": "[]", "b.json": "["}, None, "No events were found; 1 unreadable"),
-        ({"a.json": "{}"}, "m1", "single file only"),
+        ({}, {}, "No match file or folder"),
+        ({"a.txt": "{}"}, {}, "No '.json' match file"),
+        ({"a.json": "[]", "b.json": "["}, {}, "No events were found; 1 unreadable"),
+        ({"a.json": "{}"}, {"match_id": "m1"}, "single file only"),
+        ({"a.json": "{}", "b.json": "{}\n{"}, {"strict": True}, "Nothing was sent.*b.json, line 2"),
     ],
 )
-def test_publishing_fails_clearly(publish, files, match_id, complaint):
+def test_publishing_fails_clearly_and_sends_nothing(publish, tmp_path, files, options, complaint):
     with pytest.raises(InputError, match=complaint):
-        publish(files, match_id=match_id)
+        publish(files, **options)
+    assert not (tmp_path / "topic").exists()
 
 
 def test_published_payloads_keep_every_field_and_type(spark, tables):

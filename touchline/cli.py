@@ -23,7 +23,7 @@ from touchline.plans.catalog import QUERIES
 from touchline.reports.commentary import ChatModel, draft_comments
 from touchline.retrieval.index import TextIndex, ensure_index, load_index
 from touchline.retrieval.match_context import MatchSearches, retrieve_contexts
-from touchline.retrieval.search import DEFAULT_HITS, search, search_approximately, with_chunks
+from touchline.retrieval.search import DEFAULT_HITS, padded, search, search_approximately, with_chunks
 from touchline.schemas import ARCHIVE, INPUT_TABLES
 from touchline.session import build_session
 from touchline.sources.sheets import read_aliases, read_glossary, read_sheets
@@ -62,11 +62,13 @@ _ARGUMENTS: dict[str, dict] = {
     "--payloads": {"action": "store_true", "help": "print whole messages instead of short lines"},
     "--xg-field": {"default": "xg", "help": "the feed's name for a shot's expected goals"},
     "--match-id": {"help": "one match instead of all; for a single file, its match id"},
+    "--strict": {"action": "store_true", "help": "send nothing if any file is unreadable"},
     "--only": {"nargs": "+", "choices": ALL_OUTPUTS, "default": ALL_OUTPUTS, "help": "the tables to work on"},
     "--since": {"required": True, "type": _utc_time, "help": "ISO time, in UTC unless it says otherwise"},
     "--force": {"action": "store_true", "help": "rebuild even if an index exists"},
     "-k": {"type": int, "default": DEFAULT_HITS, "help": "hits per search"},
     "--approximate": {"action": "store_true", "help": "accept a few misses on a very large index"},
+    "--pad": {"action": "store_true", "help": "fill short result lists with paragraphs that score zero"},
     "--comments": {"help": "Parquet table of draft comments"},
     "--model": {"nargs": 2, "metavar": ("URL", "NAME"), "help": "a chat-completions endpoint to draft comments"},
     "--no-comments": {"action": "store_true", "help": "leave comments out, whatever else is given"},
@@ -112,11 +114,11 @@ def _requested(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return spark.sql("SELECT ? AS match_id", [args.match_id]) if args.match_id else None
 
 
-@_command("publish", "files", *_TOPIC, "--warehouse", "--match-id")
+@_command("publish", "files", *_TOPIC, "--warehouse", "--match-id", "--strict")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send match files to the event topic."""
     quarantine = Warehouse(spark, args.warehouse)["unreadable_files"]
-    sent = publish_path(spark, args.files, _topic(args), quarantine, args.match_id)
+    sent = publish_path(args.files, _topic(args), quarantine, args.match_id, strict=args.strict)
     print(f"Sent {sent.events} events of {sent.matches} matches to {args.topic}.")
     if sent.unreadable_files:
         print(f"Quarantined {sent.unreadable_files} unreadable files in {quarantine.path}.")
@@ -189,13 +191,13 @@ def _index(spark: SparkSession, args: Namespace) -> None:
     print(f"The index at {args.index} holds {index.chunks.count()} paragraphs.")
 
 
-@_command("search", "searches", "--index", "--notes", "-k", "--approximate", *_RESULT)
+@_command("search", "searches", "--index", "--notes", "-k", "--approximate", "--pad", *_RESULT)
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find the best paragraphs for some texts."""
     rows = [(number, text, args.k) for number, text in enumerate(args.searches, 1)]
     queries, index = spark.createDataFrame(rows, INPUT_TABLES["search_queries"]), _text_index(spark, args)
     hits = search_approximately(queries, index) if args.approximate else search(queries, index)
-    return with_chunks(hits, index).orderBy("query_id", "rank")
+    return with_chunks(padded(hits, queries, index) if args.pad else hits, index).orderBy("query_id", "rank")
 
 
 @_command(

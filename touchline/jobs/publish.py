@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from touchline.errors import InputError
 from touchline.operators import match_files
@@ -26,35 +26,40 @@ class Publication:
     unreadable_files: int
 
 
-def publish(files: DataFrame, topic: Topic, quarantine: StoredTable, match_id: str | None = None) -> Publication:
+def publish(
+    files: DataFrame, topic: Topic, quarantine: StoredTable, match_id: str | None = None, *, strict: bool = False
+) -> Publication:
     """Send every event of the readable ``files`` to ``topic``, keyed by match and in order of play.
 
-    Each file is read once. A broken one publishes nothing and is put in ``quarantine``.
+    Each file is read once. A broken one publishes nothing and is put in ``quarantine``; if ``strict``,
+    it also keeps all the others from being sent.
     """
     unpacked = materialize(match_files.unpack(files, match_id))
-    figures = unpacked.selectExpr(
-        "count(valid)",
-        "count(event_no)",
-        "count(DISTINCT IF(event_no IS NULL, NULL, message_key))",
-        "count_if(NOT valid)",
-    )
-    (found, events, matches, unreadable), _ = in_parallel(
-        files.sparkSession, figures.first, lambda: quarantine.add(match_files.unreadable(unpacked))
+    broken = match_files.unreadable(unpacked)
+    counted = unpacked.selectExpr(
+        "count(valid) > 0 AS has_files",
+        "count(event_no) AS events",
+        "count(DISTINCT IF(event_no IS NULL, NULL, message_key)) AS matches",
+        "count_if(NOT valid) AS unreadable",
     )
-    if not found:
+    found, _ = in_parallel(files.sparkSession, counted.first, lambda: quarantine.add(broken))
+    if not found.has_files:
         raise InputError("No '.json' match file with any content was found.")
-    if not events:
-        raise InputError(f"No events were found; {unreadable} unreadable files are in {quarantine.path}.")
+    if strict and found.unreadable:
+        first = broken.selectExpr("min(concat_ws(', line ', file_path, first_bad_line))").first()[0]
+        raise InputError(f"Nothing was sent, as {found.unreadable} files are unreadable. The first is {first}.")
+    if not found.events:
+        raise InputError(f"No events were found; {found.unreadable} unreadable files are in {quarantine.path}.")
     messages = match_files.messages(unpacked)
     topic.send(messages)
-    return Publication(messages, events, matches, unreadable)
+    return Publication(messages, found.events, found.matches, found.unreadable)
 
 
 def publish_path(
-    spark: SparkSession, path: str, topic: Topic, quarantine: StoredTable, match_id: str | None = None
+    path: str, topic: Topic, quarantine: StoredTable, match_id: str | None = None, *, strict: bool = False
 ) -> Publication:
     """Publish one match file or a whole folder tree. ``match_id`` replaces the stem of a single file."""
-    files = read_match_files(spark, path)
-    if match_id and not Folder(spark, path).is_file():
+    files = read_match_files(quarantine.spark, path)
+    if match_id and not Folder(quarantine.spark, path).is_file():
         raise InputError("A match id can be given for a single file only.")
-    return publish(files, topic, quarantine, match_id)
+    return publish(files, topic, quarantine, match_id, strict=strict)

@@ -9,9 +9,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions.sql import named
-from touchline.operators.joins import having_key
+from touchline.operators.joins import having_key, union_all
 from touchline.operators.ordering import top_rows
 from touchline.operators.sizing import broadcast_if_small, lookup_side, rows_per_task, shuffle_tasks
 from touchline.retrieval.index import TextIndex, term_counts, unit_vectors
@@ -83,14 +84,28 @@ def search_approximately(queries: DataFrame, index: TextIndex, champions: int =
     return _best(_rescore(shortlist, terms.rows, postings), terms.most_hits)
 
 
+def padded(hits: DataFrame, queries: DataFrame, index: TextIndex) -> DataFrame:
+    """``hits`` filled up to each query's ``k`` with the first other chunks of the index, at a score of zero."""
+    wanted = _wanted(queries).select("query_id", "k")
+    most_hits = wanted.selectExpr("coalesce(max(k), 1)").first()[0]
+    first_chunks = index.chunks.orderBy("doc_id").limit(most_hits).selectExpr("collect_list(doc_id)").scalar()
+    fillers = wanted.select("*", F.explode(first_chunks).alias("doc_id"), F.lit(0.0).alias("score"))
+    both = union_all([hits.join(wanted, "query_id"), fillers])
+    return _best(both.groupBy("query_id", "k", "doc_id").agg(*named(score="max(score)")), most_hits)
+
+
 def with_chunks(hits: DataFrame, index: TextIndex) -> DataFrame:
     """``hits`` with the source, title and text of their chunks."""
     return hits.join(index.chunks, "doc_id").select("query_id", "rank", "doc_id", "source", "title", "score", "text")
 
 
+def _wanted(queries: DataFrame) -> DataFrame:
+    return queries.selectExpr("query_id", "query_text", f"coalesce(k, {DEFAULT_HITS}) AS k").where("k > 0")
+
+
 def _query_terms(queries: DataFrame, index: TextIndex) -> _Terms:
-    wanted = queries.selectExpr("query_id", "query_text", f"coalesce(k, {DEFAULT_HITS}) AS k").where("k > 0")
-    vectors = unit_vectors(term_counts(wanted, ["query_id", "k"], "query_text"), index.vocabulary, "query_id")
+    counts = term_counts(_wanted(queries), ["query_id", "k"], "query_text")
+    vectors = unit_vectors(counts, index.vocabulary, "query_id")
     rows = materialize(vectors.selectExpr("query_id", "k", "term", "chunks", "weight AS query_weight"))
     by_term = rows.groupBy("term", "chunks").agg(*named(k="max(k)", queries="count(*)"))
     most_hits, weights, products = by_term.selectExpr("max(k)", "sum(chunks)", "sum(chunks * queries)").first()
