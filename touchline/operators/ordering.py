@@ -26,6 +26,7 @@ class Running(NamedTuple):
     value: str
 
     def continued(self, earlier: str, own: str) -> str:
+        """The aggregate over a whole group, from that over the ``earlier`` slices and a row's ``own``."""
         if self.function == "max":
             return f"greatest({earlier}, {own})"
         return f"coalesce({earlier} + {own}, {earlier}, {own})"

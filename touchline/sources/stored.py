@@ -40,11 +40,13 @@ class Commit(NamedTuple):
 
     @classmethod
     def parse(cls, folder: str) -> Commit:
+        """The commit that a folder name stands for."""
         last, first, attempt, label = folder.removeprefix("commit=").split("-", 3)
         return cls(int(last), int(first), attempt, label)
 
     @property
     def folder(self) -> str:
+        """The folder name; those of newer commits sort later."""
         return f"commit={self.last:010d}-{self.first:010d}-{self.attempt}-{self.label}"
 
 

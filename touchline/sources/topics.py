@@ -31,10 +31,12 @@ class KafkaTopic:
     brokers: str
 
     def source_options(self, start: Start, batch_limit: int | None) -> dict[str, str]:
+        """The reader's options; without a ``batch_limit`` a batch takes all that has arrived."""
         options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "startingOffsets": start}
         return {**options, "maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else options
 
     def sink_options(self) -> dict[str, str]:
+        """The writer's options: wait for all replicas, and keep the order when a send is retried."""
         return {
             "kafka.bootstrap.servers": self.brokers,
             "topic": self.name,
