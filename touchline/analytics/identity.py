@@ -5,33 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchline.functions.sql import named
-from touchline.operators.sizing import lookup_side, materialize_if_large
+from touchline.operators.graphs import connected_components
+from touchline.operators.sizing import lookup_side
 from touchline.sources.scratch import materialize
 
 
-def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
-    """The ``component`` of every ``node`` that ``links`` (node, other) join to a different node.
-
-    Each node merges into the neighbour that comes first, and the smaller graph is treated likewise.
-    After the first level the order is a fresh hash, so even a long chain shrinks by a constant factor
-    each time (randomised contraction; Bögeholz, Brand and Todor, 2020).
-    """
-    links = materialize(links.where("node != other").distinct())
-    if links.isEmpty():
-        return links.selectExpr("node", "other AS component").limit(0)
-    priority = f"xxhash64(neighbour, {level})" if level else "neighbour"
-    neighbours = links.selectExpr("stack(4, node, other, other, node, node, node, other, other) AS (node, neighbour)")
-    parents = materialize_if_large(neighbours.groupBy("node").agg(*named(parent=f"min_by(neighbour, {priority})")))
-    contracted = (
-        links.join(parents, "node")
-        .join(parents.selectExpr("node AS other", "parent AS other_parent"), "other")
-        .selectExpr("least(parent, other_parent) AS node", "greatest(parent, other_parent) AS other")
-    )
-    above = connected_components(contracted, level + 1).withColumnRenamed("node", "parent")
-    merged = parents.join(lookup_side(above), "parent", "left")
-    return merged.selectExpr("node", "coalesce(component, parent) AS component")
-
-
 def _links_to_first(appearances: DataFrame, shared: list[str]) -> DataFrame:
     """Rows that share a value are each linked to the first of them, not to one another."""
     firsts = appearances.groupBy(*shared).agg(*named(other="min(node)"))

@@ -21,7 +21,9 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_settings_lock = threading.RLock()
+_settings_lock = threading.Lock()
+# For each session and setting: its own value, then that of every open block.
+_layers: dict[tuple[int, str], dict[object, str | None]] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,19 +36,34 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply ``settings`` for the length of a block and leave the caller's session as it was."""
+    """Apply ``settings`` for the length of a block and leave the caller's session as it was.
+
+    Blocks may nest, and may overlap in several threads: the latest block that is still open decides.
+    """
+    block = object()
     with _settings_lock:
-        before = {name: spark.conf.get(name, None) for name in settings}
         for name, value in settings.items():
+            before = spark.conf.get(name, None)
             spark.conf.set(name, str(value))
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+            _layers.setdefault((id(spark), name), {None: before})[block] = str(value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for name in settings:
+                _lift_layer(spark, name, block)
+
+
+def _lift_layer(spark: SparkSession, name: str, block: object) -> None:
+    layers = _layers[id(spark), name]
+    del layers[block]
+    *below, value = layers.values()
+    if not below:
+        del _layers[id(spark), name]
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import InputError
+from touchline.session import session_settings
 from touchline.sources.folders import OwnFolder, new_folder_writer
 
+# Rows may be megabytes each, so a row group's size is checked after every one of them.
+BULK_FORMAT = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,16 +28,20 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> tuple[str, OwnFolder]:
+    path = f"{_shared_folder(spark).rstrip('/')}/touchline-{purpose}-{uuid.uuid4().hex}"
+    folder = OwnFolder(spark, path)
+    folder.create()
+    folder.remove_at_exit()
+    return path, folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that is removed when the application ends.
 
     Only a local session may leave that setting unset; it then gets a temporary folder.
     """
-    path = f"{_shared_folder(spark).rstrip('/')}/touchline-{purpose}-{uuid.uuid4().hex}"
-    folder = OwnFolder(spark, path)
-    folder.create()
-    folder.remove_at_exit()
-    return path
+    return _new_folder(spark, purpose)[0]
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -47,3 +57,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     tells the optimizer its true size.
     """
     return write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+
+
+class Workspace:
+    """A scratch folder for a job's large or short-lived tables, which keeps the disks from filling.
+
+    Tables are compressed tightly, and the shuffle files behind one are released once it is written.
+    Used in a ``with`` block the folder goes when the block ends, otherwise when the application does.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._path, self._folder = _new_folder(spark, purpose)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return them as read from the workspace."""
+        spark, path = rows.sparkSession, f"{self._path}/{uuid.uuid4().hex}"
+        with session_settings(spark, _RELEASE_SHUFFLES):
+            new_folder_writer(rows).options(**BULK_FORMAT).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
