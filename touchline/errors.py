@@ -1,5 +1,9 @@
-"""Errors that the person who starts a job can put right."""
+"""The errors with which a job ends instead of giving a wrong result."""
 
 
 class InputError(ValueError):
     """An input is missing, holds nothing to work on, or does not go with the options given."""
+
+
+class NotConverged(ArithmeticError):
+    """An iteration did not settle, so its result would be wrong."""

@@ -64,12 +64,13 @@ VALUE_FEATURES = (
 
 def _actions(current: DataFrame, wanted: str, columns: list[str], train_before: datetime) -> DataFrame:
     """The ``wanted`` located events, stored, with their points on the pitch and marked ``is_train``."""
-    matches = current.groupBy("match_id").agg((F.min("sent_at") < F.lit(train_before)).alias("is_train"))
     limits = {"x": PITCH_LENGTH, "y": PITCH_WIDTH, "to_x": PITCH_LENGTH, "to_y": PITCH_WIDTH}
-    actions = current.where(f"x + y IS NOT NULL AND {wanted}").selectExpr(
-        "match_id", "message_id", *columns, *(f"{clamped(c, 0, limit)} AS {c}" for c, limit in limits.items())
-    )
-    return materialize(actions.join(lookup_side(matches), "match_id").drop("match_id"))
+    fields = ["message_id", *columns, *(f"{clamped(axis, 0, limit)} AS {axis}" for axis, limit in limits.items())]
+    action = f"IF(x + y IS NOT NULL AND {wanted}, struct({', '.join(fields)}), NULL) AS action"
+    events = materialize(current.selectExpr("match_id", "sent_at", action))
+    matches = events.groupBy("match_id").agg((F.min("sent_at") < F.lit(train_before)).alias("is_train"))
+    actions = events.where("action IS NOT NULL").join(lookup_side(matches), "match_id")
+    return materialize(actions.select("action.*", "is_train"))
 
 
 def score_shots(events: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:

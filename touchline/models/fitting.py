@@ -7,34 +7,49 @@ fitted model is applied as a plain expression.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import compress
 
-from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.errors import NotConverged
 from touchline.functions.pitch import clamped
 
-# A light ridge penalty keeps the fit finite when features are constant, collinear or separate the classes.
+# A light ridge penalty keeps the fit finite when features are collinear or separate the classes.
 _RIDGE = 1e-4
 _LARGEST_LOG_ODDS = 15
+_LEAST_SPREAD = 1e-6
+_MOST_STEPS = 50
 
 
-def _fitted_sum(training: DataFrame, label: str, features: Sequence[str], estimator: Estimator) -> str:
+def _fitted_sum(training: DataFrame, label: str, features: list[str], estimator: GeneralizedLinearRegression) -> str:
     """The fitted linear predictor as SQL."""
-    numbers = [f"coalesce(double({feature}), 0D)" for feature in features]
-    vector = array_to_vector(F.expr(f"array({', '.join(numbers)})")).alias("features")
-    model = estimator.fit(training.select(F.expr(f"double({label}) AS label"), vector))
-    terms = (f"{float(weight)}D * {number}" for weight, number in zip(model.coefficients, numbers))
+    vector = array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
+    model = estimator.setMaxIter(_MOST_STEPS).fit(training.select(F.expr(f"double({label}) AS label"), vector))
+    if model.summary.numIterations >= _MOST_STEPS:
+        raise NotConverged(f"The model of {label} did not settle in {_MOST_STEPS} steps.")
+    terms = (f"{float(weight)}D * {feature}" for weight, feature in zip(model.coefficients, features))
     return "(" + " + ".join([f"{model.intercept}D", *terms]) + ")"
 
 
+def _surveyed(training: DataFrame, features: Sequence[str], *aggregates: str) -> tuple[list[str], tuple]:
+    """The ``features`` that vary in ``training`` as numbers, and some ``aggregates`` from the same pass.
+
+    A constant feature escapes the penalty and repeats the intercept, which makes the equations singular.
+    """
+    numbers = [f"coalesce(double({feature}), 0D)" for feature in features]
+    varies = (f"max({number}) - min({number}) > {_LEAST_SPREAD} * max(abs({number}))" for number in numbers)
+    found = training.selectExpr(*varies, *aggregates).first()
+    return list(compress(numbers, found)), found[len(numbers) :]
+
+
 def with_probability(rows: DataFrame, label: str, features: Sequence[str], name: str) -> DataFrame:
     """Add the probability of the boolean ``label`` by logistic regression, strictly between 0 and 1."""
     training = rows.where("is_train")
-    cases, positives = training.selectExpr("count(*)", f"count_if({label})").first()
-    if positives in (0, cases):
+    features, (cases, positives) = _surveyed(training, features, "count(*)", f"count_if({label})")
+    if positives in (0, cases) or not features:
         return rows.withColumn(name, F.lit((positives + 1) / (cases + 2)))
     logistic = GeneralizedLinearRegression(family="binomial", regParam=max(_RIDGE, 1 / cases), tol=1e-3)
     scored = rows.selectExpr("*", f"{_fitted_sum(training, label, features, logistic)} AS log_odds")
@@ -45,8 +60,8 @@ def with_probability(rows: DataFrame, label: str, features: Sequence[str], name:
 def with_estimate(rows: DataFrame, label: str, features: Sequence[str], name: str) -> DataFrame:
     """Add a least-squares estimate of the numeric ``label``; zero if no training row has a label."""
     training = rows.where(f"is_train AND {label} IS NOT NULL")
-    least, greatest = training.selectExpr(f"min({label})", f"max({label})").first()
-    if least == greatest:
-        return rows.withColumn(name, F.lit(least or 0.0))
-    least_squares = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE * (greatest - least))
+    features, (spread, mean) = _surveyed(training, features, f"max({label}) - min({label})", f"avg({label})")
+    if not spread or not features:
+        return rows.withColumn(name, F.lit(mean or 0.0))
+    least_squares = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE * spread)
     return rows.selectExpr("*", f"{_fitted_sum(training, label, features, least_squares)} AS {name}")
