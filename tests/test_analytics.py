@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from tests.support import archive, event, frame, name, records, shot, tuples
-from touchline.analytics.identity import connected_components
 from touchline.analytics.passing import centrality
 from touchline.analytics.ratings import colley_ratings
 from touchline.analytics.sketches import distinct_estimates, monthly_sketches
+from touchline.errors import NotConverged
 from touchline.operators.events import current_events, scored_events
+from touchline.operators.graphs import connected_components
 from touchline.plans import analytics
 
 
@@ -58,6 +59,8 @@ def test_ratings_by_joins_on_a_chain_of_wins(spark, as_if_large):
     events = [each for a, b in wins for each in (shot("Goal", team=a, match_id=a), event(team=b, match_id=a))]
     ratings = dict(tuples(colley_ratings(current_events(archive(spark, events))), "team", "rating"))
     assert ratings == pytest.approx({"A": 19 / 28, "B": 15 / 28, "C": 13 / 28, "D": 9 / 28})
+    with pytest.raises(NotConverged):
+        colley_ratings(current_events(archive(spark, events)), most_steps=1)
 
 
 def test_a_long_chain_is_one_component(spark):

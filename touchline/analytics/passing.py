@@ -5,22 +5,28 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from touchline.errors import NotConverged
 from touchline.functions.numbers import rounded_sum
 from touchline.functions.sql import named
-from touchline.operators.sizing import hot_groups, lookup_side, materialize_if_large
-from touchline.sources.scratch import materialize
+from touchline.operators.sizing import lookup_side, rows_per_task
+from touchline.sources.scratch import Workspace, materialize
 
 DAMPING = 0.85
 _TOLERANCE = 1e-12
-_MOST_STEPS = math.ceil(math.log(_TOLERANCE, DAMPING))
-_CENTRALITY = "team string, player string, sent bigint, received bigint, centrality double"
+# Every step shrinks the error by the damping at least; so many bring it far below the tolerance.
+_MOST_STEPS = math.ceil(math.log(_TOLERANCE * 1e-6, DAMPING))
+_NODE = ["team", "player"]
 
 
 def expected_assists(current: DataFrame) -> DataFrame:
     """Credit each passer with the shots they set up; ``current`` needs the column ``key_pass_id``."""
+    needed = ["match_id", "event_id", "key_pass_id", "team", "player", "is_pass", "is_shot", "is_goal", "shot_xg"]
+    current = materialize(current.where("is_pass + is_shot = 1").select(*needed))
     shots = (
         current.where("is_shot = 1")
         .groupBy("match_id", *named(event_id="key_pass_id", shooter="player"))
@@ -55,66 +61,46 @@ def pass_network(current: DataFrame) -> DataFrame:
 def centrality(scored: DataFrame) -> DataFrame:
     """PageRank of each player in their club's graph of completed passes over all matches.
 
-    Passes are first counted per pair of players. A club whose links fit into a task is solved there;
-    a larger graph is iterated with joins. Both iterate mass = 1 + damping * inflow and scale each
-    team to 1 at the end, which equals PageRank where players who never pass share out evenly.
+    It solves mass = 1 + damping * inflow and scales each team to 1, which equals PageRank where players
+    who never pass share out evenly. The method is block Jacobi iteration: a club's players are dealt into
+    blocks whose links fit a task, each round solves every block given what flows in from the others, and a
+    join renews those flows until they stand still.
     """
-    links = materialize_if_large(
-        _addressed_passes(scored)
-        .where("is_successful_pass = 1")
-        .groupBy("team", "passer", "recipient")
-        .agg(*named(passes="count(*)"))
+    with Workspace(scored.sparkSession, "centrality") as workspace:
+        players, shares = _blocked_graph(scored, workspace)
+        within, across = shares.where("block = to_block"), shares.where("block != to_block")
+        fed = players.withColumn("inflow", F.lit(0.0))
+        for _ in range(_MOST_STEPS):
+            blocks = fed.groupBy("team", "block").cogroup(within.groupBy("team", "block"))
+            masses = workspace.store(blocks.applyInArrow(_solve_block, f"{fed.schema.toDDL()}, mass double"))
+            flows = across.join(masses, _NODE).groupBy("team", *named(player="recipient"))
+            renewed = masses.join(flows.agg(*named(arriving="sum(share * mass)")), _NODE, "left")
+            if renewed.where(f"abs(arriving - inflow) > {_TOLERANCE} * mass").isEmpty():
+                totals = lookup_side(masses.groupBy("team").agg(*named(total="sum(mass)")))
+                ranked = masses.join(totals, "team")
+                return materialize(ranked.selectExpr(*_NODE, "sent", "received", "mass / total AS centrality"))
+            fed = renewed.selectExpr(*players.columns, "coalesce(arriving, 0D) AS inflow")
+    raise NotConverged(f"The passing flows did not settle in {_MOST_STEPS} rounds.")
+
+
+def _blocked_graph(scored: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The players with their ``block``, and each link's ``share`` of its passer's passes."""
+    completed = _addressed_passes(scored).where("is_successful_pass = 1")
+    links = workspace.store(completed.groupBy("team", *named(player="passer"), "recipient").agg(*named(passes="count(*)")))
+    sizes = lookup_side(links.groupBy("team").agg(*named(blocks=f"ceil(count(*) / {rows_per_task(scored.sparkSession)})")))
+    ends = links.selectExpr("team", "stack(2, player, passes, 0L, recipient, 0L, passes) AS (player, sent, received)")
+    totals = ends.groupBy(*_NODE).agg(*named(sent="sum(sent)", received="sum(received)"))
+    players = workspace.store(totals.join(sizes, "team").selectExpr("*", "pmod(xxhash64(player), blocks) AS block"))
+    shares = links.join(players, _NODE).selectExpr(
+        *_NODE, "recipient", "passes / sent AS share", "block", "pmod(xxhash64(recipient), blocks) AS to_block"
     )
-    large = hot_groups(links, ["team"])
-    if large is None:
-        return _rank_in_tasks(links)
-    ordinary = _rank_in_tasks(links.join(large, "team", "left_anti"))
-    return ordinary.unionByName(_rank_with_joins(links.join(large, "team", "left_semi")))
-
-
-def _rank_one_team(links: pd.DataFrame) -> pd.DataFrame:
-    codes, players = pd.factorize(pd.concat([links["passer"], links["recipient"]]))
-    passer, recipient = np.split(codes, 2)
-    passes = links["passes"].to_numpy()
-    sent = np.bincount(passer, passes, len(players))
-    share = passes / sent[passer]
-    mass = np.ones(len(players))
-    for _ in range(_MOST_STEPS):
-        mass = 1 + DAMPING * np.bincount(recipient, share * mass[passer], len(players))
-    return pd.DataFrame(
-        {
-            "team": links["team"].iloc[0],
-            "player": players,
-            "sent": sent.astype("int64"),
-            "received": np.bincount(recipient, passes, len(players)).astype("int64"),
-            "centrality": mass / mass.sum(),
-        }
-    )
-
-
-def _rank_in_tasks(links: DataFrame) -> DataFrame:
-    return links.groupBy("team").applyInPandas(_rank_one_team, _CENTRALITY)
-
+    return players, workspace.store(shares)
 
-def _rank_with_joins(links: DataFrame) -> DataFrame:
-    node = ["team", "player"]
-    ends = links.selectExpr("team", "stack(2, passer, passes, 0L, recipient, 0L, passes) AS (player, sent, received)")
-    players = materialize(ends.groupBy(*node).agg(*named(sent="sum(sent)", received="sum(received)")))
-    outgoing = links.withColumnRenamed("passer", "player").join(players, node)
-    shares = materialize(outgoing.selectExpr(*node, "recipient", "passes / sent AS share"))
 
-    masses = players.selectExpr(*node, f"{1 / (1 - DAMPING)}D AS mass")
+def _solve_block(players: pa.Table, links: pa.Table) -> pa.Table:
+    mass = given = 1 + DAMPING * players["inflow"].to_numpy()
+    passer, recipient = (pc.index_in(links[end], players["player"]).to_numpy() for end in ("player", "recipient"))
+    share = links["share"].to_numpy()
     for _ in range(_MOST_STEPS):
-        inflow = shares.join(masses, node).selectExpr(
-            "team", "recipient AS player", "share * mass AS inflow", "0D AS before"
-        )
-        everyone = inflow.unionByName(masses.selectExpr(*node, "0D AS inflow", "mass AS before"))
-        masses = materialize(
-            everyone.groupBy(*node).agg(*named(mass=f"1 + {DAMPING}D * sum(inflow)", before="sum(before)"))
-        )
-        if masses.where(f"abs(mass - before) > {_TOLERANCE} * mass").isEmpty():
-            break
-
-    totals = lookup_side(masses.groupBy("team").agg(*named(total="sum(mass)")))
-    ranked = players.join(masses, node).join(totals, "team")
-    return ranked.selectExpr(*players.columns, "mass / total AS centrality")
+        mass = given + DAMPING * np.bincount(recipient, share * mass[passer], len(mass))
+    return players.append_column("mass", pa.array(mass))

@@ -1,72 +1,53 @@
 """Colley ratings: one scale for all teams that allows for the strength of the opponents they met.
 
 Each team gives one equation, (2 + played) * rating - sum of its opponents' ratings = 1 + (won - lost) / 2.
-The system is symmetric and positive definite, and is solved by conjugate gradients.
+The system is symmetric and positive definite. It is solved by conjugate gradients in the form of
+Chronopoulos and Gear (1989), which needs one join and one pair of sums per step.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from touchline.analytics.season import results
+from touchline.errors import NotConverged
 from touchline.functions.sql import named
-from touchline.operators.sizing import is_small, materialize_if_large
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import Workspace, materialize
 
-_RATINGS = "team string, played bigint, won bigint, lost bigint, rating double"
 _SQUARED_ERROR = 1e-24
 
 
-def colley_ratings(current: DataFrame) -> DataFrame:
-    """Each team's record and rating; ratings average 0.5.
-
-    Matches are first counted per pair of teams. If that table is small, one task solves the equations;
-    otherwise every step of the solver is a join.
-    """
-    record = named(
-        played="count(*)", won="count_if(side.goals > rival.goals)", lost="count_if(side.goals < rival.goals)"
-    )
-    meetings = materialize_if_large(results(current).groupBy(*named(team="side.team", rival="rival.team")).agg(*record))
-    if is_small(meetings):
-        return meetings.groupBy().applyInPandas(_solve_in_task, _RATINGS)
-    return _solve_with_joins(meetings)
-
-
-def _solve_in_task(meetings: pd.DataFrame) -> pd.DataFrame:
-    records = meetings.groupby("team")[["played", "won", "lost"]].sum()
-    team, rival = (records.index.get_indexer(meetings[side]) for side in ("team", "rival"))
-    met, diagonal = meetings["played"].to_numpy(), 2 + records["played"].to_numpy()
-
-    rating = np.full(len(records), 0.5)
-    residual = (records["won"] - records["lost"]).to_numpy() / 2
-    direction, last_error = np.zeros(len(records)), 1.0
-    while (error := residual @ (residual / diagonal)) > _SQUARED_ERROR:
-        direction = residual / diagonal + error / last_error * direction
-        effect = diagonal * direction - np.bincount(team, met * direction[rival], len(records))
-        step = error / (direction @ effect)
-        rating, residual, last_error = rating + step * direction, residual - step * effect, error
-    return records.assign(rating=rating).reset_index()
-
-
-def _solve_with_joins(meetings: DataFrame) -> DataFrame:
-    def total(rows: DataFrame, value: str) -> float:
-        return rows.selectExpr(f"coalesce(sum({value}), 0D)").first()[0]
-
-    record = ["team", "played", "won", "lost"]
-    records = meetings.groupBy("team").agg(*named(**{count: f"sum({count})" for count in record[1:]}))
-    teams = records.selectExpr(*record, "0.5D AS rating", "(won - lost) / 2 AS residual", "0D AS direction")
-    last_error = 1.0
-    while (error := total(teams, "residual * residual / (2 + played)")) > _SQUARED_ERROR:
-        direction = f"residual / (2 + played) + {error / last_error}D * direction AS direction"
-        aimed = teams.selectExpr(*record, "rating", "residual", direction)
-        rivals = meetings.join(aimed.selectExpr("team AS rival", "direction"), "rival")
-        pull = rivals.groupBy("team").agg(*named(pull="sum(played * direction)"))
-        moved = materialize(aimed.join(pull, "team").selectExpr("*", "(2 + played) * direction - pull AS effect"))
-        step = error / total(moved, "direction * effect")
-        teams = moved.selectExpr(
-            *record, f"rating + {step}D * direction AS rating", f"residual - {step}D * effect AS residual", "direction"
-        )
-        last_error = error
-    return teams.select(*record, "rating")
+def colley_ratings(current: DataFrame, most_steps: int = 500) -> DataFrame:
+    """Each team's record and rating; ratings average 0.5. Matches are first counted per pair of teams."""
+    counts = {"played": "count(*)", "won": "count_if(side.goals > rival.goals)", "lost": "count_if(side.goals < rival.goals)"}
+    with Workspace(current.sparkSession, "ratings") as workspace:
+        pairs = results(current, goals="sum(is_goal)").groupBy(*named(team="side.team", rival="rival.team"))
+        meetings = workspace.store(pairs.agg(*named(**counts)))
+        records = meetings.groupBy("team").agg(*named(**{count: f"sum({count})" for count in counts}))
+        teams = records.selectExpr("*", "0D AS direction", "0D AS effect", "0.5D AS rating", "(won - lost) / 2 AS residual")
+        last_error, step = float("inf"), 1.0
+        for _ in range(most_steps):
+            tried = workspace.store(_with_trial(teams, meetings))
+            error, curvature = tried.selectExpr("sum(residual * trial)", "sum(trial_effect * trial)").first()
+            if error is None or error <= _SQUARED_ERROR:
+                return materialize(tried.select("team", *counts, "rating"))
+            memory = error / last_error
+            last_error, step = error, error / (curvature - memory * error / step)
+            direction, effect = f"(trial + {memory}D * direction)", f"(trial_effect + {memory}D * effect)"
+            teams = tried.selectExpr(
+                "team",
+                *counts,
+                f"{direction} AS direction",
+                f"{effect} AS effect",
+                f"rating + {step}D * {direction} AS rating",
+                f"residual - {step}D * {effect} AS residual",
+            )
+    raise NotConverged(f"The ratings did not settle in {most_steps} steps.")
+
+
+def _with_trial(teams: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Add the ``trial`` change that would settle each team's equation alone, and the effect of all of them."""
+    trials = teams.selectExpr("*", "residual / (2 + played) AS trial")
+    rivals = meetings.join(trials.selectExpr("team AS rival", "trial"), "rival")
+    pulls = rivals.groupBy("team").agg(*named(pull="sum(played * trial)"))
+    return trials.join(pulls, "team").selectExpr("* EXCEPT (pull)", "(2 + played) * trial - pull AS trial_effect")

@@ -11,13 +11,14 @@ from touchline.operators.ordering import number_rows
 POINTS_FOR_A_WIN = 3
 FORM_MATCHES = 5
 
+_SCORE = {"goals": "sum(is_goal)", "xg": "sum(shot_xg)"}
 
-def results(current: DataFrame, **extra: str) -> DataFrame:
+
+def results(current: DataFrame, **measures: str) -> DataFrame:
     """Each match with exactly two teams, once from either side, as the structs ``side`` and ``rival``.
 
-    Both hold ``team``, ``goals``, ``xg`` and the ``extra`` aggregates over the team's current events.
+    Both hold ``team`` and the ``measures``, which are aggregates over the team's current events.
     """
-    measures = {"goals": "sum(is_goal)", "xg": "sum(shot_xg)", **extra}
     side = f"struct(team, {', '.join(measures)})"
     return (
         current.groupBy("match_id", "team")
@@ -30,19 +31,28 @@ def results(current: DataFrame, **extra: str) -> DataFrame:
 
 
 def standings(current: DataFrame) -> DataFrame:
-    """One points table over all matches, ordered by points, goal difference and goals scored."""
+    """One points table over all matches, ordered by points, goal difference and goals scored.
+
+    An own goal counts for the opponent of the team that conceded it.
+    """
     records = (
-        results(current)
-        .groupBy("side.team")
+        results(current, **_SCORE, own_goals="count_if(event_type = 'own goal against')")
+        .selectExpr(
+            "side.team",
+            "side.xg",
+            "side.goals - side.own_goals + rival.own_goals AS scored",
+            "rival.goals - rival.own_goals + side.own_goals AS conceded",
+        )
+        .groupBy("team")
         .agg(
             *named(
                 played="count(*)",
-                won="count_if(side.goals > rival.goals)",
-                drawn="count_if(side.goals = rival.goals)",
-                lost="count_if(side.goals < rival.goals)",
-                goals_for="sum(side.goals)",
-                goals_against="sum(rival.goals)",
-                xg_for=rounded_sum("side.xg"),
+                won="count_if(scored > conceded)",
+                drawn="count_if(scored = conceded)",
+                lost="count_if(scored < conceded)",
+                goals_for="sum(scored)",
+                goals_against="sum(conceded)",
+                xg_for=rounded_sum("xg"),
             )
         )
         .selectExpr("*", f"{POINTS_FOR_A_WIN} * won + drawn AS points")
@@ -57,7 +67,7 @@ def formation_results(current: DataFrame) -> DataFrame:
     """How starting formations fare against each other; ``current`` needs the column ``formation``."""
     starting = "max_by(formation, IF(event_type = 'starting xi', message_id, NULL))"
     return (
-        results(current, formation=starting)
+        results(current, **_SCORE, formation=starting)
         .groupBy(*named(formation="side.formation", rival_formation="rival.formation"))
         .agg(
             *named(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.analytics import flow, identity, passing, profiles, ratings, season, sketches, threat
+from touchline.analytics import chances, flow, identity, passing, profiles, ratings, season, sketches, threat
 from touchline.operators.events import MOVE_END, clean_events, current_events, scored_events
 from touchline.plans.inputs import archive
 from touchline.sources.scratch import scratch_folder
@@ -38,6 +38,11 @@ def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return season.standings(current_events(archive(spark, data_dir)))
 
 
+def expected_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chances of winning, drawing and losing each match, given the shots that both sides took."""
+    return chances.expected_points(current_events(archive(spark, data_dir)))
+
+
 def formation_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """How starting formations fare against each other."""
     return season.formation_results(current_events(archive(spark, data_dir), formation="tactics.formation"))
