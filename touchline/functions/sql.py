@@ -33,6 +33,15 @@ def one_of(value: str, choices: Iterable[str]) -> str:
     return f"{value} IN ({', '.join(map(literal, choices))})"
 
 
+def among(text: str, values: Iterable[str]) -> str:
+    """Whether ``text`` is one of ``values`` that come from the data, as a filter that reaches a Parquet scan.
+
+    Written in hexadecimal they need no escaping, and thousands of them cross to the JVM in one call.
+    """
+    constants = ", ".join(f"string(x'{value.encode().hex()}')" for value in values)
+    return f"{text} IN ({constants})" if constants else "false"
+
+
 def finite(number: str) -> str:
     """``number``, or null where it is NaN or infinite."""
     return f"IF(abs({number}) < double('inf'), {number}, NULL)"

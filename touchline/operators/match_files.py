@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.json import is_object, object_count, parsed, with_default_field
+from touchline.functions.json import is_object, object_count, objects_as_written, parsed, with_default_field
 from touchline.functions.sql import first_true
 from touchline.functions.text import SPACE, file_stem, is_blank, matches, stripped
 from touchline.operators.ordering import number_rows
@@ -31,7 +31,7 @@ def _inspect(files: DataFrame) -> DataFrame:
     texts = spread(files, "file_path").selectExpr(
         "*", f"{file_stem('file_path')} AS stem", f"{_FORMAT} AS format", f"{stripped('body')} AS text"
     )
-    split = texts.selectExpr("*", f"IF(format = 'lines', split(text, char(10)), NULL) AS lines")
+    split = texts.selectExpr("*", "IF(format = 'lines', split(text, char(10)), NULL) AS lines")
     offending = f"transform(lines, line -> NOT {is_blank('line')} AND NOT {is_object('line')})"
     checked = split.selectExpr(
         "*",
@@ -63,7 +63,7 @@ def unpack(files: DataFrame, match_id: str | None = None) -> DataFrame:
     An event without a ``match_id`` field gets the given one, or else the stem of its file; all else
     in it stays as written. Pass the result to ``messages`` and to ``unreadable``.
     """
-    events = f"""CASE WHEN valid AND format = 'array' THEN {parsed("text", "array<string>")}
+    events = f"""CASE WHEN valid AND format = 'array' THEN {objects_as_written("text", "events")}
                       WHEN valid THEN event_lines END"""
     exploded = _inspect(files).selectExpr(
         "file_path",
