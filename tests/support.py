@@ -131,3 +131,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for got, wanted in zip(actual_rows, expected_rows):
         assert all(map(_same, got, wanted)), f"\n   got {got}\nwanted {wanted}"
     assert len(actual_rows) == len(expected_rows)
+
+
+def scan_metrics(rows: DataFrame, metric: str) -> list[int]:
+    """Compute ``rows`` and return that metric of each of their file scans, such as numFiles or numOutputRows."""
+
+    def walk(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return walk(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return [node.metrics().apply(metric).value()]
+        return [value for place in range(node.children().size()) for value in walk(node.children().apply(place))]
+
+    rows.collect()
+    return walk(rows._jdf.queryExecution().executedPlan())

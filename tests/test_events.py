@@ -2,17 +2,20 @@
 
 import json
 import random
+from datetime import timedelta
 
 import pytest
 
-from tests.support import KICK_OFF, archive, event, frame, name, records, shot, starting_xi, tuples
-from touchline.operators.decoding import decode_messages
+from tests.support import KICK_OFF, archive, event, frame, name, records, shot, starting_xi, tuples, write_tables
+from touchline.operators.decoding import decode_feed, decode_messages, loose_measure
+from touchline.operators.drift import schema_drift
 from touchline.operators.enrichment import Sheets, enrich
 from touchline.operators.events import clean_events, rejected_events, scored_events
 from touchline.operators.match_files import audit
 from touchline.operators.metrics import GRAINS, INTERVALS, PLAYERS, TEAMS, measure, measure_each
 from touchline.operators.shaping import column_types
 from touchline.plans.inputs import archive as read_archive
+from touchline.plans.streams import stream_feed_rate
 from touchline.schemas import ENRICHED_EVENTS
 
 
@@ -152,3 +155,58 @@ def test_filters_and_the_choice_of_nested_fields_reach_the_scan(spark, tables, c
 def test_one_pass_gives_the_same_tables_as_three(small_match, as_if_large):
     together = measure_each(small_match, GRAINS)
     assert all(tuples(together[grain.name]) == tuples(measure(small_match, grain)) for grain in GRAINS)
+
+
+def as_messages(payloads):
+    return [(number, KICK_OFF + timedelta(seconds=number), "m1", text) for number, text in enumerate(payloads)]
+
+
+def test_members_after_the_object_make_a_payload_broken_everywhere(spark, tmp_path):
+    # The broken payloads are made up for the test.
+    tails = ["", ',"pass":{"length":3}', ',"value":{}', ',"_is_whole":true}', "}"]
+    rows = as_messages('{"obv_total_net":1}' + tail for tail in tails)
+    messages = frame(spark, rows, "topic_messages")
+    assert tuples(decode_messages(messages).where("is_object OR obv_total_net = 1"), "message_id") == [(0,)]
+    assert tuples(loose_measure(messages, "obv_total_net"), "message_id") == [(0,)]
+    rates = stream_feed_rate(spark, write_tables(tmp_path, topic_messages=rows).folder)
+    assert set(tuples(rates, "messages", "broken")) == {(5, 4)}
+
+
+def test_an_escaped_name_is_typed_like_a_plain_one(spark):
+    payloads = [r'{"i\u0064":1.5,"team":{"\u006Eame":true}}', r'{"i\u0064":7,"team":{"\u006eame":"true"}}']
+    assert tuples(decoded(spark, payloads), "message_id", "id", "team.name") == [(0, None, None), (1, "7", "true")]
+
+
+def test_expected_goals_are_found_under_any_prefix(spark):
+    shots = {
+        '{"xg": 0, "a_xg": 0.5}': (0.0, "xg"),
+        '{"xg": "0.1", "b_xg": 0.2, "B_xg": 1, "A_xg": "0.3"}': (1.0, "B_xg"),
+        '{"outcome": 5, "_xg": 2.5e-1}': (0.25, "_xg"),
+        '{"a_XG": 0.1, "axg": 0.2, "c_xg": null, "d": {"e_xg": 0.3}}': (None, None),
+        "7": (None, None),
+    }
+    messages = frame(spark, as_messages(f'{{"top_xg": 0.9, "shot": {each}}}' for each in shots), "topic_messages")
+    assert [row[1:] for row in tuples(decode_feed(messages), "message_id", "shot.xg", "xg_field")] == list(shots.values())
+
+
+def test_drift_shows_every_path_and_type_with_what_decoding_makes_of_it(spark):
+    payloads = [
+        '{"id": "a", "id": 7, "minute": 7.0, "location": [1, 2.5, 3, null]}',
+        r'{"i\u0064": 1' + "0" * 40 + ', "tactics": {"lineup": [{"Age": [true]}]}, "shot.xg": "x"}',
+        *("[1]", '{"id": NaN}', '{"id": 1} 2', "{}", "", None),
+    ]
+    drift = schema_drift(frame(spark, as_messages(payloads), "topic_messages"))
+    assert tuples(drift, "* EXCEPT (first_seen, last_seen)", "second(first_seen)", "second(last_seen)") == [
+        ("id", "integer", "ok", 2, 2, 0, 1),
+        ("location", "array", "ok", 1, 1, 0, 0),
+        ("location[]", "integer", "ok", 2, 1, 0, 0),
+        ("location[]", "null", "ok", 1, 1, 0, 0),
+        ("location[]", "number", "ok", 1, 1, 0, 0),
+        ("minute", "number", "mistyped", 1, 1, 0, 0),
+        ("shot.xg", "string", "mistyped", 1, 1, 1, 1),
+        ("tactics", "object", "ok", 1, 1, 1, 1),
+        ("tactics.lineup", "array", "ok", 1, 1, 1, 1),
+        ("tactics.lineup[]", "object", "ok", 1, 1, 1, 1),
+        ("tactics.lineup[].Age", "array", "unknown", 1, 1, 1, 1),
+        ("tactics.lineup[].Age[]", "boolean", "unknown", 1, 1, 1, 1),
+    ]

@@ -8,6 +8,7 @@ from tests.support import KICK_OFF, frame, records, tuples
 from touchline import schemas
 from touchline.errors import InputError
 from touchline.jobs.publish import publish_path
+from touchline.operators.match_files import audit
 from touchline.plans.ingest import publish_match_files
 from touchline.sources.sheets import read_aliases, read_sheet, read_sheets, write_sheet
 from touchline.sources.text_files import read_notes, write_text_files
@@ -125,3 +126,29 @@ def test_text_files_replace_older_ones_and_stay_in_their_folder(spark, tmp_path)
     assert write_text_files(frame(spark, files, schema), str(folder)) == 4
     assert [path.name for path in tmp_path.iterdir()] == ["out 1"] and len(list(folder.iterdir())) == 4
     assert ("peña +1.md", "ñ\r\n") in tuples(read_notes(spark, str(folder)))
+
+
+def test_names_that_start_with_an_underscore_or_a_dot_are_read_once(spark, publish, tmp_path):
+    names = ["1", "_2", "_old/3", "a/.b/_c/.4", "a/_5 %[x]", "_day=1/6", "_k=7"]
+    sent, _, _ = publish({f"{each}.json": "{}" for each in names} | {"_SUCCESS": ""})
+    assert tuples(sent.messages, "message_key") == sorted((each.rpartition("/")[2],) for each in names)
+    assert tuples(publish({}, "_2.json")[0].messages, "message_key") == [("_2",)]
+    for file_name in ("_index.md", "plain.md"):
+        (tmp_path / file_name).write_text("ñ", encoding="utf-8")
+    assert tuples(read_notes(spark, str(tmp_path))) == [("_index.md", "ñ"), ("plain.md", "ñ")]
+
+
+def test_files_with_members_after_their_value_publish_nothing(spark, publish):
+    # The broken files are made up for the test.
+    broken = ['{"id":"a"},"x":1', '[{"id":"a"}],"x":1', '[{"id":"a"}],"_is_whole":true}']
+    sent, _, quarantine = publish({f"{number}.json": body for number, body in enumerate(["{}", *broken])})
+    assert sent.events == 1 and tuples(quarantine.read(), "body") == sorted((body,) for body in broken)
+    files = frame(spark, [(f"{number}.json", body) for number, body in enumerate(broken)], "match_files")
+    assert tuples(audit(files), "valid", "first_bad_line") == [(False, 1), (False, None), (False, None)]
+
+
+def test_the_events_of_an_array_keep_every_digit(publish):
+    events = ['{"match_id":"m","v":0.12345678901234567890123}', '{"match_id":"m","v":[1e400,{"t":"}\\"{"}]}']
+    deep = '{"match_id":"m","v":' + '{"a":' * 50 + "1" + "}" * 51
+    sent, _, _ = publish({"a.json": f"[ {events[0]} ,\n{events[1]}]", "b.json": f"[{deep}]"})
+    assert [row[-1] for row in tuples(sent.messages, "send_order", "payload")] == [*events, deep]

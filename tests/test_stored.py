@@ -4,12 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import frame, tuples
-from touchline.session import session_settings
+from tests.support import frame, scan_metrics, tuples
+from touchline.session import in_parallel, session_settings
 from touchline.sources import stored
-from touchline.sources.folders import OwnFolder
-from touchline.sources.scratch import materialize
-from touchline.sources.stored import StoredTable
+from touchline.sources.folders import OwnFolder, replacing
+from touchline.sources.scratch import Workspace, materialize
+from touchline.sources.stored import Matches, StoredTable
 
 SCHEMA = "match_id string, team string, goals int"
 
@@ -64,12 +64,13 @@ def test_any_text_survives_as_a_folder_name(table_with, rows):
     assert list(Path(table.path).glob("*/match_id=007/team=007/*.parquet"))
 
 
-@pytest.mark.parametrize("matches", [0, 3, stored.MOST_FILTER_VALUES + 1])
-def test_reading_the_matches_of_other_rows(spark, table_with, matches):
+@pytest.mark.parametrize("matches", [0, 3, 101])
+def test_reading_the_matches_of_other_rows(spark, table_with, monkeypatch, matches):
+    monkeypatch.setattr(stored, "MOST_FILTER_VALUES", 100)
     table, everything = table_with(), spark.range(200).selectExpr("string(id) AS match_id")
     table.replace(everything)
     wanted = everything.where(f"int(match_id) < {matches}")
-    assert tuples(table.read_matches_of(wanted), "match_id") == tuples(wanted)
+    assert tuples(table.read_matches(Matches.of(wanted)), "match_id") == tuples(wanted)
 
 
 def test_many_commits_are_merged_without_changing_a_row(table_with, rows, monkeypatch):
@@ -132,3 +133,52 @@ def test_intermediate_tables_go_to_the_checkpoint_folder_of_the_session(spark, t
         with session_settings(spark, {"spark.checkpoint.dir": tmp_path}):
             files = materialize(spark.range(3)).inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
+
+
+def test_a_batch_of_hundreds_of_matches_reads_only_their_part_of_the_history(spark, table_with, monkeypatch):
+    monkeypatch.setattr(stored, "_ROW_GROUP_BYTES", 16 << 10)
+    history = spark.range(0, 100_000, 1, 1).selectExpr("string(10000 + id % 10000) AS match_id", "string(id) AS team")
+    table, wanted = table_with(), history.where("match_id BETWEEN '12000' AND '12149' OR match_id >= '19850'")
+    table.add(history)
+    assert table.read_matches(Matches.of(wanted)).count() == 3000
+    assert sum(scan_metrics(table.read_matches(Matches.of(wanted)), "numOutputRows")) < 10_000
+    monkeypatch.setattr(stored, "MOST_FILTER_VALUES", 100)
+    assert table.read_matches(Matches.of(wanted)).count() == 3000
+
+
+def test_a_match_id_is_never_read_as_sql(table_with, rows):
+    table, awkward = table_with(), "it's ${env:HOME} \\ ñ"
+    table.add(rows((awkward, "Norte", 1), ("", "Sur", 2)))
+    assert tuples(table.read(awkward), "goals") == [(1,)] and tuples(table.read(""), "goals") == [(2,)]
+
+
+def test_expiry_removes_only_the_superseded_commits_of_its_own_run(table_with, rows):
+    table_with().replace(rows(("m1", "Norte", 0)))
+    table = table_with()
+    for goals in (1, 2):
+        table.replace(rows(("m1", "Norte", goals)))
+    table.expire()
+    assert [commit.last for commit in table.superseded()] == [0] and tuples(table.read(), "goals") == [(2,)]
+
+
+def test_threads_can_read_tables_inside_a_block_of_settings(spark, table_with, rows):
+    table = table_with()
+    table.add(rows(("m1", "Norte", 1)))
+    with session_settings(spark, {"spark.touchline.example": 1}):
+        assert in_parallel(spark, *[lambda: table.read().count()] * 3) == [1, 1, 1]
+    assert spark.conf.get("spark.touchline.example", None) is None
+
+
+def test_a_workspace_goes_when_its_block_ends(spark, rows):
+    with Workspace(spark, "trial") as workspace:
+        file = Path(workspace.store(rows(("m1", "Norte", 1))).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists()
+
+
+def test_a_failed_replacement_leaves_the_old_folder(spark, tmp_path, rows):
+    (tmp_path / "out").mkdir()
+    with pytest.raises(OSError, match="midway"), replacing(spark, str(tmp_path / "out")) as staged:
+        rows(("m1", "Norte", 1)).write.parquet(staged)
+        raise OSError("stopped midway")
+    assert [path.name for path in tmp_path.rglob("*")] == ["out"]

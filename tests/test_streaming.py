@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, across stops and replayed batches."""
 
+import json
 import random
 from pathlib import Path
 
@@ -8,9 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_rows
-from tests.support import KICK_OFF, arrow_table, assert_same_rows, event, sent, shot, tuples
+from tests.support import KICK_OFF, arrow_table, assert_same_rows, event, frame, sent, shot, tuples
+from touchline.jobs.backfill import backfill
+from touchline.jobs.maintenance import refresh_metrics
 from touchline.operators.decoding import decode_messages
 from touchline.operators.enrichment import Sheets
+from touchline.operators.quality import reconcile
 from touchline.plans.ingest import EVENT_WITH_CONTEXT
 from touchline.plans.inputs import sheets
 from touchline.plans.sql import statements
@@ -22,6 +26,8 @@ from touchline.streaming.live import Scoreboard, ShotAssists, UniqueEvents
 from touchline.streaming.monitors import FeedRate, FeedSessions
 from touchline.streaming.runner import await_all
 
+METRICS = ("teams", "players", "intervals")
+
 
 class Feed:
     """A folder into which rows are delivered one file at a time."""
@@ -90,8 +96,8 @@ def test_a_replayed_batch_does_not_double_the_metrics(spark, odd_tables, tmp_pat
     broken, warehouse = Warehouse(spark, root), Warehouse(spark, root)
     failing_after_its_write(broken["intervals"], monkeypatch)
     with pytest.raises(StreamingQueryException, match="stopped midway"):
-        await_all(Consumer(broken, Sheets.of(spark), None).start_metrics(feed.stream()))
-    await_all(Consumer(warehouse, Sheets.of(spark), None).start_metrics(feed.stream()))
+        await_all(Consumer(broken, Sheets.of(spark), None).start(feed.stream(), METRICS))
+    await_all(Consumer(warehouse, Sheets.of(spark), None).start(feed.stream(), METRICS))
     assert_same_rows(warehouse["intervals"].read(), odd_tables.select(statements()["stream_intensity"]))
     assert len(warehouse["intervals"].commits()) == 2
 
@@ -138,3 +144,47 @@ def test_a_shot_waits_for_its_key_pass_within_the_allowed_lateness(spark, tmp_pa
     key_pass, goal = sent([event(id="p", player="Bea"), shot("Goal", key_pass="p")])
     pairs = caught_up(spark, tmp_path, ShotAssists, ARCHIVE, [[goal], [key_pass]], max_lateness="2 days")
     assert tuples(pairs, "shooter", "passer", "is_goal") == [("Ana", "Bea", True)]
+
+
+def as_messages(events):
+    return [(each["message_id"], each["sent_at"], "m1", json.dumps(each, default=str)) for each in events]
+
+
+def test_streamed_events_add_to_backfilled_and_refreshed_totals(spark, tmp_path):
+    # Each xG rounds to nothing on its own, so only unrounded sums can come out right.
+    events = sent(shot(xg=0.0004, location=[10.004 + number % 2, 1.0]) for number in range(8))
+    feed, warehouse, no_sheets = Feed(spark, tmp_path, MESSAGES), Warehouse(spark, str(tmp_path / "out")), Sheets.of(spark)
+
+    def consume(some):
+        feed.deliver(as_messages(some))
+        Consumer(warehouse, no_sheets, pace_seconds=None).run(feed.stream())
+
+    def counts(known):
+        ledger = reconcile(frame(spark, known, ARCHIVE), warehouse.metric_tables())
+        return tuples(ledger, "team_events", "player_events", "interval_events", "balanced")
+
+    backfill(warehouse, frame(spark, events[:5], ARCHIVE))
+    consume(events[5:6])
+    assert counts(events[:6]) == [(6, 6, 6, True)]
+    refresh_metrics(warehouse, frame(spark, events[:6], ARCHIVE), no_sheets, KICK_OFF)
+    consume(events[6:7])
+    assert counts(events[:7]) == [(7, 7, 7, True)] and warehouse["events"].read().count() == 7
+    assert tuples(warehouse["teams"].read(), "xg_total", "avg_event_x") == [(0.003, 10.43)]
+
+
+def test_streamed_events_add_to_rows_that_another_tool_wrote(spark, tmp_path):
+    feed, warehouse = Feed(spark, tmp_path, MESSAGES), Warehouse(spark, str(tmp_path / "out"))
+    schema = "match_id string, team string, total_events int, xg_total double, avg_event_x double"
+    warehouse["teams"].replace(frame(spark, [("m1", "Norte", 3, 0.5, 20.0)], schema))
+    feed.deliver(as_messages(sent([shot(xg=0.25, location=[60.0, 1.0])])))
+    await_all(Consumer(warehouse, Sheets.of(spark), None).start(feed.stream(), ["teams"]))
+    assert tuples(warehouse["teams"].read(), "total_events", "shots", "xg_total", "avg_event_x") == [(4, 1, 0.75, 30.0)]
+
+
+def test_the_consumer_finds_prefixed_xg_and_warns_of_shots_without_any(spark, tmp_path, caplog):
+    feed, warehouse = Feed(spark, tmp_path, MESSAGES), Warehouse(spark, str(tmp_path / "out"))
+    for number, (fields, warned) in enumerate([({"acme_xg": 0.3}, False), ({"chance": 0.3}, True)]):
+        feed.deliver(as_messages(sent([event("Shot", shot=fields)], first_id=number)))
+        await_all(Consumer(warehouse, Sheets.of(spark), None).start(feed.stream(), ["teams"]))
+        assert ("None of 1 shots has expected goals" in caplog.text) == warned
+    assert tuples(warehouse["teams"].read(), "shots", "xg_total") == [(2, 0.3)]

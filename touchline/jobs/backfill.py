@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from touchline.errors import InputError
 from touchline.operators.enrichment import Sheets, enrich
 from touchline.operators.events import lineup_entries, rejected_events, scored_events
-from touchline.operators.metrics import GRAINS, described, measure_each
+from touchline.operators.metrics import STORED_GRAINS, described, measure_each
 from touchline.session import in_parallel
 from touchline.sources.tables import read_parquet_folder
 from touchline.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ def backfill(
         raise InputError(f"No such output: {', '.join(sorted(unknown))}")
     spark = warehouse.spark
     sheets = sheets or Sheets.of(spark)
-    grains = [grain for grain in GRAINS if grain.name in outputs]
+    grains = [grain for grain in STORED_GRAINS if grain.name in outputs]
     stores = {
         "events": lambda: enrich(scored_events(events), sheets),
         "lineups": lambda: lineup_entries(events),

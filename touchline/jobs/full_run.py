@@ -8,15 +8,17 @@ from touchline.functions.sql import named
 from touchline.jobs.backfill import METRIC_TABLES, backfill
 from touchline.jobs.publish import publish
 from touchline.jobs.reporting import write_reports
-from touchline.operators.decoding import decode_messages
+from touchline.operators.decoding import decode_feed
 from touchline.operators.enrichment import Sheets
 from touchline.operators.joins import left_join_all
 from touchline.operators.metrics import MetricTables
+from touchline.operators.quality import SHOT_COUNTS, warn_of_missing_xg
 from touchline.operators.shaping import empty_table
 from touchline.operators.sizing import spread
 from touchline.retrieval.index import ensure_index
 from touchline.retrieval.match_context import MatchSearches, retrieve_contexts
 from touchline.session import in_parallel
+from touchline.sources.folders import replacing
 from touchline.sources.scratch import materialize, scratch_folder
 from touchline.sources.topics import FolderTopic
 from touchline.sources.warehouse import Warehouse
@@ -34,7 +36,7 @@ def run_from_files(
     """Rebuild the warehouse at ``output``, with its ``index`` and its ``reports``; one row per match.
 
     The messages pass through a topic of the run's own and every output is replaced, so a second run
-    doubles nothing. Report files of matches that are no longer among the ``files`` are left where they are.
+    doubles nothing, and ``reports`` holds only the matches of the latest run.
     """
     spark = files.sparkSession
     warehouse = Warehouse(spark, output)
@@ -45,7 +47,9 @@ def run_from_files(
         if quarantine.commits():
             quarantine.replace(empty_table(spark, quarantine.schema))
         publish(files, topic, quarantine)
-        return materialize(decode_messages(spread(topic.read(spark), "message_id"), xg_field))
+        decoded = materialize(decode_feed(spread(topic.read(spark), "message_id"), xg_field))
+        warn_of_missing_xg(*decoded.selectExpr(*SHOT_COUNTS).first())
+        return decoded
 
     events, index = in_parallel(spark, decode, lambda: ensure_index(notes, f"{output}/index", force=True))
 
@@ -53,7 +57,8 @@ def run_from_files(
         backfill(warehouse, events, sheets, METRIC_TABLES)
         tables = warehouse.metric_tables()
         contexts = retrieve_contexts(MatchSearches.of(tables, dictionary), index)
-        return _overview(tables, write_reports(tables, contexts, glossary, f"{output}/reports"))
+        with replacing(spark, f"{output}/reports") as folder:
+            return _overview(tables, write_reports(tables, contexts, glossary, folder))
 
     # Reports need only the metric tables, so the event store is written beside them.
     overview, _ = in_parallel(spark, report, lambda: backfill(warehouse, events, sheets, ["events"]))

@@ -13,12 +13,12 @@ from touchline.functions.sql import named
 from touchline.operators.enrichment import Sheets
 from touchline.operators.events import EVENT_KEY, clean_events, scored_events
 from touchline.operators.joins import count_rows, having_key, union_all
-from touchline.operators.metrics import GRAINS, Grain, described, measure_each
+from touchline.operators.metrics import GRAINS, STORED_GRAINS, Grain, described, measure_together, rows_of
 from touchline.operators.shaping import column_names, conform
 from touchline.operators.sizing import broadcast_if_small
 from touchline.session import in_parallel
 from touchline.sources.scratch import materialize
-from touchline.sources.stored import StoredTable
+from touchline.sources.stored import Matches, StoredTable
 from touchline.sources.warehouse import Warehouse
 
 
@@ -27,19 +27,20 @@ def refresh_metrics(
 ) -> DataFrame:
     """Recompute the metrics of the matches with clean events sent ``since``, and leave the rest alone.
 
-    Returns those matches with their ``state``: 'new', or 'replaced' if they also have earlier events.
+    The matches are found with a filter on ``sent_at`` that reaches the scan. They are returned with their
+    ``state``: 'new', or 'replaced' if they also have earlier events.
     """
     scored = scored_events(archive, sent_at="sent_at")
-    state = F.when(F.col("first_at") < since, "replaced").otherwise("new").alias("state")
-    spans = scored.groupBy("match_id").agg(*named(first_at="min(sent_at)", last_at="max(sent_at)"))
-    changed = materialize(spans.where(F.col("last_at") >= since).select("match_id", state))
-    measured = measure_each(having_key(scored, "match_id", broadcast_if_small(changed)), grains)
+    changed = materialize(scored.where(F.col("sent_at") >= since).select("match_id").distinct())
+    stored = [grain for grain in STORED_GRAINS if grain.name in {each.name for each in grains}]
+    events = having_key(scored, "match_id", broadcast_if_small(changed))
+    measured = materialize(measure_together(events, stored, first_at="min(sent_at)").sortWithinPartitions("grain"))
 
     def refresh(grain: Grain) -> None:
-        warehouse[grain.name].add(described(measured[grain.name], grain, sheets))
+        warehouse[grain.name].add(described(rows_of(measured, grain), grain, sheets))
 
-    in_parallel(warehouse.spark, *(partial(refresh, grain) for grain in grains))
-    return changed
+    in_parallel(warehouse.spark, *(partial(refresh, grain) for grain in stored))
+    return measured.groupBy("match_id").agg(F.when(F.min("first_at") < since, "replaced").otherwise("new").alias("state"))
 
 
 def rows_per_match(warehouse: Warehouse) -> DataFrame:
@@ -92,7 +93,8 @@ class CorrectedEvents:
     def merge(self, load: DataFrame) -> None:
         """Insert the load's new events and replace older versions; only those events are rewritten."""
         offered = conform(clean_events(load, sent_at="sent_at"), self.HISTORY)
-        known = union_all([self.history.read_matches_of(offered), offered.selectExpr("*", "true AS is_offered")])
+        earlier = self.history.read_matches(Matches.of(offered))
+        known = union_all([earlier, offered.selectExpr("*", "true AS is_offered")])
         settled = known.groupBy(*EVENT_KEY).agg(
             *named(
                 newest=f"max(struct(sent_at, {', '.join(column_names(self.VERSION))}))",

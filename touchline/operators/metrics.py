@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from touchline.functions.pitch import INTERVAL_MINUTES, interval_start
 from touchline.functions.sql import first_true, named
 from touchline.operators.enrichment import Sheets, with_player_context, with_team_context
 from touchline.operators.events import lineup_entries, scored_events
+from touchline.operators.joins import union_all
 from touchline.operators.shaping import column_names, column_types, conform
 from touchline.operators.sizing import is_small
 from touchline.sources.scratch import materialize
@@ -43,8 +44,17 @@ MEASURES = {
     "avg_event_x": rounded("avg(x)", 2),
     "event_value_total": rounded_sum("event_value"),
     "obv_total_net": rounded_sum("obv_total_net"),
+    "xg_sum": "sum(shot_xg)",
+    "value_sum": "sum(event_value)",
+    "obv_sum": "sum(obv_total_net)",
+    "x_sum": "sum(x)",
+    "x_count": "count(x)",
 }
 
+# The unrounded sum behind each rounded one. Stored tables keep these too, so that more events can be added.
+_UNROUNDED = {"xg_total": "xg_sum", "event_value_total": "value_sum", "obv_total_net": "obv_sum"}
+UNROUNDED_SUMS = "xg_sum double, value_sum double, obv_sum double, x_sum double, x_count bigint"
+
 # Columns that show a measure under another name.
 _MEASURE_OF = {
     "total_events": "events",
@@ -92,6 +102,7 @@ INTERVALS = Grain(
     ("match_id", "team", "minute_interval_start", "minute_interval_end"),
 )
 GRAINS = (TEAMS, PLAYERS, INTERVALS)
+STORED_GRAINS = tuple(replace(grain, schema=f"{grain.schema}, {UNROUNDED_SUMS}") for grain in GRAINS)
 
 
 def _with_interval(scored: DataFrame) -> DataFrame:
@@ -107,8 +118,8 @@ def measure(scored: DataFrame, grain: Grain) -> DataFrame:
     return _with_interval(scored).where(grain.keeps).groupBy(*grain.key).agg(*named(**aggregates))
 
 
-def measure_together(scored: DataFrame, grains: Sequence[Grain]) -> DataFrame:
-    """Several metric tables in one aggregation, and so in one pass over the events; see ``rows_of``."""
+def measure_together(scored: DataFrame, grains: Sequence[Grain], **extra: str) -> DataFrame:
+    """Several metric tables and any ``extra`` aggregates in one pass over the events; see ``rows_of``."""
     columns = list(dict.fromkeys(column for grain in grains for column in grain.key))
     aggregates = {name: MEASURES[name] for grain in grains for name in grain.measures.values()}
     grouped_like = {
@@ -116,7 +127,7 @@ def measure_together(scored: DataFrame, grains: Sequence[Grain]) -> DataFrame:
         for grain in grains
     }
     groups = _with_interval(scored).groupingSets([grain.key for grain in grains], *columns)
-    return groups.agg(*named(grain=first_true(grouped_like), **aggregates))
+    return groups.agg(*named(grain=first_true(grouped_like), **aggregates, **extra))
 
 
 def rows_of(measured_together: DataFrame, grain: Grain) -> DataFrame:
@@ -134,6 +145,30 @@ def measure_each(scored: DataFrame, grains: Sequence[Grain]) -> dict[str, DataFr
     return {grain.name: rows_of(together, grain) for grain in grains}
 
 
+def added_to(stored: DataFrame, new: DataFrame, grain: Grain) -> DataFrame:
+    """The groups of ``new``, measured as if their ``stored`` events had come with them; for ``STORED_GRAINS``.
+
+    A row that another tool wrote has no unrounded sums, and enters with its rounded ones.
+    """
+    column_of = {name: column for column, name in grain.measures.items()}
+
+    def shown(name: str) -> str:
+        return f"nanvl({column_of[name]}, NULL)" if name in column_of else "NULL"
+
+    totals = {name: f"sum(coalesce({column}, 0))" for name, column in column_of.items()}
+    for name, unrounded in _UNROUNDED.items():
+        totals[unrounded] = f"sum(coalesce({unrounded}, {shown(name)}, 0D))"
+        totals[name] = rounded(totals[unrounded])
+    totals["x_sum"] = f"sum(coalesce(x_sum, {shown('avg_event_x')} * {column_of['events']}))"
+    totals["x_count"] = f"sum(coalesce(x_count, IF({shown('avg_event_x')} IS NULL, 0, {column_of['events']})))"
+    totals["avg_event_x"] = rounded(f"try_divide({totals['x_sum']}, {totals['x_count']})", 2)
+    if "pass_success_rate" in totals:
+        totals["pass_success_rate"] = rounded(percentage(totals["successful_passes"], totals["passes"]), 2)
+    aggregates = named(**{column: totals[name] for column, name in grain.measures.items()}, is_new="max(is_new)")
+    both = union_all([new.selectExpr("*", "true AS is_new"), stored])
+    return both.groupBy(*grain.key).agg(*aggregates).where("is_new").drop("is_new")
+
+
 def described(measured: DataFrame, grain: Grain, sheets: Sheets) -> DataFrame:
     """A metric table with all its columns.
 

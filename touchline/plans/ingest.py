@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs.backfill import backfill
 from touchline.jobs.publish import publish
-from touchline.operators import decoding, events, match_files
+from touchline.operators import decoding, drift, events, match_files
 from touchline.operators.enrichment import PLAYER_CONTEXT, TEAM_CONTEXT
 from touchline.operators.sizing import spread
 from touchline.plans.inputs import archive, new_warehouse, sheets
@@ -60,6 +60,11 @@ def coerce_metric_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoding.loose_measure(_messages(spark, data_dir), "obv_total_net")
 
 
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type that the topic carries, whether decoding keeps, drops or nulls it, and since when."""
+    return drift.schema_drift(_messages(spark, data_dir))
+
+
 def event_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived message as one line for inspection and log search."""
     return decoding.log_lines(archive(spark, data_dir))
@@ -84,6 +89,6 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reenrich_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the event store from the archive with the sheets as they are now; the stored events."""
-    warehouse = new_warehouse(spark, match_folders=False)
+    warehouse = new_warehouse(spark)
     backfill(warehouse, archive(spark, data_dir), sheets(spark, data_dir), ["events"])
     return warehouse["events"].read().selectExpr(*EVENT_WITH_CONTEXT)

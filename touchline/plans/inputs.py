@@ -26,9 +26,9 @@ def sheets(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("teams"
     return Sheets.of(spark, **{name: read_table(spark, data_dir, name) for name in names})
 
 
-def new_warehouse(spark: SparkSession, *, match_folders: bool = True) -> Warehouse:
+def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in a scratch folder."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), match_folders=match_folders)
+    return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
 def measured(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
@@ -41,9 +41,9 @@ def computed_metrics(spark: SparkSession, data_dir: str) -> MetricTables:
     return MetricTables.of(archive(spark, data_dir))
 
 
-def stored_metrics(spark: SparkSession, data_dir: str, *, match_folders: bool = False) -> MetricTables:
+def stored_metrics(spark: SparkSession, data_dir: str) -> MetricTables:
     """The metric tables, stored from the archive and read back."""
-    warehouse = new_warehouse(spark, match_folders=match_folders)
+    warehouse = new_warehouse(spark)
     backfill(warehouse, archive(spark, data_dir), outputs=METRIC_TABLES)
     return warehouse.metric_tables()
 

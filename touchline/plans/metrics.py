@@ -43,8 +43,7 @@ def described_team_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_match_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each of the four stored tables holds for every match that a question names."""
-    tables = stored_metrics(spark, data_dir, match_folders=True)
-    return rows_on_request(read_table(spark, data_dir, "match_questions"), tables)
+    return rows_on_request(read_table(spark, data_dir, "match_questions"), stored_metrics(spark, data_dir))
 
 
 def metric_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.decoding import decode_messages
-from touchline.operators.metrics import INTERVALS, PLAYERS, TEAMS, Grain
 from touchline.plans.ingest import EVENT_WITH_CONTEXT
 from touchline.plans.inputs import new_warehouse, sheets
 from touchline.sources.scratch import scratch_folder
@@ -20,16 +19,10 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages")
 
 
-def _store(spark: SparkSession, data_dir: str, store: str, sheet_names: tuple[str, ...]) -> DataFrame:
+def _consumed(spark: SparkSession, data_dir: str, output: str, sheet_names: tuple[str, ...]) -> DataFrame:
     consumer = Consumer(new_warehouse(spark), sheets(spark, data_dir, sheet_names), pace_seconds=None)
-    await_all(consumer.start_stores(_topic(spark, data_dir), [store]))
-    return consumer.warehouse[store].read()
-
-
-def _metrics(spark: SparkSession, data_dir: str, grain: Grain, sheet_names: tuple[str, ...]) -> DataFrame:
-    consumer = Consumer(new_warehouse(spark), sheets(spark, data_dir, sheet_names), pace_seconds=None)
-    await_all(consumer.start_metrics(_topic(spark, data_dir), [grain]))
-    return consumer.warehouse[grain.name].read()
+    await_all(consumer.start(_topic(spark, data_dir), [output]))
+    return consumer.warehouse[output].read()
 
 
 def _caught_up(kind: type[LiveTable], source: DataFrame) -> DataFrame:
@@ -40,27 +33,27 @@ def _caught_up(kind: type[LiveTable], source: DataFrame) -> DataFrame:
 
 def stream_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the topic's clean events, with club and player context, to the event store."""
-    return _store(spark, data_dir, "events", sheet_names=("teams", "players")).selectExpr(*EVENT_WITH_CONTEXT)
+    return _consumed(spark, data_dir, "events", sheet_names=("teams", "players")).selectExpr(*EVENT_WITH_CONTEXT)
 
 
 def stream_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every listed starter on the topic to the lineup store; a blank match or team shows as null."""
-    return _store(spark, data_dir, "lineups", sheet_names=()).replace("", None, ["match_id", "team"])
+    return _consumed(spark, data_dir, "lineups", sheet_names=()).replace("", None, ["match_id", "team"])
 
 
 def stream_team_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the measures per match and team current from the topic."""
-    return _metrics(spark, data_dir, TEAMS, sheet_names=("teams",))
+    return _consumed(spark, data_dir, "teams", sheet_names=("teams",))
 
 
 def stream_player_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the measures per match, player and position current from the topic."""
-    return _metrics(spark, data_dir, PLAYERS, sheet_names=("players",))
+    return _consumed(spark, data_dir, "players", sheet_names=("players",))
 
 
 def stream_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each team's activity per five match minutes current from the topic."""
-    return _metrics(spark, data_dir, INTERVALS, sheet_names=())
+    return _consumed(spark, data_dir, "intervals", sheet_names=())
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:

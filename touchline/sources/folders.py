@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -34,11 +38,28 @@ class Folder:
 
     def subfolders(self, prefix: str, holding: str) -> list[str]:
         """The sorted names of the subfolders that start with ``prefix`` and have the file ``holding``."""
-        own_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._path.toString())
-        found = self._file_system.globStatus(self._new_path(f"{own_path}/{prefix}*/{holding}")) or []
+        found = self._matching(f"{prefix}*/{holding}")
         folders = (status.getPath().toString().removesuffix(f"/{holding}") for status in found)
         return sorted(folder.rpartition("/")[2] for folder in folders)
 
+    def hidden_entries(self, *, recursive: bool) -> tuple[list[str], list[str]]:
+        """The files and the folders whose names start with '_' or '.', which Spark's readers pass over."""
+        entries, depth = list(self._matching("[_.]*")), "*/"
+        while recursive and len(self._matching(f"{depth}*")):
+            entries, depth = entries + list(self._matching(f"{depth}[_.]*")), f"{depth}*/"
+        is_file = {entry.getPath().toString(): entry.isFile() for entry in entries}
+        return [path for path in is_file if is_file[path]], [path for path in is_file if not is_file[path]]
+
+    def rename(self, path: str) -> None:
+        """Move the folder to ``path``, which must be free."""
+        target = self._new_path(path)
+        self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(self._path, target):
+            raise OSError(f"Could not move {self.qualified} to {path}")
+
+    def _matching(self, pattern: str):
+        return self._file_system.globStatus(self._new_path(f"{as_pattern(self._path.toString())}/{pattern}")) or []
+
 
 class OwnFolder(Folder):
     """A folder that this run brings into being, and that it may therefore remove again."""
@@ -57,6 +78,31 @@ class OwnFolder(Folder):
         self._file_system.deleteOnExit(self._path)
 
 
+def as_pattern(path: str) -> str:
+    """The pattern that matches just ``path``."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to fill, which takes the place of the one at ``path`` if the block ends well.
+
+    Readers never see old and new files mixed. The older folder is not removed, but kept under ``_replaced``
+    beside it for a retention policy to expire.
+    """
+    parent, _, name = Folder(spark, path).qualified.rpartition("/")
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staged = OwnFolder(spark, f"{parent}/_new-{name}-{stamp}")
+    try:
+        yield staged.qualified
+    except BaseException:
+        staged.remove()
+        raise
+    if Folder(spark, path).exists():
+        Folder(spark, path).rename(f"{parent}/_replaced/{name}-{stamp}")
+    staged.rename(path)
+
+
 def new_folder_writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer that never overwrites and marks a complete folder with ``_SUCCESS``.
 

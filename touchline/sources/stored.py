@@ -10,24 +10,43 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.sql import named
+from touchline.functions.sql import among, named
 from touchline.functions.text import matches
 from touchline.operators.joins import having_key, join_null_safe
 from touchline.operators.shaping import column_names, conform, empty_table
-from touchline.operators.sizing import cluster_by, rows_per_task
+from touchline.operators.sizing import cluster_by
 from touchline.session import session_settings
 from touchline.sources.folders import Folder, OwnFolder, new_folder_writer
 
 # This many commits of equal span are merged into one, so a long stream leaves only a few to read.
+# Rows take part in so many such merges; larger ones would stall a stream, and are left to ``compact``.
 MERGE_WIDTH = 16
+_MERGE_LEVELS = 2
 
 # Values that Spark would read back from a folder name as null, or skip as an unfinished copy.
 _UNFIT_FOR_FOLDER = r"\A\z|\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z|\x00"
 _FOLDER_NAME_BYTES = 80
 _PLAIN_FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]{0,63}")
 
-# Up to this many match ids are looked up with a filter instead of a join.
-MOST_FILTER_VALUES = 100
+# Up to so many match ids are looked up with a filter instead of a join, and up to so many folder by folder.
+MOST_FILTER_VALUES = 20_000
+_MOST_FOLDER_LOOKUPS = 100
+# Row groups are what such a filter skips, so they are kept small.
+_ROW_GROUP_BYTES = 16 << 20
+
+
+class Matches(NamedTuple):
+    """Some matches: their distinct ``rows``, and their ``ids`` unless there are too many for a filter."""
+
+    rows: DataFrame
+    ids: list[str] | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Matches:
+        """The matches that occur in ``rows``."""
+        distinct = rows.select("match_id").dropna().distinct()
+        ids = distinct.limit(MOST_FILTER_VALUES + 1).toArrow()["match_id"].to_pylist()
+        return cls(distinct, ids if len(ids) <= MOST_FILTER_VALUES else None)
 
 
 class Commit(NamedTuple):
@@ -57,7 +76,9 @@ class StoredTable:
     Nothing is overwritten. One job writes at a time; ``compact`` may run beside it.
 
     With a ``key``, added rows take the place of all stored rows with the same key. With ``folders``,
-    each commit is laid out in subfolders by those text columns, ``match_id`` first.
+    each commit is laid out in subfolders by those text columns, ``match_id`` first. Without them, files
+    are sorted by ``match_id`` if there is one. The ``working`` columns are stored too, but serve only
+    for updating the table.
     """
 
     def __init__(
@@ -68,10 +89,12 @@ class StoredTable:
         *,
         key: Sequence[str] = (),
         folders: Sequence[str] = (),
+        working: str = "",
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._stored_schema = f"{schema}, {working}" if working else schema
         self.key = list(key)
         self.folders = list(folders)
         self._own_commits: dict[Commit, OwnFolder] = {}
@@ -81,20 +104,16 @@ class StoredTable:
 
         ``file_column`` names an extra column for the path of the file that holds each row.
         """
-        return self._read(self.commits(), None if match_id is None else [match_id], file_column)
+        rows = self._read(self.commits(), None if match_id is None else [match_id], file_column)
+        return rows.drop(*column_names(self._stored_schema)[len(column_names(self.schema)) :])
 
-    def read_matches_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the matches that occur in ``rows``.
+    def read_matches(self, matches: Matches) -> DataFrame:
+        """The current rows of some matches, with the working columns, for bringing them up to date.
 
-        A few matches become a filter with which the scan skips folders and row groups; more are joined.
+        Their ids become a filter with which the scan skips every folder and row group that holds none of them.
         """
-        commits, wanted = self.commits(), rows.select("match_id").distinct()
-        few = [match_id for (match_id,) in wanted.take(MOST_FILTER_VALUES + 1)] if commits else []
-        if len(few) <= MOST_FILTER_VALUES:
-            return self._read(commits, few)
-        if wanted.count() <= rows_per_task(self.spark):
-            wanted = F.broadcast(wanted)
-        return having_key(self._read(commits), "match_id", wanted)
+        rows = self._read(self.commits(), matches.ids)
+        return rows if matches.ids is not None else having_key(rows, "match_id", matches.rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -131,6 +150,11 @@ class StoredTable:
         """The commits that no new reader opens; a retention policy may expire their folders."""
         return sorted(set(self._complete_commits()) - set(self.commits()))
 
+    def expire(self) -> None:
+        """Remove the superseded commits that were written through this object; never those of an earlier run."""
+        for commit in self._own_commits.keys() & self.superseded():
+            self._own_commits.pop(commit).remove()
+
     def _complete_commits(self) -> list[Commit]:
         return [Commit.parse(name) for name in Folder(self.spark, self.path).subfolders("commit=", holding="_SUCCESS")]
 
@@ -138,31 +162,30 @@ class StoredTable:
         """The oldest commit may be a backfill of any size, so only ``compact`` rewrites it."""
         recent = self.commits()[1:][-MERGE_WIDTH:]
         spans = {commit.last - commit.first for commit in recent}
-        return recent if len(recent) == MERGE_WIDTH and len(spans) == 1 else []
+        is_due = len(recent) == MERGE_WIDTH and len(spans) == 1 and spans.pop() + 1 < MERGE_WIDTH**_MERGE_LEVELS
+        return recent if is_due else []
 
     def _merge(self, commits: list[Commit]) -> None:
         self._write(self._read(commits), commits[0].first, commits[-1].last, commits[-1].label)
 
     def _write(self, rows: DataFrame, first: int, last: int, label: str) -> None:
         if first < last:
-            self._remove_own_superseded()
+            # Expiring just before a rewrite gives readers the time between two rewrites to finish.
+            self.expire()
         commit = Commit(last, first, uuid.uuid4().hex[:12], label)
         path = f"{self.path}/{commit.folder}"
         self._own_commits[commit] = OwnFolder(self.spark, path)
-        rows = conform(rows, self.schema)
+        rows = conform(rows, self._stored_schema)
         if self.folders:
             rows = _with_folder_names(cluster_by(rows, self.folders), self.folders)
-        new_folder_writer(rows).partitionBy(*self.folders).parquet(path)
-
-    def _remove_own_superseded(self) -> None:
-        """Run before a rewrite, so that readers have the time between two rewrites to finish."""
-        for commit in self._own_commits.keys() & self.superseded():
-            self._own_commits.pop(commit).remove()
+        elif "match_id" in rows.columns:
+            rows = rows.sortWithinPartitions("match_id")
+        new_folder_writer(rows).option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(*self.folders).parquet(path)
 
     def _read(
         self, commits: list[Commit], match_ids: list[str] | None = None, file_column: str | None = None
     ) -> DataFrame:
-        schema = f"{self.schema}, {file_column} string" if file_column else self.schema
+        schema = f"{self._stored_schema}, {file_column} string" if file_column else self._stored_schema
         if not commits:
             return empty_table(self.spark, schema)
         rows = self._scan(commits, match_ids, file_column)
@@ -173,23 +196,24 @@ class StoredTable:
 
     def _scan(self, commits: list[Commit], match_ids: list[str] | None, file_column: str | None = None) -> DataFrame:
         paths = [f"{self.path}/{commit.folder}" for commit in commits]
-        if self.folders and match_ids and all(map(_PLAIN_FOLDER_NAME.fullmatch, match_ids)):
+        are_few = match_ids and len(match_ids) <= _MOST_FOLDER_LOOKUPS
+        if self.folders and are_few and all(map(_PLAIN_FOLDER_NAME.fullmatch, match_ids)):
             # Going straight to the folders of these matches spares listing those of all others.
             wanted = (f"{path}/match_id={match_id}" for path in paths for match_id in match_ids)
             paths = [path for path in wanted if Folder(self.spark, path).exists()]
         spelled_out = "".join(f"{column}_text string, " for column in self.folders)
-        reader = self.spark.read.schema(f"{self.schema}, {spelled_out}commit string").option("basePath", self.path)
+        reader = self.spark.read.schema(f"{self._stored_schema}, {spelled_out}commit string")
         # Left alone, Spark would start one task for every folder that it lists.
         tasks = self.spark.sparkContext.defaultParallelism
         with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            rows = reader.parquet(*paths)
+            rows = reader.option("basePath", self.path).parquet(*paths)
         if file_column:
             rows = rows.withColumn(file_column, F.col("_metadata.file_path"))
         if self.folders:
             if match_ids is not None:
-                rows = rows.where(F.col("match_id").isin(match_ids) | F.col("match_id").startswith("~"))
+                rows = rows.where(f"{among('match_id', match_ids)} OR startswith(match_id, '~')")
             rows = rows.withColumns({name: F.expr(f"coalesce({name}_text, {name})") for name in self.folders})
-        return rows if match_ids is None else rows.where(F.col("match_id").isin(match_ids))
+        return rows if match_ids is None else rows.where(among("match_id", match_ids))
 
 
 def _next_write(commits: list[Commit]) -> int:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import InputError
-from touchline.sources.folders import Folder
+from touchline.sources.folders import Folder, OwnFolder, as_pattern
 
 _NOT_IN_FILE_NAMES = re.compile(r"[/\\%\x00-\x1f]")
 _FILE_NAME_BYTES = 240
@@ -22,24 +24,72 @@ def _decoded(uri_part: str) -> str:
     return f"url_decode(replace({uri_part}, '+', '%2B'))"
 
 
+def _split_uri(qualified: str) -> tuple[str, ...]:
+    """The scheme, authority and path of a Hadoop path, which unlike a URI is not percent-encoded."""
+    return re.fullmatch(r"(?s)([^:]+):(//[^/]*)?(.*)", qualified).groups("")
+
+
+def _arrow_location(qualified: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which a task reaches what Hadoop calls ``qualified``."""
+    scheme, authority, path = _split_uri(qualified)
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}{quote(path)}")
+
+
+def _read_whole_files(spark: SparkSession, path: str, suffix: str, *, recursive: bool) -> DataFrame:
+    """``file_path`` and ``body`` of the files with ``suffix``, whatever their names and folders start with.
+
+    Spark reads a folder like ``_old`` only if it is named, and a file like ``_2.json`` never, so tasks read those.
+    """
+    files, folders = Folder(spark, path).hidden_entries(recursive=recursive)
+    if Folder(spark, path).is_file() and path.rpartition("/")[2].startswith(("_", ".")):
+        files = [Folder(spark, path).qualified]
+    roots = [as_pattern(root) for root in (path, *(folders if recursive else ())) if not _is_listed(root, path)]
+    read = spark.read.text(roots, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    listed = read.selectExpr(f"{_decoded('_metadata.file_path')} AS file_path", "value AS body")
+    if not recursive:
+        # A recursive lookup keeps Spark from taking subfolders for partitions; their files are never opened.
+        own_folder = _split_uri(Folder(spark, path).qualified)[-1]
+        listed = listed.where(F.regexp_replace("file_path", "/[^/]*$", "").endswith(own_folder))
+    passed_over = [file for file in files if file.endswith(suffix) and not _is_listed(file)]
+    if not passed_over:
+        return listed
+    bodies = spark.createDataFrame(pa.table({"file_path": passed_over})).mapInArrow(_with_bodies, "file_path string, body binary")
+    return listed.union(bodies.selectExpr("file_path", "string(body)"))
+
+
+def _is_listed(hidden: str, root: str | None = None) -> bool:
+    """Spark does find a name below ``root`` that starts with '_' if it looks like a partition."""
+    return hidden != root and bool(re.search(r"/_[^/]*=[^/]*\Z", hidden))
+
+
+def _with_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        file_system, location = _arrow_location(path)
+        with file_system.open_input_stream(location, compression=None) as file:
+            yield pa.record_batch({"file_path": [path], "body": [file.read()]})
+
+
 def read_match_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path`` and ``body`` of one ``.json`` file, or of all those in a folder tree."""
     if not Folder(spark, path).exists():
         raise InputError(f"No match file or folder at {path}")
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    return files.selectExpr(f"{_decoded('_metadata.file_path')} AS file_path", "value AS body")
+    return _read_whole_files(spark, path, ".json", recursive=True)
 
 
 def read_notes(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``body`` of the Markdown notes in a folder."""
     if not Folder(spark, folder).exists():
         raise InputError(f"No notes folder at {folder}")
-    notes = spark.read.text(folder, wholetext=True, pathGlobFilter="*.md")
-    return notes.selectExpr(f"{_decoded('_metadata.file_name')} AS file_name", "value AS body")
+    notes = _read_whole_files(spark, folder, ".md", recursive=False)
+    return notes.selectExpr("substring_index(file_path, '/', -1) AS file_name", "body")
 
 
 def safe_file_name(name: str) -> str:
-    """``name`` made fit for a file system; names come from the data and must not leave their folder."""
+    """``name`` made fit for a file system; names come from the data and must not leave their folder.
+
+    Slashes, '%' and control characters become %XX. A name that is still too long becomes its first 32
+    characters, its SHA-256 and its last 8, joined by '~'.
+    """
     safe = _NOT_IN_FILE_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", name)
     if len(safe.encode()) <= _FILE_NAME_BYTES:
         return safe
@@ -49,16 +99,17 @@ def safe_file_name(name: str) -> str:
 def write_text_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``text`` as the UTF-8 file ``file_name``, replacing an older one; count them.
 
-    Spark's own writers cannot name files, so the tasks write them. A retried task writes the same
-    files again.
+    Spark's own writers cannot name files, so the tasks write them, under their ``safe_file_name``. A retried
+    task writes the same files again. A task that does not see the same folder as the job fails it.
     """
-    target = Folder(files.sparkSession, folder)
-    target.create()
-    scheme, _, location = target.qualified.partition(":")
-    uri = location if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{location}"
+    spark = files.sparkSession
+    target = Folder(spark, folder).qualified
+    witness_name = f"_writing-{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(uri)
+        file_system, root = _arrow_location(target)
+        if file_system.get_file_info(f"{root}/{witness_name}").type == fs.FileType.NotFound:
+            raise InputError(f"{target} is not a folder that all executors share.")
         for batch in batches:
             for name, text in zip(batch["file_name"], batch["text"]):
                 path = f"{root}/{safe_file_name(name.as_py())}"
@@ -66,4 +117,9 @@ def write_text_files(files: DataFrame, folder: str) -> int:
                     file.write(text.as_buffer())
             yield batch.select(["file_name"])
 
-    return files.select("file_name", "text").mapInArrow(write, "file_name string").count()
+    witness = OwnFolder(spark, f"{target}/{witness_name}")
+    witness.create()
+    try:
+        return files.select("file_name", "text").mapInArrow(write, "file_name string").count()
+    finally:
+        witness.remove()

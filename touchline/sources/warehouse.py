@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from touchline import schemas
-from touchline.operators.metrics import GRAINS, MetricTables, with_numeric_measures
+from touchline.operators.metrics import GRAINS, UNROUNDED_SUMS, MetricTables, with_numeric_measures
 from touchline.sources.stored import StoredTable
 
 
@@ -15,19 +15,17 @@ class Warehouse:
     They are the stores ``events`` and ``lineups``, the metric tables ``teams``, ``players`` and
     ``intervals``, and the quarantines ``rejected_events`` and ``unreadable_files``.
 
-    Events and lineups are filed in folders by match and team. A warehouse that is always read whole
-    can turn ``match_folders`` off and keep them in a few large files instead; open it the same way
-    every time.
+    Events and lineups are filed in folders by match and team.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, match_folders: bool = True):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        filed = {"folders": ("match_id", "team") if match_folders else ()}
+        filed = {"folders": ("match_id", "team")}
         layouts = {
             "events": (schemas.ENRICHED_EVENTS, filed),
             "lineups": (schemas.LINEUPS, filed),
-            **{grain.name: (grain.schema, {"key": grain.key}) for grain in GRAINS},
+            **{grain.name: (grain.schema, {"key": grain.key, "working": UNROUNDED_SUMS}) for grain in GRAINS},
             "rejected_events": (schemas.REJECTED_EVENTS, {}),
             "unreadable_files": (schemas.QUARANTINED_FILES, {"key": ("file_path",)}),
         }

@@ -11,7 +11,7 @@ from touchline.functions.sql import named
 from touchline.operators.events import EVENT_KEY, NEWEST_FIRST, clean_events, scored_events
 from touchline.operators.ordering import first_rows
 from touchline.operators.shaping import conform
-from touchline.sources.stored import StoredTable
+from touchline.sources.stored import Matches, StoredTable
 from touchline.streaming.runner import DEFAULT_PACE_SECONDS, start_stream
 
 KEY_PASS_WITHIN = "INTERVAL 10 MINUTES"
@@ -115,7 +115,7 @@ class Scoreboard:
 
     def _update(self, batch: DataFrame, label: str) -> None:
         self.versions.add(batch, label)
-        current = first_rows(self.versions.read_matches_of(batch), EVENT_KEY, NEWEST_FIRST)
+        current = first_rows(self.versions.read_matches(Matches.of(batch)), EVENT_KEY, NEWEST_FIRST)
         sides = current.groupBy("match_id", "team").agg(
             *named(goals="sum(is_goal)", shots="sum(is_shot)", xg=rounded_sum("shot_xg"), minute="max(minute)")
         )
