@@ -5,7 +5,7 @@ from operator import itemgetter
 
 import pytest
 
-from tests.support import assert_same_rows, frame, records, tuples
+from tests.support import assert_same_rows, frame, records, scan_metrics, tuples
 from touchline.errors import InputError
 from touchline.plans.inputs import stored_index
 from touchline.retrieval.chunks import chunk_notes
@@ -104,3 +104,20 @@ def test_packing_at_the_edges_of_the_budget(spark, budget, pieces, cut):
     passage = {"match_id": "m1", "title": "t", "source": "s", "text": "x" * 300}
     offers = frame(spark, [{**passage, "candidate_id": number} for number in range(3)], "context_candidates")
     assert tuples(pack(offers, budget), "pieces", "offered", "cut", "endswith(block, '...')") == [(pieces, 3, cut, cut)]
+
+
+def test_one_search_opens_only_the_weight_files_of_its_own_term(spark, tmp_path):
+    bodies = {f"n{number}": f"xG del partido{number} y del equipo{number}" for number in range(50)}
+    index = ensure_index(notes(spark, **bodies), str(tmp_path))
+    hits = search(frame(spark, [(1, "partido7", 1)], "search_queries"), index)
+    assert len(index.weights.inputFiles()) >= 8 and max(scan_metrics(hits, "numFiles")) == 1
+    assert tuples(hits, "doc_id") == [("n7_1",)]
+
+
+def test_the_champions_of_a_common_term_are_stored_and_give_the_exact_hits(spark, tmp_path):
+    paragraphs = ["xg " * (1 + number % 7) + f"nota{number}" for number in range(CHAMPIONS + 200)]
+    index = ensure_index(notes(spark, a="\n\n".join(paragraphs)), str(tmp_path))
+    assert tuples(index.champions.groupBy("term").count()) == [("xg", CHAMPIONS), ("xg xg", CHAMPIONS)]
+    for k in (3, CHAMPIONS + 1):
+        queries = frame(spark, [(1, "xg", k), (2, "xg nota7", 2)], "search_queries")
+        assert_same_rows(search_approximately(queries, index), search(queries, index))

@@ -8,9 +8,10 @@ from touchline.operators.events import clean_events
 from touchline.operators.sizing import spread
 from touchline.operators.summary import match_teams
 from touchline.plans import summaries
-from touchline.plans.inputs import archive, computed_metrics, metrics_and_contexts
+from touchline.plans.inputs import archive, computed_metrics, metrics_and_contexts, stored_index
 from touchline.retrieval import display, passages
 from touchline.retrieval.aliases import MatchAliases, expand_aliases, known_aliases, mentions
+from touchline.retrieval.coverage import note_coverage
 from touchline.retrieval.match_context import context_searches
 from touchline.session import in_parallel
 from touchline.sources.scratch import materialize
@@ -50,6 +51,12 @@ def team_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions(read_table(spark, data_dir, "context_docs"), _dictionary(spark, data_dir))
 
 
+def team_note_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which teams lack aliases or notes, and whose notes a search for their name fails to find."""
+    index = stored_index(spark, data_dir)
+    return note_coverage(clean_events(archive(spark, data_dir)), index, _dictionary(spark, data_dir))
+
+
 def team_passage_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each offered passage is about one club, and how that shows."""
     known = known_aliases(_dictionary(spark, data_dir))

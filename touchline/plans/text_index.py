@@ -30,7 +30,7 @@ def index_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the index of the notes; the weight of every term in every paragraph."""
-    return stored_index(spark, data_dir).weights
+    return stored_index(spark, data_dir).weights.drop("bucket")
 
 
 def search_text_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,8 +79,8 @@ def expand_aliases(teams: DataFrame, dictionary: DataFrame) -> DataFrame:
 class MatchAliases:
     """The names to look for in passages.
 
-    ``known``: alias, in_dictionary. ``by_match``: match_id, alias, and the ``team_no`` of the first
-    team of that match to go by it.
+    ``known``: alias, in_dictionary. ``by_match``: match_id and ``team_by_alias``, a map from each alias to
+    the number of the first team of that match to go by it.
     """
 
     known: DataFrame
@@ -90,7 +90,9 @@ class MatchAliases:
     def of(cls, match_teams: DataFrame, dictionary: DataFrame) -> MatchAliases:
         """From the stored, numbered teams of each match."""
         named_teams = match_teams.join(lookup_side(expand_aliases(match_teams, dictionary)), "team")
-        by_match = named_teams.groupBy("match_id", "alias").agg(*named(team_no="min(team_no)"))
+        firsts = named_teams.groupBy("match_id", "alias").agg(*named(team_no="min(team_no)"))
+        team_by_alias = "map_from_entries(collect_list(struct(alias, team_no)))"
+        by_match = firsts.groupBy("match_id").agg(*named(team_by_alias=team_by_alias))
         return cls(materialize_if_large(known_aliases(dictionary, match_teams)), materialize_if_large(by_match))
 
     def stored(self) -> MatchAliases:

@@ -115,29 +115,40 @@ def in_offer_order(merged: DataFrame) -> DataFrame:
 
 
 def for_display(merged: DataFrame, aliases: MatchAliases) -> DataFrame:
-    """The few merged passages that a report shows, shortened: its teams' first, then guides by tier."""
-    club_titles = aliases.known.where("in_dictionary").selectExpr("alias AS normal_title", "true AS is_club")
-    rows = merged.join(broadcast_if_small(club_titles), "normal_title", "left").selectExpr(
+    """The few merged passages that a report shows, shortened: its teams' first, then guides by tier.
+
+    Matches share most of their passages, so each distinct one is read once and only its findings go to them.
+    """
+    keyed = merged.selectExpr("*", "sha2(concat_ws('|', normal_title, text), 256) AS passage")
+    findings = _display_findings(keyed.select("passage", "normal_title", "text").distinct(), aliases.known)
+    claimed = (
+        keyed.select("match_id", "title", "passage")
+        .join(lookup_side(findings), "passage")
+        .join(broadcast_if_small(aliases.by_match), "match_id", "left")
+        .selectExpr("*", "array_min(transform(mentioned, alias -> team_by_alias[alias])) AS team_no")
+    )
+    order = ["team_no", "IF(team_no IS NULL, tier, NULL)", "title"]
+    shown = top_rows(claimed, ["match_id"], order, SHOWN_CONTEXTS, rank="place")
+    return shown.select("match_id", "place", "title", "text", "truncated")
+
+
+def _display_findings(passages: DataFrame, known_aliases: DataFrame) -> DataFrame:
+    """Each ``passage`` with its shortened ``text``, its ``tier`` and the aliases ``mentioned`` where they count."""
+    club_titles = known_aliases.where("in_dictionary").selectExpr("alias AS normal_title", "true AS is_club")
+    rows = passages.join(broadcast_if_small(club_titles), "normal_title", "left").selectExpr(
         "*", f"{normalized('text')} AS normal_text"
     )
     # The text speaks for a team only under a title that is a club's name. No phrase spans the bar.
     rows = rows.selectExpr("*", "IF(is_club, normal_title || '|' || normal_text, normal_title) AS searched")
-    found = find_aliases(rows, ["match_id", "candidate_id"], "searched", aliases.known, keep_all=True)
-    tiered = found.selectExpr("match_id", "title", "text", "alias", f"{tier('normal_title', 'normal_text')} AS tier")
-    claimed = (
-        tiered.join(aliases.by_match, ["match_id", "alias"], "left")
-        .groupBy("match_id", "title")
-        .agg(*named(text="first(text)", tier="first(tier)", team_no="min(team_no)"))
-    )
-    order = ["team_no", "IF(team_no IS NULL, tier, NULL)", "title"]
     too_long = f"coalesce(length(text) > {SHOWN_CHARACTERS}, false)"
-    return top_rows(claimed, ["match_id"], order, SHOWN_CONTEXTS, rank="place").selectExpr(
-        "match_id",
-        "place",
-        "title",
-        f"IF({too_long}, {cut_with_dots('text', SHOWN_CHARACTERS)}, text) AS text",
-        f"{too_long} AS truncated",
-    )
+    own = {
+        "text": f"IF({too_long}, {cut_with_dots('text', SHOWN_CHARACTERS)}, text)",
+        "truncated": too_long,
+        "tier": tier("normal_title", "normal_text"),
+    }
+    once = {name: f"first(IF(alias IS NULL, {value}, NULL), true)" for name, value in own.items()}
+    found = find_aliases(rows, ["passage"], "searched", known_aliases, keep_all=True)
+    return found.groupBy("passage").agg(*named(**once, mentioned="collect_list(alias)"))
 
 
 def pack(offers: DataFrame, budget: int = PROMPT_CHARACTERS) -> DataFrame:

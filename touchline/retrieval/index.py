@@ -10,23 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.errors import InputError
 from touchline.functions.sql import named
 from touchline.functions.text import tokens
+from touchline.operators.joins import having_key
+from touchline.operators.ordering import top_rows
+from touchline.operators.shaping import conform
 from touchline.operators.sizing import broadcast_if_small, spread
 from touchline.retrieval.chunks import chunk_notes
-from touchline.sources.folders import Folder
-from touchline.sources.scratch import materialize, write_and_read
+from touchline.session import in_parallel
+from touchline.sources.folders import Folder, new_folder_writer
+from touchline.sources.scratch import Workspace, materialize, write_and_read
+
+
+# A term's champions are the chunks in which it weighs most. So many are kept for each term that has more chunks.
+CHAMPIONS = 1000
+CHAMPIONS_FIRST = ["weight DESC", "doc_id"]
+
+_WEIGHTS = "doc_id string, term string, term_count bigint, weight double, bucket int"
+_LEAST_BUCKETS, _WEIGHTS_PER_BUCKET = 8, 20_000_000
 
 
 @dataclass(frozen=True)
 class TextIndex:
     """The indexed texts, their vocabulary and each text's unit-length vector.
 
-    ``chunks``: doc_id, text and whatever else describes it. ``vocabulary``: term, chunks,
-    occurrences, idf. ``weights``: doc_id, term, term_count, weight.
+    ``chunks``: doc_id, text, the text's digest and whatever else describes it. ``vocabulary``: term, chunks,
+    occurrences, idf, bucket. ``weights``: doc_id, term, term_count, weight, bucket. ``champions``: the top
+    weights of the terms with more than ``CHAMPIONS`` chunks. Stored weights lie in one folder per bucket
+    of terms and are sorted by term, so that a search reads little more than those of its own terms.
     """
 
     chunks: DataFrame
     vocabulary: DataFrame
     weights: DataFrame
+    champions: DataFrame
 
 
 def term_counts(texts: DataFrame, key: list[str], text: str = "text") -> DataFrame:
@@ -61,7 +76,7 @@ def index_for_queries(texts: DataFrame, queries: DataFrame) -> TextIndex:
 
     All other terms still count towards a text's length, but are summed up where they are found.
     """
-    counts, total = term_counts(texts, ["doc_id"]), texts.count()
+    counts, total = materialize(term_counts(texts, ["doc_id"])), texts.count()
     asked = term_counts(queries, ["query_id"], "query_text").selectExpr("term", "true AS is_asked").distinct()
     marked = vocabulary_of(counts, total).join(broadcast_if_small(asked), "term", "left")
     # Most terms occur in a single text. They all have the same idf, so they need not be listed.
@@ -75,22 +90,38 @@ def index_for_queries(texts: DataFrame, queries: DataFrame) -> TextIndex:
     )
     weight = "sqrt(square / sum(square) OVER (PARTITION BY doc_id)) AS weight"
     weights = parts.selectExpr("doc_id", "term", "term_count", weight).where("term IS NOT NULL")
-    return TextIndex(texts, listed.where("is_asked").drop("is_asked"), materialize(weights))
+    weights = materialize(weights.selectExpr("*", "0 AS bucket"))
+    vocabulary = listed.where("is_asked").selectExpr("* EXCEPT (is_asked)", "0 AS bucket")
+    return TextIndex(_with_digests(texts), vocabulary, weights, _champions_of(weights, vocabulary))
+
+
+def _with_digests(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("*", "sha2(text, 256) AS digest")
+
+
+def _champions_of(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    common = broadcast_if_small(vocabulary.where(f"chunks > {CHAMPIONS}").select("term"))
+    return top_rows(having_key(weights, "term", common), ["term"], CHAMPIONS_FIRST, CHAMPIONS).drop("rank")
 
 
 def _write_index(chunks: DataFrame, folder: str) -> TextIndex:
-    """Index ``chunks`` into a new folder. The weights are written last and mark the index complete."""
-    chunks = write_and_read(chunks, f"{folder}/chunks")
-    counts = term_counts(chunks, ["doc_id"])
-    vocabulary = write_and_read(vocabulary_of(counts, chunks.count()), f"{folder}/vocabulary")
-    if vocabulary.isEmpty():
-        raise InputError("Nothing to index: no '.md' note has a content paragraph with words.")
-    weights = unit_vectors(counts, vocabulary, "doc_id").selectExpr("doc_id", "term", "term_count", "weight")
-    return TextIndex(chunks, vocabulary, write_and_read(weights, f"{folder}/weights"))
+    """Index ``chunks`` into a new folder, tokenising them once. It is complete when it has all four tables."""
+    spark = chunks.sparkSession
+    chunks = write_and_read(_with_digests(chunks), f"{folder}/chunks")
+    with Workspace(spark, "index") as workspace:
+        counts, texts = in_parallel(spark, lambda: workspace.store(term_counts(chunks, ["doc_id"])), chunks.count)
+        if not (n_weights := counts.count()):
+            raise InputError("Nothing to index: no '.md' note has a content paragraph with words.")
+        bucket = f"int(pmod(xxhash64(term), {max(_LEAST_BUCKETS, n_weights // _WEIGHTS_PER_BUCKET)})) AS bucket"
+        vocabulary = write_and_read(vocabulary_of(counts, texts).selectExpr("*", bucket), f"{folder}/vocabulary")
+        by_bucket = conform(unit_vectors(counts, vocabulary, "doc_id"), _WEIGHTS).hint("rebalance", "bucket")
+        new_folder_writer(by_bucket.sortWithinPartitions("bucket", "term")).parquet(f"{folder}/weights", partitionBy="bucket")
+    weights = spark.read.schema(_WEIGHTS).parquet(f"{folder}/weights")
+    return TextIndex(chunks, vocabulary, weights, write_and_read(_champions_of(weights, vocabulary), f"{folder}/champions"))
 
 
 def _complete_builds(spark: SparkSession, location: str) -> list[str]:
-    return Folder(spark, location).subfolders("build-", holding="weights/_SUCCESS")
+    return Folder(spark, location).subfolders("build-", holding="champions/_SUCCESS")
 
 
 def load_index(spark: SparkSession, location: str) -> TextIndex:
@@ -98,7 +129,7 @@ def load_index(spark: SparkSession, location: str) -> TextIndex:
     builds = _complete_builds(spark, location)
     if not builds:
         raise InputError(f"No text index at {location}")
-    parts = ("chunks", "vocabulary", "weights")
+    parts = ("chunks", "vocabulary", "weights", "champions")
     return TextIndex(*(spark.read.parquet(f"{location}/{builds[-1]}/{part}") for part in parts))
 
 

@@ -22,6 +22,7 @@ from touchline.functions.text import (
     normalized,
 )
 from touchline.operators.ordering import number_rows
+from touchline.operators.sizing import broadcast_if_small
 from touchline.retrieval.aliases import MatchAliases, find_aliases
 
 OFFER_KEY = ["match_id", "candidate_id"]
@@ -122,29 +123,21 @@ def profile(passages: DataFrame, key: str, known_aliases: DataFrame) -> DataFram
 
 
 def assess(offers: DataFrame, aliases: MatchAliases, generic_terms: Iterable[str] = GENERIC_TERMS) -> DataFrame:
-    """Profiled ``offers`` with their ``verdict`` and the ``team_no`` of the team they are about, if any."""
+    """Profiled ``offers`` with their ``verdict`` and the ``team_no`` of the team they are about, if any.
+
+    An offer meets its match's aliases once, as a map, so it is neither multiplied nor grouped again.
+    """
     offers = offers.drop("verdict", "team_no")
-    mentioned = offers.selectExpr("*", "inline_outer(mentions)")
-    is_about = "is_title OR in_path OR (in_text AND reason IS NOT NULL)"
-    compared = (
-        mentioned.join(aliases.by_match, ["match_id", "alias"], "left")
-        .groupBy(*OFFER_KEY)
-        .agg(
-            *named(**{column: f"first({column})" for column in offers.columns if column not in OFFER_KEY}),
-            *named(
-                team_no=f"min(IF({is_about}, team_no, NULL))",
-                names_own_team="max(in_dictionary AND team_no IS NOT NULL)",
-                names_any_team="max(in_dictionary)",
-            ),
-        )
-    )
+    compared = offers.join(broadcast_if_small(aliases.by_match), "match_id", "left")
+    is_about = "each.is_title OR each.in_path OR (each.in_text AND reason IS NOT NULL)"
+    team_no = f"array_min(transform(mentions, each -> IF({is_about}, team_by_alias[each.alias], NULL))) AS team_no"
     verdicts = {
-        "own_team": "names_own_team",
-        "other_team": "names_any_team",
+        "own_team": "exists(mentions, each -> each.in_dictionary AND team_by_alias[each.alias] IS NOT NULL)",
+        "other_team": "exists(mentions, each -> each.in_dictionary)",
         "team_passage": "reason IS NOT NULL",
         "generic": f"arrays_overlap(topics, array({', '.join(map(literal, generic_terms))}))",
     }
-    return compared.selectExpr(*offers.columns, "team_no", f"{first_true(verdicts, 'off_topic')} AS verdict")
+    return compared.selectExpr(*offers.columns, team_no, f"{first_true(verdicts, 'off_topic')} AS verdict")
 
 
 def admit(assessed: DataFrame) -> DataFrame:

@@ -6,16 +6,18 @@ their true ``score``; a chunk that shares no term with a query is never a hit.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from touchline.functions.sql import named
+from touchline.functions.sql import among, named
 from touchline.operators.joins import having_key, union_all
 from touchline.operators.ordering import top_rows
 from touchline.operators.sizing import broadcast_if_small, lookup_side, rows_per_task, shuffle_tasks
-from touchline.retrieval.index import TextIndex, term_counts, unit_vectors
+from touchline.retrieval.index import CHAMPIONS, CHAMPIONS_FIRST, TextIndex, term_counts, unit_vectors
+from touchline.session import in_parallel
 from touchline.sources.scratch import materialize
 
 DEFAULT_HITS = 4
@@ -25,9 +27,10 @@ COMPARABLE_SCORE = "floor(score * 1e6 + 0.5D)"
 _BEST_FIRST = [f"{COMPARABLE_SCORE} DESC", "doc_id"]
 _TIE_MARGIN = 2e-6
 
-# A term's champions are the chunks in which it weighs most. The approximate search looks at this
-# many; the exact search takes fewer, as it only needs a first guess from them.
-CHAMPIONS = 1000
+# Up to so many terms are looked up with a filter that the scan can use. More are in every bucket anyway.
+_MOST_FILTER_TERMS = 2000
+
+# The exact search takes only a few of each term's champions, as it only needs a first guess from them.
 _RESCORED_PER_HIT = 10
 _CHAMPIONS_TO_GUESS = 32
 _GUESSED_PER_HIT = 2
@@ -46,12 +49,14 @@ class _Terms(NamedTuple):
     """Stored query vectors and their largest ``k``.
 
     Their terms have ``weights`` in the index, and scoring everything takes ``products`` of those.
+    ``listed`` holds each term's bucket and number of chunks, unless they are too many for a filter.
     """
 
     rows: DataFrame
     most_hits: int
     weights: int
     products: int
+    listed: list[Row] | None
 
 
 def search(queries: DataFrame, index: TextIndex, *, prune: bool | None = None) -> DataFrame:
@@ -62,12 +67,11 @@ def search(queries: DataFrame, index: TextIndex, *, prune: bool | None = None) -
     by default the cheaper way is taken.
     """
     terms = _query_terms(queries, index)
-    postings = _postings(index.weights, terms.rows)
+    postings = _looked_up(index.weights, terms)
     if not (_pruning_pays(terms) if prune is None else prune):
         return _best(_accumulate(terms.rows, postings), terms.most_hits)
     # Copies of a text tie on every query, so only the first few of them can ever be hits.
-    digests = index.chunks.selectExpr("doc_id", "sha2(text, 256) AS digest")
-    first_copies = top_rows(digests, ["digest"], ["doc_id"], terms.most_hits)
+    first_copies = top_rows(index.chunks.select("doc_id", "digest"), ["digest"], ["doc_id"], terms.most_hits)
     postings = materialize(postings.join(first_copies, "doc_id", "left_semi"))
     return _best(_rescore(_contenders(terms, postings), terms.rows, postings), terms.most_hits)
 
@@ -75,13 +79,16 @@ def search(queries: DataFrame, index: TextIndex, *, prune: bool | None = None) -
 def search_approximately(queries: DataFrame, index: TextIndex, champions: int = CHAMPIONS) -> DataFrame:
     """As many hits as ``search`` gives, found among the ``champions`` of each query term.
 
-    The index is still read, but the scoring per query does not grow with it. A chunk is missed if it
-    stands out in none of the query's terms.
+    Champions were chosen when the index was built, so the scoring per query does not grow with the corpus.
+    A chunk is missed if it stands out in none of the query's terms.
     """
     terms = _query_terms(queries, index)
-    postings = _postings(index.weights, terms.rows)
-    shortlist = _promising(terms, _champions(terms, postings, champions), _RESCORED_PER_HIT)
-    return _best(_rescore(shortlist, terms.rows, postings), terms.most_hits)
+    candidates = postings = _looked_up(index.weights, terms)
+    if (depth := max(champions, terms.most_hits)) <= CHAMPIONS:
+        candidates = _looked_up(index.weights, terms, CHAMPIONS).unionByName(_looked_up(index.champions, terms))
+    if depth != CHAMPIONS:
+        candidates = _champions(terms, candidates, depth)
+    return _best(_rescore(_promising(terms, candidates, _RESCORED_PER_HIT), terms.rows, postings), terms.most_hits)
 
 
 def padded(hits: DataFrame, queries: DataFrame, index: TextIndex) -> DataFrame:
@@ -106,10 +113,23 @@ def _wanted(queries: DataFrame) -> DataFrame:
 def _query_terms(queries: DataFrame, index: TextIndex) -> _Terms:
     counts = term_counts(_wanted(queries), ["query_id", "k"], "query_text")
     vectors = unit_vectors(counts, index.vocabulary, "query_id")
-    rows = materialize(vectors.selectExpr("query_id", "k", "term", "chunks", "weight AS query_weight"))
-    by_term = rows.groupBy("term", "chunks").agg(*named(k="max(k)", queries="count(*)"))
-    most_hits, weights, products = by_term.selectExpr("max(k)", "sum(chunks)", "sum(chunks * queries)").first()
-    return _Terms(rows, most_hits or 1, weights or 0, products or 0)
+    rows = materialize(vectors.selectExpr("query_id", "k", "term", "bucket", "chunks", "weight AS query_weight"))
+    by_term = rows.groupBy("term", "bucket", "chunks").agg(*named(k="max(k)", products="sum(chunks)"))
+    listed, (most_hits, weights, products) = in_parallel(
+        rows.sparkSession,
+        by_term.limit(_MOST_FILTER_TERMS + 1).collect,
+        by_term.selectExpr("max(k)", "sum(chunks)", "sum(products)").first,
+    )
+    return _Terms(rows, most_hits or 1, weights or 0, products or 0, listed if len(listed) <= _MOST_FILTER_TERMS else None)
+
+
+def _looked_up(weights: DataFrame, terms: _Terms, most_chunks: float = math.inf) -> DataFrame:
+    """The stored ``weights`` of the query terms that are in at most ``most_chunks`` chunks."""
+    if terms.listed is None:
+        return _postings(weights, terms.rows.where(F.col("chunks") <= most_chunks)).drop("bucket")
+    wanted = [each for each in terms.listed if each.chunks <= most_chunks]
+    in_buckets = weights.where(F.col("bucket").isin(sorted({each.bucket for each in wanted})))
+    return in_buckets.where(among("term", (each.term for each in wanted))).drop("bucket")
 
 
 def _pruning_pays(terms: _Terms) -> bool:
