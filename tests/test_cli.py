@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_rows
@@ -57,6 +58,20 @@ def test_a_second_full_run_doubles_nothing(run, tmp_path):
     assert sorted(path.name for path in (tmp_path / "out/reports").iterdir()) == ["report_007.html", "report_007.md"]
 
 
+def test_a_full_run_on_other_files_shows_no_stale_report_and_its_export_replaces_the_older(run, tmp_path):
+    (tmp_path / "008.json").write_text(json.dumps([{**event(team="A/B%é"), "id": "1", "match_id": "008"}]))
+    for files in ("@inbox", "@008.json"):
+        run(f"run {files} --sheets @sheets --notes @notes --warehouse @out")
+        run("export @plain --warehouse @out")
+    assert sorted(path.name for path in (tmp_path / "out/reports").iterdir()) == ["report_008.html", "report_008.md"]
+    for table in ("events", "team_metrics", "player_metrics", "intensity"):
+        exported = pq.read_table(tmp_path / "plain" / table, columns=["match_id", "team"])
+        assert exported.to_pylist() == [{"match_id": "008", "team": "A/B%é"}]
+    assert {json.loads(line)["scope"] for line in run("summary --warehouse @out").splitlines()} == {"latest_available"}
+    with pytest.raises(SystemExit, match="is not an export"):
+        run("export @out --warehouse @out")
+
+
 def test_archive_commands(spark, run, tmp_path, odd_tables):
     archive = f"{odd_tables.folder}/match_events.parquet --sheets @sheets --warehouse @out"
     run(f"backfill {archive} --only teams")

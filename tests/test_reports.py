@@ -9,6 +9,7 @@ import urllib.request
 import pytest
 
 from tests.support import KICK_OFF, archive, event, frame, records, shot, starting_xi, tuples
+from touchline.errors import InputError
 from touchline.operators.metrics import MetricTables
 from touchline.plans.reports import generate_match_commentary, match_prompts
 from touchline.plans.sql import statements
@@ -104,13 +105,22 @@ def test_without_a_model_every_match_gets_a_template_reading(spark, odd_tables):
 
 
 def test_the_chat_model_sends_both_texts_and_survives_an_outage(monkeypatch):
+    calls = []
+
     def endpoint(request, timeout):
         turns = json.loads(request.data)["messages"]
+        calls.append(turns[1]["content"])
         if turns[1]["content"] == "too late":
             raise TimeoutError
         reply = {"choices": [{"message": {"content": "+".join(turn["content"] for turn in turns)}}]}
         return io.StringIO(json.dumps(reply))
 
     monkeypatch.setattr(urllib.request, "urlopen", endpoint)
-    model = ChatModel("http://model.invalid/v1/chat/completions", "small")
+    model = ChatModel("http://model.invalid/v1/chat/completions", "small", pause_seconds=0)
     assert (model("rules", "match"), model("rules", "too late")) == ("rules+match", None)
+    assert calls == ["match", *["too late"] * model.attempts]
+
+
+def test_a_model_that_never_answers_fails_the_job(spark, metrics):
+    with pytest.raises(InputError, match="answered none of 3 prompts"):
+        commentary(metrics, frame(spark, [], "context_candidates"), lambda instructions, prompt: None)

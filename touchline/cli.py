@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import InputError
 from touchline.jobs.backfill import ALL_OUTPUTS, backfill, import_table
+from touchline.jobs.export import EXPORTS, export_tables
 from touchline.jobs.full_run import run_from_files
 from touchline.jobs.maintenance import refresh_metrics
 from touchline.jobs.publish import publish_path
 from touchline.jobs.reporting import write_reports
 from touchline.operators.decoding import decode_messages, log_lines
 from touchline.operators.joins import union_all
+from touchline.operators.overview import overview
 from touchline.operators.questions import answer
-from touchline.operators.summary import summarize
+from touchline.operators.summary import ALL_MATCHES, summarize
 from touchline.plans.catalog import QUERIES
 from touchline.reports.commentary import ChatModel, draft_comments
 from touchline.retrieval.index import TextIndex, ensure_index, load_index
@@ -48,6 +50,9 @@ _ARGUMENTS: dict[str, dict] = {
     "data_dir": {"help": "folder of input tables"},
     "table": {"choices": ALL_OUTPUTS},
     "parquet": {"help": "Parquet folder written by another tool"},
+    "target": {"help": "folder for the exports, each in a folder of its own"},
+    "--tables": {"nargs": "+", "choices": EXPORTS, "default": tuple(EXPORTS), "help": "the tables to export"},
+    "--each": {"action": "store_true", "help": "summarise every match by itself instead of all together"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--sheets": {"required": True, "help": "folder of the CSV sheets; a missing sheet counts as empty"},
     "--index": {"required": True, "help": "folder of the text index"},
@@ -60,7 +65,7 @@ _ARGUMENTS: dict[str, dict] = {
     "--pace": {"type": float, "default": DEFAULT_PACE_SECONDS, "help": "seconds between batches"},
     "--once": {"action": "store_true", "help": "catch up with the topic and end"},
     "--payloads": {"action": "store_true", "help": "print whole messages instead of short lines"},
-    "--xg-field": {"default": "xg", "help": "the feed's name for a shot's expected goals"},
+    "--xg-field": {"default": "xg", "help": "a shot's field of expected goals, unless it ends in '_xg'"},
     "--match-id": {"help": "one match instead of all; for a single file, its match id"},
     "--strict": {"action": "store_true", "help": "send nothing if any file is unreadable"},
     "--only": {"nargs": "+", "choices": ALL_OUTPUTS, "default": ALL_OUTPUTS, "help": "the tables to work on"},
@@ -170,10 +175,19 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
             print(f"{table.path}/{commit.folder}")
 
 
-@_command("summary", "--warehouse", "--match-id", *_RESULT)
+@_command("export", "target", "--warehouse", "--tables")
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the current rows of stored tables as plain Parquet folders, in place of older exports."""
+    export_tables(Warehouse(spark, args.warehouse), args.target, args.tables)
+
+
+@_command("summary", "--warehouse", "--match-id", "--each", *_RESULT)
 def _summary(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Summarise one match or all."""
-    return summarize(Warehouse(spark, args.warehouse).metric_tables(args.match_id), _requested(spark, args))
+    """Summarise one match, each match, or all stored matches together."""
+    tables = Warehouse(spark, args.warehouse).metric_tables(args.match_id)
+    if args.match_id or args.each:
+        return summarize(tables, _requested(spark, args))
+    return overview(tables).selectExpr(f"'{ALL_MATCHES}' AS scope", "*").orderBy("place", "section")
 
 
 @_command("ask", "questions", "--warehouse", "--match-id", *_RESULT)

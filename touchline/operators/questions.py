@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.sql import first_true, named, one_of
 from touchline.functions.text import contains_any
-from touchline.operators.joins import count_rows, left_join_all
+from touchline.operators.joins import count_rows
 from touchline.operators.metrics import MetricTables
 from touchline.operators.ordering import in_order
 from touchline.operators.sizing import lookup_side
-from touchline.operators.summary import LINEUP_ORDER, NO_METRICS, TOTALS, leaders_by_type, lineup_sheet, totals
+from touchline.operators.summary import LINEUP_ORDER, NO_METRICS, TOTALS, headlines, lineup_sheet
 
 # The Spanish and English keywords of each answer type. The first type with a keyword anywhere in the
 # question, also inside a longer word, is the one asked for.
@@ -68,12 +68,8 @@ def answer(questions: DataFrame, tables: MetricTables) -> DataFrame:
     """
     scoped = _in_every_scope(tables)
     entries = in_order("place", f"struct({', '.join(LINEUP_ORDER)})")
-    facts = left_join_all(
-        totals(scoped.teams, by="scope"),
-        "scope",
-        leaders_by_type(scoped, by="scope", records=True),
-        lineup_sheet(scoped.lineups, by="scope").groupBy("scope").agg(*named(lineups=entries)),
-    )
+    listed = lineup_sheet(scoped.lineups, by="scope").groupBy("scope").agg(*named(lineups=entries))
+    facts = headlines(scoped, by="scope", records=True).join(listed, "scope", "left")
     counts = " ".join(f"WHEN '{kind}' THEN {count}" for kind, count in _COUNTS.items())
     asked = (
         route(questions)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,7 @@ from touchline.functions.numbers import rounded_sum
 from touchline.functions.sql import named
 from touchline.functions.text import filled
 from touchline.operators.joins import left_join_all, union_all
-from touchline.operators.metrics import GRAINS, INTERVALS, PLAYERS, TEAMS, MetricTables
+from touchline.operators.metrics import GRAINS, INTERVALS, PLAYERS, TEAMS, Grain, MetricTables
 from touchline.operators.ordering import Running, first_rows, in_order, number_rows, running, top_rows
 
 # The label of the totals over all matches, and the status of a match that the tables do not hold.
@@ -42,6 +42,7 @@ LEADERS = {
     "highest_intensity_interval": (INTERVALS, "events_in_interval"),
 }
 
+TOP_ROWS, LINEUP_ROWS = 10, 30
 TEAM_ORDER = ["total_events DESC", "team"]
 LINEUP_ORDER = ["team", "jersey_number", "player", "position", "formation"]
 
@@ -70,27 +71,31 @@ def totals_with_overall(teams: DataFrame) -> DataFrame:
     )
 
 
-def leaders(tables: MetricTables, answer_types: Iterable[str] = LEADERS, by: str = "match_id") -> DataFrame:
-    """One row per match and ``answer_type``: who leads, their ``value`` and their whole ``record``.
-
-    Ties go to the lowest player name, then team name, then the earliest interval.
-    """
-    wanted = {name: LEADERS[name] for name in answer_types}
-    contenders = []
+def contenders(tables: MetricTables, contests: Mapping[str, tuple[Grain, str]], by: str = "match_id") -> DataFrame:
+    """Every row of a table once per ``answer_type`` in ``contests`` that it enters, with its ``value`` there."""
+    entered = []
     for grain in GRAINS:
-        contests = [f"'{name}', double({measure})" for name, (of, measure) in wanted.items() if of is grain]
-        if contests:
-            contenders.append(
+        if values := [f"'{name}', double({measure})" for name, (of, measure) in contests.items() if of is grain]:
+            entered.append(
                 getattr(tables, grain.name).selectExpr(
                     by,
-                    f"stack({len(contests)}, {', '.join(contests)}) AS (answer_type, value)",
+                    f"stack({len(values)}, {', '.join(values)}) AS (answer_type, value)",
                     *_CONTENDER_COLUMNS[grain],
                     "match_id AS played_in",
                     f"struct({', '.join([*grain.key, *grain.measures])}) AS record",
                 )
             )
+    return union_all(entered)
+
+
+def leaders(tables: MetricTables, answer_types: Iterable[str] = LEADERS, by: str = "match_id") -> DataFrame:
+    """One row per match and ``answer_type``: who leads, their ``value`` and their whole ``record``.
+
+    Ties go to the lowest player name, then team name, then the earliest interval.
+    """
+    entered = contenders(tables, {name: LEADERS[name] for name in answer_types}, by)
     order = ["value DESC", "player", "team", "interval_start", "position", "played_in"]
-    return first_rows(union_all(contenders), [by, "answer_type"], order).selectExpr(
+    return first_rows(entered, [by, "answer_type"], order).selectExpr(
         by, "answer_type", "team", "player", "interval_start", "value", "record"
     )
 
@@ -104,12 +109,18 @@ def leaders_by_type(
     return leaders(tables, answer_types, by).groupBy(by).agg(*named(leaders=f"map_from_entries({entries})"))
 
 
+def headlines(tables: MetricTables, by: str = "match_id", *, records: bool = False) -> DataFrame:
+    """The ``leaders`` and ``totals`` of every match that any metric table holds. Without team rows totals are zero."""
+    led = leaders_by_type(tables, by=by, records=records)
+    return led.join(totals(tables.teams, by), by, "left").fillna(0, list(TOTALS))
+
+
 def ranked_teams(teams: DataFrame) -> DataFrame:
     """All team rows, with ``rank`` from the busiest of each match down."""
     return number_rows(teams, ["match_id"], TEAM_ORDER, "rank")
 
 
-def top_players(players: DataFrame, limit: int = 10) -> DataFrame:
+def top_players(players: DataFrame, limit: int = TOP_ROWS) -> DataFrame:
     """The most involved players of each match; a player in two positions contends twice."""
     order = ["participation_total DESC", "player", "team", "position"]
     return top_rows(players, ["match_id"], order, limit).selectExpr(
@@ -127,7 +138,7 @@ def top_players(players: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def top_intervals(intervals: DataFrame, limit: int = 10) -> DataFrame:
+def top_intervals(intervals: DataFrame, limit: int = TOP_ROWS) -> DataFrame:
     """The busiest five-minute team intervals of each match."""
     order = ["events_in_interval DESC", "team", "minute_interval_start"]
     return top_rows(intervals, ["match_id"], order, limit).selectExpr(
@@ -145,7 +156,7 @@ def top_intervals(intervals: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def lineup_sheet(lineups: DataFrame, limit: int = 30, by: str = "match_id") -> DataFrame:
+def lineup_sheet(lineups: DataFrame, limit: int = LINEUP_ROWS, by: str = "match_id") -> DataFrame:
     """The first listed starters of each match, by team and shirt number."""
     entries = top_rows(lineups.where(f"{by} IS NOT NULL"), [by], LINEUP_ORDER, limit, rank="place")
     return entries.selectExpr(by, "place", "team", "formation", "jersey_number", "player", "position")
@@ -205,14 +216,15 @@ def summarize(tables: MetricTables, requested: DataFrame | None = None) -> DataF
     """
     team_row = f"struct(team, {', '.join(TEAMS.measures)})"
     teams = named(teams=in_order("struct(-total_events, team)", team_row))
+    # Every row of any metric table contends for some lead, so the leaders name all matches that have metrics.
     matches = left_join_all(
-        tables.teams.groupBy("match_id").agg(*named(**TOTALS), *teams),
-        "match_id",
         leaders_by_type(tables),
+        "match_id",
+        tables.teams.groupBy("match_id").agg(*named(**TOTALS), *teams),
         _listed(top_players(tables.players), "rank", "top_players"),
         _listed(top_intervals(tables.intervals), "rank", "top_intervals"),
         _listed(lineup_sheet(tables.lineups), "place", "lineups"),
-    )
+    ).fillna(0, list(TOTALS))
     names = {TEAMS: "team", PLAYERS: "player"}
     everything = _as_json(["teams", "top_players", "top_intervals", "lineups"])
     return with_requested(matches, requested).selectExpr(
@@ -236,9 +248,8 @@ def summarize_briefly(tables: MetricTables) -> DataFrame:
     The three columns list their names; ``payload`` adds their measures, the totals and the leaders.
     """
     matches = left_join_all(
-        totals(tables.teams),
+        headlines(tables),
         "match_id",
-        leaders_by_type(tables),
         _listed(top_rows(tables.teams, ["match_id"], TEAM_ORDER, 4), "rank", "teams"),
         _listed(top_players(tables.players, 6), "rank", "players"),
         _listed(top_intervals(tables.intervals, 5), "rank", "intervals"),
@@ -246,7 +257,7 @@ def summarize_briefly(tables: MetricTables) -> DataFrame:
     interval = filled("{team} {start}-{end}", team="i.team", start="i.interval_start", end="i.interval_end")
     return matches.selectExpr(
         "match_id",
-        "teams.team AS teams",
+        "coalesce(teams.team, array()) AS teams",
         "coalesce(players.player, array()) AS players",
         f"coalesce(transform(intervals, i -> {interval}), array()) AS intervals",
         f"{_as_json(['teams', 'players', 'intervals'])} AS payload",

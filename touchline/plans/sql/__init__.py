@@ -19,6 +19,7 @@ UNSTATED_COLUMNS = {
     "match_reports": ("markdown",),
     "match_summary": ("summary",),
     "missing_obv_model": ("predicted",),
+    "overall_summary": ("record",),
     "pass_completion_model": ("p_complete",),
     "pass_network_centrality": ("centrality",),
     "position_group_model": ("predicted_group",),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import questions, summary
 from touchline.operators.events import lineup_entries
 from touchline.operators.metrics import INTERVALS, PLAYERS, TEAMS
+from touchline.operators.overview import overview
 from touchline.plans.inputs import archive, computed_metrics, measured, stored_metrics
 from touchline.sources.tables import read_table
 
@@ -52,6 +53,11 @@ def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.summarize(stored_metrics(spark, data_dir), read_table(spark, data_dir, "match_questions"))
 
 
+def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals, leaders, the team list and the top lists over all stored matches, one row per section and place."""
+    return overview(stored_metrics(spark, data_dir))
+
+
 def compact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's summary cut down to what a language model's prompt can hold."""
     return summary.summarize_briefly(stored_metrics(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import time
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from http.client import HTTPException
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from touchline.errors import InputError
 from touchline.functions.numbers import shown
 from touchline.functions.sql import literal
 from touchline.functions.text import filled
@@ -43,16 +45,24 @@ STAND_IN = (
 )
 STAND_IN_PLAYERS = "{involved} fue quien más participó en el juego y {valuable} quien más valor aportó."
 
+# After so many prompts in a row without an answer a task takes the model to be down, and asks no more.
+_MOST_SILENCES = 5
+
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ChatModel:
-    """A model behind an HTTP endpoint that speaks the common chat-completions protocol."""
+    """A model behind an HTTP endpoint that speaks the common chat-completions protocol.
+
+    A call that fails is made up to ``attempts`` times, with a pause that doubles each time.
+    """
 
     url: str
     name: str
-    timeout_seconds: float = 900
+    timeout_seconds: float = 300
+    attempts: int = 3
+    pause_seconds: float = 1
     max_tokens: int = 550
     temperature: float = 0.1
 
@@ -60,12 +70,15 @@ class ChatModel:
         turns = [{"role": "system", "content": instructions}, {"role": "user", "content": prompt}]
         body = {"model": self.name, "messages": turns, "max_tokens": self.max_tokens, "temperature": self.temperature}
         request = urllib.request.Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as reply:
-                return json.load(reply)["choices"][0]["message"]["content"]
-        except (OSError, HTTPException, ValueError, LookupError, TypeError) as error:
-            _log.warning("No answer from model %s: %s", self.name, error)
-            return None
+        for attempt in range(self.attempts):
+            if attempt:
+                time.sleep(self.pause_seconds * 2 ** (attempt - 1))
+            try:
+                with urllib.request.urlopen(request, timeout=self.timeout_seconds) as reply:
+                    return json.load(reply)["choices"][0]["message"]["content"]
+            except (OSError, HTTPException, ValueError, LookupError, TypeError) as error:
+                _log.warning("No answer from model %s: %s", self.name, error)
+        return None
 
 
 def prompts(tables: MetricTables, contexts: DataFrame) -> DataFrame:
@@ -78,17 +91,27 @@ def prompts(tables: MetricTables, contexts: DataFrame) -> DataFrame:
 def draft_comments(tables: MetricTables, contexts: DataFrame, model: Model, open_calls: int | None = None) -> DataFrame:
     """The model's unchecked comment on each match, with one call open per core or ``open_calls`` in all.
 
-    The answers are written down straight away, so no later step or retry pays for them again.
+    The answers are written down straight away, so no later step or retry pays for them again. If there is
+    not a single one, the job fails.
     """
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        silences = 0
         for batch in batches:
-            yield batch.assign(body=[model(INSTRUCTIONS, prompt) for prompt in batch["prompt"]])
+            bodies = []
+            for prompt in batch["prompt"]:
+                bodies.append(model(INSTRUCTIONS, prompt) if silences < _MOST_SILENCES else None)
+                silences = silences + 1 if bodies[-1] is None else 0
+            yield batch.assign(body=bodies)
 
     tasks = open_calls or contexts.sparkSession.sparkContext.defaultParallelism
     prompted = prompts(tables, contexts).repartition(tasks, "match_id")
     answers = prompted.mapInPandas(ask, "match_id string, prompt string, body string")
-    return materialize(answers.selectExpr("*", "xxhash64(*) AS comment_id", "current_timestamp() AS created_at"))
+    drafts = materialize(answers.selectExpr("*", "xxhash64(*) AS comment_id", "current_timestamp() AS created_at"))
+    asked, answered = drafts.selectExpr("count(*)", "count(body)").first()
+    if asked and not answered:
+        raise InputError(f"The model answered none of {asked} prompts.")
+    return drafts
 
 
 def _stand_ins(tables: MetricTables) -> DataFrame:

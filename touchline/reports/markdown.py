@@ -11,7 +11,7 @@ from touchline.functions.text import filled
 from touchline.operators.joins import left_join_all
 from touchline.operators.metrics import MetricTables
 from touchline.operators.ordering import in_order
-from touchline.operators.summary import leaders_by_type, totals, with_requested
+from touchline.operators.summary import headlines, with_requested
 from touchline.reports.lines import (
     INTERVAL_SECTION,
     LINEUP_SECTION,
@@ -135,7 +135,7 @@ def assemble(
             )
         )
     )
-    matches = left_join_all(totals(tables.teams), "match_id", leaders_by_type(tables), listings, comments)
+    matches = left_join_all(headlines(tables), "match_id", listings, comments)
     notice = f"{filled(TITLE)} || {_BLANK_LINE} || {literal(NO_METRICS_NOTICE)}"
     return with_requested(matches, requested).selectExpr(
         "match_id",
