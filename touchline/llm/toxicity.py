@@ -20,10 +20,11 @@ from touchline.functions.sql import named
 from touchline.llm import ragged
 from touchline.llm.corpus import texts_of
 from touchline.llm.learning import Adam, map_texts, sampled_texts, sigmoid
-from touchline.llm.words import hash_strings, split_words
+from touchline.llm.words import Words, hash_strings, split_words
 from touchline.sources.scratch import Workspace
 
 _NOT_IN_A_TERM = r"[^\pL\pM\pN]+"
+_STEM_LETTERS = 4
 
 # So many of the most frequent terms are kept even if they say nothing alone, since they may in a pair.
 _CONTEXT_TERMS = 64
@@ -78,10 +79,16 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     return texts_of(docs).select("doc_id", map_texts(model.probabilities, "double").alias("score"))
 
 
-def _split_terms(texts: pa.Array):
-    """The words of the texts, the lower-case terms of each distinct word, and the hashes of those terms."""
+def _split_terms(texts: pa.Array) -> tuple[Words, Words, np.ndarray]:
+    """The words of the texts, the terms of each distinct word, and the hashes of those terms.
+
+    Terms are the lower-case runs of letters and digits, and their stems, by which an unseen inflection is known.
+    """
     words = split_words(texts)
-    terms = split_words(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), _NOT_IN_A_TERM, " "))
+    runs = split_words(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), _NOT_IN_A_TERM, " "))
+    stems = pc.utf8_replace_slice(runs.vocabulary, _STEM_LETTERS, 1 << 31, "-").dictionary_encode()
+    codes = np.column_stack([runs.codes, len(runs.vocabulary) + stems.indices.to_numpy()[runs.codes]])
+    terms = Words(pa.concat_arrays([runs.vocabulary, stems.dictionary]), codes.ravel(), 2 * runs.lengths)
     return words, terms, hash_strings(terms.vocabulary).view(np.int64)
 
 
