@@ -51,26 +51,22 @@ def find_disclosures(docs: DataFrame, policy: Policy = Policy(), taxonomy: DataF
     Spans come by kind (email, ip, card, phone, entity, term) and then by start, and may overlap. A
     disclosing term is found in every document that has it, with or without the entity. It is generalised
     by ``taxonomy`` (term, broader) unless the broader term discloses as well, and else to its class.
-    Rows that agree in id and text count as one document. Null and empty texts have no spans.
+    Repeated rows each count as a document. Null and empty texts have no spans.
     """
     texts, finders = keyed_texts(docs), FINDERS | _phrase_finder(policy.protected)
+    postings = texts.selectExpr(*KEY, f"explode({_terms('text')}) AS term")
     with Workspace(docs.sparkSession, "disclosures") as workspace:
-        scanned = workspace.store(texts.selectExpr(*KEY, f"{_mentions(finders, policy.reach)} AS mentions"))
-        n_docs = scanned.select(*KEY).distinct().count()
-        mentioning = workspace.store(scanned.where("size(mentions) > 0").dropDuplicates(KEY))
-        pairs = workspace.store(_co_occurrences(mentioning, policy.min_contexts, workspace))
-        postings = workspace.store(
-            texts.selectExpr(*KEY, f"explode({_terms('text')}) AS term").join(
-                broadcast_if_small(pairs.select("term").distinct()), "term", "left_semi"
-            )
+        mentioning = workspace.store(
+            texts.selectExpr(*KEY, f"explode(array({_mentions(finders, policy.reach)})) AS mentions")
+            .where("size(mentions) > 0")
+            .groupBy(*KEY)
+            .agg(*named(mentions="first(mentions)", copies="count(*)"))
         )
-        repeated = workspace.store(scanned.groupBy(*KEY).agg(*named(rows="count(*)")).where("rows > 1"))
-        frequencies = workspace.store(
-            postings.join(broadcast_if_small(repeated), KEY, "left")
-            .groupBy("term")
-            .agg(*named(with_term="round(sum(1 / coalesce(rows, 1)))"))
+        pairs = workspace.store(_co_occurrences(mentioning, policy.min_contexts, workspace))
+        frequencies = postings.groupBy("term").agg(*named(with_term="count(*)"))
+        disclosing = workspace.store(
+            _disclosing_terms(frequencies.join(broadcast_if_small(pairs), "term"), docs.count(), policy)
         )
-        disclosing = workspace.store(_disclosing_terms(pairs.join(frequencies, "term"), n_docs, policy))
         by_document = workspace.store(
             postings.join(broadcast_if_small(_with_replacements(disclosing, policy, taxonomy)), "term")
             .groupBy(*KEY)
@@ -143,21 +139,24 @@ def _mentions(finders: dict[str, Finder], reach: int) -> str:
 
 def _co_occurrences(mentioning: DataFrame, min_contexts: int, workspace: Workspace) -> DataFrame:
     """For each well-attested pair of entity and ``term``, the documents ``with_both`` and ``with_entity``."""
-    mentions = mentioning.selectExpr(*KEY, "inline(mentions)").selectExpr(
-        *KEY,
-        "nearby",
-        "xxhash64(kind, IF(kind IN ('card', 'phone'), regexp_replace(value, '[^0-9]', ''), lower(value))) AS entity",
-    )
-    documents = f"count(DISTINCT {', '.join(KEY)})"
+    entity = "xxhash64(kind, IF(kind IN ('card', 'phone'), regexp_replace(value, '[^0-9]', ''), lower(value)))"
+    mentions = mentioning.selectExpr(*KEY, "copies", "inline(mentions)").withColumn("entity", F.expr(entity))
     entities = workspace.store(
-        mentions.groupBy("entity").agg(*named(with_entity=documents)).where(F.col("with_entity") >= min_contexts)
+        mentions.select(*KEY, "copies", "entity")
+        .distinct()
+        .groupBy("entity")
+        .agg(*named(with_entity="sum(copies)"))
+        .where(F.col("with_entity") >= min_contexts)
     )
+    pair = ["entity", "with_entity", "term"]
     return (
         mentions.join(broadcast_if_small(entities), "entity")
-        .selectExpr(*KEY, "entity", "with_entity", "xxhash64(nearby) AS context", "explode(nearby) AS term")
-        .groupBy("entity", "with_entity", "term")
-        .agg(*named(with_both=documents, contexts="count(DISTINCT context)"))
-        .where(F.least("with_both", "contexts") >= min_contexts)
+        .selectExpr("*", "xxhash64(nearby) AS context", "explode(nearby) AS term")
+        .groupBy(*pair, *KEY, "copies")
+        .agg(*named(context="min(context)"))
+        .groupBy(*pair)
+        .agg(*named(with_both="sum(copies)", contexts="count(DISTINCT context)"))
+        .where(F.col("contexts") >= min_contexts)
     )
 
 
