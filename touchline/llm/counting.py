@@ -5,6 +5,9 @@ megabytes. A block sends each of its distinct n-gram hashes once, with its own c
 the hash, as one sorted and compressed array per shard. The shard adds up and answers in the same order, so
 no hash travels back. However frequent an n-gram is, it costs one entry per block, so there is no hot key.
 
+With millions of shards a block's arrays would shrink to single hashes. So no sender addresses more than a few
+thousand receivers: relays pool the requests of many blocks for a range of hashes, and ask on in their place.
+
 N-grams are told apart by 64-bit hashes, as in other large count-based models.
 """
 
@@ -25,9 +28,11 @@ from touchline.llm import ragged
 from touchline.llm.corpus import keyed_texts
 from touchline.llm.words import hash_strings, row_batches, split_words, text_sizes
 from touchline.operators.sizing import shuffle_tasks
+from touchline.sources.scratch import Workspace
 
 BLOCK_BYTES = 8 << 20
 _WORDS_PER_SHARD = 1_500_000
+_FAN_OUT = 8192
 
 _BLOCKS = """
     block string, role int, doc_ids array<bigint>, text_keys array<bigint>,
@@ -76,32 +81,25 @@ def word_blocks(docs: DataFrame, role: str = str(Role.COUNTED), block_bytes: int
     return keyed_texts(docs).selectExpr("doc_id", "text_key", "text", f"{role} AS role").mapInArrow(cut, _BLOCKS)
 
 
-def count_across(blocks: DataFrame, tallies: Callable[[Block], Iterable[Tally]]) -> DataFrame:
-    """The corpus-wide totals of what ``tallies`` counts in each of the stored ``blocks``, for ``map_counted``.
+def count_across(
+    blocks: DataFrame, tallies: Callable[[Block], Iterable[Tally]], workspace: Workspace, fan_out: int = _FAN_OUT
+) -> DataFrame:
+    """The corpus-wide totals of what ``tallies`` counts in each of the stored ``blocks``, stored for ``map_counted``.
 
     The n-th tally of every block is of ``kind`` n. Over the rows of a kind, ``n_keys`` adds up to its
     number of distinct hashes with a positive total.
     """
     words = blocks.selectExpr("coalesce(sum(n_words), 0)").first()[0]
-    shards = max(shuffle_tasks(blocks.sparkSession), -(-words // _WORDS_PER_SHARD))
+    hops = [max(shuffle_tasks(blocks.sparkSession), -(-words // _WORDS_PER_SHARD))]
+    while hops[0] > fan_out:
+        hops.insert(0, -(-hops[0] // fan_out))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
-            for kind, (keys, counts) in enumerate(tallies(_read_block(row))):
-                owners = (keys >> 32) * shards >> 32
-                parts = list(ragged.runs(owners))
-                yield pa.record_batch(
-                    {
-                        "kind": pa.array([kind] * len(parts), pa.int32()),
-                        "shard": pa.array(owners[[part.start for part in parts]], pa.int32()),
-                        "block": pa.repeat(row["block"][0], len(parts)),
-                        "role": pa.repeat(row["role"][0], len(parts)),
-                        "keys": _packed(np.diff(keys[part], prepend=np.uint64(0)) for part in parts),
-                        "counts": _packed(counts[part] for part in parts),
-                    }
-                )
-
-    return blocks.mapInArrow(ask, _REQUESTS).groupBy("kind", "shard").applyInArrow(_answer, _REPLIES)
+            for kind, tally in enumerate(tallies(_read_block(row))):
+                yield _requests(kind, row["block"][0], row["role"][0], tally, hops[0])
+
+    return workspace.store(_replies(blocks.mapInArrow(ask, _REQUESTS), hops, workspace))
 
 
 def map_counted(
@@ -155,23 +153,72 @@ def _read_block(row: pa.RecordBatch | pa.Table) -> Block:
     return Block(doc_ids, text_keys, hashes[codes.view(np.int64)], lengths.view(np.int64))
 
 
-def _answer(requests: pa.Table) -> pa.Table:
+def _requests(kind: int, sender: pa.Scalar, role: pa.Scalar, tally: Tally, shards: int) -> pa.RecordBatch:
+    """A tally in one piece for each of so many equal ranges of hashes that it touches."""
+    keys, counts = tally
+    owners = (keys >> 32) * shards >> 32
+    parts = list(ragged.runs(owners))
+    return pa.record_batch(
+        {
+            "kind": pa.array([kind] * len(parts), pa.int32()),
+            "shard": pa.array(owners[[part.start for part in parts]], pa.int32()),
+            "block": pa.repeat(sender, len(parts)),
+            "role": pa.repeat(role, len(parts)),
+            "keys": _packed(np.diff(keys[part], prepend=np.uint64(0)) for part in parts),
+            "counts": _packed(counts[part] for part in parts),
+        }
+    )
+
+
+def _replies(requests: DataFrame, hops: list[int], workspace: Workspace) -> DataFrame:
+    """Answer ``requests`` that were cut into ``hops[0]`` ranges, by way of the finer ones that follow."""
+    ranges, *finer = hops
+    if not finer:
+        return requests.groupBy("kind", "shard").applyInArrow(_answer, _REPLIES)
+
+    def forward(pooled: pa.Table) -> pa.Table:
+        keys, places, _ = _pooled_keys(pooled)
+        tally = keys, np.bincount(places, np.concatenate(_unpacked(pooled["counts"])))
+        return pa.table(_requests(pooled["kind"][0].as_py(), pooled["relay"][0], pooled["role"][0], tally, finer[0]))
+
+    relay = f"concat_ws('/', kind, shard, role, pmod(xxhash64(block), {-(-finer[-1] // ranges)})) AS relay"
+    relays = workspace.store(requests.selectExpr("*", relay)).groupBy("relay")
+    answers = _replies(relays.applyInArrow(forward, _REQUESTS), finer, workspace)
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(_pass_back, _REPLIES)
+
+
+def _pooled_keys(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes of all ``requests``, the place there of each hash asked, and each request's size."""
     asked = [np.cumsum(steps) for steps in _unpacked(requests["keys"])]
-    sizes, roles = np.array([len(keys) for keys in asked]), requests["role"].to_numpy()
-    _, places = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.concatenate(_unpacked(requests["counts"]))
+    return *np.unique(np.concatenate(asked), return_inverse=True), np.array([len(keys) for keys in asked])
+
+
+def _answer(requests: pa.Table) -> pa.Table:
+    _, places, sizes = _pooled_keys(requests)
+    counts, roles = np.concatenate(_unpacked(requests["counts"])), np.repeat(requests["role"].to_numpy(), sizes)
+    totals, retained = (np.bincount(places, counts * adds) for adds in (roles != Role.IGNORED, roles == Role.COUNTED))
+    return _reply_rows(requests, np.split(places, np.cumsum(sizes)[:-1]), totals, retained, np.count_nonzero(totals))
+
+
+def _pass_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    _, places, sizes = _pooled_keys(requests)
+    answers = answers.sort_by("shard")
+    totals = np.concatenate(_unpacked(answers["totals"]))
+    retained = None if answers["retained"].null_count else np.concatenate(_unpacked(answers["retained"]))
+    n_keys = pc.sum(answers["n_keys"]).as_py()
+    return _reply_rows(requests, np.split(places, np.cumsum(sizes)[:-1]), totals, retained, n_keys)
 
-    def added_up(counting: np.ndarray) -> np.ndarray:
-        return np.bincount(places, counts * np.repeat(counting, sizes)).astype(np.int64)
 
-    totals, retained = added_up(roles != Role.IGNORED), added_up(roles == Role.COUNTED)
-    by_request = np.split(places, np.cumsum(sizes)[:-1])
+def _reply_rows(
+    requests: pa.Table, places: list[np.ndarray], totals: np.ndarray, retained: np.ndarray | None, n_keys: int
+) -> pa.Table:
+    are_deleted = requests["role"].to_numpy() == Role.DELETED
     return pa.table(
         {
             **{name: requests[name] for name in ("kind", "shard", "block")},
-            "totals": _packed(totals[own] for own in by_request),
-            "retained": _packed(retained[own] if role == Role.DELETED else None for own, role in zip(by_request, roles)),
-            "n_keys": [np.count_nonzero(totals), *[0] * (len(sizes) - 1)],
+            "totals": _packed(totals[own] for own in places),
+            "retained": _packed(retained[own] if deleted else None for own, deleted in zip(places, are_deleted)),
+            "n_keys": [n_keys, *[0] * (len(places) - 1)],
         }
     )
 

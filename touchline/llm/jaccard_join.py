@@ -79,7 +79,7 @@ def _grouped(docs: DataFrame, width: int, threshold: float, chunk_shingles: int,
     with Workspace(docs.sparkSession, "sets") as workspace:
         with Workspace(docs.sparkSession, "shingles") as counting:
             blocks = counting.store(word_blocks(docs, block_bytes=block_bytes))
-            counted = counting.store(count_across(blocks, partial(_document_frequencies, width)))
+            counted = count_across(blocks, partial(_document_frequencies, width), counting)
             ordered = map_counted(blocks, counted, partial(_ordered_sets, width, exact), _SETS)
             rows = workspace.store(ordered.withColumn("row_id", F.monotonically_increasing_id()))
         distinct = workspace.store(

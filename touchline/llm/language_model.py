@@ -62,7 +62,7 @@ def score_texts(
     role = f"CASE WHEN {held_out} THEN {Role.IGNORED} WHEN {deleted} THEN {Role.DELETED} ELSE {Role.COUNTED} END"
     with Workspace(docs.sparkSession, "ngrams") as workspace:
         blocks = workspace.store(word_blocks(docs, role, block_bytes))
-        counted = workspace.store(count_across(blocks, partial(_tallies, order)))
+        counted = count_across(blocks, partial(_tallies, order), workspace)
         retained, whole = _corpus_sizes(blocks, counted)
         weights = _fit_weights(blocks, counted, retained, order)
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -138,7 +138,7 @@ def _fit_weights(blocks: DataFrame, counted: DataFrame, corpus: Corpus, order: i
             cells = cells * _OCTAVES + np.where(estimate > 0, 2 - np.frexp(estimate)[1], 0).astype(np.uint64)
         cells, first, places = np.unique(cells, return_index=True, return_inverse=True)
         pooled = {name: np.bincount(places, estimate) for name, estimate in zip(masses, estimates)}
-        return pa.table({"bucket": buckets[first], "cell": cells.view(np.int64), "tokens": np.bincount(places), **pooled})
+        return pa.table(dict(bucket=buckets[first], cell=cells.view(np.int64), tokens=np.bincount(places), **pooled))
 
     def fit(cells: pa.Table) -> pa.Table:
         cells = cells.sort_by("cell")
