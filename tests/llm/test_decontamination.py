@@ -39,7 +39,7 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(spark, reque
     rows = [(number, f"zig zag {text} zag zig") for number, text in enumerate(CASES)]
     expected = [(number, *verdict) for number, verdict in enumerate(CASES.values())]
     docs = corpus(spark, [*rows, *ODD_DOCS, rows[0], (None, ORIGINAL), (9004, ORIGINAL)])
-    expected += [*((doc_id, False, False) for doc_id, _ in ODD_DOCS), *((each, True, False) for each in (0, None, 9004))]
+    expected += [(doc_id, False, False) for doc_id, _ in ODD_DOCS] + [(each, True, False) for each in (0, None, 9004)]
     leaks = find_leaks(docs, frame(spark, ITEMS, "benchmark"))
     flagged, kept = flag_contaminated(docs, leaks), drop_contaminated(docs, leaks)
     assert tuples(flagged, "doc_id", "contaminated", "reparameterised") == in_order(expected)

@@ -51,7 +51,8 @@ def families():
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 50)])
 def test_groups_and_link_counts_equal_all_pairs_with_crowded_cells_and_odd_rows(spark, width, percent):
     rows = families() + ODD_DOCS
-    found = jaccard_groups(corpus(spark, rows), width=width, threshold=percent / 100, chunk_shingles=4000, block_bytes=30_000)
+    in_small_parts = {"chunk_shingles": 4000, "block_bytes": 30_000}
+    found = jaccard_groups(corpus(spark, rows), width=width, threshold=percent / 100, **in_small_parts)
     assert tuples(found) == all_pairs_groups(rows, width, percent)
 
 
@@ -66,7 +67,8 @@ def test_the_query_equals_all_pairs(spark):
 
 def test_a_tie_with_the_threshold_links(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "a b c d e f g h")]
-    assert tuples(jaccard_groups(corpus(spark, rows), width=1, threshold=0.9)) == [(1, 10, 1, 1), (2, 9, 1, 1), (3, 8, 3, 0)]
+    found = jaccard_groups(corpus(spark, rows), width=1, threshold=0.9)
+    assert tuples(found) == [(1, 10, 1, 1), (2, 9, 1, 1), (3, 8, 3, 0)]
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

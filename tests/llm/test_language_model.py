@@ -62,7 +62,8 @@ def test_scores_equal_those_of_a_plain_model_on_odd_rows(spark, order):
     weights = {bucket: mixture_weights(np.array(each), np.ones(len(each))) for bucket, each in pooled.items()}
 
     def score(text):
-        return sum(math.log10(np.average(each, weights=weights.get(bucket))) for bucket, each in whole.estimates(text, types))
+        mixed = [np.average(each, weights=weights.get(bucket)) for bucket, each in whole.estimates(text, types)]
+        return np.log10(mixed).sum()
 
     folds = {"held_out": "pmod(doc_id, 5) = 0", "deleted": "pmod(doc_id, 5) = 1"}
     scored = tuples(score_texts(corpus(spark, rows), order=order, block_bytes=4000, **folds), "score", "n_tokens")
@@ -86,7 +87,8 @@ def test_the_query_counts_exactly_and_beats_its_baseline_on_held_out_text(spark)
     for row in rows:
         own = [counts[token] for token in tokens_of(texts[row["doc_id"]])]
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), np.count_nonzero(own), total)
-        assert row["base_score"] == pytest.approx(sum(math.log10((n + 0.5) / (total + (len(counts) + 1) / 2)) for n in own))
+        smoothed = [(count + 0.5) / (total + (len(counts) + 1) / 2) for count in own]
+        assert row["base_score"] == pytest.approx(sum(map(math.log10, smoothed)))
         assert row["held_out"] == (row["doc_id"] in held_out)
     assert np.mean([row["score"] > row["base_score"] for row in rows if row["held_out"]]) > 0.9
 

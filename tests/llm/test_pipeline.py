@@ -26,12 +26,14 @@ PLANTED = {
 def write_folder(spark, folder, rows):
     corpus(spark, rows).write.parquet(str(folder / "documents.parquet"))
     pq.write_table(arrow_table([(1, ITEM)], "item_id bigint, text string"), folder / "benchmark.parquet")
-    pq.write_table(arrow_table([(number, 1) for number in CLEAN], "doc_id bigint, quality int"), folder / "labels.parquet")
+    labels = arrow_table([(number, 1) for number in CLEAN], "doc_id bigint, quality int")
+    pq.write_table(labels, folder / "labels.parquet")
     return str(folder)
 
 
 def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark, tmp_path):
-    packed = corpus_pipeline.run(spark, write_folder(spark, tmp_path, [*CLEAN.items(), *PLANTED.items(), (1, CLEAN[1])]))
+    rows = [*CLEAN.items(), *PLANTED.items(), (1, CLEAN[1])]
+    packed = corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows))
     tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
     assert tuples(packed, "doc_id", "ids") == [
         (doc_id, np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4").tobytes())

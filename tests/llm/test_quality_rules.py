@@ -24,7 +24,8 @@ def plain_counts(doc_id, text):
 
 
 def test_signals_equal_a_plain_count_on_odd_rows(spark):
-    rows = [*ODD_DOCS, (1, "a a a a"), (2, "a b c x a b c A b c"), (3, "x\r\nx\n \n \nx\r\n<#>\n"), (4, "ab c d a bc d")]
+    rows = [*ODD_DOCS, (1, "a a a a"), (2, "a b c x a b c A b c")]
+    rows += [(3, "x\r\nx\n \n \nx\r\n<#>\n"), (4, "ab c d a bc d")]
     signals = text_signals(corpus(spark, rows))
     assert tuples(signals, *COUNTS) == in_order(plain_counts(*row) for row in rows)
     assert not runs_python(signals)
@@ -33,7 +34,8 @@ def test_signals_equal_a_plain_count_on_odd_rows(spark):
 def test_the_query_equals_a_plain_count_and_follows_the_labels(spark):
     result = queries.quality_rule_verdicts(spark, data_dir())
     expected = [plain_counts(*row) for row in table_rows("documents", "doc_id", "text")]
-    assert tuples(result, *COUNTS, "base_failed") == sorted((*row, row[1] < 50 or 2 * row[5] > row[1]) for row in expected)
+    expected = sorted((*row, row[1] < 50 or 2 * row[5] > row[1]) for row in expected)
+    assert tuples(result, *COUNTS, "base_failed") == expected
     truth, rows = dict(table_rows("labels", "doc_id", "quality")), records(result)
     assert not any(row["kept"] for row in rows if row["base_failed"])
     right = [row["kept"] == truth[row["doc_id"]] for row in rows if row["doc_id"] in truth and not row["base_failed"]]

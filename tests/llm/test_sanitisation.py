@@ -44,7 +44,8 @@ def plain_spans(text):
 
 def test_spans_equal_those_of_the_plain_patterns(spark):
     draw = random.Random(0)
-    bits = [*"aZ@@..--+  ()_%😀é\n", "0", "1", "25", "255", "256", "000099", "9" * 25, "a@b.c", "1.2.3", "4111 1111 1111 1111"]
+    bits = [*"aZ@@..--+  ()_%😀é\n", "0", "1", "25", "255", "256", "000099", "9" * 25]
+    bits += ["a@b.c", "1.2.3", "4111 1111 1111 1111"]
     texts = ["".join(draw.choices(bits, k=40)) for _ in range(600)]
     texts += ["", "a@b.c+d@e.f_g@h.i", "1.2.3.4.5.6.7.8 999.1.1.1.1", "+1 (555) 010-0199", "😀 x@y.zz 10.0.0.1 " * 300]
     found = frame(spark, enumerate(texts), "documents").selectExpr("doc_id", span_list(find_spans(FINDERS)))
@@ -95,7 +96,8 @@ def test_rewriting_keeps_odd_rows_and_merges_overlaps(spark):
     rows = [(*row, -1) for row in (*ODD_DOCS, *changed, *changed)]
     docs = corpus(spark, rows, "doc_id bigint, text string, n_chars bigint")
     result = sanitise_in_place(docs, find_disclosures(docs))
-    expected = [(*row, -1) for row in ODD_DOCS] + 2 * [(doc_id, text, len(text)) for (doc_id, _), text in changed.items()]
+    expected = [(*row, -1) for row in ODD_DOCS]
+    expected += 2 * [(doc_id, text, len(text)) for (doc_id, _), text in changed.items()]
     assert result.dtypes == docs.dtypes
     assert tuples(result, "doc_id", "text", "n_chars") == in_order(expected)
 
@@ -106,7 +108,8 @@ def test_an_empty_table_has_no_spans(spark):
 
 
 def test_the_query_digests_the_plain_spans(spark):
-    texts, rows = dict(table_rows("documents", "doc_id", "text")), records(queries.personal_data_spans(spark, data_dir()))
+    texts = dict(table_rows("documents", "doc_id", "text"))
+    rows = records(queries.personal_data_spans(spark, data_dir()))
     assert sorted(row["doc_id"] for row in rows) == sorted(texts)
     for row in rows:
         spans = plain_spans(texts[row["doc_id"]])

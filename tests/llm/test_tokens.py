@@ -68,6 +68,11 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     assert lengths.tolist() == [len(ids_of(text, 2)) for text in texts]
 
 
+def test_every_latin_character_encodes_alike_alone_and_beside_letters_and_marks(encoder):
+    texts = [f"{each} A{each}z ab{each} {each}.,;:!?#$%&*)\" x.{each}" for each in map(chr, range(0x250))]
+    assert encoder.encode(pa.array(texts))[0].tolist() == [each for text in texts for each in ids_of(text, 2)]
+
+
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_stay_right_with_a_full_cache_and_with_a_tokenizer_that_keeps_spaces(spark, monkeypatch, name):
     monkeypatch.setattr(tokenization, "_CACHED_WORDS", 8)
@@ -141,9 +146,9 @@ def test_the_store_query_reads_back_what_the_library_encodes(spark):
 def test_the_plan_is_best_fit_decreasing(drawn):
     capacity, lengths = drawn
     placed = [
-        (entry.first_sequence + place // entry.each, entry.first_offset + place % entry.each * entry.length, entry.length)
-        for entry in plan_best_fit(Counter(lengths * 3), capacity)
-        for place in range(entry.pieces)
+        (first_sequence + place // each, first_offset + place % each * length, length)
+        for length, _, pieces, first_sequence, each, first_offset in plan_best_fit(Counter(lengths * 3), capacity)
+        for place in range(pieces)
     ]
     assert Counter(length for *_, length in placed) == Counter(lengths * 3)
     assert gapless_fills(placed) == plain_best_fit(lengths * 3, capacity)
@@ -158,9 +163,10 @@ def test_the_plan_stays_small_for_billions_of_pieces():
 def test_sequences_hold_every_token_of_odd_rows_and_a_hot_length(spark, encoder, as_if_large):
     rows = ODD_DOCS + [(number, "the same length") for number in range(60)]
     packed = pack_pieces(cut_pieces(corpus(spark, rows), encoder, 256), 256)
-    every_piece = ((doc_id, at, ids[at : at + 256]) for doc_id, text in rows for ids in [ids_of(text, 2)] for at in range(0, len(ids), 256))
+    encoded = [(doc_id, ids_of(text, 2)) for doc_id, text in rows]
+    expected = [(doc_id, at, as_bytes(ids[at : at + 256])) for doc_id, ids in encoded for at in range(0, len(ids), 256)]
     pieces = tuples(packed, "sequence_id", "offset", "length", "doc_id", "start", "ids")
-    assert in_order(row[3:] for row in pieces) == in_order((doc_id, at, as_bytes(ids)) for doc_id, at, ids in every_piece)
+    assert in_order(row[3:] for row in pieces) == in_order(expected)
     assert gapless_fills(row[:3] for row in pieces) == plain_best_fit([row[2] for row in pieces], 256)
     for sequence in records(assemble_sequences(packed)):
         own = [row for row in pieces if row[0] == sequence["sequence_id"]]

@@ -35,7 +35,7 @@ def labelled_urls():
     """Only "free" together with "spins" is bad, and so is the host "scam"."""
     draw, rows = random.Random(0), []
     for _ in range(400):
-        host, first, second = draw.choice(["shop", "news", "scam"]), draw.choice(["free", "new"]), draw.choice(["spins", "maps"])
+        host, first, second = map(draw.choice, (["shop", "news", "scam"], ["free", "new"], ["spins", "maps"]))
         bad = host == "scam" or (first, second) == ("free", "spins")
         rows.append((f"{host}.test", f"/{first}-{second}/{draw.randrange(999)}", "block" if bad else "allow"))
     return rows
@@ -49,7 +49,8 @@ def test_the_list_decides_by_host_suffix_path_prefix_and_length(spark):
 def test_mined_rules_equal_those_from_trying_every_combination(spark):
     seen, agreeing = Counter(), Counter()
     for host, path, verdict in labelled_urls():
-        tokens = sorted(f"{part}:{word}" for part, text in (("host", host), ("path", path)) for word in re.findall("[a-z]+", text))
+        parts = {"host": host, "path": path}
+        tokens = sorted(f"{part}:{word}" for part, text in parts.items() for word in re.findall("[a-z]+", text))
         for combination in (each for size in (1, 2, 3) for each in itertools.combinations(tokens, size)):
             seen[combination] += 1
             agreeing[combination, verdict] += 1
@@ -57,7 +58,7 @@ def test_mined_rules_equal_those_from_trying_every_combination(spark):
     expected = sorted(
         (list(tokens), verdict, agreeing[tokens, verdict], confidence)
         for (tokens, verdict), confidence in good.items()
-        if not any(set(part) < set(tokens) and label == verdict and own >= confidence for (part, label), own in good.items())
+        if all(own < confidence for (part, label), own in good.items() if set(part) < set(tokens) and label == verdict)
     )
     rules = mine_rules(frame(spark, labelled_urls(), LABELLED), min_support=0.05, min_confidence=0.6)
     assert tuples(rules, "tokens", "verdict", "support", "confidence") == expected
@@ -79,7 +80,8 @@ def test_a_combination_blocks_unseen_hosts_unless_the_list_allows_them(spark, re
     }
     urls = apply_list(corpus(spark, 2 * list(verdicts), PAGES), queries.URL_LIST)
     judged = judge_urls(urls, mine_rules(frame(spark, labelled_urls() + odd, LABELLED)))
-    assert tuples(judged, "page_id", "verdict") == in_order(2 * [(page_id, each) for (page_id, _), each in verdicts.items()])
+    expected = [(page_id, verdict) for (page_id, _), verdict in verdicts.items()]
+    assert tuples(judged, "page_id", "verdict") == in_order(2 * expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "http://plain.test/")]])

@@ -77,18 +77,18 @@ def find_leaks(
             _document_windows(keyed_texts(docs), sorted(widths) or [window])
             .join(F.broadcast(index) if n_windows <= _BROADCAST_WINDOWS else index, "digest")
             .groupBy(*KEY, "item", F.expr("place - item_place AS shift"))
-            .agg(*named(covered="array_distinct(flatten(collect_set(sequence(item_place, item_place + width - 1))))"))
+            .agg(*named(covered=_union("sequence(item_place, item_place + width - 1)")))
         )
         suspects = keyed_texts(docs).join(broadcast_if_small(alignments.select(*KEY)), KEY, "left_semi")
         words = suspects.dropDuplicates(KEY).selectExpr(*KEY, f"{all_matches('text', _WORD)} AS words")
         return materialize(
             alignments.join(words, KEY)
             .join(broadcast_if_small(items), "item")
-            .selectExpr(*KEY, "item", "item_id", "size(item_words) AS size", "covered", f"inline(array({_slot_check()}))")
+            .selectExpr("*", "size(item_words) AS size", f"inline(array({_slot_check()}))")
             .where(F.col("consistency") >= min_consistency)
             .groupBy(*KEY, "item", "item_id", "size")
-            .agg(*named(matched_words="size(array_distinct(flatten(collect_set(covered))))", changed="min(changed)"))
-            .selectExpr(*KEY, "item_id", "matched_words", "matched_words / size AS item_share", "changed AS changed_slots")
+            .agg(*named(matched_words=f"size({_union('covered')})", changed_slots="min(changed)"))
+            .select(*KEY, "item_id", "matched_words", *named(item_share="matched_words / size"), "changed_slots")
             .where((F.col("matched_words") >= min_words) | (F.col("item_share") >= min_share))
         )
 
@@ -129,6 +129,11 @@ def template(words: str) -> str:
         ELSE folded END)"""
 
 
+def _union(places: str) -> str:
+    """The aggregate that unites arrays of places in one item, whose length therefore bounds it."""
+    return f"array_distinct(flatten(collect_set({places})))"
+
+
 def _window_digests(tokens: str, width: int | str) -> str:
     return let(
         f"transform({positions(f'size(hashes) - {width} + 1')}, i -> xxhash64(slice(hashes, i + 1, {width})))",
@@ -138,8 +143,8 @@ def _window_digests(tokens: str, width: int | str) -> str:
 
 def _window_index(items: DataFrame, window: int, min_literals: int) -> DataFrame:
     """Items are also indexed as a copy in one case would read, which shows no names, and as opening a sentence."""
-    spellings = """array(item_words,
-        transform(item_words, word -> lower(word)), transform(item_words, (word, i) -> IF(i = 0, initcap(word), word)))"""
+    spellings = """array(item_words, transform(item_words, word -> lower(word)),
+        transform(item_words, (word, i) -> IF(i = 0, initcap(word), word)))"""
     return (
         items.selectExpr("item", f"least(size(item_words), {window}) AS width", f"explode({spellings}) AS words")
         .selectExpr("item", "width", f"explode(array({template('words')})) AS tokens")

@@ -60,11 +60,9 @@ def find_spans(finders: dict[str, Finder]) -> str:
 
 def spans_of(kind: str, finder: Finder) -> str:
     """The spans of one kind in the column ``text``. A match ends where all matches and gaps up to it end."""
+    span = f"named_struct('kind', {literal(kind)}, 'start', stop - length(value), 'end', stop, 'value', value)"
     return let(
-        f"""filter(
-            zip_with(found, ends, (value, stop) -> IF({finder.accepts},
-                named_struct('kind', {literal(kind)}, 'start', stop - length(value), 'end', stop, 'value', value), NULL)),
-            span -> span IS NOT NULL)""",
+        f"filter(zip_with(found, ends, (value, stop) -> IF({finder.accepts}, {span}, NULL)), span -> span IS NOT NULL)",
         found=all_matches("text", finder.pattern),
         gaps=f"split(text, {literal(finder.pattern)}, -1)",
         ends=running("transform(found, (value, i) -> length(gaps[i]) + length(value))", "(a, b) -> a + b"),

@@ -94,8 +94,9 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Placement
             else:
                 sequences = with_room[room].pop()
             filled = sequences[: left // each]
-            plan.append(Placement(length, histogram[length] - left, len(filled) * each, filled[0], each, capacity - room))
-            left -= len(filled) * each
+            pieces = len(filled) * each
+            plan.append(Placement(length, histogram[length] - left, pieces, filled[0], each, capacity - room))
+            left -= pieces
             leave(sequences[len(filled) :], room)
             leave(filled, room - each * length)
     return plan

@@ -129,4 +129,5 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_prediction(scores: DataFrame, threshold: float) -> DataFrame:
-    return scores.selectExpr("doc_id", f"{CLASSIFIER_FOLD} AS held_out", "score", f"int(score >= {threshold}D) AS predicted")
+    predicted = f"int(score >= {threshold}D) AS predicted"
+    return scores.selectExpr("doc_id", f"{CLASSIFIER_FOLD} AS held_out", "score", predicted)

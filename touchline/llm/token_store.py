@@ -51,7 +51,8 @@ def write_token_store(docs: DataFrame, path: str, encoder: TextEncoder, *, block
         plain = workspace.store(_plain_blocks(ranges.withColumn("part", F.spark_partition_id()), encoder, block_bytes))
         frequencies = scaled_frequencies(_by_id(_id_counts(plain)))
         used = np.flatnonzero(frequencies)
-        _write_small(spark, pa.table({"token_id": used, "frequency": frequencies[used]}), _FREQUENCIES, f"{path}/frequencies")
+        table = pa.table({"token_id": used, "frequency": frequencies[used]})
+        _write_small(spark, table, _FREQUENCIES, f"{path}/frequencies")
         writer = new_folder_writer(_coded_blocks(plain, frequencies)).options(**BULK_FORMAT | {"compression": "none"})
         writer.parquet(f"{path}/blocks")
         parts = plain.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens")).toArrow().sort_by("part")

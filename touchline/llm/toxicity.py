@@ -113,7 +113,8 @@ def _slot_lists(texts: pa.Array, known: np.ndarray) -> pa.Array:
 
 def _log_likelihood(toxic: str, total: str) -> str:
     """The log-likelihood of ``toxic`` labels among ``total`` at their own rate."""
-    return " + ".join(f"IF({part} > 0, ({part}) * ln(({part}) / ({total})), 0)" for part in (toxic, f"{total} - ({toxic})"))
+    parts = (toxic, f"{total} - ({toxic})")
+    return " + ".join(f"IF({part} > 0, ({part}) * ln(({part}) / ({total})), 0)" for part in parts)
 
 
 def _telling_terms(examples: DataFrame, most: int, workspace: Workspace) -> np.ndarray:

@@ -54,7 +54,8 @@ def apply_list(pages: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
     chosen = F.when(F.lit(False), F.lit(None).cast("struct<rule string, verdict string>"))
     for rule in sorted(listed, key=lambda rule: -len(rule.host + rule.path)):
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
-        chosen = chosen.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")))
+        decision = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
+        chosen = chosen.when(fits, decision)
     return parts.select("*", chosen["rule"].alias("rule"), chosen["verdict"].alias("verdict"))
 
 
@@ -125,9 +126,9 @@ def judge_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
             "url_tokens AS judged", "verdict AS mined_verdict", "array_join(tokens, ' ') AS mined_rule", "confidence"
         )
     )
-    return tokenised.join(broadcast_if_small(best), F.expr("url_tokens = judged AND verdict IS NULL"), "left").selectExpr(
-        "page_id", "host", "path", "rule", f"coalesce(verdict, mined_verdict, '{ALLOW}') AS verdict", "mined_rule", "confidence"
-    )
+    decided = tokenised.join(broadcast_if_small(best), F.expr("url_tokens = judged AND verdict IS NULL"), "left")
+    verdict = f"coalesce(verdict, mined_verdict, '{ALLOW}') AS verdict"
+    return decided.selectExpr("page_id", "host", "path", "rule", verdict, "mined_rule", "confidence")
 
 
 def _tokens() -> str:
@@ -143,7 +144,8 @@ def _candidates(itemsets: DataFrame, frequent: DataFrame, max_tokens: int) -> Da
     verdicts = f"array('{ALLOW}', '{BLOCK}')"
     return (
         itemsets.selectExpr(
-            f"sort_array(array_except(items, {verdicts})) AS tokens", f"explode(array_intersect(items, {verdicts})) AS verdict"
+            f"sort_array(array_except(items, {verdicts})) AS tokens",
+            f"explode(array_intersect(items, {verdicts})) AS verdict",
         )
         .where(F.size("tokens") <= max_tokens)
         .withColumn("token", F.explode("tokens"))
@@ -161,5 +163,6 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
     longer = rules.selectExpr("tokens AS url_tokens", "verdict AS label", "confidence AS own_confidence")
-    redundant = _matches(longer, rules).where("size(tokens) < size(url_tokens) AND label = verdict AND confidence >= own_confidence")
+    parts = _matches(longer, rules).where("size(tokens) < size(url_tokens) AND label = verdict")
+    redundant = parts.where("confidence >= own_confidence")
     return rules.join(redundant.selectExpr("url_tokens AS tokens", "verdict"), ["tokens", "verdict"], "left_anti")
