@@ -1,7 +1,6 @@
 """Fitting a linear model on the rows marked ``is_train`` and scoring all rows with it.
 
-Features are SQL expressions. Both solvers need only a few passes over the training rows, and the
-fitted model is applied as a plain expression.
+Features are SQL expressions, and the fitted model is applied as a plain expression too.
 """
 
 from __future__ import annotations
@@ -9,8 +8,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import compress
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +21,16 @@ from touchline.functions.pitch import clamped
 _RIDGE = 1e-4
 _LARGEST_LOG_ODDS = 15
 _LEAST_SPREAD = 1e-6
-_MOST_STEPS = 50
+_MOST_STEPS = 200
 
 
-def _fitted_sum(training: DataFrame, label: str, features: list[str], estimator: GeneralizedLinearRegression) -> str:
-    """The fitted linear predictor as SQL."""
+def _examples(training: DataFrame, label: str, features: list[str]) -> DataFrame:
     vector = array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
-    model = estimator.setMaxIter(_MOST_STEPS).fit(training.select(F.expr(f"double({label}) AS label"), vector))
-    if model.summary.numIterations >= _MOST_STEPS:
-        raise NotConverged(f"The model of {label} did not settle in {_MOST_STEPS} steps.")
+    return training.select(F.expr(f"double({label}) AS label"), vector)
+
+
+def _fitted_sum(model: LogisticRegressionModel | GeneralizedLinearRegressionModel, features: list[str]) -> str:
+    """The model's linear predictor as SQL."""
     terms = (f"{float(weight)}D * {feature}" for weight, feature in zip(model.coefficients, features))
     return "(" + " + ".join([f"{model.intercept}D", *terms]) + ")"
 
@@ -51,8 +52,11 @@ def with_probability(rows: DataFrame, label: str, features: Sequence[str], name:
     features, (cases, positives) = _surveyed(training, features, "count(*)", f"count_if({label})")
     if positives in (0, cases) or not features:
         return rows.withColumn(name, F.lit((positives + 1) / (cases + 2)))
-    logistic = GeneralizedLinearRegression(family="binomial", regParam=max(_RIDGE, 1 / cases), tol=1e-3)
-    scored = rows.selectExpr("*", f"{_fitted_sum(training, label, features, logistic)} AS log_odds")
+    logistic = LogisticRegression(regParam=max(_RIDGE, 1 / cases), maxIter=_MOST_STEPS, tol=1e-4)
+    model = logistic.fit(_examples(training, label, features))
+    if model.summary.totalIterations >= _MOST_STEPS:
+        raise NotConverged(f"The model of {label} did not settle in {_MOST_STEPS} steps.")
+    scored = rows.selectExpr("*", f"{_fitted_sum(model, features)} AS log_odds")
     log_odds = clamped("log_odds", -_LARGEST_LOG_ODDS, _LARGEST_LOG_ODDS)
     return scored.selectExpr(*rows.columns, f"1 / (1 + exp(-({log_odds}))) AS {name}")
 
@@ -64,4 +68,5 @@ def with_estimate(rows: DataFrame, label: str, features: Sequence[str], name: st
     if not spread or not features:
         return rows.withColumn(name, F.lit(mean or 0.0))
     least_squares = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE * spread)
-    return rows.selectExpr("*", f"{_fitted_sum(training, label, features, least_squares)} AS {name}")
+    model = least_squares.fit(_examples(training, label, features))
+    return rows.selectExpr("*", f"{_fitted_sum(model, features)} AS {name}")
