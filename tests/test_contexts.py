@@ -22,8 +22,8 @@ def dictionary(spark):
 
 @pytest.fixture(scope="module")
 def aliases(spark, dictionary):
-    teams = frame(spark, [("m1", "Real Sur", 1), ("m1", "Norte", 2), ("m1", "Nuevo", 3)], "match_id string, team string, team_no int")
-    return MatchAliases.of(teams, dictionary)
+    teams = [("m1", "Real Sur", 1), ("m1", "Norte", 2), ("m1", "Nuevo", 3)]
+    return MatchAliases.of(frame(spark, teams, "match_id string, team string, team_no int"), dictionary)
 
 
 def offers(spark, *fields):
@@ -95,7 +95,8 @@ def test_a_snippet_loses_headings_of_five_words_but_not_of_six(spark):
 
 
 def test_a_title_keeps_its_longest_snippet_or_gets_a_stand_by_text(spark):
-    glossary = frame(spark, [(1, "fallback", "zonas altas", "parte"), (2, "fallback", "zonas", "igual")], "catalog_entries")
+    entries = [(1, "fallback", "zonas altas", "parte"), (2, "fallback", "zonas", "igual")]
+    glossary = frame(spark, entries, "catalog_entries")
     same = [{"title": title, "text": text} for title, text in [("Guía", "a"), ("GUÍA!", "bb"), ("guía", "cc")]]
     rows = display.with_snippets(offers(spark, *same, {"title": "Zonas"}, {"source": "Altas"}, {}))
     assert tuples(display.in_offer_order(display.merge_by_title(rows, glossary)), "* EXCEPT (match_id)") == [

@@ -186,7 +186,8 @@ def test_expected_goals_are_found_under_any_prefix(spark):
         "7": (None, None),
     }
     messages = frame(spark, as_messages(f'{{"top_xg": 0.9, "shot": {each}}}' for each in shots), "topic_messages")
-    assert [row[1:] for row in tuples(decode_feed(messages), "message_id", "shot.xg", "xg_field")] == list(shots.values())
+    found = tuples(decode_feed(messages), "message_id", "shot.xg", "xg_field")
+    assert [row[1:] for row in found] == list(shots.values())
 
 
 def test_drift_shows_every_path_and_type_with_what_decoding_makes_of_it(spark):

@@ -55,8 +55,8 @@ def test_form_forgets_the_sixth_match_back(scored):
 
 
 def test_players_of_equal_worth_are_ranked_by_name(scored):
-    events = [shot(xg=0.1, player="Bea"), event(player="Bea", match_id="m2"), event("Ball Recovery"), event(player=None)]
-    assert tuples(season.player_totals(scored(*events))) == [
+    events = [shot(xg=0.1, player="Bea"), event(player="Bea", match_id="m2"), event("Ball Recovery")]
+    assert tuples(season.player_totals(scored(*events, event(player=None)))) == [
         ("Norte", "Ana", 1, 1, 0, 1, 0.0, 0.1, 1),
         ("Norte", "Bea", 2, 2, 2, 0, 0.1, 0.1, 2),
     ]
@@ -103,8 +103,8 @@ def test_the_timeline_puts_added_time_before_the_next_period(current):
 
 def test_pressure_pays_within_five_seconds_but_not_six(current):
     pressures = [at(start, "Pressure", location=[90.0, 1.0]) for start in (0, 100, 200, 300)]
-    wins = [at(5, "Interception"), at(106, "Ball Recovery"), at(201, "Interception", 2), at(301, "Interception", team="Sur")]
-    regains = flow.pressure_regains(current(*pressures, *wins))
+    wins = [at(5, "Interception"), at(106, "Ball Recovery"), at(201, "Interception", 2)]
+    regains = flow.pressure_regains(current(*pressures, *wins, at(301, "Interception", team="Sur")))
     assert tuples(regains, "team", "pressures", "regains", "regain_rate") == [("Norte", 4, 1, 0.25)]
 
 
@@ -126,7 +126,8 @@ def test_event_types_take_the_first_glossary_line_in_any_case(spark, scored):
 
 
 def test_progression_counts_attempts_and_completions(scored):
-    forward = [event(location=[10.0, 1.0], obv_total_net=0.0125, pass_={"end_location": [80.0, 1.0], **end}) for end in ({}, OUT)]
+    passes = [{"end_location": [80.0, 1.0], **end} for end in ({}, OUT)]
+    forward = [event(location=[10.0, 1.0], obv_total_net=0.0125, pass_=each) for each in passes]
     moves = profiles.zone_progression(scored(*forward, shot()))
     assert tuples(moves, "from_zone != to_zone", "moves", "completed", "obv") == [(True, 2, 1, 0.025)]
 
@@ -139,8 +140,8 @@ def test_threat_flows_back_along_completed_passes(scored):
 
 
 def test_a_passer_is_credited_only_within_the_match(current):
-    shots = [shot("Goal", 0.3, " p", player="Bea"), shot("Saved", 0.2, "p", player="Bea"), shot(key_pass="p", match_id="m2")]
-    events = current(event(id="p"), *shots, key_pass_id="trim(shot.key_pass_id)")
+    shots = [shot("Goal", 0.3, " p", player="Bea"), shot("Saved", 0.2, "p", player="Bea")]
+    events = current(event(id="p"), *shots, shot(key_pass="p", match_id="m2"), key_pass_id="trim(shot.key_pass_id)")
     assert tuples(passing.expected_assists(events)) == [("Norte", "Ana", 2, 1, 1, 0.5)]
 
 

@@ -153,7 +153,8 @@ def as_messages(events):
 def test_streamed_events_add_to_backfilled_and_refreshed_totals(spark, tmp_path):
     # Each xG rounds to nothing on its own, so only unrounded sums can come out right.
     events = sent(shot(xg=0.0004, location=[10.004 + number % 2, 1.0]) for number in range(8))
-    feed, warehouse, no_sheets = Feed(spark, tmp_path, MESSAGES), Warehouse(spark, str(tmp_path / "out")), Sheets.of(spark)
+    feed, warehouse = Feed(spark, tmp_path, MESSAGES), Warehouse(spark, str(tmp_path / "out"))
+    no_sheets = Sheets.of(spark)
 
     def consume(some):
         feed.deliver(as_messages(some))

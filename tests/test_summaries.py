@@ -50,7 +50,8 @@ def test_answers_carry_their_details(spark, metrics):
 def test_without_a_team_table_a_match_keeps_its_other_leaders(spark, metrics):
     partial = replace(metrics, teams=metrics.teams.limit(0))
     columns = ("match_id", "status", "events", "top_team_by_xg", "top_player_by_xg", "busiest_team")
-    assert tuples(summarize(partial), *columns) == [("m1", "ok", 0, None, "Ana", "Sur"), ("m2", "ok", 0, None, "Ana", "Este")]
+    summaries = tuples(summarize(partial), *columns)
+    assert summaries == [("m1", "ok", 0, None, "Ana", "Sur"), ("m2", "ok", 0, None, "Ana", "Este")]
     questions = frame(spark, [(1, KICK_OFF, "m1", "¿Quién intervino más?")], "match_questions")
     assert tuples(answer(questions, partial), "player", "value") == [("Ana", 1.0)]
     sections = {section for (section,) in tuples(overview(partial), "section")}
@@ -60,7 +61,8 @@ def test_without_a_team_table_a_match_keeps_its_other_leaders(spark, metrics):
 def test_the_overview_ranks_single_match_rows_across_matches(metrics):
     rows = {(row["section"], row["place"]): row for row in records(overview(metrics))}
     teams = [rows["teams", place] for place in (1, 2, 3)]
-    assert [(row["match_id"], row["team"], row["value"]) for row in teams] == [("m1", "Norte", 12), ("m1", "Sur", 2), ("m2", "Este", 1)]
+    listed = [(row["match_id"], row["team"], row["value"]) for row in teams]
+    assert listed == [("m1", "Norte", 12), ("m1", "Sur", 2), ("m2", "Este", 1)]
     assert (rows["top_team_by_xg", 1]["match_id"], rows["xg_total", 1]["value"]) == ("m2", 1.4)
     assert ("players", 10) in rows and ("players", 11) not in rows and rows["lineups", 1]["value"] == 1
     assert set(json.loads(teams[0]["record"])) >= set(TEAMS.measures) - {"avg_event_x"}

@@ -30,12 +30,10 @@ def expected_points(current: DataFrame, parts_at_once: int = 64) -> DataFrame:
     """
     chance = f"IF(is_shot = 1 AND shot_xg IS NOT NULL, {clamped('shot_xg', 0, 1)}, NULL)"
     # Of all the other events it only matters that their team took part.
-    events = materialize(
-        current.selectExpr("match_id", "team", f"{chance} AS chance", "IF(chance IS NULL, NULL, event_id) AS shot").distinct()
-    )
-    sides = materialize(
-        results(events, chances="count(chance)").selectExpr("match_id", "side.team", "rival.team AS rival", "side.chances")
-    )
+    shot = "IF(chance IS NULL, NULL, event_id)"
+    events = materialize(current.select("match_id", "team", *named(chance=chance, shot=shot)).distinct())
+    paired = results(events, chances="count(chance)")
+    sides = materialize(paired.selectExpr("match_id", "side.team", "rival.team AS rival", "side.chances"))
     goals = materialize(_goal_distributions(events.where("chance IS NOT NULL"), sides, parts_at_once))
     own, other = (F.expr(f"coalesce({name}, {_NO_GOALS})") for name in ("goals", "rival_goals"))
     outcomes = F.pandas_udf(_outcomes, "p_win double, p_draw double, p_loss double")
@@ -48,10 +46,9 @@ def expected_points(current: DataFrame, parts_at_once: int = 64) -> DataFrame:
 
 
 def _goal_distributions(shots: DataFrame, sides: DataFrame, at_once: int) -> DataFrame:
+    one_shot = "named_struct('fewest', 0L, 'shares', array(1 - chance, chance))"
     parts = shots.join(sides, ["match_id", "team"]).select(
-        "match_id",
-        "team",
-        *named(part="pmod(xxhash64(shot), chances)", goals="named_struct('fewest', 0L, 'shares', array(1 - chance, chance))"),
+        "match_id", "team", *named(part="pmod(xxhash64(shot), chances)", goals=one_shot)
     )
     summed = F.pandas_udf(lambda groups: pd.DataFrame(map(_sum_of, groups), columns=["fewest", "shares"]), _GOALS)
     most_parts = sides.selectExpr("greatest(max(chances), 2)").first()[0]

@@ -86,8 +86,10 @@ def centrality(scored: DataFrame) -> DataFrame:
 def _blocked_graph(scored: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     """The players with their ``block``, and each link's ``share`` of its passer's passes."""
     completed = _addressed_passes(scored).where("is_successful_pass = 1")
-    links = workspace.store(completed.groupBy("team", *named(player="passer"), "recipient").agg(*named(passes="count(*)")))
-    sizes = lookup_side(links.groupBy("team").agg(*named(blocks=f"ceil(count(*) / {rows_per_task(scored.sparkSession)})")))
+    pairs = completed.groupBy("team", *named(player="passer"), "recipient")
+    links = workspace.store(pairs.agg(*named(passes="count(*)")))
+    blocks = f"ceil(count(*) / {rows_per_task(scored.sparkSession)})"
+    sizes = lookup_side(links.groupBy("team").agg(*named(blocks=blocks)))
     ends = links.selectExpr("team", "stack(2, player, passes, 0L, recipient, 0L, passes) AS (player, sent, received)")
     totals = ends.groupBy(*_NODE).agg(*named(sent="sum(sent)", received="sum(received)"))
     players = workspace.store(totals.join(sizes, "team").selectExpr("*", "pmod(xxhash64(player), blocks) AS block"))

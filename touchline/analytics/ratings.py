@@ -15,28 +15,32 @@ from touchline.functions.sql import named
 from touchline.sources.scratch import Workspace, materialize
 
 _SQUARED_ERROR = 1e-24
+_RECORD = {
+    "played": "count(*)",
+    "won": "count_if(side.goals > rival.goals)",
+    "lost": "count_if(side.goals < rival.goals)",
+}
 
 
 def colley_ratings(current: DataFrame, most_steps: int = 500) -> DataFrame:
     """Each team's record and rating; ratings average 0.5. Matches are first counted per pair of teams."""
-    counts = {"played": "count(*)", "won": "count_if(side.goals > rival.goals)", "lost": "count_if(side.goals < rival.goals)"}
     with Workspace(current.sparkSession, "ratings") as workspace:
         pairs = results(current, goals="sum(is_goal)").groupBy(*named(team="side.team", rival="rival.team"))
-        meetings = workspace.store(pairs.agg(*named(**counts)))
-        records = meetings.groupBy("team").agg(*named(**{count: f"sum({count})" for count in counts}))
-        teams = records.selectExpr("*", "0D AS direction", "0D AS effect", "0.5D AS rating", "(won - lost) / 2 AS residual")
+        meetings = workspace.store(pairs.agg(*named(**_RECORD)))
+        records = meetings.groupBy("team").agg(*named(**{count: f"sum({count})" for count in _RECORD}))
+        teams = records.select("*", *named(direction="0D", effect="0D", rating="0.5D", residual="(won - lost) / 2"))
         last_error, step = float("inf"), 1.0
         for _ in range(most_steps):
             tried = workspace.store(_with_trial(teams, meetings))
             error, curvature = tried.selectExpr("sum(residual * trial)", "sum(trial_effect * trial)").first()
             if error is None or error <= _SQUARED_ERROR:
-                return materialize(tried.select("team", *counts, "rating"))
+                return materialize(tried.select("team", *_RECORD, "rating"))
             memory = error / last_error
             last_error, step = error, error / (curvature - memory * error / step)
             direction, effect = f"(trial + {memory}D * direction)", f"(trial_effect + {memory}D * effect)"
             teams = tried.selectExpr(
                 "team",
-                *counts,
+                *_RECORD,
                 f"{direction} AS direction",
                 f"{effect} AS effect",
                 f"rating + {step}D * {direction} AS rating",

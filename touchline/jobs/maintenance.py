@@ -40,7 +40,8 @@ def refresh_metrics(
         warehouse[grain.name].add(described(rows_of(measured, grain), grain, sheets))
 
     in_parallel(warehouse.spark, *(partial(refresh, grain) for grain in stored))
-    return measured.groupBy("match_id").agg(F.when(F.min("first_at") < since, "replaced").otherwise("new").alias("state"))
+    state = F.when(F.min("first_at") < since, "replaced").otherwise("new")
+    return measured.groupBy("match_id").agg(state.alias("state"))
 
 
 def rows_per_match(warehouse: Warehouse) -> DataFrame:

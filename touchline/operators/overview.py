@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from touchline.functions.sql import named
 from touchline.operators.joins import union_all
 from touchline.operators.metrics import INTERVALS, PLAYERS, TEAMS, MetricTables
 from touchline.operators.ordering import number_rows, top_rows
@@ -40,6 +42,6 @@ def overview(tables: MetricTables) -> DataFrame:
         overall.selectExpr(f"stack({len(TOTALS)}, {sums}) AS (section, value)", "1 AS place", "struct(*) AS record"),
     ]
     if not all(table.isEmpty() for table in (tables.teams, tables.players, tables.intervals)):
-        entries = tables.lineups.selectExpr("*", "'lineups' AS section", "jersey_number AS value", "struct(*) AS record")
+        entries = tables.lineups.select("*", *named(section="'lineups'", value="jersey_number", record="struct(*)"))
         sections.append(top_rows(entries, ["section"], _LINEUP_ORDER, LINEUP_ROWS, rank="place"))
-    return union_all(conform(rows.selectExpr("* EXCEPT (record)", "to_json(record) AS record"), OVERVIEW) for rows in sections)
+    return union_all(conform(rows.withColumn("record", F.to_json("record")), OVERVIEW) for rows in sections)

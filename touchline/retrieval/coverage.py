@@ -39,7 +39,8 @@ def note_coverage(clean: DataFrame, index: TextIndex, dictionary: DataFrame) ->
         lambda: materialize(search(queries, index).join(teams, "query_id")),
     )
     mentioned = passages.selectExpr("doc_id", "source", "explode(aliases) AS alias")
-    own = materialize(mentioned.join(broadcast_if_small(aliases), "alias").select("team", "doc_id", "source").distinct())
+    claimed = mentioned.join(broadcast_if_small(aliases), "alias")
+    own = materialize(claimed.select("team", "doc_id", "source").distinct())
     written = own.groupBy("team").agg(*named(notes="count(DISTINCT source)", passages="count(*)"))
     found = (
         hits.join(passages.select("doc_id", "on_a_club"), "doc_id")

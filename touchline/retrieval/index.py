@@ -33,16 +33,21 @@ class TextIndex:
     """The indexed texts, their vocabulary and each text's unit-length vector.
 
     ``chunks``: doc_id, text, the text's digest and whatever else describes it. ``vocabulary``: term, chunks,
-    occurrences, idf, bucket. ``weights``: doc_id, term, term_count, weight, bucket. ``champions``: the top
+    occurrences, idf, bucket. ``postings``: doc_id, term, term_count, weight, bucket. ``champions``: the top
     weights of the terms with more than ``CHAMPIONS`` chunks. Stored weights lie in one folder per bucket
     of terms and are sorted by term, so that a search reads little more than those of its own terms.
     """
 
     chunks: DataFrame
     vocabulary: DataFrame
-    weights: DataFrame
+    postings: DataFrame
     champions: DataFrame
 
+    @property
+    def weights(self) -> DataFrame:
+        """The postings without their place in storage."""
+        return self.postings.drop("bucket")
+
 
 def term_counts(texts: DataFrame, key: list[str], text: str = "text") -> DataFrame:
     """How often each word, and each pair of successive words, occurs in each text."""
@@ -115,9 +120,11 @@ def _write_index(chunks: DataFrame, folder: str) -> TextIndex:
         bucket = f"int(pmod(xxhash64(term), {max(_LEAST_BUCKETS, n_weights // _WEIGHTS_PER_BUCKET)})) AS bucket"
         vocabulary = write_and_read(vocabulary_of(counts, texts).selectExpr("*", bucket), f"{folder}/vocabulary")
         by_bucket = conform(unit_vectors(counts, vocabulary, "doc_id"), _WEIGHTS).hint("rebalance", "bucket")
-        new_folder_writer(by_bucket.sortWithinPartitions("bucket", "term")).parquet(f"{folder}/weights", partitionBy="bucket")
+        writer = new_folder_writer(by_bucket.sortWithinPartitions("bucket", "term"))
+        writer.parquet(f"{folder}/weights", partitionBy="bucket")
     weights = spark.read.schema(_WEIGHTS).parquet(f"{folder}/weights")
-    return TextIndex(chunks, vocabulary, weights, write_and_read(_champions_of(weights, vocabulary), f"{folder}/champions"))
+    champions = write_and_read(_champions_of(weights, vocabulary), f"{folder}/champions")
+    return TextIndex(chunks, vocabulary, weights, champions)
 
 
 def _complete_builds(spark: SparkSession, location: str) -> list[str]:

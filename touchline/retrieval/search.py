@@ -67,7 +67,7 @@ def search(queries: DataFrame, index: TextIndex, *, prune: bool | None = None) -
     by default the cheaper way is taken.
     """
     terms = _query_terms(queries, index)
-    postings = _looked_up(index.weights, terms)
+    postings = _looked_up(index.postings, terms)
     if not (_pruning_pays(terms) if prune is None else prune):
         return _best(_accumulate(terms.rows, postings), terms.most_hits)
     # Copies of a text tie on every query, so only the first few of them can ever be hits.
@@ -83,9 +83,9 @@ def search_approximately(queries: DataFrame, index: TextIndex, champions: int =
     A chunk is missed if it stands out in none of the query's terms.
     """
     terms = _query_terms(queries, index)
-    candidates = postings = _looked_up(index.weights, terms)
+    candidates = postings = _looked_up(index.postings, terms)
     if (depth := max(champions, terms.most_hits)) <= CHAMPIONS:
-        candidates = _looked_up(index.weights, terms, CHAMPIONS).unionByName(_looked_up(index.champions, terms))
+        candidates = _looked_up(index.postings, terms, CHAMPIONS).unionByName(_looked_up(index.champions, terms))
     if depth != CHAMPIONS:
         candidates = _champions(terms, candidates, depth)
     return _best(_rescore(_promising(terms, candidates, _RESCORED_PER_HIT), terms.rows, postings), terms.most_hits)
@@ -120,7 +120,8 @@ def _query_terms(queries: DataFrame, index: TextIndex) -> _Terms:
         by_term.limit(_MOST_FILTER_TERMS + 1).collect,
         by_term.selectExpr("max(k)", "sum(chunks)", "sum(products)").first,
     )
-    return _Terms(rows, most_hits or 1, weights or 0, products or 0, listed if len(listed) <= _MOST_FILTER_TERMS else None)
+    are_few = len(listed) <= _MOST_FILTER_TERMS
+    return _Terms(rows, most_hits or 1, weights or 0, products or 0, listed if are_few else None)
 
 
 def _looked_up(weights: DataFrame, terms: _Terms, most_chunks: float = math.inf) -> DataFrame:
@@ -169,7 +170,7 @@ def _rescore(shortlist: DataFrame, terms: DataFrame, postings: DataFrame) -> Dat
 
 
 def _champions(terms: _Terms, postings: DataFrame, count: int) -> DataFrame:
-    return top_rows(postings, ["term"], ["weight DESC", "doc_id"], max(count, terms.most_hits)).drop("rank")
+    return top_rows(postings, ["term"], CHAMPIONS_FIRST, max(count, terms.most_hits)).drop("rank")
 
 
 def _promising(terms: _Terms, champions: DataFrame, per_hit: int) -> DataFrame:

@@ -11,6 +11,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.errors import InputError
 from touchline.sources.folders import Folder, OwnFolder, as_pattern
@@ -53,7 +54,8 @@ def _read_whole_files(spark: SparkSession, path: str, suffix: str, *, recursive:
     passed_over = [file for file in files if file.endswith(suffix) and not _is_listed(file)]
     if not passed_over:
         return listed
-    bodies = spark.createDataFrame(pa.table({"file_path": passed_over})).mapInArrow(_with_bodies, "file_path string, body binary")
+    paths = spark.createDataFrame(pa.table({"file_path": passed_over}))
+    bodies = paths.mapInArrow(_with_bodies, "file_path string, body binary")
     return listed.union(bodies.selectExpr("file_path", "string(body)"))
 
 
