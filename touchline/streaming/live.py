@@ -28,13 +28,17 @@ class UniqueEvents:
 
     def start(self, events: DataFrame, pace_seconds: float | None = DEFAULT_PACE_SECONDS) -> StreamingQuery:
         """Start appending the events not seen before."""
-        unseen = conform(clean_events(events), self.SCHEMA).dropDuplicates(EVENT_KEY)
-        return start_stream(unseen, self.events.add, self.checkpoint, "append", pace_seconds)
+        return start_stream(conform(clean_events(events), self.SCHEMA), self._update, self.checkpoint, pace_seconds)
 
     def read(self) -> DataFrame:
         """One row per event so far."""
         return self.events.read()
 
+    def _update(self, batch: DataFrame, label: str) -> None:
+        """The stored events of the batch's matches are the memory, so the stream itself needs no state."""
+        seen = self.events.read_matches(Matches.of(batch))
+        self.events.add(batch.dropDuplicates(EVENT_KEY).join(seen, EVENT_KEY, "left_anti"), label)
+
 
 class ShotAssists:
     """Pairs each shot with its key pass, sent within ten minutes of it, whichever arrives first."""
@@ -79,7 +83,7 @@ class ShotAssists:
         linked = f"""match_id = pass_match_id AND key_pass_id = pass_id
                      AND pass_at >= shot_at - {KEY_PASS_WITHIN} AND pass_at <= shot_at + {KEY_PASS_WITHIN}"""
         pairs = conform(shots.join(passes, F.expr(linked)), self.SCHEMA)
-        return start_stream(pairs, self.pairs.add, self.checkpoint, "append", pace_seconds)
+        return start_stream(pairs, self.pairs.add, self.checkpoint, pace_seconds)
 
     def read(self) -> DataFrame:
         """One row per pair of messages so far."""
@@ -107,7 +111,7 @@ class Scoreboard:
     def start(self, events: DataFrame, pace_seconds: float | None = DEFAULT_PACE_SECONDS) -> StreamingQuery:
         """Start following the score."""
         versions = conform(scored_events(events, sent_at="sent_at"), self.VERSIONS)
-        return start_stream(versions, self._update, self.checkpoint, "append", pace_seconds)
+        return start_stream(versions, self._update, self.checkpoint, pace_seconds)
 
     def read(self) -> DataFrame:
         """One row per match and team."""

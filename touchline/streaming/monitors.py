@@ -1,4 +1,7 @@
-"""Watching the traffic on the topic, whatever its payloads say."""
+"""Watching the traffic on the topic, whatever its payloads say.
+
+The streams hold no state. Each batch is added to the stored rows that it touches, however late it comes.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.json import is_object
 from touchline.functions.sql import named
+from touchline.operators.joins import union_all
 from touchline.sources.stored import StoredTable
 from touchline.streaming.runner import DEFAULT_PACE_SECONDS, start_stream
 
 SESSION_GAP = "15 minutes"
 
 
+def _add_up(table: StoredTable, counted: DataFrame, time: str, label: str, **combined: str) -> None:
+    """Combine ``counted``, a batch's rows by ``window``, with the stored rows of the same key and ``time``."""
+    new = counted.selectExpr("*", f"window.start AS {time}", "true AS is_new")
+    earliest = new.selectExpr(f"coalesce(unix_micros(min({time})), 0)").first()[0]
+    both = union_all([new, table.read().where(f"{time} >= timestamp_micros({earliest})")])
+    table.add(both.groupBy(*table.key).agg(*named(**combined, is_new="max(is_new)")).where("is_new"), label)
+
+
 class FeedRate:
     """Messages, broken payloads and characters per key, in ten-minute windows that start every five."""
 
@@ -28,21 +40,22 @@ class FeedRate:
         measured = messages.selectExpr(
             "sent_at", "message_key", f"NOT {is_object('payload')} AS is_broken", "length(payload) AS length"
         )
-        counted = measured.groupBy(F.window("sent_at", "10 minutes", "5 minutes"), "message_key").agg(
-            *named(messages="count(*)", broken="count_if(is_broken)", characters="coalesce(sum(length), 0)")
-        )
-        windows = counted.withColumn("window_start", F.col("window.start"))
-        return start_stream(windows, self.windows.add, self.checkpoint, "update", pace_seconds)
+        return start_stream(measured, self._update, self.checkpoint, pace_seconds)
 
     def read(self) -> DataFrame:
         """All windows so far, open ones included."""
         return self.windows.read()
 
+    def _update(self, batch: DataFrame, label: str) -> None:
+        counts = {"messages": "count(*)", "broken": "count_if(is_broken)", "characters": "coalesce(sum(length), 0)"}
+        counted = batch.groupBy(F.window("sent_at", "10 minutes", "5 minutes"), "message_key").agg(*named(**counts))
+        _add_up(self.windows, counted, "window_start", label, **{name: f"sum({name})" for name in counts})
+
 
 class FeedSessions:
     """Each key's traffic split wherever it paused for more than the session gap.
 
-    The stream keeps the first and last message of every gap-long slot of the clock. No pause that long
+    The table keeps the first and last message of every gap-long slot of the clock. No pause that long
     fits inside a slot, so sessions follow exactly from the slots, a late message can still join two of
     them, and a busy key is one small row per slot however many messages it sends.
     """
@@ -55,11 +68,7 @@ class FeedSessions:
 
     def start(self, messages: DataFrame, pace_seconds: float | None = DEFAULT_PACE_SECONDS) -> StreamingQuery:
         """Start recording when each key sends."""
-        counted = messages.groupBy("message_key", F.window("sent_at", SESSION_GAP)).agg(
-            *named(first_at="min(sent_at)", last_at="max(sent_at)", messages="count(*)")
-        )
-        slots = counted.withColumn("slot", F.col("window.start"))
-        return start_stream(slots, self.slots.add, self.checkpoint, "update", pace_seconds)
+        return start_stream(messages.select("message_key", "sent_at"), self._update, self.checkpoint, pace_seconds)
 
     def read(self) -> DataFrame:
         """All sessions so far, open ones included."""
@@ -72,3 +81,10 @@ class FeedSessions:
             .agg(*named(first_at="min(first_at)", last_at="max(last_at)", messages="sum(messages)"))
             .drop("session")
         )
+
+    def _update(self, batch: DataFrame, label: str) -> None:
+        counted = batch.groupBy("message_key", F.window("sent_at", SESSION_GAP)).agg(
+            *named(first_at="min(sent_at)", last_at="max(sent_at)", messages="count(*)")
+        )
+        combined = {"first_at": "min(first_at)", "last_at": "max(last_at)", "messages": "sum(messages)"}
+        _add_up(self.slots, counted, "slot", label, **combined)

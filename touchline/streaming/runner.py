@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Literal, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +28,7 @@ class LiveTable(Protocol):
 
 
 def _state_settings(spark: SparkSession) -> dict[str, object]:
-    """Corrections arrive months late, so state is never expired; RocksDB keeps it off the heap.
+    """An event may wait months for its partner in a join; RocksDB keeps that state off the heap.
 
     What the session has chosen itself is left alone.
     """
@@ -42,11 +42,7 @@ def _state_settings(spark: SparkSession) -> dict[str, object]:
 
 
 def start_stream(
-    rows: DataFrame,
-    store: Callable[[DataFrame, str], None],
-    checkpoint: str,
-    mode: Literal["append", "update"],
-    pace_seconds: float | None,
+    rows: DataFrame, store: Callable[[DataFrame, str], None], checkpoint: str, pace_seconds: float | None
 ) -> StreamingQuery:
     """Call ``store(batch, label)`` for every batch of ``rows`` that is not empty.
 
@@ -63,7 +59,7 @@ def start_stream(
         finally:
             batch.unpersist()
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if pace_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
