@@ -6,12 +6,16 @@ import pytest
 
 from tests.support import KICK_OFF, archive, event, frame, sent, shot, starting_xi, tuples
 from touchline.errors import InputError
+from touchline.jobs import maintenance
 from touchline.jobs.backfill import backfill, import_table
 from touchline.jobs.maintenance import CorrectedEvents, folder_inventory, refresh_metrics, rows_per_match
 from touchline.operators.enrichment import Sheets, enrich
 from touchline.operators.events import scored_events
 from touchline.operators.quality import reconcile
+from touchline.plans.ingest import reenrich_event_store
 from touchline.schemas import ARCHIVE
+from touchline.sources.scratch import materialize
+from touchline.sources.tables import read_table
 from touchline.sources.warehouse import Warehouse
 
 
@@ -99,3 +103,20 @@ def test_importing_a_missing_folder_leaves_the_table_alone(spark, warehouse, tmp
     with pytest.raises(InputError, match="No Parquet files"):
         import_table(warehouse, "teams", str(tmp_path / "mistyped"))
     assert warehouse["teams"].read().count() == 1
+
+
+def test_a_refresh_finds_its_matches_with_a_filter_that_reaches_the_scan(spark, warehouse, odd_tables, monkeypatch):
+    def recording(rows):
+        scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        pushed.append(scan.metadata().apply("PushedFilters"))
+        return materialize(rows)
+
+    pushed = []
+    monkeypatch.setattr(maintenance, "materialize", recording)
+    refresh_metrics(warehouse, read_table(spark, odd_tables.folder, "match_events"), Sheets.of(spark), KICK_OFF)
+    assert "GreaterThanOrEqual(sent_at" in pushed[0]
+
+
+def test_a_rebuilt_event_store_is_filed_by_match_and_team(spark, odd_tables):
+    files = reenrich_event_store(spark, odd_tables.folder).inputFiles()
+    assert files and all("/match_id=" in file and "/team=" in file for file in files)

@@ -98,6 +98,13 @@ def running(
     return ordinary.unionByName(_running_in_slices(crowded, group, order, aggregates, slices))
 
 
+def running_in_small_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **aggregates: Running
+) -> DataFrame:
+    """As ``running`` without its search for hot groups, for rows already aggregated to a few per group."""
+    return _running_in_windows(rows, group, order, aggregates)
+
+
 def _running_in_windows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], aggregates: dict[str, Running]
 ) -> DataFrame:

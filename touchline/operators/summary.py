@@ -11,7 +11,7 @@ from touchline.functions.sql import named
 from touchline.functions.text import filled
 from touchline.operators.joins import left_join_all, union_all
 from touchline.operators.metrics import GRAINS, INTERVALS, PLAYERS, TEAMS, Grain, MetricTables
-from touchline.operators.ordering import Running, first_rows, in_order, number_rows, running, top_rows
+from touchline.operators.ordering import Running, first_rows, in_order, running_in_small_groups, top_rows
 
 # The label of the totals over all matches, and the status of a match that the tables do not hold.
 ALL_MATCHES = "latest_available"
@@ -117,7 +117,8 @@ def headlines(tables: MetricTables, by: str = "match_id", *, records: bool = Fal
 
 def ranked_teams(teams: DataFrame) -> DataFrame:
     """All team rows, with ``rank`` from the busiest of each match down."""
-    return number_rows(teams, ["match_id"], TEAM_ORDER, "rank")
+    ranked = running_in_small_groups(teams, ["match_id"], TEAM_ORDER, rank=Running("sum", "1"))
+    return ranked.selectExpr("* EXCEPT (rank)", "int(rank) AS rank")
 
 
 def top_players(players: DataFrame, limit: int = TOP_ROWS) -> DataFrame:
@@ -167,7 +168,7 @@ def match_teams(teams: DataFrame, lineups: DataFrame) -> DataFrame:
     with_events = teams.selectExpr("match_id", "team", "total_events")
     listed = lineup_sheet(lineups).selectExpr("match_id", "team", "0L AS total_events")
     # A blank team takes no number, but its events still show that the match was played.
-    numbered = running(
+    numbered = running_in_small_groups(
         with_events.unionByName(listed).groupBy("match_id", "team").agg(*named(total_events="max(total_events)")),
         ["match_id"],
         TEAM_ORDER,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.sql import literal
 from touchline.functions.text import filled
 from touchline.operators.metrics import MetricTables
-from touchline.operators.ordering import first_rows, number_rows
+from touchline.operators.ordering import Running, first_rows, running_in_small_groups
 from touchline.operators.sizing import lookup_side, spread
 from touchline.operators.summary import leaders_by_type, match_teams
 from touchline.retrieval.aliases import MatchAliases
@@ -57,8 +57,8 @@ def context_searches(tables: MetricTables, teams: DataFrame) -> DataFrame:
         "match_id", "int(NULL) AS team_no", f"posexplode(array({', '.join(others)})) AS (step, query_text)"
     )
     searches = on_teams.unionByName(on_others.where("query_text IS NOT NULL"))
-    numbered = number_rows(searches, ["match_id"], ["team_no", "step"], "query_no")
-    return numbered.selectExpr("match_id", "query_no", "query_text")
+    numbered = running_in_small_groups(searches, ["match_id"], ["team_no", "step"], query_no=Running("sum", "1"))
+    return numbered.selectExpr("match_id", "int(query_no) AS query_no", "query_text")
 
 
 @dataclass(frozen=True)
