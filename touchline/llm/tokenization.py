@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import islice
+import re
+import struct
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -22,23 +24,26 @@ ID_TYPE = np.dtype("<u4")
 _CACHED_WORDS = 600_000
 _WORDS_AT_ONCE = 2000
 
+_NFC, _LOWER_CASE = {"type": "NFC"}, {"type": "Lowercase"}
+_SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_SPLIT_BY_CLASS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_AS_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+
 # Steps of a tokenizer that never look across white space: normalisers, and splitters that drop it.
-_WORDWISE_NORMALISERS = (
-    {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-_WORDWISE_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
+_WORDWISE_NORMALISERS = (_NFC, {"type": "NFD"}, _SINGLE_SPACES, _LOWER_CASE)
+_WORDWISE_SPLITTERS = ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _SPLIT_BY_CLASS)
+
+# These steps do no more to Latin letters followed by marks than to put the letters in lower case and part
+# the two. So each part of such a word is looked up by itself, and goes straight to the tokenizer's model.
+_PLAIN_STEPS = [_NFC, _SINGLE_SPACES, _LOWER_CASE, _SPLIT_BY_CLASS, _AS_BYTES]
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*)\"]*)")
+# In a byte-level vocabulary the bytes that do not print are spelled with the characters from U+0100 on.
+_BYTE_SPELLING = {byte: 0x100 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,7 +62,7 @@ class TextEncoder:
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         definition = Path(path).read_text(encoding="utf-8")
         self._end_id = end_id
-        self._wordwise = _is_wordwise(json.loads(definition))
+        self._wordwise, self._plain = _shortcuts(json.loads(definition))
         # A worker keeps a broadcast value from task to task, and with it the tokenizer and words put there.
         self._state: Broadcast = spark.sparkContext.broadcast({"definition": definition, "words": {}})
 
@@ -71,7 +76,7 @@ class TextEncoder:
             ids, lengths = _joined(self._encoded(texts.fill_null("").to_pylist()))
         return np.insert(ids, np.cumsum(lengths), self._end_id), lengths + 1
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
+    def _tokenizer(self) -> Tokenizer:
         state = self._state.value
         if "tokenizer" not in state:
             # Spark gives a task one core.
@@ -79,21 +84,40 @@ class TextEncoder:
             state["tokenizer"] = Tokenizer.from_str(state["definition"])
             state["tokenizer"].no_truncation()
             state["tokenizer"].no_padding()
+        return state["tokenizer"]
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
         return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for at in range(0, len(texts), _WORDS_AT_ONCE)
-            for encoding in state["tokenizer"].encode_batch_fast(texts[at : at + _WORDS_AT_ONCE], add_special_tokens=False)
+            _as_bytes(encoding.ids)
+            for some in batched(texts, _WORDS_AT_ONCE)
+            for encoding in self._tokenizer().encode_batch_fast(list(some), add_special_tokens=False)
         ]
 
     def _remembered(self, words: list[str]) -> list[bytes]:
-        state = self._state.value
-        if len(state["words"]) > _CACHED_WORDS:
-            # Frequent words turn up early, so the older entries are the ones to keep.
-            state["words"] = dict(islice(state["words"].items(), _CACHED_WORDS * 3 // 4))
-        known = state["words"]
-        new = [word for word in words if word not in known]
-        known.update(zip(new, self._encoded(new)))
-        return [known[word] for word in words]
+        known, model = self._state.value["words"], self._tokenizer().model
+        # Frequent words turn up early, so the newest entries are the ones to give up.
+        for _ in range(len(known) - _CACHED_WORDS):
+            known.popitem()
+
+        def part_ids(part: str) -> bytes:
+            if (ids := known.get(part)) is None:
+                spelled = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_SPELLING)
+                ids = known[part] = _as_bytes([token.id for token in model.tokenize(spelled)])
+            return ids
+
+        found, others = list(map(known.get, words)), []
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            if self._plain and (parts := _PLAIN_WORD.fullmatch(words[place])):
+                found[place] = known[words[place]] = part_ids(parts[1].lower()) + part_ids(parts[2])
+            else:
+                others.append(place)
+        for place, ids in zip(others, self._encoded([words[place] for place in others])):
+            found[place] = known[words[place]] = ids
+        return found
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,17 +125,22 @@ def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(encoded), ID_TYPE), sizes // ID_TYPE.itemsize
 
 
-def _is_wordwise(definition: dict) -> bool:
+def _shortcuts(definition: dict) -> tuple[bool, bool]:
+    """Whether a tokenizer treats every word by itself, and whether its steps are the plain ones."""
+
     def steps(name: str, members: str) -> list[dict]:
         step = definition.get(name)
         return step.get(members, [step]) if step else []
 
-    return (
-        all(step in _WORDWISE_NORMALISERS for step in steps("normalizer", "normalizers"))
-        and any(step in _WORDWISE_SPLITTERS for step in steps("pre_tokenizer", "pretokenizers")[:1])
-        and all(step["type"] in ("ByteLevel", "Digits") for step in steps("pre_tokenizer", "pretokenizers")[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition.get("added_tokens", []))
+    normalisers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
+    added = [token["content"] for token in definition.get("added_tokens", [])]
+    wordwise = (
+        all(step in _WORDWISE_NORMALISERS for step in normalisers)
+        and any(step in _WORDWISE_SPLITTERS for step in splitters[:1])
+        and all(step["type"] in ("ByteLevel", "Digits") for step in splitters[1:])
+        and all(token.split() == [token] for token in added)
     )
+    return wordwise, normalisers + splitters == _PLAIN_STEPS and all("<" in token for token in added)
 
 
 def id_bytes(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
