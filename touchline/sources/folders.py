@@ -10,6 +10,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# A name that starts with '_' is read after all if it looks like a partition.
+_HIDDEN_NAME = re.compile(r"/(?:\.[^/]*|_[^/=]*)\Z")
+
 
 class Folder:
     """A path resolved through the session's Hadoop configuration."""
@@ -43,12 +46,14 @@ class Folder:
         return sorted(folder.rpartition("/")[2] for folder in folders)
 
     def hidden_entries(self, *, recursive: bool) -> tuple[list[str], list[str]]:
-        """The files and the folders whose names start with '_' or '.', which Spark's readers pass over."""
-        entries, depth = list(self._matching("[_.]*")), "*/"
+        """The files at or under the path, and the folders under it, that Spark's readers pass over by name."""
+        entries = [self._file_system.getFileStatus(self._path)] if self.is_file() else list(self._matching("[_.]*"))
+        depth = "*/"
         while recursive and len(self._matching(f"{depth}*")):
             entries, depth = entries + list(self._matching(f"{depth}[_.]*")), f"{depth}*/"
         is_file = {entry.getPath().toString(): entry.isFile() for entry in entries}
-        return [path for path in is_file if is_file[path]], [path for path in is_file if not is_file[path]]
+        hidden = list(filter(_HIDDEN_NAME.search, is_file))
+        return [path for path in hidden if is_file[path]], [path for path in hidden if not is_file[path]]
 
     def rename(self, path: str) -> None:
         """Move the folder to ``path``, which must be free."""

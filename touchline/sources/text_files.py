@@ -42,16 +42,14 @@ def _read_whole_files(spark: SparkSession, path: str, suffix: str, *, recursive:
     Spark reads a folder like ``_old`` only if it is named, and a file like ``_2.json`` never, so tasks read those.
     """
     files, folders = Folder(spark, path).hidden_entries(recursive=recursive)
-    if Folder(spark, path).is_file() and path.rpartition("/")[2].startswith(("_", ".")):
-        files = [Folder(spark, path).qualified]
-    roots = [as_pattern(root) for root in (path, *(folders if recursive else ())) if not _is_listed(root, path)]
+    roots = [as_pattern(root) for root in (path, *(folders if recursive else ()))]
     read = spark.read.text(roots, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
     listed = read.selectExpr(f"{_decoded('_metadata.file_path')} AS file_path", "value AS body")
     if not recursive:
         # A recursive lookup keeps Spark from taking subfolders for partitions; their files are never opened.
         own_folder = _split_uri(Folder(spark, path).qualified)[-1]
         listed = listed.where(F.regexp_replace("file_path", "/[^/]*$", "").endswith(own_folder))
-    passed_over = [file for file in files if file.endswith(suffix) and not _is_listed(file)]
+    passed_over = [file for file in files if file.endswith(suffix)]
     if not passed_over:
         return listed
     paths = spark.createDataFrame(pa.table({"file_path": passed_over}))
@@ -59,11 +57,6 @@ def _read_whole_files(spark: SparkSession, path: str, suffix: str, *, recursive:
     return listed.union(bodies.selectExpr("file_path", "string(body)"))
 
 
-def _is_listed(hidden: str, root: str | None = None) -> bool:
-    """Spark does find a name below ``root`` that starts with '_' if it looks like a partition."""
-    return hidden != root and bool(re.search(r"/_[^/]*=[^/]*\Z", hidden))
-
-
 def _with_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
         file_system, location = _arrow_location(path)
