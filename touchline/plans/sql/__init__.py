@@ -15,6 +15,7 @@ from importlib.resources import files
 UNSTATED_COLUMNS = {
     "answer_questions": ("answer",),
     "compact_summary": ("payload",),
+    "feed_schema_drift": ("status",),
     "full_run_from_files": ("markdown",),
     "match_reports": ("markdown",),
     "match_summary": ("summary",),
