@@ -66,7 +66,9 @@ def fit_toxicity(
         )
         terms = _telling_terms(examples, max_terms, workspace)
         slots = map_texts(lambda texts: _slot_lists(texts, terms), "array<int>")
-        matrix = examples.select("digest", "toxic", slots.alias("slots")).toArrow().sort_by("digest")
+        encoded = workspace.store(examples.select("digest", "toxic", slots.alias("slots")))
+        # An id may stand on many rows, so the bound is applied to the rows as well.
+        matrix = encoded.orderBy("digest").limit(max_examples).toArrow()
     return _descend(terms, *ragged.from_arrow(matrix["slots"]), matrix["toxic"].to_numpy(), rank)
 
 
