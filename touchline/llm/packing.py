@@ -25,10 +25,12 @@ from touchline.llm import ragged
 from touchline.llm.corpus import texts_of
 from touchline.llm.tokenization import TextEncoder, id_bytes
 from touchline.llm.words import row_batches
-from touchline.operators.ordering import in_order, number_rows
+from touchline.operators.ordering import in_order
+from touchline.operators.sizing import shuffle_tasks
 from touchline.sources.scratch import Workspace
 
 SEQUENCE_TOKENS = 4096
+_LOTS_PER_TASK = 4
 
 
 class CapacityTree:
@@ -133,9 +135,9 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int = SEQUENCE_T
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` (doc_id, piece, length and any others) with a ``sequence_id`` and a gapless ``offset`` in it.
 
-    Pieces of equal length are placed by ``doc_id`` and ``piece``; a length that most pieces share is
-    numbered by many tasks. Columns named like the two new ones are replaced. A length that is null or
-    not from 1 to ``capacity`` is an error, and an empty table gives an empty result.
+    Pieces of equal length are placed in an order that their ``doc_id`` and ``piece`` fix. Columns named like
+    the two new ones are replaced. A length that is null or not from 1 to ``capacity`` is an error, and an
+    empty table gives an empty result.
     """
     spark = pieces.sparkSession
     rows = pieces.drop("sequence_id", "offset").select("doc_id", "piece", "length", F.struct("*").alias("row"))
@@ -146,9 +148,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     entries = np.array(plan_best_fit(histogram, capacity), np.int64).reshape(-1, len(Placement._fields))
     plan = spark.createDataFrame(pa.table(dict(zip(Placement._fields, entries.T))))
     return (
-        number_rows(stored, ["length"], ["doc_id", "piece"], "rank", kind="bigint", stored=True)
+        _ranked_by_length(stored, histogram)
         .join(F.broadcast(plan), "length")
-        .selectExpr("*", "rank - 1 - first_rank AS place")
+        .selectExpr("*", "rank - first_rank AS place")
         .where("place >= 0 AND place < pieces")
         .selectExpr(
             "row.*", "first_sequence + place DIV each AS sequence_id", "first_offset + place % each * length AS offset"
@@ -156,6 +158,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     )
 
 
+def _ranked_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Stored ``pieces`` with a ``rank`` from 0 among those of their length, however many share one.
+
+    Each length is salted into lots of about equal size, which are numbered side by side and then continue
+    from one another. The broadcast tables have a row per length, and a few more per task.
+    """
+    spark = pieces.sparkSession
+    lengths, counts = np.array(list(histogram.items()), np.int64).reshape(-1, 2).T
+    lot_size = counts.sum() // (_LOTS_PER_TASK * shuffle_tasks(spark)) + 1
+    lots = spark.createDataFrame(pa.table({"length": lengths, "lots": counts // lot_size + 1}))
+    salted = pieces.join(F.broadcast(lots), "length").selectExpr("*", "pmod(xxhash64(doc_id, piece), lots) AS lot")
+    earlier = "sum(count) OVER (PARTITION BY length ORDER BY lot) - count AS earlier"
+    starts = salted.groupBy("length", "lot").count().selectExpr("length", "lot", earlier)
+    rank = "earlier + row_number() OVER (PARTITION BY length, lot ORDER BY doc_id, piece) - 1 AS rank"
+    return salted.join(F.broadcast(starts), ["length", "lot"]).selectExpr("*", rank)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of ``packed`` pieces: its ``ids``, and the ``doc_ids`` and ``offsets`` for masking."""
     return packed.groupBy("sequence_id").agg(
