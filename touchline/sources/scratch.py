@@ -14,7 +14,11 @@ from touchline.sources.folders import OwnFolder, new_folder_writer
 
 # Rows may be megabytes each, so a row group's size is checked after every one of them.
 BULK_FORMAT = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Shuffle files go as soon as a table is written, and rows reach Python workers in small batches.
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20,
+}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -78,6 +82,6 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read from the workspace."""
         spark, path = rows.sparkSession, f"{self._path}/{uuid.uuid4().hex}"
-        with session_settings(spark, _RELEASE_SHUFFLES):
+        with session_settings(spark, _FRUGAL):
             new_folder_writer(rows).options(**BULK_FORMAT).parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
