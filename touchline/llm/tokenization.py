@@ -21,7 +21,7 @@ from touchline.llm.words import split_words
 # How ids are laid out wherever they are held as bytes.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 300_000
 _WORDS_AT_ONCE = 2000
 
 _NFC, _LOWER_CASE = {"type": "NFC"}, {"type": "Lowercase"}
