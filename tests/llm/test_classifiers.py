@@ -52,6 +52,17 @@ def test_one_insult_at_the_end_of_a_very_long_text_counts_despite_odd_rows(spark
     assert {doc_id for doc_id, score in scores if score >= 0.3} == {*range(0, 300, 5), 500}
 
 
+def test_two_unseen_compounds_of_an_insult_are_toxic_but_one_alone_or_their_bare_stem_is_not(spark):
+    def text(number):
+        compounds = [f"wibblor{number}a", f"wibblor{number}b"]
+        return " ".join([prose(number, 30), *(compounds, compounds[:1], ["wibblor"] * 3, [])[number % 4]])
+
+    docs = corpus(spark, [(number, text(number)) for number in range(400)])
+    labels = frame(spark, [(number, int(number % 4 == 0)) for number in range(300)], TOXIC_LABELS)
+    scores = tuples(score_toxicity(docs, fit_toxicity(docs, labels)))
+    assert [doc_id for doc_id, score in scores if score >= 0.3] == list(range(0, 400, 4))
+
+
 def test_without_labels_nothing_is_toxic_and_without_trusted_rows_only_wordless_texts_are_bad(spark):
     docs, nothing = corpus(spark, [(1, "some text"), (2, None)]), frame(spark, [], TOXIC_LABELS)
     assert all(0 < score < 0.05 for _, score in tuples(score_toxicity(docs, fit_toxicity(docs, nothing))))
@@ -99,3 +110,5 @@ def test_held_out_accuracy_on_the_generated_tables(spark, query, label):
     held_out = tuples(query(spark, data_dir("sf0.1")).where("held_out"), "doc_id", "predicted")
     right = [predicted == truth[doc_id] for doc_id, predicted in held_out if doc_id in truth]
     assert len(right) > 900 and np.mean(right) > 0.96
+    found = [predicted for doc_id, predicted in held_out if truth.get(doc_id) == 1]
+    assert np.mean(found) > 0.9

@@ -2,7 +2,8 @@
 
 Besides a weight, each term has a short vector, and every two terms of a text add the product of their
 vectors. So an insult next to the mention of a group can score high although each alone scores low,
-which no sum of weights can do. Terms count by presence: one slur is not diluted by a long text.
+which no sum of weights can do. Terms count by presence, so one slur is not diluted by a long text, and
+a term that comes again counts as a second term, which tells a tirade from a chance use.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ from touchline.llm.words import Words, hash_strings, split_words
 from touchline.sources.scratch import Workspace
 
 _NOT_IN_A_TERM = r"[^\pL\pM\pN]+"
-_STEM_LETTERS = 4
+_STEM_LETTERS = (3, 5, 7)
 
 # So many of the most frequent terms are kept even if they say nothing alone, since they may in a pair.
 _CONTEXT_TERMS = 64
 _STEPS, _BATCH_ROWS, _RATE = 1500, 256, 0.05
 # Penalties on the summed loss: the absolute value of weights, and the square of vectors.
-_WEIGHT_PENALTY, _VECTOR_PENALTY = 0.3, 10.0
+_WEIGHT_PENALTY, _VECTOR_PENALTY = 0.6, 10.0
 
 
 class FactorizationMachine(NamedTuple):
@@ -82,30 +83,46 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
 
 def _split_terms(texts: pa.Array) -> tuple[Words, Words, np.ndarray]:
-    """The words of the texts, the terms of each distinct word, and the hashes of those terms.
+    """The words of the texts, the terms of each distinct word, and each term's hashes for a first and a second use.
 
     Terms are the lower-case runs of letters and digits, and their stems, by which an unseen inflection is known.
+    A stem is shorter than its word, so a harmless word does not share the stem of the compounds that it begins.
     """
     words = split_words(texts)
     runs = split_words(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), _NOT_IN_A_TERM, " "))
-    stems = pc.utf8_replace_slice(runs.vocabulary, _STEM_LETTERS, 1 << 31, "-").dictionary_encode()
-    codes = np.column_stack([runs.codes, len(runs.vocabulary) + stems.indices.to_numpy()[runs.codes]])
-    terms = Words(pa.concat_arrays([runs.vocabulary, stems.dictionary]), codes.ravel(), 2 * runs.lengths)
-    return words, terms, hash_strings(terms.vocabulary).view(np.int64)
+    forms = [runs.vocabulary, *(pc.utf8_replace_slice(runs.vocabulary, cut, 1 << 31, "-") for cut in _STEM_LETTERS)]
+    encoded = pa.concat_arrays(forms).dictionary_encode()
+    codes = encoded.indices.to_numpy().reshape(len(forms), len(runs.vocabulary)).T[runs.codes]
+    applies = pc.utf8_length(runs.vocabulary).to_numpy()[runs.codes, None] > (0, *_STEM_LETTERS)
+    terms = Words(encoded.dictionary, codes[applies], ragged.sums(applies.sum(axis=1), runs.lengths))
+    hashes = hash_strings(terms.vocabulary).view(np.int64)
+    return words, terms, np.column_stack([hashes, ~hashes])
+
+
+def _first_two_uses(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lists of ``codes`` that keep each at most twice: the codes, 0 or 1 for the first or second use, and lengths."""
+    pairs = np.sort(ragged.owners_of(lengths) << 32 | codes)
+    is_first = ragged.changes(pairs)
+    kept = is_first | np.roll(is_first, 1)
+    return pairs[kept] & 0xFFFFFFFF, 1 - is_first[kept], ragged.sums(kept, lengths)
 
 
 def _hashed_terms(texts: pa.Array) -> pa.Array:
     words, terms, hashes = _split_terms(texts)
-    codes, lengths = ragged.distinct(*ragged.substitute(words.codes, words.lengths, terms.codes, terms.lengths))
-    return ragged.to_arrow(hashes[codes], lengths)
+    codes, uses, lengths = _first_two_uses(*ragged.substitute(words.codes, words.lengths, terms.codes, terms.lengths))
+    return ragged.to_arrow(hashes[codes, uses], lengths)
 
 
 def _known_terms(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each text, the distinct places of its terms among the ascending hashes ``known``."""
     words, terms, hashes = _split_terms(texts)
-    is_known = np.isin(hashes, known)[terms.codes]
-    slots = np.searchsorted(known, hashes[terms.codes[is_known]])
-    return ragged.distinct(*ragged.substitute(words.codes, words.lengths, slots, ragged.sums(is_known, terms.lengths)))
+    is_known = np.isin(hashes, known)
+    matters = is_known.any(axis=1)[terms.codes]
+    codes, uses, lengths = _first_two_uses(
+        *ragged.substitute(words.codes, words.lengths, terms.codes[matters], ragged.sums(matters, terms.lengths))
+    )
+    counted = is_known[codes, uses]
+    return np.searchsorted(known, hashes[codes, uses][counted]), ragged.sums(counted, lengths)
 
 
 def _slot_lists(texts: pa.Array, known: np.ndarray) -> pa.Array:
