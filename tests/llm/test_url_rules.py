@@ -90,6 +90,19 @@ def test_without_labels_everything_is_allowed(spark, rows):
     assert tuples(judge_urls(urls, mine_rules(seed_labels(urls))), "verdict") == [("allow",)] * len(rows)
 
 
+def test_seed_words_block_their_hosts_and_a_listed_path_does_not_spread_to_other_sites(spark):
+    verdicts = {
+        "http://shop.example.com/de/": "block",
+        "http://shop.example.com/en/": "allow",
+        "http://library.test/de/": "allow",
+        "http://lucky-casino.test/en/": "block",
+    }
+    pages = [*(f"{url}{number}" for url in verdicts for number in range(30)), "http://lucky.test/en/"]
+    urls = apply_list(corpus(spark, enumerate(pages), PAGES), queries.URL_LIST)
+    expected = [*(verdict for verdict in verdicts.values() for _ in range(30)), "block"]
+    assert tuples(judge_urls(urls, mine_rules(seed_labels(urls))), "page_id", "verdict") == list(enumerate(expected))
+
+
 def test_the_query_judges_every_page_and_follows_the_list(spark):
     pages = dict(table_rows("pages", "page_id", "url"))
     rows = tuples(queries.url_verdicts(spark, data_dir()), "page_id", "host", "path", "rule", "verdict")

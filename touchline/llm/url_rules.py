@@ -24,8 +24,8 @@ from touchline.sources.scratch import Workspace, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words in a host name that mark adult, gambling, pharmacy and spam sites.
-SEED_WORDS = ("adult", "porn", "xxx", "bets", "betting", "casino", "poker", "pills", "viagra", "spam", "warez")
+# Words in a host name that mark adult, gambling, pharmacy, spam and advertising sites.
+SEED_WORDS = "adult porn xxx bets betting casino poker pills viagra spam warez ads adserver".split()
 
 _HOST_AND_PATH = literal(r"://([^/?#]*)([^?#]*)")
 _RULES = "tokens array<string>, anchor string, verdict string, support bigint, confidence double"
@@ -60,9 +60,14 @@ def apply_list(pages: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
 
 
 def seed_labels(urls: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> DataFrame:
-    """Labels for ``mine_rules`` from ``apply_list``: block for a host with a seed word, else what the list says."""
+    """Labels for ``mine_rules`` from ``apply_list``: block for a host with a seed word, else the list's, else allow.
+
+    URLs with nothing against them must count too. Otherwise a list that blocks one site's ``/de/`` pages
+    would teach, unopposed, that German pages are to be blocked everywhere.
+    """
     seeded = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(seed_words)).cast("array<string>"))
-    return urls.select("host", "path", F.when(seeded, BLOCK).otherwise(F.col("verdict")).alias("verdict"))
+    verdict = F.coalesce(F.when(seeded, BLOCK), "verdict", F.lit(ALLOW))
+    return urls.select("host", "path", verdict.alias("verdict"))
 
 
 def mine_rules(
