@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_DOCS, corpus, data_dir, in_order, prose, table_rows, words_of
 from tests.support import tuples
-from touchline.llm import queries
+from touchline.llm import jaccard_join, queries
 from touchline.llm.jaccard_join import drop_near_copies, jaccard_groups
 from touchline.llm.prefix_tree import Member, PrefixTree
 
@@ -79,6 +79,25 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert tuples(kept, "doc_id", "text") == in_order({*ODD_DOCS, (7, prose(1, 59))} - gone)
 
 
+def test_skipping_the_pairs_inside_a_family_keeps_the_same_rows_as_all_pairs(spark):
+    kept = drop_near_copies(corpus(spark, families()), threshold=0.88, chunk_shingles=1000)
+    firsts = {component for _, _, component, _ in all_pairs_groups(families(), 5, 88)}
+    assert tuples(kept, "doc_id") == [(doc_id,) for doc_id in sorted(firsts)]
+
+
+def test_a_large_family_is_dropped_without_joining_all_its_chunks(spark, monkeypatch):
+    meet, dealt = jaccard_join._meet, []
+
+    def counting(chunked, *others):
+        dealt.append(chunked.selectExpr("count(*) AS members", "coalesce(sum(partners), 0) AS sent").first())
+        return meet(chunked, *others)
+
+    monkeypatch.setattr(jaccard_join, "_meet", counting)
+    docs = corpus(spark, [(number, f"{prose(10, 100)} ending{number}") for number in range(600)])
+    assert tuples(drop_near_copies(docs, chunk_shingles=1500), "doc_id") == [(0,)]
+    assert dealt[0].members == 600 and sum(step.sent for step in dealt) < 3 * 600
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_rows_or_words(spark, rows):
     assert tuples(jaccard_groups(corpus(spark, rows))) == [(doc_id, 0, doc_id, 0) for doc_id, _ in rows]

@@ -9,6 +9,9 @@
    cell of the first shingle that it shares, so it is found once. A crowded cell is cut into chunks of bounded
    size, and every two chunks are joined by a task of their own.
 5. Tasks report link counts and a spanning forest instead of pairs, and the forests are merged by joins.
+
+Dropping copies needs the groups but no link counts. It skips the pairs that are already known to be in one
+group, so that a huge family of near copies costs as much as its members, not as much as its pairs.
 """
 
 from __future__ import annotations
@@ -57,22 +60,27 @@ def jaccard_groups(
     each other. A row with a null id links like any other, and a group with no other id has a null
     ``component_id``. An empty table gives an empty result.
     """
-    groups = _grouped(docs, width, threshold, chunk_shingles, block_bytes)
+    groups = _grouped(docs, width, threshold, chunk_shingles, block_bytes, count_links=True)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def drop_near_copies(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, *, width: int = 5, threshold: float = 0.8, chunk_shingles: int = _CHUNK_SHINGLES
+) -> DataFrame:
     """Of each group of ``jaccard_groups`` the row with the smallest id, with all its columns as they were.
 
     Null ids come last. Of rows that agree in id and text one stays, even if the text is empty.
     """
-    groups = _grouped(docs, width, threshold, _CHUNK_SHINGLES, BLOCK_BYTES)
+    groups = _grouped(docs, width, threshold, chunk_shingles, BLOCK_BYTES, count_links=False)
     staying = groups.where("is_first").selectExpr("coalesce(doc_id, -1) AS id_key", "text_key")
     rows = keyed_rows(docs).select(*KEY, "row").join(staying, KEY, "left_semi")
     return first_rows(rows, KEY, ["id_key"]).select("row.*")
 
 
-def _grouped(docs: DataFrame, width: int, threshold: float, chunk_shingles: int, block_bytes: int) -> DataFrame:
+def _grouped(
+    docs: DataFrame, width: int, threshold: float, chunk_shingles: int, block_bytes: int, *, count_links: bool
+) -> DataFrame:
+    """Every row's group, which is always exact. Its ``n_links`` is complete only with ``count_links``."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
     exact = Fraction(threshold).limit_denominator(1_000_000)
@@ -88,7 +96,7 @@ def _grouped(docs: DataFrame, width: int, threshold: float, chunk_shingles: int,
         sets = rows.selectExpr("row_id AS node", "n_shingles", "shared").join(
             broadcast_if_small(distinct.select("node", "copies")), "node"
         )
-        found = workspace.store(_join_sets(sets, exact, chunk_shingles, workspace))
+        found = workspace.store(_join_sets(sets, exact, chunk_shingles, count_links, workspace))
         return Workspace(docs.sparkSession, "groups").store(_label_rows(rows, distinct, found, workspace))
 
 
@@ -140,8 +148,36 @@ def _ordered_sets(width: int, threshold: Fraction, block: Block, totals: dict[in
     )
 
 
-def _join_sets(sets: DataFrame, threshold: Fraction, chunk_shingles: int, workspace: Workspace) -> DataFrame:
-    """Rows of ``node``, an ``other`` of its component, and some of its ``links``, which add up to all."""
+def _join_sets(
+    sets: DataFrame, threshold: Fraction, chunk_shingles: int, count_links: bool, workspace: Workspace
+) -> DataFrame:
+    """Rows of ``node``, an ``other`` of its component, and some of its ``links``.
+
+    To count links, every chunk of a cell meets every other. To connect, all meet the first chunk, which is a
+    sample of the cell and so ties its largest family together; then only what that leaves open is joined.
+    """
+    members = _cell_members(sets, threshold, workspace)
+    crowded = workspace.store(
+        members.groupBy("cell").agg(*named(chunks=f"ceil(sum(weight) / {chunk_shingles})")).where("chunks > 1")
+    )
+    chunked = (
+        members.join(broadcast_if_small(crowded), "cell", "left")
+        .fillna({"chunks": 1})
+        .selectExpr("*", "pmod(xxhash64(node), chunks) AS chunk")
+    )
+    if count_links or crowded.isEmpty():
+        return _meet(chunked.selectExpr("*", "chunks AS partners"), sets, threshold)
+    sampled = workspace.store(_meet(chunked.selectExpr("*", "IF(chunk = 0, chunks, 1) AS partners"), sets, threshold))
+    rest = workspace.store(
+        chunked.where("chunk > 0")
+        .join(connected_components(sampled.select("node", "other")), "node", "left")
+        .selectExpr(*members.columns, "coalesce(component, node) AS family")
+    )
+    return sampled.union(_meet(_open_chunks(rest, chunk_shingles, workspace), sets, threshold))
+
+
+def _cell_members(sets: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
+    """Each ``node`` with its ``weight`` in shingles, once for every ``cell`` in which it has ``anchors``."""
     least_overlap = f"(n_shingles * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}"
     prefixes = workspace.store(
         sets.selectExpr(
@@ -151,20 +187,40 @@ def _join_sets(sets: DataFrame, threshold: Fraction, chunk_shingles: int, worksp
     homes = workspace.store(
         prefixes.groupBy("anchor").agg(*named(cell="min(node)", sets="count(*)")).where("sets > 1").drop("sets")
     )
-    members = workspace.store(
+    return workspace.store(
         prefixes.join(homes, "anchor").groupBy("cell", "node", "weight").agg(*named(anchors="collect_list(anchor)"))
     )
-    crowded = workspace.store(
-        members.groupBy("cell").agg(*named(chunks=f"ceil(sum(weight) / {chunk_shingles})")).where("chunks > 1")
+
+
+def _open_chunks(members: DataFrame, chunk_shingles: int, workspace: Workspace) -> DataFrame:
+    """``members`` in new chunks, by which all pairs of a cell meet but those within its largest ``family``."""
+    cells = workspace.store(
+        members.groupBy("cell", "family")
+        .agg(*named(weight="sum(weight)"))
+        .groupBy("cell")
+        .agg(
+            *named(
+                largest="max_by(family, struct(weight, family))",
+                inside=f"ceil(max(weight) / {chunk_shingles})",
+                outside=f"ceil((sum(weight) - max(weight)) / {chunk_shingles})",
+            )
+        )
+        .where("outside > 0")
     )
+    draw = "xxhash64(node, cell)"
+    return members.join(broadcast_if_small(cells), "cell").selectExpr(
+        "*",
+        f"IF(family = largest, outside + pmod({draw}, inside), pmod({draw}, outside)) AS chunk",
+        "IF(family = largest, outside, outside + inside) AS partners",
+    )
+
+
+def _meet(chunked: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Join each ``chunk`` with the first ``partners`` chunks of its cell, two chunks to a task."""
     dealt = (
-        members.join(broadcast_if_small(crowded), "cell", "left")
+        chunked.select("cell", "node", "anchors", "chunk", "partners")
         .join(sets, "node")
-        .selectExpr(
-            "* EXCEPT (weight, chunks)",
-            "pmod(xxhash64(node), coalesce(chunks, 1)) AS chunk",
-            "explode(sequence(0L, coalesce(chunks, 1) - 1)) AS partner",
-        )
+        .selectExpr("* EXCEPT (partners)", "explode(sequence(0L, partners - 1)) AS partner")
         .selectExpr("* EXCEPT (partner)", "least(chunk, partner) AS stored", "greatest(chunk, partner) AS probing")
     )
     task = ["cell", "stored", "probing"]
