@@ -172,6 +172,13 @@ def test_members_after_the_object_make_a_payload_broken_everywhere(spark, tmp_pa
     assert set(tuples(rates, "messages", "broken")) == {(5, 4)}
 
 
+def test_a_payload_cannot_pass_for_one_object_by_closing_and_reopening_brackets(spark):
+    # The broken payloads are made up for the test.
+    tails = ["", ",{}", "]", "]}", ",{}]}", '],"value":[{},{}', ',{}],"more":[{}', ","]
+    payloads = [*('{"id":"a"}' + tail for tail in tails), "null", '[{"id":"a"}]', '{"id":"a","more":[1']
+    assert tuples(decoded(spark, payloads).where("is_object OR id = 'a'"), "message_id") == [(0,)]
+
+
 def test_an_escaped_name_is_typed_like_a_plain_one(spark):
     payloads = [r'{"i\u0064":1.5,"team":{"\u006Eame":true}}', r'{"i\u0064":7,"team":{"\u006eame":"true"}}']
     assert tuples(decoded(spark, payloads), "message_id", "id", "team.name") == [(0, None, None), (1, "7", "true")]
