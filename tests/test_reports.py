@@ -15,7 +15,7 @@ from touchline.plans.reports import generate_match_commentary, match_prompts
 from touchline.plans.sql import statements
 from touchline.reports.commentary import ChatModel, commentary
 from touchline.reports.html import with_pages
-from touchline.reports.markdown import NO_COMMENT_NOTE, NO_DATA, NO_METRICS_NOTICE, assemble
+from touchline.reports.markdown import NO_COMMENT_NOTE, NO_DATA, NO_METRICS_NOTICE, assemble, match_facts
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,7 @@ def metrics(spark):
 def reports(spark, metrics):
     contexts = frame(spark, [("m1", 1, "Norte", "Presiona.")], "match_id string, place int, title string, text string")
     comments = frame(spark, [("m1", 7, "Gran partido.")], "match_id string, comment_id bigint, comment string")
-    assembled = assemble(metrics, contexts, comments, frame(spark, [("m9",)], "match_id string"))
+    assembled = assemble(match_facts(metrics, comments), contexts, frame(spark, [("m9",)], "match_id string"))
     return {row["match_id"]: row["markdown"] for row in records(assembled)}
 
 

@@ -9,10 +9,11 @@ from touchline.operators.shaping import empty_table
 from touchline.operators.sizing import spread
 from touchline.reports.comments import latest_accepted
 from touchline.reports.html import with_pages
-from touchline.reports.markdown import assemble
+from touchline.reports.markdown import assemble, match_facts
 from touchline.retrieval.display import for_display, merge_by_title
 from touchline.retrieval.match_context import MatchContexts
 from touchline.retrieval.passages import IS_ADMISSIBLE, assess
+from touchline.session import in_parallel
 from touchline.sources.scratch import materialize
 from touchline.sources.text_files import write_text_files
 
@@ -31,13 +32,20 @@ def write_reports(
     Contexts are checked against the match's teams once more, wherever they came from. Without draft
     ``comments`` the reports carry none. Returns one row per report.
     """
-    admitted = assess(contexts.offers, contexts.aliases).where(IS_ADMISSIBLE)
-    shown = for_display(merge_by_title(admitted, glossary), contexts.aliases)
-    if comments is None:
-        chosen = empty_table(glossary.sparkSession, "match_id string, comment_id bigint, comment string")
-    else:
-        chosen = latest_accepted(comments, tables)
-    reports = materialize(assemble(tables, shown, chosen, requested))
+    spark = glossary.sparkSession
+
+    def facts() -> DataFrame:
+        if comments is None:
+            chosen = empty_table(spark, "match_id string, comment_id bigint, comment string")
+        else:
+            chosen = latest_accepted(comments, tables)
+        return materialize(match_facts(tables, chosen))
+
+    def shown() -> DataFrame:
+        admitted = assess(contexts.offers, contexts.aliases).where(IS_ADMISSIBLE)
+        return for_display(merge_by_title(admitted, glossary), contexts.aliases)
+
+    reports = materialize(assemble(*in_parallel(spark, facts, shown), requested))
     pages = with_pages(spread(reports, "match_id"), "markdown", "current_timestamp()")
     files = pages.selectExpr("stack(2, markdown_file, markdown, html_file, page) AS (file_name, text)")
     write_text_files(files, folder)

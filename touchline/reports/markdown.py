@@ -94,6 +94,7 @@ def _report() -> str:
     bodies = {
         1: f"concat_ws({_BLANK_LINE}, {filled(TOTALS_TEXT, **figures)}, {_on_leaders(LEADER_LINES)})",
         LINEUP_SECTION: f"listings[{LINEUP_SECTION}]",
+        CONTEXT_SECTION: f"coalesce(context, {literal(NO_DATA)})",
         7: _on_leaders(READING_LINES),
         8: literal(SOURCES_TEXT),
         9: filled(CONCLUSION_TEXT, **figures),
@@ -108,34 +109,30 @@ def _report() -> str:
     return f"concat_ws({_BLANK_LINE}, {', '.join(parts)})"
 
 
-def assemble(
-    tables: MetricTables, shown_contexts: DataFrame, comments: DataFrame, requested: DataFrame | None = None
-) -> DataFrame:
-    """One row per match with its ``markdown``, the names of its files and what went into it.
+def _lines_in_order(position: str, line: str) -> str:
+    return f"array_join({in_order(position, line)}, {_LINE_BREAK})"
 
-    ``comments`` holds at most one per match. A requested match without metrics gets only a notice.
-    """
-    context_lines = shown_contexts.selectExpr(
-        "match_id",
-        f"{CONTEXT_SECTION} AS section",
-        "place AS line_no",
-        filled(CONTEXT_LINE, text="coalesce(text, '')") + " AS line",
-    )
+
+def match_facts(tables: MetricTables, comments: DataFrame) -> DataFrame:
+    """One row per match with all that its report says but the context. ``comments`` holds at most one per match."""
     listings = (
         metric_lines(tables)
-        .unionByName(context_lines)
         .groupBy("match_id", "section")
-        .agg(*named(body=f"array_join({in_order('line_no', 'line')}, {_LINE_BREAK})", lines="count(*)"))
+        .agg(*named(body=_lines_in_order("line_no", "line"), lines="count(*)"))
         .groupBy("match_id")
-        .agg(
-            *named(
-                listings="map_from_entries(collect_list(struct(section, body)))",
-                metric_lines=f"sum(IF(section = {CONTEXT_SECTION}, 0, lines))",
-                context_lines=f"sum(IF(section = {CONTEXT_SECTION}, lines, 0))",
-            )
-        )
+        .agg(*named(listings="map_from_entries(collect_list(struct(section, body)))", metric_lines="sum(lines)"))
     )
-    matches = left_join_all(headlines(tables), "match_id", listings, comments)
+    return left_join_all(headlines(tables), "match_id", listings, comments)
+
+
+def assemble(facts: DataFrame, shown_contexts: DataFrame, requested: DataFrame | None = None) -> DataFrame:
+    """One row per match of ``match_facts`` with its ``markdown``, the names of its files and what went into it.
+
+    A requested match without metrics gets only a notice.
+    """
+    context = _lines_in_order("place", filled(CONTEXT_LINE, text="coalesce(text, '')"))
+    contexts = shown_contexts.groupBy("match_id").agg(*named(context=context, context_lines="count(*)"))
+    matches = facts.join(contexts, "match_id", "left")
     notice = f"{filled(TITLE)} || {_BLANK_LINE} || {literal(NO_METRICS_NOTICE)}"
     return with_requested(matches, requested).selectExpr(
         "match_id",
