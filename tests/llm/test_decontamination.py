@@ -47,6 +47,27 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(spark, reque
     assert tuples(kept, "doc_id") == in_order((doc_id,) for doc_id, leaked, _ in expected if not leaked)
 
 
+def test_copies_of_items_dense_in_numbers_names_and_units_are_covered_whole(spark):
+    # The questions and the people in them are made up for the test.
+    items = [
+        "Convert 15 km to miles, 3 kg to pounds and 20 liters to gallons.",
+        "Who directed Paper Lantern? Ilse Varnok, Tomas Quell, Mira Oston or Pavel Dorn Kessary?",
+        "What is the mean of 12, 15, 18, 22, 27, 31, 36, 40, 44, 51, 58, 63, 70 and 75?",
+        "Add 17, 29 and 46.",
+    ]
+    copies = [(item, case(text)) for item, text in enumerate(items) for case in (str, str.lower, str.upper)]
+    others = ["Send 11 kg to Oslo, 4 kg to Lima and 9 tons to Rome.", " ".join(map(str, range(99))), "Add 1, 2 and 3."]
+    docs = corpus(spark, enumerate([*(f"zig zag {text} zag zig" for _, text in copies), *others]))
+    leaks = find_leaks(docs, frame(spark, enumerate(items), "benchmark"))
+    expected = [(number, item, 1.0, 0) for number, (item, _) in enumerate(copies)]
+    assert tuples(leaks, "id_key", "item_id", "item_share", "changed_slots") == expected
+
+
+def test_a_very_short_item_is_leaked_by_a_text_that_says_nothing_else(spark):
+    docs = corpus(spark, enumerate(["12 + 30", "12 + 31", "the train leaves at 12:30"]))
+    assert tuples(find_leaks(docs, frame(spark, ITEMS, "benchmark")), "id_key", "item_id") == [(0, 5)]
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), ([(1, ORIGINAL)], [])])
 def test_an_empty_table_on_either_side(spark, rows, items):
     docs = corpus(spark, rows)

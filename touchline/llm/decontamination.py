@@ -4,6 +4,7 @@ Texts become templates, in which each such word is a placeholder of its type. Wi
 by hash, and windows that agree on where the item begins form an alignment. An alignment holds only if its
 slots are filled consistently: where the item says Ana twice the document has one name twice, and two
 different names stay different. That tells a re-parameterised question from text with the same skeleton.
+A window that is mostly placeholders would fit any list of numbers or names, so it is joined by its own words.
 """
 
 from __future__ import annotations
@@ -56,8 +57,11 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (item_id, text) that it leaks.
 
-    Windows have ``window`` words, or all of a shorter item, and count if ``min_literals`` of them are no
-    placeholders. An alignment's consistency is the number of distinct values on its poorer side over the
+    Windows have ``window`` words, or all of a shorter item. They match as templates if ``min_literals`` of
+    their words are no placeholders, and else word for word. An item with fewer words than that in all turns up
+    in other texts by chance, so it matches only a document that says nothing else.
+
+    An alignment's consistency is the number of distinct values on its poorer side over the
     number of distinct pairs of values, so 1 if they map one to one. A document leaks an item if alignments
     with ``min_consistency`` cover ``min_words`` of its words or ``min_share`` of them; ties count.
 
@@ -72,9 +76,9 @@ def find_leaks(
             .withColumn("item", F.monotonically_increasing_id())
         )
         index = workspace.store(_window_index(items, window, min_literals))
-        n_windows, widths = index.selectExpr("count(*)", "collect_set(width)").first()
+        n_windows, shapes = index.selectExpr("count(*)", "collect_set(struct(width, verbatim))").first()
         alignments = workspace.store(
-            _document_windows(keyed_texts(docs), sorted(widths) or [window])
+            _document_windows(keyed_texts(docs), sorted(shapes) or [(window, False)], min(window, min_literals))
             .join(F.broadcast(index) if n_windows <= _BROADCAST_WINDOWS else index, "digest")
             .groupBy(*KEY, "item", F.expr("place - item_place AS shift"))
             .agg(*named(covered=_union("sequence(item_place, item_place + width - 1)")))
@@ -141,27 +145,42 @@ def _window_digests(tokens: str, width: int | str) -> str:
     )
 
 
+def _verbatim(words: str) -> str:
+    """The array ``words`` in lower case, marked so that no window of them equals one of a template."""
+    return f"transform({words}, word -> '=' || lower(word))"
+
+
 def _window_index(items: DataFrame, window: int, min_literals: int) -> DataFrame:
     """Items are also indexed as a copy in one case would read, which shows no names, and as opening a sentence."""
     spellings = """array(item_words, transform(item_words, word -> lower(word)),
         transform(item_words, (word, i) -> IF(i = 0, initcap(word), word)))"""
+    digests = f"""zip_with({_window_digests("tokens", "width")}, {_window_digests(_verbatim("words"), "width")},
+        (of_template, of_words) -> named_struct('of_template', of_template, 'of_words', of_words))"""
+    literals = "size(filter(slice(tokens, item_place + 1, width), token -> token NOT LIKE '<%'))"
     return (
         items.selectExpr("item", f"least(size(item_words), {window}) AS width", f"explode({spellings}) AS words")
-        .selectExpr("item", "width", f"explode(array({template('words')})) AS tokens")
-        .selectExpr("*", f"posexplode({_window_digests('tokens', 'width')}) AS (item_place, digest)")
-        .where(f"size(filter(slice(tokens, item_place + 1, width), token -> token NOT LIKE '<%')) >= {min_literals}")
-        .select("digest", "item", "item_place", "width")
+        .selectExpr("*", f"explode(array({template('words')})) AS tokens")
+        .selectExpr("*", f"posexplode({digests}) AS (item_place, digests)")
+        .selectExpr("*", f"{literals} < {min_literals} AS verbatim")
+        .withColumn("digest", F.expr("IF(verbatim, digests.of_words, digests.of_template)"))
+        .select("digest", "item", "item_place", "width", "verbatim")
         .distinct()
     )
 
 
-def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    by_width = let(
-        f"array({', '.join(_window_digests('tokens', width) for width in widths)})",
+def _document_windows(texts: DataFrame, shapes: list[tuple[int, bool]], min_width: int) -> DataFrame:
+    """The windows of each of the ``shapes`` (width, verbatim). One under ``min_width`` must be the whole text."""
+
+    def digests(width: int, verbatim: bool) -> str:
+        windows = _window_digests(_verbatim("words") if verbatim else "tokens", width)
+        return windows if width >= min_width else f"IF(size(words) = {width}, {windows}, array())"
+
+    by_shape = let(
+        f"array({', '.join(digests(*shape) for shape in shapes)})",
         words=all_matches("text", _WORD),
         tokens=template("words"),
     )
-    return texts.selectExpr(*KEY, f"explode({by_width}) AS digests").selectExpr(
+    return texts.selectExpr(*KEY, f"explode({by_shape}) AS digests").selectExpr(
         *KEY, "posexplode(digests) AS (place, digest)"
     )
 
