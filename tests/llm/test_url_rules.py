@@ -41,14 +41,32 @@ def labelled_urls():
     return rows
 
 
+def padded_urls():
+    """The same verdicts, with eight more words that every URL has."""
+    return [
+        (f"www.example.com.{host}", f"/en/blog/category/offers{path}.html", verdict)
+        for host, path, verdict in labelled_urls()
+    ]
+
+
+def mixed_urls():
+    """Short and long URLs with some wrong verdicts, so that many rules need the support of both kinds."""
+    draw, rows = random.Random(1), []
+    for host, path, verdict in labelled_urls():
+        slug = "-".join(draw.sample("abcdefghijkl", draw.choice([0, 2, 4, 5, 10])))
+        rows.append((host, f"{path}/{slug}", verdict if draw.random() < 0.8 else draw.choice(["allow", "block"])))
+    return rows[25:] + [("short.test", "/", "block")] * 25
+
+
 def test_the_list_decides_by_host_suffix_path_prefix_and_length(spark):
     found = apply_list(corpus(spark, enumerate(LISTED), PAGES), queries.URL_LIST)
     assert tuples(found) == [(number, *expected) for number, expected in enumerate(LISTED.values())]
 
 
-def test_mined_rules_equal_those_from_trying_every_combination(spark):
+@pytest.mark.parametrize("urls", [labelled_urls, padded_urls, mixed_urls])
+def test_mined_rules_equal_those_from_trying_every_combination(spark, urls):
     seen, agreeing = Counter(), Counter()
-    for host, path, verdict in labelled_urls():
+    for host, path, verdict in urls():
         parts = {"host": host, "path": path}
         tokens = sorted(f"{part}:{word}" for part, text in parts.items() for word in re.findall("[a-z]+", text))
         for combination in (each for size in (1, 2, 3) for each in itertools.combinations(tokens, size)):
@@ -60,10 +78,17 @@ def test_mined_rules_equal_those_from_trying_every_combination(spark):
         for (tokens, verdict), confidence in good.items()
         if all(own < confidence for (part, label), own in good.items() if set(part) < set(tokens) and label == verdict)
     )
-    rules = mine_rules(frame(spark, labelled_urls(), LABELLED), min_support=0.05, min_confidence=0.6)
+    rules = mine_rules(frame(spark, urls(), LABELLED), min_support=0.05, min_confidence=0.6)
     assert tuples(rules, "tokens", "verdict", "support", "confidence") == expected
 
 
+def test_a_pair_is_mined_from_long_urls_beside_a_very_long_one_with_both_verdicts(spark):
+    long_path = "/" + "/".join(map("".join, itertools.product("abcdefg", repeat=3)))
+    disputed = [("long.test", long_path, verdict) for verdict in ("allow", "block")] * 50
+    rules = mine_rules(frame(spark, padded_urls() + disputed, LABELLED))
+    assert tuples(rules.where("verdict = 'block'"), "tokens") == [(["host:scam"],), (["path:free", "path:spins"],)]
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_a_combination_blocks_unseen_hosts_unless_the_list_allows_them(spark, request, large):
     if large:

@@ -2,13 +2,15 @@
 
 FP-growth (Han, Pei and Yin, 2000) finds the combinations of URL tokens that often go with a verdict. A rule
 needs enough support and confidence, and more confidence than any of its parts. Of the rules that a URL
-matches the most confident decides (Liu, Hsu and Ma, 1998).
+matches the most confident decides (Liu, Hsu and Ma, 1998). The combinations that occur in long URLs are
+counted level by level instead (Agrawal and Srikant, 1994), which gives the same rules.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.sql import literal, named
 from touchline.llm.expressions import all_matches, ascii_lower
-from touchline.operators.ordering import first_rows, top_rows
+from touchline.operators.ordering import first_rows
 from touchline.operators.shaping import empty_table
 from touchline.operators.sizing import broadcast_if_small, shuffle_tasks
 from touchline.sources.scratch import Workspace, materialize
@@ -30,8 +32,8 @@ SEED_WORDS = "adult porn xxx bets betting casino poker pills viagra spam warez a
 _HOST_AND_PATH = literal(r"://([^/?#]*)([^?#]*)")
 _RULES = "tokens array<string>, anchor string, verdict string, support bigint, confidence double"
 # FP-growth lists every subset of a frequent basket, so a long URL that is often repeated would never end.
-# A basket holds the most telling tokens of its URL; rules are then counted and matched on all tokens.
-_BASKET_TOKENS = 8
+# It gets the baskets of up to so many tokens, and longer ones are mined by levels. No rule depends on this number.
+_SHORT_BASKET = 8
 
 
 class ListedRule(NamedTuple):
@@ -92,27 +94,32 @@ def mine_rules(
         least = max(2, math.ceil(min_support * total))
         occurrences = examples.selectExpr("example", "label", "explode(url_tokens) AS token")
         frequent = workspace.store(
-            occurrences.groupBy("token")
-            .agg(*named(urls="count(*)", purity=f"abs(avg(int(label = '{BLOCK}')) - 0.5)"))
-            .where(F.col("urls") >= least)
-        )
-        telling = top_rows(
-            occurrences.join(broadcast_if_small(frequent), "token"),
-            ["example"],
-            ["purity DESC", "urls DESC", "token"],
-            _BASKET_TOKENS,
+            occurrences.groupBy("token").agg(*named(urls="count(*)")).where(F.col("urls") >= least)
         )
         baskets = workspace.store(
-            telling.groupBy("example", "label").agg(*named(items="array_append(collect_list(token), label)"))
+            occurrences.join(broadcast_if_small(frequent), "token")
+            .groupBy("example", "label")
+            .agg(*named(url_tokens="sort_array(collect_list(token))", is_long=f"count(*) > {_SHORT_BASKET}"))
         )
-        growth = FPGrowth(minSupport=min(1.0, (least - 0.5) / total), numPartitions=shuffle_tasks(spark))
-        candidates = workspace.store(_candidates(growth.fit(baskets).freqItemsets, frequent, max_tokens))
-        confident = workspace.store(
-            _matches(examples, candidates)
-            .groupBy("tokens", "anchor", "verdict")
-            .agg(*named(support="count_if(label = verdict)", confidence="count_if(label = verdict) / count(*)"))
-            .where(F.col("confidence") >= min_confidence)
+        distinct = workspace.store(
+            baskets.groupBy("url_tokens", "is_long").agg(
+                *named(basket="min(example)", seen="count(*)", blocked=f"count_if(label = '{BLOCK}')")
+            )
         )
+        counted = [
+            *_grown_combinations(baskets.where("NOT is_long"), distinct, frequent, least, max_tokens, workspace),
+            *_long_combinations(distinct, least, max_tokens, workspace),
+        ]
+        if not counted:
+            return empty_table(spark, _RULES)
+        by_verdict = f"stack(2, '{BLOCK}', blocked, '{ALLOW}', seen - blocked) AS (verdict, support)"
+        rules = (
+            reduce(DataFrame.unionByName, counted)
+            .selectExpr("tokens", "seen", by_verdict)
+            .selectExpr("tokens", "verdict", "support", "support / seen AS confidence")
+            .where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
+        )
+        confident = workspace.store(_anchored(rules, frequent))
         return materialize(_without_redundant(confident))
 
 
@@ -145,18 +152,72 @@ def _tokens() -> str:
     return f"sort_array(array_union({', '.join(words)}))"
 
 
-def _candidates(itemsets: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
+def _grown_combinations(
+    short: DataFrame, distinct: DataFrame, frequent: DataFrame, least: int, max_tokens: int, workspace: Workspace
+) -> Iterator[DataFrame]:
+    """The ``tokens`` that are frequent in the ``short`` baskets alone, as ``seen`` and ``blocked`` in all URLs."""
+    total = short.count()
+    if total < least:
+        return
+    growth = FPGrowth(minSupport=(least - 0.5) / total, numPartitions=shuffle_tasks(short.sparkSession))
     verdicts = f"array('{ALLOW}', '{BLOCK}')"
-    return (
-        itemsets.selectExpr(
-            f"sort_array(array_except(items, {verdicts})) AS tokens",
-            f"explode(array_intersect(items, {verdicts})) AS verdict",
-        )
+    itemsets = (
+        growth.fit(short.selectExpr("array_append(url_tokens, label) AS items"))
+        .freqItemsets.where(f"arrays_overlap(items, {verdicts})")
+        .selectExpr(f"sort_array(array_except(items, {verdicts})) AS tokens")
         .where(F.size("tokens") <= max_tokens)
-        .withColumn("token", F.explode("tokens"))
+    )
+    candidates = workspace.store(_anchored(itemsets, frequent))
+    yield _matches(distinct, candidates).groupBy("tokens").agg(*named(seen="sum(seen)", blocked="sum(blocked)"))
+
+
+def _long_combinations(distinct: DataFrame, least: int, max_tokens: int, workspace: Workspace) -> Iterator[DataFrame]:
+    """For each size, the frequent ``tokens`` that occur in a long basket, as ``seen`` and ``blocked`` in all URLs.
+
+    A combination is not extended if all its URLs agree, or if it is in as many URLs as one of its parts.
+    Whatever contains it is then no more confident than a part, so no rule is lost.
+    """
+    if distinct.where("is_long").isEmpty():
+        return
+    basket = ["basket", "is_long", "seen", "blocked"]
+    held = distinct.selectExpr(*basket, "explode(url_tokens) AS token").selectExpr(
+        *basket, "array(token) AS tokens", "bigint(NULL) AS part_seen"
+    )
+    for size in range(1, max_tokens + 1):
+        counts = workspace.store(
+            held.groupBy("tokens")
+            .agg(*named(seen="sum(seen)", blocked="sum(blocked)", in_long="any(is_long)", part_seen="min(part_seen)"))
+            .where(f"in_long AND greatest(blocked, seen - blocked) >= {least} AND NOT (seen <=> part_seen)")
+            .select("tokens", "seen", "blocked")
+        )
+        yield counts
+        disputed = counts.where("blocked > 0 AND blocked < seen").selectExpr("tokens", "seen AS urls")
+        if size == max_tokens or disputed.isEmpty():
+            return
+        families = workspace.store(
+            held.join(broadcast_if_small(disputed), "tokens")
+            .groupBy(*basket, F.expr(f"slice(tokens, 1, {size - 1}) AS prefix"))
+            .agg(*named(endings=f"sort_array(collect_list(struct(tokens[{size - 1}] AS token, urls)))"))
+            .where("size(endings) > 1")
+        )
+        held = (
+            families.repartition(shuffle_tasks(distinct.sparkSession), "basket", "prefix")
+            .selectExpr("*", "posexplode(endings) AS (place, one)")
+            .selectExpr(*basket, "prefix", "one", "explode(slice(endings, place + 2, size(endings))) AS other")
+            .selectExpr(
+                *basket, "prefix || array(one.token, other.token) AS tokens", "least(one.urls, other.urls) AS part_seen"
+            )
+        )
+
+
+def _anchored(combinations: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The distinct rows, each with the rarest of its ``tokens`` as its ``anchor``."""
+    return (
+        combinations.withColumn("token", F.explode("tokens"))
         .join(broadcast_if_small(frequent), "token")
-        .groupBy("tokens", "verdict")
+        .groupBy(*combinations.columns)
         .agg(*named(anchor="min_by(token, struct(urls, token))"))
+        .selectExpr("tokens", "anchor", *combinations.drop("tokens").columns)
     )
 
 
