@@ -7,13 +7,14 @@ import re
 import urllib.request
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.support import KICK_OFF, archive, event, frame, records, shot, starting_xi, tuples
 from touchline.errors import InputError
 from touchline.operators.metrics import MetricTables
 from touchline.plans.reports import generate_match_commentary, match_prompts
 from touchline.plans.sql import statements
-from touchline.reports.commentary import ChatModel, commentary
+from touchline.reports.commentary import ChatModel, commentary, draft_comments
 from touchline.reports.html import with_pages
 from touchline.reports.markdown import NO_COMMENT_NOTE, NO_DATA, NO_METRICS_NOTICE, assemble, match_facts
 
@@ -124,3 +125,10 @@ def test_the_chat_model_sends_both_texts_and_survives_an_outage(monkeypatch):
 def test_a_model_that_never_answers_fails_the_job(spark, metrics):
     with pytest.raises(InputError, match="answered none of 3 prompts"):
         commentary(metrics, frame(spark, [], "context_candidates"), lambda instructions, prompt: None)
+
+
+def test_an_outage_fails_the_task_instead_of_leaving_matches_unasked(spark):
+    answers = iter(["Bien.", *[None] * 5, "Bien.", "Bien."])
+    played = MetricTables.of(archive(spark, [event(match_id=f"m{number}") for number in range(8)]))
+    with pytest.raises(PythonException, match="answered none of 5 prompts in a row"):
+        draft_comments(played, frame(spark, [], "context_candidates"), lambda *texts: next(answers), open_calls=1)

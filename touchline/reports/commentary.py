@@ -45,7 +45,7 @@ STAND_IN = (
 )
 STAND_IN_PLAYERS = "{involved} fue quien más participó en el juego y {valuable} quien más valor aportó."
 
-# After so many prompts in a row without an answer a task takes the model to be down, and asks no more.
+# After so many prompts in a row without an answer a task takes the model to be down, and fails to be retried.
 _MOST_SILENCES = 5
 
 _log = logging.getLogger(__name__)
@@ -92,7 +92,8 @@ def draft_comments(tables: MetricTables, contexts: DataFrame, model: Model, open
     """The model's unchecked comment on each match, with one call open per core or ``open_calls`` in all.
 
     The answers are written down straight away, so no later step or retry pays for them again. If there is
-    not a single one, the job fails.
+    not a single one, the job fails. No prompt is skipped: an outage fails its task, which Spark runs anew up to
+    ``spark.task.maxFailures`` times before it fails the job.
     """
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,8 +101,10 @@ def draft_comments(tables: MetricTables, contexts: DataFrame, model: Model, open
         for batch in batches:
             bodies = []
             for prompt in batch["prompt"]:
-                bodies.append(model(INSTRUCTIONS, prompt) if silences < _MOST_SILENCES else None)
+                bodies.append(model(INSTRUCTIONS, prompt))
                 silences = silences + 1 if bodies[-1] is None else 0
+                if silences == _MOST_SILENCES:
+                    raise InputError(f"The model answered none of {silences} prompts in a row.")
             yield batch.assign(body=bodies)
 
     tasks = open_calls or contexts.sparkSession.sparkContext.defaultParallelism
