@@ -72,7 +72,9 @@ def test_mined_rules_equal_those_from_trying_every_combination(spark, urls):
         for combination in (each for size in (1, 2, 3) for each in itertools.combinations(tokens, size)):
             seen[combination] += 1
             agreeing[combination, verdict] += 1
-    good = {rule: n / seen[rule[0]] for rule, n in agreeing.items() if n >= 20 and n / seen[rule[0]] >= 0.6}
+    rows = Counter(verdict for _, _, verdict in urls())
+    supported = {rule: n / seen[rule[0]] for rule, n in agreeing.items() if n >= 0.05 * rows[rule[1]]}
+    good = {rule: confidence for rule, confidence in supported.items() if confidence >= 0.6}
     expected = sorted(
         (list(tokens), verdict, agreeing[tokens, verdict], confidence)
         for (tokens, verdict), confidence in good.items()
@@ -128,6 +130,19 @@ def test_seed_words_block_their_hosts_and_a_listed_path_does_not_spread_to_other
     assert tuples(judge_urls(urls, mine_rules(seed_labels(urls))), "page_id", "verdict") == list(enumerate(expected))
 
 
+def test_a_seed_word_blocks_a_host_too_rare_for_any_rule_unless_the_list_allows_it(spark):
+    pages = ["http://casino.test/en/", "http://poker.org/fr/", *(f"http://library.test/en/{n}" for n in range(60))]
+    urls = apply_list(corpus(spark, enumerate(pages), PAGES), queries.URL_LIST)
+    judged = judge_urls(urls, mine_rules(seed_labels(urls)))
+    assert tuples(judged.where("verdict = 'block'"), "page_id", "mined_rule", "confidence") == [(0, None, None)]
+
+
+def test_support_is_a_share_of_the_rows_with_the_same_verdict(spark):
+    rows = [("library", "/", "allow")] * 3000 + [("scam", "/", "block")] * 3 + [("kiosk", "/", "allow")] * 3
+    rules = mine_rules(frame(spark, rows, LABELLED))
+    assert tuples(rules, "tokens", "verdict") == [(["host:library"], "allow"), (["host:scam"], "block")]
+
+
 def test_the_query_judges_every_page_and_follows_the_list(spark):
     pages = dict(table_rows("pages", "page_id", "url"))
     rows = tuples(queries.url_verdicts(spark, data_dir()), "page_id", "host", "path", "rule", "verdict")

@@ -14,7 +14,7 @@ from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.sql import literal, named
@@ -67,8 +67,7 @@ def seed_labels(urls: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> Data
     URLs with nothing against them must count too. Otherwise a list that blocks one site's ``/de/`` pages
     would teach, unopposed, that German pages are to be blocked everywhere.
     """
-    seeded = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(seed_words)).cast("array<string>"))
-    verdict = F.coalesce(F.when(seeded, BLOCK), "verdict", F.lit(ALLOW))
+    verdict = F.coalesce(F.when(_seeded(seed_words), BLOCK), "verdict", F.lit(ALLOW))
     return urls.select("host", "path", verdict.alias("verdict"))
 
 
@@ -78,8 +77,8 @@ def mine_rules(
     """Rules from all rows of ``labelled`` (host, path, verdict) that say allow or block.
 
     A rule has up to ``max_tokens`` ``tokens``, the rarest of them as its ``anchor``, a ``verdict``, its
-    ``support`` in rows and its ``confidence``. Support must be ``min_support`` of the rows and two at least;
-    ties with either bound count. Without labels there are no rules.
+    ``support`` in rows and its ``confidence``. Support must be ``min_support`` of the rows with that
+    verdict and two at least; ties with either bound count. Without labels there are no rules.
     """
     spark = labelled.sparkSession
     with Workspace(spark, "url-rules") as workspace:
@@ -88,13 +87,16 @@ def mine_rules(
                 "monotonically_increasing_id() AS example", f"{_tokens()} AS url_tokens", "verdict AS label"
             )
         )
-        total = examples.count()
-        if not total:
+        totals = examples.groupBy("label").count().collect()
+        if not totals:
             return empty_table(spark, _RULES)
-        least = max(2, math.ceil(min_support * total))
+        least = {label: max(2, math.ceil(min_support * total)) for label, total in totals}
         occurrences = examples.selectExpr("example", "label", "explode(url_tokens) AS token")
         frequent = workspace.store(
-            occurrences.groupBy("token").agg(*named(urls="count(*)")).where(F.col("urls") >= least)
+            occurrences.groupBy("token")
+            .agg(*named(seen="count(*)", blocked=f"count_if(label = '{BLOCK}')"))
+            .where(_supported(least))
+            .selectExpr("token", "seen AS urls")
         )
         baskets = workspace.store(
             occurrences.join(broadcast_if_small(frequent), "token")
@@ -117,15 +119,17 @@ def mine_rules(
             reduce(DataFrame.unionByName, counted)
             .selectExpr("tokens", "seen", by_verdict)
             .selectExpr("tokens", "verdict", "support", "support / seen AS confidence")
-            .where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
+            .where(" OR ".join(f"(verdict = '{verdict}' AND support >= {rows})" for verdict, rows in least.items()))
+            .where(F.col("confidence") >= min_confidence)
         )
         confident = workspace.store(_anchored(rules, frequent))
         return materialize(_without_redundant(confident))
 
 
-def judge_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
+def judge_urls(urls: DataFrame, rules: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> DataFrame:
     """The rows of ``apply_list`` with a ``verdict`` for all: the list's, else the best mined rule's, else allow.
 
+    A host with one of the ``seed_words`` is blocked however rare it is, unless the list allows the URL.
     ``mined_rule`` and its ``confidence`` are set where one decided. Ties go to block, then to more support.
     A URL without host and path matches no rule. Null ids and repeated rows are judged like any other, and an
     empty table gives an empty result.
@@ -138,9 +142,22 @@ def judge_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
             "url_tokens AS judged", "verdict AS mined_verdict", "array_join(tokens, ' ') AS mined_rule", "confidence"
         )
     )
-    decided = tokenised.join(broadcast_if_small(best), F.expr("url_tokens = judged AND verdict IS NULL"), "left")
-    verdict = f"coalesce(verdict, mined_verdict, '{ALLOW}') AS verdict"
-    return decided.selectExpr("page_id", "host", "path", "rule", verdict, "mined_rule", "confidence")
+    seeded = _seeded(seed_words)
+    applies = F.expr("url_tokens = judged AND verdict IS NULL") & ((F.col("mined_verdict") == BLOCK) | ~seeded)
+    decided = tokenised.join(broadcast_if_small(best), applies, "left")
+    verdict = F.coalesce("verdict", "mined_verdict", F.when(seeded, BLOCK), F.lit(ALLOW)).alias("verdict")
+    return decided.select("page_id", "host", "path", "rule", verdict, "mined_rule", "confidence")
+
+
+def _seeded(seed_words: Sequence[str]) -> Column:
+    words = F.split(F.coalesce("host", F.lit("")), "[^a-z]+")
+    return F.arrays_overlap(words, F.lit(list(seed_words)).cast("array<string>"))
+
+
+def _supported(least: dict[str, int]) -> str:
+    """Whether the rows ``seen``, of which some are ``blocked``, hold the ``least`` that either verdict needs."""
+    support = {BLOCK: "blocked", ALLOW: "seen - blocked"}
+    return " OR ".join(f"{support[verdict]} >= {rows}" for verdict, rows in least.items())
 
 
 def _tokens() -> str:
@@ -153,25 +170,31 @@ def _tokens() -> str:
 
 
 def _grown_combinations(
-    short: DataFrame, distinct: DataFrame, frequent: DataFrame, least: int, max_tokens: int, workspace: Workspace
+    short: DataFrame,
+    distinct: DataFrame,
+    frequent: DataFrame,
+    least: dict[str, int],
+    max_tokens: int,
+    workspace: Workspace,
 ) -> Iterator[DataFrame]:
     """The ``tokens`` that are frequent in the ``short`` baskets alone, as ``seen`` and ``blocked`` in all URLs."""
-    total = short.count()
-    if total < least:
+    grown = [
+        FPGrowth(minSupport=(least[label] - 0.5) / total, numPartitions=shuffle_tasks(short.sparkSession))
+        .fit(short.where(F.col("label") == label).selectExpr("url_tokens AS items"))
+        .freqItemsets.selectExpr("sort_array(items) AS tokens")
+        for label, total in short.groupBy("label").count().collect()
+        if total >= least[label]
+    ]
+    if not grown:
         return
-    growth = FPGrowth(minSupport=(least - 0.5) / total, numPartitions=shuffle_tasks(short.sparkSession))
-    verdicts = f"array('{ALLOW}', '{BLOCK}')"
-    itemsets = (
-        growth.fit(short.selectExpr("array_append(url_tokens, label) AS items"))
-        .freqItemsets.where(f"arrays_overlap(items, {verdicts})")
-        .selectExpr(f"sort_array(array_except(items, {verdicts})) AS tokens")
-        .where(F.size("tokens") <= max_tokens)
-    )
+    itemsets = reduce(DataFrame.union, grown).where(F.size("tokens") <= max_tokens)
     candidates = workspace.store(_anchored(itemsets, frequent))
     yield _matches(distinct, candidates).groupBy("tokens").agg(*named(seen="sum(seen)", blocked="sum(blocked)"))
 
 
-def _long_combinations(distinct: DataFrame, least: int, max_tokens: int, workspace: Workspace) -> Iterator[DataFrame]:
+def _long_combinations(
+    distinct: DataFrame, least: dict[str, int], max_tokens: int, workspace: Workspace
+) -> Iterator[DataFrame]:
     """For each size, the frequent ``tokens`` that occur in a long basket, as ``seen`` and ``blocked`` in all URLs.
 
     A combination is not extended if all its URLs agree, or if it is in as many URLs as one of its parts.
@@ -187,7 +210,7 @@ def _long_combinations(distinct: DataFrame, least: int, max_tokens: int, workspa
         counts = workspace.store(
             held.groupBy("tokens")
             .agg(*named(seen="sum(seen)", blocked="sum(blocked)", in_long="any(is_long)", part_seen="min(part_seen)"))
-            .where(f"in_long AND greatest(blocked, seen - blocked) >= {least} AND NOT (seen <=> part_seen)")
+            .where(f"in_long AND ({_supported(least)}) AND NOT (seen <=> part_seen)")
             .select("tokens", "seen", "blocked")
         )
         yield counts
