@@ -79,6 +79,17 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, reque
     assert not runs_python(result)
 
 
+def test_a_term_discloses_an_entity_from_anywhere_in_its_documents(spark):
+    rows = [(number, f"{prose(0, 60)} note{number} to") for number in range(100)]
+    rows += [(100 + n, f"Wren wrote.\n\n{prose(0, 60)}\n\nnote{n} to ana@mail.test") for n in range(4)]
+    rows += [(110 + n, "They wrote.") for n in range(4)]
+    docs = corpus(spark, rows)
+    found = sanitise(docs, find_disclosures(docs)).where("size(spans) > 0").select("doc_id", "spans.kind", "text")
+    assert tuples(found) == [
+        (100 + n, ["email", "term"], f" wrote.\n\n{prose(0, 60)}\n\nnote{n} to [EMAIL]") for n in range(4)
+    ]
+
+
 def test_named_entities_are_protected_and_a_taxonomy_generalises_safely(spark):
     rows = [(doc_id, text.replace("ana@mail.test", "ana o'neil (jr.)")) for doc_id, text in linked_corpus()]
     docs = corpus(spark, rows)

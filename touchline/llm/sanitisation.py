@@ -33,9 +33,9 @@ class Policy(NamedTuple):
     """What is protected, and how much may be revealed of it.
 
     ``protected`` lists phrases, in any case, beside the direct identifiers. A term co-occurs with an entity
-    within ``reach`` code points of it, and must do so in ``min_contexts`` documents and different
-    surroundings, so that neither chance nor the copies of one page make a link. From a disclosure of
-    ``generalise_at`` it is generalised, and from ``remove_at`` removed; ties count.
+    anywhere in its documents, and must do so in ``min_contexts`` documents that differ in the terms within
+    ``reach`` code points of the entity, so that neither chance nor the copies of one page make a link. From a
+    disclosure of ``generalise_at`` it is generalised, and from ``remove_at`` removed; ties count.
     """
 
     protected: Sequence[str] = ()
@@ -62,11 +62,10 @@ def find_disclosures(docs: DataFrame, policy: Policy = Policy(), taxonomy: DataF
             .groupBy(*KEY)
             .agg(*named(mentions="first(mentions)", copies="count(*)"))
         )
-        pairs = workspace.store(_co_occurrences(mentioning, policy.min_contexts, workspace))
-        frequencies = postings.groupBy("term").agg(*named(with_term="count(*)"))
-        disclosing = workspace.store(
-            _disclosing_terms(frequencies.join(broadcast_if_small(pairs), "term"), docs.count(), policy)
-        )
+        n_docs = docs.count()
+        holders = _holders(mentioning, n_docs, policy, workspace)
+        pairs = _co_occurrences(texts, postings, holders, policy.min_contexts, workspace)
+        disclosing = workspace.store(_disclosing_terms(pairs, n_docs, policy))
         by_document = workspace.store(
             postings.join(broadcast_if_small(_with_replacements(disclosing, policy, taxonomy)), "term")
             .groupBy(*KEY)
@@ -123,6 +122,11 @@ def _terms(text: str) -> str:
     return f"array_distinct(transform(array_distinct({all_matches(text, _TERM)}), term -> lower(term)))"
 
 
+def _uses(text: str) -> str:
+    """The lower-case terms of a text, each as often as it occurs."""
+    return f"transform({all_matches(text, _TERM)}, term -> lower(term))"
+
+
 def _mentions(finders: dict[str, Finder], reach: int) -> str:
     """The spans of the protected entities, each with the terms that lie wholly within ``reach`` of it."""
     # The text is padded, so that each side can be cut one code point too long and lose the term that touches the cut.
@@ -137,24 +141,50 @@ def _mentions(finders: dict[str, Finder], reach: int) -> str:
     )
 
 
-def _co_occurrences(mentioning: DataFrame, min_contexts: int, workspace: Workspace) -> DataFrame:
-    """For each well-attested pair of entity and ``term``, the documents ``with_both`` and ``with_entity``."""
+def _holders(mentioning: DataFrame, n_docs: int, policy: Policy, workspace: Workspace) -> DataFrame:
+    """Each well-attested ``entity`` in each of its documents, with its ``context`` and its ``own`` terms there.
+
+    A term in more than ``most_with_term`` documents stays under ``generalise_at`` even if it is in all those
+    ``with_entity``.
+    """
     entity = "xxhash64(kind, IF(kind IN ('card', 'phone'), regexp_replace(value, '[^0-9]', ''), lower(value)))"
-    mentions = mentioning.selectExpr(*KEY, "copies", "inline(mentions)").withColumn("entity", F.expr(entity))
+    held = workspace.store(
+        mentioning.selectExpr(*KEY, "copies", "inline(mentions)")
+        .selectExpr(*KEY, "copies", f"{entity} AS entity", "xxhash64(nearby) AS context", f"{_uses('value')} AS own")
+        .groupBy(*KEY, "copies", "entity")
+        .agg(*named(context="xxhash64(sort_array(collect_set(context)))", own="flatten(collect_list(own))"))
+    )
+    most = f"ceil(with_entity * pow({n_docs} / with_entity, {1 - policy.generalise_at}D))"
     entities = workspace.store(
-        mentions.select(*KEY, "copies", "entity")
-        .distinct()
-        .groupBy("entity")
-        .agg(*named(with_entity="sum(copies)"))
-        .where(F.col("with_entity") >= min_contexts)
+        held.groupBy("entity")
+        .agg(*named(with_entity="sum(copies)", contexts="count(DISTINCT context)"))
+        .where(F.col("contexts") >= policy.min_contexts)
+        .selectExpr("entity", "with_entity", f"{most} AS most_with_term")
+    )
+    return workspace.store(held.join(broadcast_if_small(entities), "entity"))
+
+
+def _co_occurrences(
+    texts: DataFrame, postings: DataFrame, holders: DataFrame, min_contexts: int, workspace: Workspace
+) -> DataFrame:
+    """For each pair of entity and ``term`` that may disclose, the documents ``with_both`` and with each.
+
+    A term does not co-occur with an entity by being a part of it; it must also stand outside its mentions.
+    """
+    (most,) = holders.selectExpr("coalesce(max(most_with_term), 0)").first()
+    frequencies = postings.where(F.lit(most > 0)).groupBy("term").agg(*named(with_term="count(*)"))
+    rare = workspace.store(frequencies.where(F.col("with_term").between(min_contexts, most)))
+    uses = (
+        texts.join(broadcast_if_small(holders.select(*KEY)), KEY, "left_semi")
+        .selectExpr(*KEY, f"explode({_uses('text')}) AS term")
+        .join(broadcast_if_small(rare), "term")
+        .groupBy(*KEY, "term", "with_term")
+        .agg(*named(uses="count(*)"))
     )
-    pair = ["entity", "with_entity", "term"]
     return (
-        mentions.join(broadcast_if_small(entities), "entity")
-        .selectExpr("*", "xxhash64(nearby) AS context", "explode(nearby) AS term")
-        .groupBy(*pair, *KEY, "copies")
-        .agg(*named(context="min(context)"))
-        .groupBy(*pair)
+        uses.join(broadcast_if_small(holders), KEY)
+        .where("with_term <= most_with_term AND uses > copies * (size(own) - size(array_remove(own, term)))")
+        .groupBy("entity", "with_entity", "term", "with_term")
         .agg(*named(with_both="sum(copies)", contexts="count(DISTINCT context)"))
         .where(F.col("contexts") >= min_contexts)
     )
