@@ -14,6 +14,7 @@ from touchline.operators.joins import having_key
 from touchline.operators.ordering import top_rows
 from touchline.operators.shaping import conform
 from touchline.operators.sizing import broadcast_if_small, spread
+from touchline.retrieval.blocks import asked_weights
 from touchline.retrieval.chunks import chunk_notes
 from touchline.session import in_parallel
 from touchline.sources.folders import Folder, new_folder_writer
@@ -81,22 +82,9 @@ def index_for_queries(texts: DataFrame, queries: DataFrame) -> TextIndex:
 
     All other terms still count towards a text's length, but are summed up where they are found.
     """
-    counts, total = materialize(term_counts(texts, ["doc_id"])), texts.count()
-    asked = term_counts(queries, ["query_id"], "query_text").selectExpr("term", "true AS is_asked").distinct()
-    marked = vocabulary_of(counts, total).join(broadcast_if_small(asked), "term", "left")
-    # Most terms occur in a single text. They all have the same idf, so they need not be listed.
-    listed = materialize(marked.where("is_asked OR chunks > 1"))
-
-    square = f"pow(term_count * coalesce(idf, {_idf(total, '1')}), 2)"
-    parts = (
-        counts.join(broadcast_if_small(listed), "term", "left")
-        .groupBy("doc_id", *named(term="IF(is_asked, term, NULL)"))
-        .agg(*named(term_count="sum(term_count)", square=f"sum({square})"))
-    )
-    weight = "sqrt(square / sum(square) OVER (PARTITION BY doc_id)) AS weight"
-    weights = parts.selectExpr("doc_id", "term", "term_count", weight).where("term IS NOT NULL")
-    weights = materialize(weights.selectExpr("*", "0 AS bucket"))
-    vocabulary = listed.where("is_asked").selectExpr("* EXCEPT (is_asked)", "0 AS bucket")
+    total = texts.count()
+    weights = materialize(asked_weights(texts, queries, total).selectExpr("*", "0 AS bucket"))
+    vocabulary = materialize(vocabulary_of(weights, total).selectExpr("*", "0 AS bucket"))
     return TextIndex(_with_digests(texts), vocabulary, weights, _champions_of(weights, vocabulary))
 
 
