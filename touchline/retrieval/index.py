@@ -13,7 +13,7 @@ from touchline.functions.text import tokens
 from touchline.operators.joins import having_key
 from touchline.operators.ordering import top_rows
 from touchline.operators.shaping import conform
-from touchline.operators.sizing import broadcast_if_small, spread
+from touchline.operators.sizing import broadcast_if_small, lookup_side, spread
 from touchline.retrieval.blocks import asked_weights
 from touchline.retrieval.chunks import chunk_notes
 from touchline.session import in_parallel
@@ -93,7 +93,7 @@ def _with_digests(texts: DataFrame) -> DataFrame:
 
 
 def _champions_of(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    common = broadcast_if_small(vocabulary.where(f"chunks > {CHAMPIONS}").select("term"))
+    common = lookup_side(vocabulary.where(f"chunks > {CHAMPIONS}").select("term"))
     return top_rows(having_key(weights, "term", common), ["term"], CHAMPIONS_FIRST, CHAMPIONS).drop("rank")
 
 
