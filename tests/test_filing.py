@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import frame, tuples
 from touchline.jobs.export import export_tables
+from touchline.jobs.maintenance import folder_inventory
 from touchline.sources.filing import write_in_folders
 from touchline.sources.folders import Folder
 from touchline.sources.warehouse import Warehouse
@@ -21,6 +22,15 @@ def test_an_export_of_many_small_folders_is_a_few_files(spark, tmp_path):
     assert exported.count() == 300 and len(exported.inputFiles()) <= spark.sparkContext.defaultParallelism
 
 
+def test_a_fragmented_store_is_read_by_few_tasks_and_compacted_to_a_file_per_folder(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path))["events"]
+    for _ in range(3):
+        store.add(many_matches(spark, 80))
+    assert store.read().rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    store.compact()
+    assert tuples(folder_inventory(store), "events", "files") == [(3, 1)] * 80
+
+
 def test_a_mounted_disk_gets_the_same_folders_and_rows_as_any_other_file_system(spark, tmp_path, monkeypatch):
     def written(name):
         write_in_folders(rows, ["team"], str(tmp_path / name))
@@ -36,7 +46,7 @@ def test_a_mounted_disk_gets_the_same_folders_and_rows_as_any_other_file_system(
 
 
 def test_a_folder_whose_write_failed_is_not_marked_complete(spark, tmp_path):
-    rows = spark.range(0, 4, 1, 4).selectExpr("string(id) AS team", "IF(id = 3, raise_error('lost midway'), 1) AS goals")
+    rows = spark.range(0, 4, 1, 4).selectExpr("string(id) AS team", "IF(id = 3, raise_error('lost midway'), 1) AS n")
     with pytest.raises(Exception, match="lost midway"):
         write_in_folders(rows, ["team"], str(tmp_path / "table"))
     assert not (tmp_path / "table" / "_SUCCESS").exists()
