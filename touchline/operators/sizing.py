@@ -19,6 +19,7 @@ _DEFAULTS = {SMALL_INPUT_BYTES: 8 << 20, ROWS_PER_TASK: 200_000}
 # A Parquet row group of up to this size is read by one task, however the file is split.
 _ROW_GROUP_BYTES = 128 << 20
 _BYTES_WORTH_A_TASK = 64 << 10
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def _setting(spark: SparkSession, name: str) -> int:
@@ -84,6 +85,14 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key) if tasks else rows
 
 
+def in_portions(rows: DataFrame, key: str, portion_bytes: int) -> DataFrame:
+    """Deal ``rows`` out by ``key``, about ``portion_bytes`` of input to a task at most, for work held in memory."""
+    size = input_bytes(rows)
+    portions = -(-size // portion_bytes) if size < _UNKNOWN_BYTES else shuffle_tasks(rows.sparkSession)
+    tasks = max(portions, tasks_to_spread(rows) or 1)
+    return rows.repartition(tasks, key) if tasks > 1 else rows
+
+
 def hot_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
     """The groups with too many rows for one task, each with the ``pieces`` to cut it into; None without any."""
     if is_small(rows):

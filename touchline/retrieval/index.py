@@ -13,7 +13,7 @@ from touchline.functions.text import tokens
 from touchline.operators.joins import having_key
 from touchline.operators.ordering import top_rows
 from touchline.operators.shaping import conform
-from touchline.operators.sizing import broadcast_if_small, lookup_side, spread
+from touchline.operators.sizing import broadcast_if_small, in_portions, lookup_side
 from touchline.retrieval.blocks import asked_weights
 from touchline.retrieval.chunks import chunk_notes
 from touchline.session import in_parallel
@@ -27,6 +27,8 @@ CHAMPIONS_FIRST = ["weight DESC", "doc_id"]
 
 _WEIGHTS = "doc_id string, term string, term_count bigint, weight double, bucket int"
 _LEAST_BUCKETS, _WEIGHTS_PER_BUCKET = 8, 20_000_000
+# While terms are counted, a byte of stored text takes a hundred and more in memory.
+_COUNTED_BYTES_PER_TASK = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class TextIndex:
 
 def term_counts(texts: DataFrame, key: list[str], text: str = "text") -> DataFrame:
     """How often each word, and each pair of successive words, occurs in each text."""
-    words = spread(texts, key[0]).selectExpr(*key, f"{tokens(text)} AS words")
+    words = in_portions(texts, key[0], _COUNTED_BYTES_PER_TASK).selectExpr(*key, f"{tokens(text)} AS words")
     successive = words.selectExpr(
         *key, "inline(arrays_zip(words, slice(words, 2, array_size(words)))) AS (word, following)"
     )
