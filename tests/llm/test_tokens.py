@@ -68,6 +68,15 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     assert lengths.tolist() == [len(ids_of(text, 2)) for text in texts]
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_closing_marks(spark, monkeypatch):
+    monkeypatch.setattr(tokenization, "_CACHED_WORDS", 8)
+    encoder = TextEncoder(spark, tokenizer_file(queries.TOKENIZER), 2)
+    text = " ".join(word + mark for word in "pase Pase PASE área Área gol Gol".split() for mark in ("", ",", "."))
+    for _ in range(2):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text, 2)
+        assert sorted(encoder._state.value["cache"][0].to_pylist()) == ["", ",", ".", "gol", "pase", "área"]
+
+
 def test_every_latin_character_encodes_alike_alone_and_beside_letters_and_marks(encoder):
     texts = [f"{each} A{each}z ab{each} {each}.,;:!?#$%&*)\" x.{each}" for each in map(chr, range(0x250))]
     assert encoder.encode(pa.array(texts))[0].tolist() == [each for text in texts for each in ids_of(text, 2)]

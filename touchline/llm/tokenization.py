@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import os
-import re
-import struct
+from collections.abc import Iterable
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -39,9 +39,11 @@ _WORDWISE_NORMALISERS = (_NFC, {"type": "NFD"}, _SINGLE_SPACES, _LOWER_CASE)
 _WORDWISE_SPLITTERS = ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _SPLIT_BY_CLASS)
 
 # These steps do no more to Latin letters followed by marks than to put the letters in lower case and part
-# the two. So each part of such a word is looked up by itself, and goes straight to the tokenizer's model.
+# the two. So each part of such a word is looked up by itself, and the letters go straight to the tokenizer's model.
 _PLAIN_STEPS = [_NFC, _SINGLE_SPACES, _LOWER_CASE, _SPLIT_BY_CLASS, _AS_BYTES]
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*)\"]*)")
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = '.,;:!?#$%&*)"'
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
 # In a byte-level vocabulary the bytes that do not print are spelled with the characters from U+0100 on.
 _BYTE_SPELLING = {byte: 0x100 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
@@ -64,16 +66,16 @@ class TextEncoder:
         self._end_id = end_id
         self._wordwise, self._plain = _shortcuts(json.loads(definition))
         # A worker keeps a broadcast value from task to task, and with it the tokenizer and words put there.
-        self._state: Broadcast = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+        self._state: Broadcast = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in order, and how many each has. A null text is an empty one."""
         if self._wordwise:
             words = split_words(texts)
-            entries = _joined(self._remembered(words.vocabulary.to_numpy(zero_copy_only=False).tolist()))
+            entries = self._by_parts(words.vocabulary) if self._plain else self._remembered(words.vocabulary)
             ids, lengths = ragged.substitute(words.codes, words.lengths, *entries)
         else:
-            ids, lengths = _joined(self._encoded(texts.fill_null("").to_pylist()))
+            ids, lengths = self._encoded(texts.fill_null(""))
         return np.insert(ids, np.cumsum(lengths), self._end_id), lengths + 1
 
     def _tokenizer(self) -> Tokenizer:
@@ -86,43 +88,54 @@ class TextEncoder:
             state["tokenizer"].no_padding()
         return state["tokenizer"]
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [
-            _as_bytes(encoding.ids)
-            for some in batched(texts, _WORDS_AT_ONCE)
+    def _encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _joined(
+            encoding.ids
+            for some in batched(texts.to_pylist(), _WORDS_AT_ONCE)
             for encoding in self._tokenizer().encode_batch_fast(list(some), add_special_tokens=False)
-        ]
+        )
+
+    def _modelled(self, letters: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of runs of lower-case Latin letters."""
+        spelled = " ".join(letters.to_numpy(zero_copy_only=False)).encode().decode("latin-1").translate(_BYTE_SPELLING)
+        runs = spelled.split(" ".translate(_BYTE_SPELLING)) if spelled else []
+        return _joined([token.id for token in tokens] for tokens in map(self._tokenizer().model.tokenize, runs))
+
+    def _by_parts(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words``; those that differ only in case or closing marks take up one entry of the cache."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+        parts = pa.concat_arrays([heads, marks]).dictionary_encode()
+        codes = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        return ragged.substitute(codes, np.full(len(words), 2), *self._remembered(parts.dictionary))
+
+    def _remembered(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct ``words``. Python touches only those that are not in the cache."""
+        known, ids, lengths = self._state.value.get("cache", (words[:0], *_joined([])))
+        places = np.full(len(words), -1)
+        found = pc.index_in(known, words).fill_null(-1).to_numpy()
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._plain
+        for some, encode in ((new[is_plain], self._modelled), (new[~is_plain], self._encoded)):
+            places[some] = len(known) + np.arange(len(some))
+            known = pa.concat_arrays([known, words.take(some)])
+            ids, lengths = map(np.concatenate, zip((ids, lengths), encode(words.take(some))))
 
-    def _remembered(self, words: list[str]) -> list[bytes]:
-        known, model = self._state.value["words"], self._tokenizer().model
         # Frequent words turn up early, so the newest entries are the ones to give up.
-        for _ in range(len(known) - _CACHED_WORDS):
-            known.popitem()
+        kept = lengths[:_CACHED_WORDS]
+        self._state.value["cache"] = known[:_CACHED_WORDS], ids[: kept.sum()], kept
+        return ragged.gather(ids, ragged.starts_of(lengths)[places], lengths[places]), lengths[places]
 
-        def part_ids(part: str) -> bytes:
-            if (ids := known.get(part)) is None:
-                spelled = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_SPELLING)
-                ids = known[part] = _as_bytes([token.id for token in model.tokenize(spelled)])
-            return ids
 
-        found, others = list(map(known.get, words)), []
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            if self._plain and (parts := _PLAIN_WORD.fullmatch(words[place])):
-                found[place] = known[words[place]] = part_ids(parts[1].lower()) + part_ids(parts[2])
-            else:
-                others.append(place)
-        for place, ids in zip(others, self._encoded([words[place] for place in others])):
-            found[place] = known[words[place]] = ids
-        return found
-
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return np.frombuffer(b"".join(encoded), ID_TYPE), sizes // ID_TYPE.itemsize
+def _joined(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = [], []
+    for some in encoded:
+        ids += some
+        lengths.append(len(some))
+    return np.array(ids, ID_TYPE), np.array(lengths, np.int64)
 
 
 def _shortcuts(definition: dict) -> tuple[bool, bool]:
