@@ -101,9 +101,9 @@ def asked_weights(texts: DataFrame, queries: DataFrame, total: int) -> DataFrame
     blocks = _blocks(texts, "doc_id", "text", shards)
     held = blocks.applyInArrow(ask, _REQUESTS)
     asked = _blocks(queries, "query_id", "query_text", _block_count(queries, "query_text")).applyInArrow(ask, _REQUESTS)
-    replies = _dealt(held, "shard", shards).cogroup(_dealt(asked, "shard", shards)).applyInArrow(_answer, _REPLIES)
+    replies = dealt(held, "shard", shards).cogroup(dealt(asked, "shard", shards)).applyInArrow(_answer, _REPLIES)
     weights = f"doc_id {dict(texts.dtypes)['doc_id']}, term string, term_count bigint, weight double"
-    return blocks.cogroup(_dealt(replies, "block", shards)).applyInArrow(weigh, weights)
+    return blocks.cogroup(dealt(replies, "block", shards)).applyInArrow(weigh, weights)
 
 
 def _block_count(rows: DataFrame, text: str) -> int:
@@ -115,10 +115,11 @@ def _blocks(rows: DataFrame, key: str, text: str, count: int) -> GroupedData:
     # Exploding a list of one keeps the filter below from tokenising every text a second time.
     words = f"explode(array(array_join({tokens(text)}, ' '))) AS words"
     worded = rows.selectExpr(f"int(pmod(xxhash64({key}), {count})) AS block", f"{key} AS id", words)
-    return _dealt(worded.where("words != ''"), "block", count)
+    return dealt(worded.where("words != ''"), "block", count)
 
 
-def _dealt(rows: DataFrame, key: str, tasks: int) -> GroupedData:
+def dealt(rows: DataFrame, key: str, tasks: int) -> GroupedData:
+    """The groups of ``rows`` by ``key``, in a number of ``tasks`` that Spark does not lower."""
     return rows.repartition(tasks, key).groupBy(key)
 
 

@@ -17,6 +17,7 @@ from touchline.operators.joins import having_key, union_all
 from touchline.operators.ordering import top_rows
 from touchline.operators.sizing import broadcast_if_small, lookup_side, rows_per_task, shuffle_tasks
 from touchline.retrieval.index import CHAMPIONS, CHAMPIONS_FIRST, TextIndex, term_counts, unit_vectors
+from touchline.retrieval.prefixes import leading_chunks
 from touchline.session import in_parallel
 from touchline.sources.scratch import materialize
 
@@ -25,32 +26,20 @@ DEFAULT_HITS = 4
 # Scores are compared at six decimals, so that copies tie whatever order their terms were added in.
 COMPARABLE_SCORE = "floor(score * 1e6 + 0.5D)"
 _BEST_FIRST = [f"{COMPARABLE_SCORE} DESC", "doc_id"]
-_TIE_MARGIN = 2e-6
 
 # Up to so many terms are looked up with a filter that the scan can use. More are in every bucket anyway.
 _MOST_FILTER_TERMS = 2000
 
-# The exact search takes only a few of each term's champions, as it only needs a first guess from them.
 _RESCORED_PER_HIT = 10
-_CHAMPIONS_TO_GUESS = 32
-_GUESSED_PER_HIT = 2
 
-# Shuffling a row costs about this many products of two weights. Finding the contenders shuffles each weight
-# so many times more, and costs some products for each row that the cluster could have handled in the meantime.
-_PRODUCTS_PER_SHUFFLE = 20
-_SHUFFLES_PER_WEIGHT = 4
+# Finding the leading chunks costs about this many products of two weights for each weight that it reads,
+# and some more for each row that the cluster could have handled in the meantime.
+_PRODUCTS_PER_WEIGHT = 4
 _PRODUCTS_PER_ROW = 4
 
 # The sums of so many products fit into a task's memory.
 _PRODUCTS_PER_TASK = 4_000_000
 
-# A term is shared if more than so many queries and more than so many chunks hold it.
-_SHARED_ABOVE = 32
-
-# The part of the score to reach that minor terms may make up. More skips more weights, but lets
-# more chunks through as contenders.
-_MINOR_SHARE = 0.7
-
 
 class _Terms(NamedTuple):
     """Stored query vectors and their largest ``k``.
@@ -70,17 +59,14 @@ def search(queries: DataFrame, index: TextIndex, *, prune: bool | None = None) -
     """The ``k`` best chunks for each query, exactly.
 
     Words that many queries share put most of the corpus within reach of each of them. With ``prune``,
-    only the chunks that can still reach a query's top ``k`` are scored. The result is the same, and
-    by default the cheaper way is taken.
+    those words are scored once, and only the chunks that can still reach a query's top ``k`` are shuffled.
+    The result is the same, and by default the cheaper way is taken.
     """
     terms = _query_terms(queries, index)
     postings = _looked_up(index.postings, terms)
     if not (_pruning_pays(terms) if prune is None else prune):
         return _best(_accumulate(terms.rows, postings, terms.products), terms.most_hits)
-    # Copies of a text tie on every query, so only the first few of them can ever be hits.
-    first_copies = top_rows(index.chunks.select("doc_id", "digest"), ["digest"], ["doc_id"], terms.most_hits)
-    postings = materialize(postings.join(first_copies, "doc_id", "left_semi"))
-    return _best(_rescore(_contenders(terms, postings), terms.rows, postings), terms.most_hits)
+    return _best(_scores(leading_chunks(terms.rows, postings, terms.weights, terms.most_hits)), terms.most_hits)
 
 
 def search_approximately(queries: DataFrame, index: TextIndex, champions: int = CHAMPIONS) -> DataFrame:
@@ -121,7 +107,7 @@ def _query_terms(queries: DataFrame, index: TextIndex) -> _Terms:
     counts = term_counts(_wanted(queries), ["query_id", "k"], "query_text")
     vectors = unit_vectors(counts, index.vocabulary, "query_id")
     rows = materialize(
-        vectors.selectExpr("query_id", "k", "term", "term_count", "bucket", "chunks", "weight AS query_weight")
+        vectors.selectExpr("query_id", "k", "term", "term_count", "idf", "bucket", "chunks", "weight AS query_weight")
     )
     by_term = rows.groupBy("term", "bucket", "chunks").agg(*named(k="max(k)", products="sum(chunks)"))
     listed, (most_hits, weights, products) = in_parallel(
@@ -145,8 +131,7 @@ def _looked_up(weights: DataFrame, terms: _Terms, most_chunks: float = math.inf)
 def _pruning_pays(terms: _Terms) -> bool:
     spark = terms.rows.sparkSession
     rows_at_once = rows_per_task(spark) * spark.sparkContext.defaultParallelism
-    shuffled = terms.weights * _SHUFFLES_PER_WEIGHT
-    return terms.products > shuffled * _PRODUCTS_PER_SHUFFLE + rows_at_once * _PRODUCTS_PER_ROW
+    return terms.products > terms.weights * _PRODUCTS_PER_WEIGHT + rows_at_once * _PRODUCTS_PER_ROW
 
 
 def _postings(weights: DataFrame, terms: DataFrame) -> DataFrame:
@@ -173,12 +158,6 @@ def _accumulate(terms: DataFrame, postings: DataFrame, products: int = 0) -> Dat
     return _scores(postings.repartition(tasks, "doc_id").join(broadcast_if_small(terms), "term"))
 
 
-def _accumulate_some(terms: DataFrame, postings: DataFrame) -> DataFrame:
-    """As ``_accumulate`` for a part of the query terms, which is stored so that its own size decides the plan."""
-    terms = materialize(terms.select("query_id", "k", "term", "chunks", "query_weight"))
-    return _accumulate(terms, _postings(postings, terms), terms.selectExpr("coalesce(sum(chunks), 0)").first()[0])
-
-
 def _rescore(shortlist: DataFrame, terms: DataFrame, postings: DataFrame) -> DataFrame:
     """The true score of each pair of query and chunk on a ``shortlist``."""
     wanted = shortlist.select("query_id", "doc_id").join(broadcast_if_small(terms), "query_id")
@@ -192,75 +171,3 @@ def _champions(terms: _Terms, postings: DataFrame, count: int) -> DataFrame:
 def _promising(terms: _Terms, champions: DataFrame, per_hit: int) -> DataFrame:
     """The chunks that do best on each query when only champions count."""
     return top_rows(_accumulate(terms.rows, champions), ["query_id"], _BEST_FIRST, terms.most_hits * per_hit)
-
-
-def _contenders(terms: _Terms, postings: DataFrame) -> DataFrame:
-    """All chunks that can be among a query's best (after MaxScore; Turtle and Flood, 1995).
-
-    A first guess gives a score that ``k`` chunks are known to reach. A query's commonest terms are
-    minor as long as, together and at their highest weights, they stay well below it. A contender
-    must earn the rest with the major terms, whose lists are short.
-
-    Where a shared term would be major, its long list would be walked once for each query. Such a query skips
-    its shared terms instead, and takes the chunks that lead on them alone from ``_shared_leaders``. A query
-    that would still have too many contenders to shuffle is scored in full, in place.
-    """
-    champions = materialize(_champions(terms, postings, _CHAMPIONS_TO_GUESS))
-    guessed = _rescore(_promising(terms, champions, _GUESSED_PER_HIT), terms.rows, postings)
-    last_hits = top_rows(guessed, ["query_id"], _BEST_FIRST, terms.most_hits).where("rank = k")
-    to_reach = last_hits.selectExpr("query_id", f"score - {_TIE_MARGIN} AS to_reach")
-    ceilings = lookup_side(champions.groupBy("term").agg(*named(ceiling="max(weight)")))
-    asked = lookup_side(terms.rows.groupBy("term").agg(*named(queries="count(*)")))
-    known = terms.rows.join(ceilings, "term").join(asked, "term").join(to_reach, "query_id", "left")
-    marked = materialize(_with_skipped_terms(known.fillna({"to_reach": 0.0})))
-
-    pruned = marked.where("NOT in_full")
-    in_full, walked, leaders = in_parallel(
-        postings.sparkSession,
-        lambda: _best(_accumulate_some(marked.where("in_full"), postings), terms.most_hits),
-        lambda: _accumulate_some(pruned.where("NOT is_skipped"), postings),
-        lambda: _shared_leaders(pruned.where("skips_shared AND is_skipped"), postings, terms.most_hits),
-    )
-    needed = lookup_side(pruned.groupBy("query_id").agg(*named(needed="min(needed)")))
-    found = in_full, walked.join(needed, "query_id").where("score >= needed"), leaders
-    return union_all(pairs.select("query_id", "doc_id") for pairs in found).distinct()
-
-
-def _with_skipped_terms(terms: DataFrame) -> DataFrame:
-    """Whether each term ``is_skipped``, the score ``needed`` from its query's others, and if that goes ``in_full``."""
-
-    def at_most(weight: str, window: str) -> str:
-        return f"least(sum({weight} * ceiling) {window}, sqrt(sum(pow({weight}, 2)) {window}))"
-
-    of_query = "OVER (PARTITION BY query_id)"
-    so_far = "OVER (PARTITION BY query_id ORDER BY query_weight * ceiling / chunks, term ROWS UNBOUNDED PRECEDING)"
-    is_minor = f"{at_most('query_weight', so_far)} < {_MINOR_SHARE}D * to_reach"
-    to_rescore = f"sum(IF(is_skipped, 0, chunks)) {of_query} * count(*) {of_query}"
-    return (
-        terms.selectExpr("*", f"{is_minor} AS is_minor", f"least(queries, chunks) > {_SHARED_ABOVE} AS is_shared")
-        .selectExpr("*", f"max(is_shared AND NOT is_minor) {of_query} AS skips_shared")
-        .selectExpr("*", "IF(skips_shared, is_shared, is_minor) AS is_skipped")
-        .selectExpr(
-            "*",
-            f"to_reach - {at_most('IF(is_skipped, query_weight, 0D)', of_query)} AS needed",
-            f"{to_rescore} * {_PRODUCTS_PER_SHUFFLE} > sum(chunks) {of_query} AS in_full",
-        )
-    )
-
-
-def _shared_leaders(shared: DataFrame, postings: DataFrame, most_hits: int) -> DataFrame:
-    """For each query, the chunks that can be among its best although they hold none but its ``shared`` terms.
-
-    Queries with the same counts of those terms give such chunks the same scores but for a factor. So only the one
-    with the smallest factor is scored, and it keeps whatever could tie with its last hit under another rounding.
-    """
-    wordings = shared.groupBy("query_id").agg(
-        *named(wording="sort_array(collect_list(struct(term, term_count)))", factor="max(query_weight)")
-    )
-    wordings = materialize(wordings)
-    chosen = lookup_side(wordings.groupBy("wording").agg(*named(scored="min(struct(factor, query_id)).query_id")))
-    scores = _accumulate_some(having_key(shared, "query_id", chosen.selectExpr("scored AS query_id")), postings)
-    level = f"dense_rank() OVER (PARTITION BY query_id ORDER BY {COMPARABLE_SCORE} DESC) AS level"
-    close = scores.selectExpr("*", level).where(f"level <= {most_hits + math.ceil(_TIE_MARGIN * 1e6)}")
-    leaders = top_rows(close, ["query_id", "score"], ["doc_id"], most_hits).selectExpr("query_id AS scored", "doc_id")
-    return wordings.join(chosen, "wording").join(lookup_side(leaders), "scored")
