@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 
@@ -19,6 +19,11 @@ from touchline.sources.folders import Folder, new_folder_writer
 _ESCAPED_IN_FOLDER_NAME = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _NULL_IN_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+# In a file of up to so many rows, setting up a dictionary and statistics for each column is much of the work.
+_FEW_ROWS = 1000
+# Unbuffered, each column of a file takes several calls to the operating system.
+_BUFFER_BYTES = 256 << 10
+
 
 def write_in_folders(rows: DataFrame, columns: Sequence[str], path: str) -> None:
     """Write hash-partitioned ``rows`` to a new Parquet folder, in subfolders by those text ``columns``.
@@ -63,9 +68,13 @@ def _folder_name(column: str, value: str | None) -> str:
 def _write_file(file: Path, pieces: Iterator[pa.RecordBatch]) -> None:
     """The file is filled under a name that readers pass over, so two attempts at a task cannot mix their bytes."""
     file.parent.mkdir(parents=True, exist_ok=True)
-    draft, first = file.with_name(f".{uuid.uuid4().hex}"), next(pieces)
-    with pa.OSFile(str(draft), "wb") as sink, pq.ParquetWriter(sink, first.schema, store_schema=False) as writer:
-        writer.write_batch(first)
-        for piece in pieces:
-            writer.write_batch(piece)
+    draft, head = file.with_name(f".{uuid.uuid4().hex}"), list(islice(pieces, 2))
+    is_large = len(head) > 1 or len(head[0]) > _FEW_ROWS
+    options = {"use_dictionary": is_large, "write_statistics": is_large, "store_schema": False}
+    with (
+        pa.output_stream(str(draft), compression=None, buffer_size=_BUFFER_BYTES) as sink,
+        pq.ParquetWriter(sink, head[0].schema, **options) as writer,
+    ):
+        for piece in chain(head, pieces):
+            writer.write(piece)
     draft.replace(file)
