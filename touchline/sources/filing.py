@@ -1,23 +1,30 @@
-"""Writing a table into very many small ``column=value`` folders."""
+"""Writing a table into very many small ``column=value`` folders, and merging the files in them."""
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import chain, groupby, islice
+from itertools import batched, chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from touchline.functions.sql import named
+from touchline.operators.sizing import rows_per_task, shuffle_tasks
 from touchline.sources.folders import Folder, new_folder_writer
 
 _ESCAPED_IN_FOLDER_NAME = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _NULL_IN_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
+_PASSED_OVER = re.compile(r"\A\.|\A_[^=]*\Z|\._COPYING_\Z")
+_NAMES_PER_BATCH = 10_000
 
 # In a file of up to so many rows, setting up a dictionary and statistics for each column is much of the work.
 _FEW_ROWS = 1000
@@ -49,10 +56,70 @@ def write_in_folders(rows: DataFrame, columns: Sequence[str], path: str) -> None
     (root / "_SUCCESS").touch()
 
 
+def merge_folders(spark: SparkSession, sources: Sequence[Path], depth: int, schema: StructType, root: Path) -> None:
+    """Merge tables on a mounted disk, with files of that ``schema`` in subfolders so deep, into a new one at ``root``.
+
+    The rows of a subfolder are together already, so only file names are shuffled, and none reaches the driver.
+    A subfolder gets one file, unless it has too many rows for one task.
+    """
+    declared, tasks = to_arrow_schema(schema), shuffle_tasks(spark)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in chain.from_iterable(batch.to_pylist() for batch in batches):
+            rows = pa.concat_tables(_read_file(file, declared) for file in run["files"])
+            _write_file(root / run["folder"] / f"part-{run['number']:05d}.parquet", iter([rows]))
+        return iter(())
+
+    folders = spark.createDataFrame(pa.table({"root": list(map(str, sources)), "folder": [""] * len(sources)}))
+    for _ in range(depth):
+        folders = folders.mapInArrow(_subfolders, "root string, folder string").repartition(tasks, "folder")
+    files = folders.mapInArrow(_data_files, "folder string, file string, size bigint").repartition(tasks, "folder")
+    earlier = "sum(size) OVER (PARTITION BY folder ORDER BY file ROWS UNBOUNDED PRECEDING) - size"
+    numbered = files.selectExpr("*", f"({earlier}) DIV {rows_per_task(spark)} AS number")
+    runs = numbered.groupBy("folder", "number").agg(*named(files="sort_array(collect_list(file))"))
+    root.mkdir(parents=True)
+    runs.mapInArrow(merge, "written int").collect()
+    (root / "_SUCCESS").touch()
+
+
+def _entries(folders: pa.RecordBatch) -> Iterator[tuple[str, str, os.DirEntry]]:
+    """What lies in each ``folder`` under its ``root``, less what Spark's readers pass over by name."""
+    for root, folder in zip(folders["root"].to_pylist(), folders["folder"].to_pylist()):
+        with os.scandir(os.path.join(root, folder)) as entries:
+            yield from ((root, folder, entry) for entry in entries if not _PASSED_OVER.search(entry.name))
+
+
+def _subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entries in batched(chain.from_iterable(map(_entries, batches)), _NAMES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(
+            [{"root": root, "folder": os.path.join(folder, entry.name)} for root, folder, entry in entries]
+        )
+
+
+def _data_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(folder: str, file: str) -> dict[str, str | int]:
+        with pa.OSFile(file) as source:
+            return {"folder": folder, "file": file, "size": pq.ParquetFile(source).metadata.num_rows}
+
+    for entries in batched(chain.from_iterable(map(_entries, batches)), _NAMES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist([described(folder, entry.path) for _, folder, entry in entries])
+
+
+def _read_file(file: str, schema: pa.Schema) -> pa.Table:
+    """The rows of a file, fitted to ``schema`` if it was written with other columns."""
+    content = pa.BufferReader(Path(file).read_bytes())
+    rows = pq.ParquetFile(content, coerce_int96_timestamp_unit="us").read(use_threads=False)
+    if rows.schema.equals(schema):
+        return rows
+    found = dict(zip(rows.column_names, rows.columns))
+    return pa.table([found.get(field.name, pa.nulls(len(rows))).cast(field.type) for field in schema], schema=schema)
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], columns: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Each stretch of rows that agree in ``columns``: those values, and the rows without them."""
     for batch in batches:
-        rest, start = batch.drop_columns(list(columns)), 0
+        others = [name for name in batch.schema.names if name not in columns]
+        rest, start = pa.record_batch([batch[name] for name in others], names=others), 0
         for values, stretch in groupby(zip(*(batch[column].to_numpy(zero_copy_only=False) for column in columns))):
             length = len(list(stretch))
             yield values, rest.slice(start, length)
@@ -65,7 +132,7 @@ def _folder_name(column: str, value: str | None) -> str:
     return f"{column}={_ESCAPED_IN_FOLDER_NAME.sub(lambda found: f'%{ord(found[0]):02X}', value)}"
 
 
-def _write_file(file: Path, pieces: Iterator[pa.RecordBatch]) -> None:
+def _write_file(file: Path, pieces: Iterator[pa.RecordBatch | pa.Table]) -> None:
     """The file is filled under a name that readers pass over, so two attempts at a task cannot mix their bytes."""
     file.parent.mkdir(parents=True, exist_ok=True)
     draft, head = file.with_name(f".{uuid.uuid4().hex}"), list(islice(pieces, 2))

@@ -16,7 +16,7 @@ from touchline.operators.joins import having_key, join_null_safe
 from touchline.operators.shaping import column_names, conform, empty_table
 from touchline.operators.sizing import cluster_by, input_bytes
 from touchline.session import session_settings
-from touchline.sources.filing import write_in_folders
+from touchline.sources.filing import merge_folders, write_in_folders
 from touchline.sources.folders import Folder, OwnFolder, new_folder_writer
 
 # This many commits of equal span are merged into one, so a long stream leaves only a few to read.
@@ -169,15 +169,25 @@ class StoredTable:
         return recent if is_due else []
 
     def _merge(self, commits: list[Commit]) -> None:
-        self._write(self._read(commits), commits[0].first, commits[-1].last, commits[-1].label)
+        span = commits[0].first, commits[-1].last, commits[-1].label
+        root = Folder(self.spark, self.path).mounted
+        if root is None or self.key or not self.folders:
+            self._write(self._read(commits), *span)
+            return
+        in_files = _with_folder_names(empty_table(self.spark, self._stored_schema), self.folders).drop(*self.folders)
+        sources, target = [root / commit.folder for commit in commits], root / self._new_commit(*span).folder
+        merge_folders(self.spark, sources, len(self.folders), in_files.schema, target)
 
-    def _write(self, rows: DataFrame, first: int, last: int, label: str) -> None:
+    def _new_commit(self, first: int, last: int, label: str) -> Commit:
         if first < last:
             # Expiring just before a rewrite gives readers the time between two rewrites to finish.
             self.expire()
         commit = Commit(last, first, uuid.uuid4().hex[:12], label)
-        path = f"{self.path}/{commit.folder}"
-        self._own_commits[commit] = OwnFolder(self.spark, path)
+        self._own_commits[commit] = OwnFolder(self.spark, f"{self.path}/{commit.folder}")
+        return commit
+
+    def _write(self, rows: DataFrame, first: int, last: int, label: str) -> None:
+        path = f"{self.path}/{self._new_commit(first, last, label).folder}"
         rows = conform(rows, self._stored_schema)
         if self.folders:
             write_in_folders(_with_folder_names(cluster_by(rows, self.folders), self.folders), self.folders, path)
