@@ -1,4 +1,4 @@
-"""TF-IDF weights of a few terms in many long texts, without a shuffled row for every term of every text.
+"""Term frequencies and TF-IDF weights of many texts, without a shuffled row for every term of every text.
 
 A text's length depends on the document frequency of all its terms. The texts are dealt into blocks, and a block
 sends each of its distinct terms once, packed with others, to the shard that adds up that term. The shard answers
@@ -7,6 +7,8 @@ in the same order, so no term travels back. However common a term is, it costs o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from touchline.functions.text import tokens
+from touchline.operators.shaping import empty_table
 from touchline.operators.sizing import tasks_to_spread
 
 BLOCK_BYTES = 8 << 20
 
-_REQUESTS = "block int, shard int, terms string, holders array<int>"
+_REQUESTS = "block int, shard int, terms string, holders array<int>, occurrences array<int>"
 _REPLIES = "block int, shard int, holders array<bigint>, is_asked array<boolean>"
 
 
@@ -63,47 +66,64 @@ class _Block(NamedTuple):
         return pc.binary_join_element_wise(self.words.take(self.first[terms]), second, " ", null_handling="skip")
 
 
+@dataclass(frozen=True)
+class TextBlocks:
+    """The ``words`` of texts in ``count`` blocks of bounded size, and their ``requests`` to as many shards."""
+
+    words: DataFrame
+    requests: DataFrame
+    count: int
+
+    @classmethod
+    def of(
+        cls, texts: DataFrame, key: str, text: str, store: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> TextBlocks:
+        """The blocks of ``texts``. If they serve more than once, ``store`` spares tokenising them again."""
+        count = _block_count(texts, text)
+        words = store(_words(texts, key, text, count))
+        return cls(words, store(_requests(words, count, count)), count)
+
+    def frequencies(self) -> DataFrame:
+        """Each ``term``, the number of ``chunks`` that hold it and its ``occurrences``."""
+        shards = dealt(self.requests, "shard", self.count)
+        return shards.applyInArrow(_add_up, "term string, chunks bigint, occurrences bigint")
+
+    def weights(self, total: int, queries: DataFrame | None = None) -> DataFrame:
+        """The count and weight among ``total`` texts of each term in each text, or just of those in ``queries``."""
+        count, takes_all = self.count, queries is None
+
+        def weigh(rows: pa.Table, replies: pa.Table) -> pa.Table:
+            block, replies = _Block.of(rows), replies.sort_by("shard")
+            order = np.argsort(block.shards(count), kind="stable")
+            idf, is_asked = np.empty(len(order)), np.empty(len(order), bool)
+            idf[order] = np.log((1 + total) / (1 + pc.list_flatten(replies["holders"]).to_numpy())) + 1
+            is_asked[order] = takes_all or pc.list_flatten(replies["is_asked"]).to_numpy()
+            products = block.term_count * idf[block.term]
+            lengths, kept = np.sqrt(np.bincount(block.text, products**2)), is_asked[block.term]
+            return pa.table(
+                {
+                    "doc_id": block.ids.take(block.text[kept]),
+                    "term": block.spelled(block.term[kept]),
+                    "term_count": block.term_count[kept],
+                    "weight": products[kept] / lengths[block.text[kept]],
+                }
+            )
+
+        wanted = empty_table(self.words.sparkSession, _REQUESTS) if takes_all else self._requests_of(queries)
+        shards = dealt(self.requests.drop("occurrences"), "shard", count).cogroup(dealt(wanted, "shard", count))
+        replies = dealt(shards.applyInArrow(_answer, _REPLIES), "block", count)
+        weights = f"doc_id {dict(self.words.dtypes)['id']}, term string, term_count bigint, weight double"
+        return dealt(self.words, "block", count).cogroup(replies).applyInArrow(weigh, weights)
+
+    def _requests_of(self, queries: DataFrame) -> DataFrame:
+        """The queries have blocks of their own, but their terms must go to the shards of the texts."""
+        blocks = _block_count(queries, "query_text")
+        return _requests(_words(queries, "query_id", "query_text", blocks), blocks, self.count)
+
+
 def asked_weights(texts: DataFrame, queries: DataFrame, total: int) -> DataFrame:
     """``doc_id``, ``term``, ``term_count`` and ``weight`` for the terms of ``queries`` in all ``total`` ``texts``."""
-    shards = _block_count(texts, "text")
-
-    def ask(rows: pa.Table) -> pa.Table:
-        block = _Block.of(rows)
-        owners = block.shards(shards)
-        order, (addressed, sizes) = np.argsort(owners, kind="stable"), np.unique(owners, return_counts=True)
-        bounds = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
-        return pa.table(
-            {
-                "block": pa.repeat(rows["block"][0], len(addressed)),
-                "shard": addressed,
-                "terms": pc.binary_join(pa.ListArray.from_arrays(bounds, block.spelled(order)), ","),
-                "holders": pa.ListArray.from_arrays(bounds, np.bincount(block.term)[order].astype(np.int32)),
-            }
-        )
-
-    def weigh(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        block, replies = _Block.of(rows), replies.sort_by("shard")
-        order = np.argsort(block.shards(shards), kind="stable")
-        idf, is_asked = np.empty(len(order)), np.empty(len(order), bool)
-        idf[order] = np.log((1 + total) / (1 + pc.list_flatten(replies["holders"]).to_numpy())) + 1
-        is_asked[order] = pc.list_flatten(replies["is_asked"]).to_numpy()
-        products = block.term_count * idf[block.term]
-        lengths, kept = np.sqrt(np.bincount(block.text, products**2)), is_asked[block.term]
-        return pa.table(
-            {
-                "doc_id": block.ids.take(block.text[kept]),
-                "term": block.spelled(block.term[kept]),
-                "term_count": block.term_count[kept],
-                "weight": products[kept] / lengths[block.text[kept]],
-            }
-        )
-
-    blocks = _blocks(texts, "doc_id", "text", shards)
-    held = blocks.applyInArrow(ask, _REQUESTS)
-    asked = _blocks(queries, "query_id", "query_text", _block_count(queries, "query_text")).applyInArrow(ask, _REQUESTS)
-    replies = dealt(held, "shard", shards).cogroup(dealt(asked, "shard", shards)).applyInArrow(_answer, _REPLIES)
-    weights = f"doc_id {dict(texts.dtypes)['doc_id']}, term string, term_count bigint, weight double"
-    return blocks.cogroup(dealt(replies, "block", shards)).applyInArrow(weigh, weights)
+    return TextBlocks.of(texts, "doc_id", "text").weights(total, queries)
 
 
 def _block_count(rows: DataFrame, text: str) -> int:
@@ -111,11 +131,11 @@ def _block_count(rows: DataFrame, text: str) -> int:
     return max(tasks_to_spread(rows) or 1, -(-size // BLOCK_BYTES))
 
 
-def _blocks(rows: DataFrame, key: str, text: str, count: int) -> GroupedData:
+def _words(rows: DataFrame, key: str, text: str, count: int) -> DataFrame:
     # Exploding a list of one keeps the filter below from tokenising every text a second time.
     words = f"explode(array(array_join({tokens(text)}, ' '))) AS words"
     worded = rows.selectExpr(f"int(pmod(xxhash64({key}), {count})) AS block", f"{key} AS id", words)
-    return dealt(worded.where("words != ''"), "block", count)
+    return worded.where("words != ''")
 
 
 def dealt(rows: DataFrame, key: str, tasks: int) -> GroupedData:
@@ -123,6 +143,38 @@ def dealt(rows: DataFrame, key: str, tasks: int) -> GroupedData:
     return rows.repartition(tasks, key).groupBy(key)
 
 
+def _requests(words: DataFrame, blocks: int, shards: int) -> DataFrame:
+    def ask(rows: pa.Table) -> pa.Table:
+        return _ask(rows, shards)
+
+    return dealt(words, "block", blocks).applyInArrow(ask, _REQUESTS)
+
+
+def _ask(rows: pa.Table, shards: int) -> pa.Table:
+    block = _Block.of(rows)
+    owners = block.shards(shards)
+    order, (addressed, sizes) = np.argsort(owners, kind="stable"), np.unique(owners, return_counts=True)
+    bounds = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+    holders, occurrences = np.bincount(block.term), np.bincount(block.term, block.term_count)
+    return pa.table(
+        {
+            "block": pa.repeat(rows["block"][0], len(addressed)),
+            "shard": addressed,
+            "terms": pc.binary_join(pa.ListArray.from_arrays(bounds, block.spelled(order)), ","),
+            "holders": pa.ListArray.from_arrays(bounds, holders[order].astype(np.int32)),
+            "occurrences": pa.ListArray.from_arrays(bounds, occurrences[order].astype(np.int32)),
+        }
+    )
+
+
+def _add_up(held: pa.Table) -> pa.Table:
+    def total(column: str) -> np.ndarray:
+        return np.bincount(terms.indices.to_numpy(), pc.list_flatten(held[column]).to_numpy()).astype(np.int64)
+
+    terms = pc.split_pattern(held["terms"].combine_chunks(), ",").flatten().dictionary_encode()
+    return pa.table({"term": terms.dictionary, "chunks": total("holders"), "occurrences": total("occurrences")})
+
+
 def _answer(held: pa.Table, asked: pa.Table) -> pa.Table:
     lists = pc.split_pattern(held["terms"].combine_chunks(), ",")
     terms = lists.flatten().dictionary_encode()

@@ -12,9 +12,8 @@ from touchline.functions.sql import named
 from touchline.functions.text import tokens
 from touchline.operators.joins import having_key
 from touchline.operators.ordering import top_rows
-from touchline.operators.shaping import conform
 from touchline.operators.sizing import broadcast_if_small, in_portions, lookup_side
-from touchline.retrieval.blocks import asked_weights
+from touchline.retrieval.blocks import TextBlocks, asked_weights
 from touchline.retrieval.chunks import chunk_notes
 from touchline.session import in_parallel
 from touchline.sources.folders import Folder, new_folder_writer
@@ -104,12 +103,16 @@ def _write_index(chunks: DataFrame, folder: str) -> TextIndex:
     spark = chunks.sparkSession
     chunks = write_and_read(_with_digests(chunks), f"{folder}/chunks")
     with Workspace(spark, "index") as workspace:
-        counts, texts = in_parallel(spark, lambda: workspace.store(term_counts(chunks, ["doc_id"])), chunks.count)
-        if not (n_weights := counts.count()):
+        blocks, texts = in_parallel(
+            spark, lambda: TextBlocks.of(chunks, "doc_id", "text", workspace.store), chunks.count
+        )
+        frequencies = workspace.store(blocks.frequencies())
+        if not (n_weights := frequencies.selectExpr("sum(chunks)").first()[0]):
             raise InputError("Nothing to index: no '.md' note has a content paragraph with words.")
         bucket = f"int(pmod(xxhash64(term), {max(_LEAST_BUCKETS, n_weights // _WEIGHTS_PER_BUCKET)})) AS bucket"
-        vocabulary = write_and_read(vocabulary_of(counts, texts).selectExpr("*", bucket), f"{folder}/vocabulary")
-        by_bucket = conform(unit_vectors(counts, vocabulary, "doc_id"), _WEIGHTS).hint("rebalance", "bucket")
+        described = frequencies.selectExpr("*", f"{_idf(texts, 'chunks')} AS idf", bucket)
+        vocabulary = write_and_read(described, f"{folder}/vocabulary")
+        by_bucket = blocks.weights(texts).selectExpr("*", bucket).hint("rebalance", "bucket")
         writer = new_folder_writer(by_bucket.sortWithinPartitions("bucket", "term"))
         writer.parquet(f"{folder}/weights", partitionBy="bucket")
     weights = spark.read.schema(_WEIGHTS).parquet(f"{folder}/weights")
