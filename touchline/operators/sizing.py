@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.sql import named
 from touchline.operators.joins import join_null_safe
+from touchline.session import session_settings
 from touchline.sources.scratch import materialize
 
 # Session settings: the bytes of input that count as small, and the rows of one group given to one task.
@@ -87,12 +89,25 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
 def in_portions(rows: DataFrame, key: str, portion_bytes: int) -> DataFrame:
     """Deal ``rows`` out by ``key``, about ``portion_bytes`` of input to a task at most, for work held in memory."""
-    size = input_bytes(rows)
-    portions = -(-size // portion_bytes) if size < _UNKNOWN_BYTES else shuffle_tasks(rows.sparkSession)
-    tasks = max(portions, tasks_to_spread(rows) or 1)
+    tasks = max(_portions(rows, portion_bytes), tasks_to_spread(rows) or 1)
     return rows.repartition(tasks, key) if tasks > 1 else rows
 
 
+def shuffling_in_portions(rows: DataFrame, portion_bytes: int) -> AbstractContextManager[None]:
+    """A block in which shuffles have a partition for every ``portion_bytes`` of the input behind ``rows``.
+
+    Unlike dealing the rows out beforehand, this lets an aggregate add up a hot key before its shuffle.
+    """
+    spark, portions = rows.sparkSession, _portions(rows, portion_bytes)
+    raised = {"spark.sql.shuffle.partitions": portions} if portions > shuffle_tasks(spark) else {}
+    return session_settings(spark, raised)
+
+
+def _portions(rows: DataFrame, portion_bytes: int) -> int:
+    size = input_bytes(rows)
+    return -(-size // portion_bytes) if size < _UNKNOWN_BYTES else shuffle_tasks(rows.sparkSession)
+
+
 def hot_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
     """The groups with too many rows for one task, each with the ``pieces`` to cut it into; None without any."""
     if is_small(rows):

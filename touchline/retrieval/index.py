@@ -12,7 +12,7 @@ from touchline.functions.sql import named
 from touchline.functions.text import tokens
 from touchline.operators.joins import having_key
 from touchline.operators.ordering import top_rows
-from touchline.operators.sizing import broadcast_if_small, in_portions, lookup_side
+from touchline.operators.sizing import broadcast_if_small, in_portions, lookup_side, shuffling_in_portions
 from touchline.retrieval.blocks import TextBlocks, asked_weights
 from touchline.retrieval.chunks import chunk_notes
 from touchline.session import in_parallel
@@ -28,6 +28,8 @@ _WEIGHTS = "doc_id string, term string, term_count bigint, weight double, bucket
 _LEAST_BUCKETS, _WEIGHTS_PER_BUCKET = 8, 20_000_000
 # While terms are counted, a byte of stored text takes a hundred and more in memory.
 _COUNTED_BYTES_PER_TASK = 2 << 20
+# New word pairs keep turning up, so the vocabulary too needs more tasks as the texts grow.
+_SUMMED_BYTES_PER_TASK = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -66,9 +68,10 @@ def _idf(texts: int, holding_term: str) -> str:
 
 
 def vocabulary_of(counts: DataFrame, texts: int) -> DataFrame:
-    """Each term's frequencies and smoothed inverse document frequency among that many ``texts``."""
+    """Each term's frequencies and smoothed inverse document frequency among that many ``texts``, stored."""
     frequencies = named(chunks="count(*)", occurrences="sum(term_count)", idf=_idf(texts, "count(*)"))
-    return counts.groupBy("term").agg(*frequencies)
+    with shuffling_in_portions(counts, _SUMMED_BYTES_PER_TASK):
+        return materialize(counts.groupBy("term").agg(*frequencies))
 
 
 def unit_vectors(counts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
@@ -85,7 +88,7 @@ def index_for_queries(texts: DataFrame, queries: DataFrame) -> TextIndex:
     """
     total = texts.count()
     weights = materialize(asked_weights(texts, queries, total).selectExpr("*", "0 AS bucket"))
-    vocabulary = materialize(vocabulary_of(weights, total).selectExpr("*", "0 AS bucket"))
+    vocabulary = vocabulary_of(weights, total).selectExpr("*", "0 AS bucket")
     return TextIndex(_with_digests(texts), vocabulary, weights, _champions_of(weights, vocabulary))
 
 
