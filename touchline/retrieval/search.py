@@ -66,7 +66,8 @@ def search(queries: DataFrame, index: TextIndex, *, prune: bool | None = None) -
     postings = _looked_up(index.postings, terms)
     if not (_pruning_pays(terms) if prune is None else prune):
         return _best(_accumulate(terms.rows, postings, terms.products), terms.most_hits)
-    return _best(_scores(leading_chunks(terms.rows, postings, terms.weights, terms.most_hits)), terms.most_hits)
+    leading = leading_chunks(terms.rows, materialize(postings), terms.weights, terms.most_hits)
+    return _best(_scores(leading), terms.most_hits)
 
 
 def search_approximately(queries: DataFrame, index: TextIndex, champions: int = CHAMPIONS) -> DataFrame:
