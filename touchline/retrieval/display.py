@@ -159,13 +159,11 @@ def pack(offers: DataFrame, budget: int = PROMPT_CHARACTERS) -> DataFrame:
     """
     # Even empty passages take some room, which bounds how many of a match's offers can matter.
     most_pieces = budget // len(PIECE.format(n=1, title="", source="", text="")) + 1
-    piece = filled(
-        PIECE,
-        title=f"coalesce(title, '{UNTITLED}')",
-        source=f"coalesce(source, '{UNKNOWN_SOURCE}')",
-        text=f"coalesce(replace({stripped('text')}, char(10), ' '), '')",
-    )
-    pieces = top_rows(offers, ["match_id"], ["candidate_id"], most_pieces, rank="n").selectExpr(
+    # A text that fills the budget is cut and ends the block however it goes on, so the rest need not be shuffled.
+    text = f"left(coalesce(replace({stripped('text')}, char(10), ' '), ''), {budget}) AS text"
+    starts = offers.selectExpr("match_id", "candidate_id", "title", "source", text)
+    piece = filled(PIECE, title=f"coalesce(title, '{UNTITLED}')", source=f"coalesce(source, '{UNKNOWN_SOURCE}')")
+    pieces = top_rows(starts, ["match_id"], ["candidate_id"], most_pieces, rank="n").selectExpr(
         "match_id", "n", f"{piece} AS piece"
     )
     used = "sum(length(piece)) OVER (PARTITION BY match_id ORDER BY n ROWS UNBOUNDED PRECEDING)"

@@ -11,7 +11,7 @@ from touchline.functions.sql import literal
 from touchline.functions.text import filled
 from touchline.operators.metrics import MetricTables
 from touchline.operators.ordering import Running, first_rows, running_in_small_groups
-from touchline.operators.sizing import lookup_side, spread
+from touchline.operators.sizing import broadcast_if_small, lookup_side, spread
 from touchline.operators.summary import leaders_by_type, match_teams
 from touchline.retrieval.aliases import MatchAliases
 from touchline.retrieval.display import with_snippets
@@ -99,13 +99,16 @@ def retrieve_contexts(searches: MatchSearches, index: TextIndex) -> MatchContext
     """The chunks that each match's searches find, less other clubs' notes, numbered by ``place``.
 
     Each chunk is read once, however many matches find it. Of a match's hits on a chunk the first counts.
+    The offers are judged and ordered without their texts, which join them last.
     """
     hits = materialize(search(searches.queries, index).join(searches.queries, "query_id"))
     offered = searches.by_match.join(hits, "query_text").selectExpr(
         "match_id", "doc_id", "query_no", "score", f"bigint(query_no) * {HITS_PER_SEARCH} + rank AS candidate_id"
     )
     found = spread(index.chunks.join(lookup_side(hits.select("doc_id").distinct()), "doc_id"), "doc_id")
-    passages = lookup_side(profile(with_snippets(found), "doc_id", searches.aliases.known))
-    offers = first_rows(offered, ["match_id", "doc_id"], ["candidate_id"]).join(passages, "doc_id")
+    passages = materialize(profile(with_snippets(found), "doc_id", searches.aliases.known))
+    findings = lookup_side(passages.drop("text", "snippet"))
+    offers = first_rows(offered, ["match_id", "doc_id"], ["candidate_id"]).join(findings, "doc_id")
     placed = prioritize(assess(offers, searches.aliases, METHOD_TERMS).where(IS_ADMISSIBLE), COMPARABLE_SCORE)
-    return MatchContexts(placed.withColumn("candidate_id", F.expr("bigint(place)")), searches.aliases)
+    worded = placed.join(broadcast_if_small(passages.select("doc_id", "text", "snippet")), "doc_id")
+    return MatchContexts(worded.withColumn("candidate_id", F.expr("bigint(place)")), searches.aliases)
