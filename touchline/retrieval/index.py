@@ -12,7 +12,7 @@ from touchline.functions.sql import named
 from touchline.functions.text import tokens
 from touchline.operators.joins import having_key
 from touchline.operators.ordering import top_rows
-from touchline.operators.sizing import broadcast_if_small, in_portions, lookup_side, shuffling_in_portions
+from touchline.operators.sizing import broadcast_if_small, in_portions, lookup_side, shuffle_tasks, shuffling_in_portions
 from touchline.retrieval.blocks import TextBlocks, asked_weights
 from touchline.retrieval.chunks import chunk_notes
 from touchline.session import in_parallel
@@ -26,6 +26,7 @@ CHAMPIONS_FIRST = ["weight DESC", "doc_id"]
 
 _WEIGHTS = "doc_id string, term string, term_count bigint, weight double, bucket int"
 _LEAST_BUCKETS, _WEIGHTS_PER_BUCKET = 8, 20_000_000
+_WEIGHTS_PER_SHELF = 500_000
 # While terms are counted, a byte of stored text takes a hundred and more in memory.
 _COUNTED_BYTES_PER_TASK = 2 << 20
 # New word pairs keep turning up, so the vocabulary too needs more tasks as the texts grow.
@@ -101,6 +102,17 @@ def _champions_of(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return top_rows(having_key(weights, "term", common), ["term"], CHAMPIONS_FIRST, CHAMPIONS).drop("rank")
 
 
+def _shelved(weights: DataFrame, count: int, buckets: int) -> DataFrame:
+    """That ``count`` of ``weights`` in shelves: parts of a bucket, by term, that are small enough for one task.
+
+    A bucket as a whole would be split by chunks, and every part would put forward its own champions of each term.
+    Only the shelves of hot terms are still split that way.
+    """
+    shelves = buckets * -(-count // (buckets * _WEIGHTS_PER_SHELF))
+    placed = weights.selectExpr("*", f"int(pmod(xxhash64(term), {shelves})) AS shelf")
+    return placed.hint("rebalance", max(shelves, shuffle_tasks(weights.sparkSession)), "shelf").drop("shelf")
+
+
 def _write_index(chunks: DataFrame, folder: str) -> TextIndex:
     """Index ``chunks`` into a new folder, tokenising them once. It is complete when it has all four tables."""
     spark = chunks.sparkSession
@@ -112,10 +124,11 @@ def _write_index(chunks: DataFrame, folder: str) -> TextIndex:
         frequencies = workspace.store(blocks.frequencies())
         if not (n_weights := frequencies.selectExpr("sum(chunks)").first()[0]):
             raise InputError("Nothing to index: no '.md' note has a content paragraph with words.")
-        bucket = f"int(pmod(xxhash64(term), {max(_LEAST_BUCKETS, n_weights // _WEIGHTS_PER_BUCKET)})) AS bucket"
+        buckets = max(_LEAST_BUCKETS, n_weights // _WEIGHTS_PER_BUCKET)
+        bucket = f"int(pmod(xxhash64(term), {buckets})) AS bucket"
         described = frequencies.selectExpr("*", f"{_idf(texts, 'chunks')} AS idf", bucket)
         vocabulary = write_and_read(described, f"{folder}/vocabulary")
-        by_bucket = blocks.weights(texts).selectExpr("*", bucket).hint("rebalance", "bucket")
+        by_bucket = _shelved(blocks.weights(texts).selectExpr("*", bucket), n_weights, buckets)
         writer = new_folder_writer(by_bucket.sortWithinPartitions("bucket", "term"))
         writer.parquet(f"{folder}/weights", partitionBy="bucket")
     weights = spark.read.schema(_WEIGHTS).parquet(f"{folder}/weights")
