@@ -160,9 +160,10 @@ def _accumulate(terms: DataFrame, postings: DataFrame, products: int = 0) -> Dat
 
 
 def _rescore(shortlist: DataFrame, terms: DataFrame, postings: DataFrame) -> DataFrame:
-    """The true score of each pair of query and chunk on a ``shortlist``."""
-    wanted = shortlist.select("query_id", "doc_id").join(broadcast_if_small(terms), "query_id")
-    return _scores(wanted.join(postings, ["doc_id", "term"]))
+    """The true score of each pair of query and chunk on a ``shortlist``, from the weights of just its chunks."""
+    pairs = materialize(shortlist.select("query_id", "doc_id"))
+    listed = having_key(postings, "doc_id", lookup_side(pairs.select("doc_id").distinct()))
+    return _scores(pairs.join(broadcast_if_small(terms), "query_id").join(listed, ["doc_id", "term"]))
 
 
 def _champions(terms: _Terms, postings: DataFrame, count: int) -> DataFrame:
