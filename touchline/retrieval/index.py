@@ -12,7 +12,13 @@ from touchline.functions.sql import named
 from touchline.functions.text import tokens
 from touchline.operators.joins import having_key
 from touchline.operators.ordering import top_rows
-from touchline.operators.sizing import broadcast_if_small, in_portions, lookup_side, shuffle_tasks, shuffling_in_portions
+from touchline.operators.sizing import (
+    broadcast_if_small,
+    in_portions,
+    lookup_side,
+    shuffle_tasks,
+    shuffling_in_portions,
+)
 from touchline.retrieval.blocks import TextBlocks, asked_weights
 from touchline.retrieval.chunks import chunk_notes
 from touchline.session import in_parallel

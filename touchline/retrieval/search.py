@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from touchline.functions.sql import among, named
 from touchline.operators.joins import having_key, union_all
 from touchline.operators.ordering import top_rows
-from touchline.operators.sizing import broadcast_if_small, lookup_side, rows_per_task, shuffle_tasks
+from touchline.operators.sizing import (
+    broadcast_if_small,
+    lookup_side,
+    materialize_if_large,
+    rows_per_task,
+    shuffle_tasks,
+)
 from touchline.retrieval.index import CHAMPIONS, CHAMPIONS_FIRST, TextIndex, term_counts, unit_vectors
 from touchline.retrieval.prefixes import leading_chunks
 from touchline.session import in_parallel
@@ -105,8 +111,9 @@ def _wanted(queries: DataFrame) -> DataFrame:
 
 
 def _query_terms(queries: DataFrame, index: TextIndex) -> _Terms:
-    counts = term_counts(_wanted(queries), ["query_id", "k"], "query_text")
-    vectors = unit_vectors(counts, index.vocabulary, "query_id")
+    counts = materialize_if_large(term_counts(_wanted(queries), ["query_id", "k"], "query_text"))
+    # The vocabulary grows with the corpus, so it is narrowed to the terms asked for before it is joined.
+    vectors = unit_vectors(counts, _of_terms(index.vocabulary, counts), "query_id")
     rows = materialize(
         vectors.selectExpr("query_id", "k", "term", "term_count", "idf", "bucket", "chunks", "weight AS query_weight")
     )
@@ -123,7 +130,7 @@ def _query_terms(queries: DataFrame, index: TextIndex) -> _Terms:
 def _looked_up(weights: DataFrame, terms: _Terms, most_chunks: float = math.inf) -> DataFrame:
     """The stored ``weights`` of the query terms that are in at most ``most_chunks`` chunks."""
     if terms.listed is None:
-        return _postings(weights, terms.rows.where(F.col("chunks") <= most_chunks)).drop("bucket")
+        return _of_terms(weights, terms.rows.where(F.col("chunks") <= most_chunks)).drop("bucket")
     wanted = [each for each in terms.listed if each.chunks <= most_chunks]
     in_buckets = weights.where(F.col("bucket").isin(sorted({each.bucket for each in wanted})))
     return in_buckets.where(among("term", (each.term for each in wanted))).drop("bucket")
@@ -135,9 +142,9 @@ def _pruning_pays(terms: _Terms) -> bool:
     return terms.products > terms.weights * _PRODUCTS_PER_WEIGHT + rows_at_once * _PRODUCTS_PER_ROW
 
 
-def _postings(weights: DataFrame, terms: DataFrame) -> DataFrame:
-    """The weights of just these ``terms``."""
-    return having_key(weights, "term", lookup_side(terms.select("term").distinct()))
+def _of_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``rows`` of just these ``terms``."""
+    return having_key(rows, "term", lookup_side(terms.select("term").distinct()))
 
 
 def _scores(products: DataFrame) -> DataFrame:
